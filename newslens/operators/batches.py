@@ -14,6 +14,7 @@ from newslens.functions.text import is_blank
 from newslens.sources.records import RECORD_COLUMNS, batch_number, decode_records
 
 STATUS_OK = "ok"
+STATUS_SCHEMA = "batch_no bigint, file_name string, n_lines bigint, n_records bigint, n_corrupt bigint, status string"
 
 
 def landed_records(lines: DataFrame, keep_object: bool = False) -> DataFrame:

@@ -16,7 +16,10 @@ from newslens.operators.joins import broadcast_if_small
 from newslens.operators.sentiment import lexicon_entries, normalise_summary, score_sentiment, score_texts
 from newslens.operators.words import (content_words, explode_words, sort_by_count, stop_word_list,
                                       top_words as top_k_words, top_words_per_group, word_counts)
+from newslens.operators.approx import distinct_estimate, heavy_hitters
+from newslens.session import run_folder
 from newslens.sources.records import PAYLOAD_COLUMNS, RECORD_COLUMNS
+from newslens.sources.sinks import export_csv, read_csv_export, read_jsonl, write_batches, write_jsonl
 from newslens.sources.tables import read_table
 
 
@@ -248,3 +251,92 @@ def article_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     tokens = recs.select("row_index", "id", content.alias("content_words"), summary.alias("summary_words"))
     return tokens.select("*", remove_stop_words("content_words", stops).alias("content_filtered"),
                          remove_stop_words("summary_words", stops).alias("summary_filtered"))
+
+
+# ---------------------------------------------------------------- jobs that write
+
+CLEANED_SCHEMA = "content string, summary string, dataset string, batch_id bigint"
+SCORED_SCHEMA = "line_no int, summary string, sentiment_score double, batch_id bigint"
+REPORT_SCHEMA = "batch_id bigint, n_records bigint, n_complete bigint, n_cleaned bigint"
+
+
+def run_cleaning(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, DataFrame]:
+    """Clean every landed batch and write the results under ``out_dir``.
+
+    Writes ``cleaned/batch_id=N`` (JSON lines per batch, a rerun replaces
+    only the batches it cleans), ``quarantine`` (corrupt lines beside the
+    cleaned output), ``status`` (the batch check, kept as a run report) and
+    ``row_counts`` (rows before and after cleaning per batch). Returns the
+    written tables read back."""
+    lines, manifest = _lines(spark, data_dir), _manifest(spark, data_dir)
+    status = B.batch_status(manifest, lines)
+    write_jsonl(status, f"{out_dir}/status")
+    usable = (read_jsonl(spark, f"{out_dir}/status", B.STATUS_SCHEMA)
+              .where(~F.col("status").isin("missing", "empty", "unreadable")).select("file_name"))
+    recs = B.good_records(lines.join(usable, "file_name", "left_semi"))
+    payload = drop_incomplete(recs.select("batch_id", "line_no", *PAYLOAD_COLUMNS), PAYLOAD_COLUMNS)
+    cleaned = dedupe_within(payload, "batch_id", PAYLOAD_COLUMNS, order="line_no")
+    write_batches(cleaned.select("batch_id", *PAYLOAD_COLUMNS), f"{out_dir}/cleaned")
+    write_jsonl(B.corrupt_lines(lines), f"{out_dir}/quarantine")
+    write_jsonl(cleaning_row_counts(spark, data_dir), f"{out_dir}/row_counts")
+    return {
+        "cleaned": read_jsonl(spark, f"{out_dir}/cleaned", CLEANED_SCHEMA),
+        "quarantine": read_jsonl(spark, f"{out_dir}/quarantine", "batch_id bigint, line_no int, line string"),
+        "status": read_jsonl(spark, f"{out_dir}/status", B.STATUS_SCHEMA),
+        "row_counts": read_jsonl(spark, f"{out_dir}/row_counts", REPORT_SCHEMA),
+    }
+
+
+def clean_landed_batches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Cleaned landed batches: one row per batch and distinct complete payload."""
+    out = run_cleaning(spark, data_dir, out_dir or run_folder(spark, "clean_landed_batches"))
+    return out["cleaned"].select("batch_id", *PAYLOAD_COLUMNS)
+
+
+def run_scoring(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, DataFrame]:
+    """Score every usable batch and write one JSON-lines output per batch.
+
+    ``scored/batch_id=N`` holds line_no, summary and sentiment_score; a
+    rerun replaces only the batches it scores. ``skipped`` reports the
+    batches left out with their status."""
+    status = B.batch_status(_manifest(spark, data_dir), _lines(spark, data_dir))
+    write_jsonl(status.where(F.col("status") != B.STATUS_OK), f"{out_dir}/skipped")
+    write_batches(scored_batches(spark, data_dir), f"{out_dir}/scored")
+    return {"scored": read_jsonl(spark, f"{out_dir}/scored", SCORED_SCHEMA),
+            "skipped": read_jsonl(spark, f"{out_dir}/skipped", B.STATUS_SCHEMA)}
+
+
+def score_batches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Scores of every record of the usable batches, written per batch and read back."""
+    out = run_scoring(spark, data_dir, out_dir or run_folder(spark, "score_batches"))
+    return out["scored"].select("batch_id", "line_no", "summary", "sentiment_score")
+
+
+def export_combined_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All usable batches' normalised summaries and scores in one headed CSV file.
+
+    Nothing is written when no batch qualifies; the export is read back."""
+    path = f"{out_dir or run_folder(spark, 'export_combined_scores')}/combined_scores"
+    scored = scored_batches(spark, data_dir).select("summary", "sentiment_score")
+    if scored.isEmpty():
+        return spark.createDataFrame([], EXPORT_SCHEMA)
+    export_csv(scored, path)
+    return read_csv_export(spark, path, EXPORT_SCHEMA)
+
+
+EXPORT_SCHEMA = "summary string, sentiment_score double"
+
+
+def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated vocabulary of the deduplicated article bodies (HyperLogLog++)."""
+    recs = _deduped_complete_records(spark, data_dir)
+    stops = read_table(spark, data_dir, "stop_words")
+    words_df = explode_words(recs, F.col("content"), stops)
+    return words_df.agg(distinct_estimate(F.col("word")).alias("n_words_estimate"))
+
+
+def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heavy-hitter words of the article bodies: every word with at least 1% of all tokens."""
+    recs = _deduped_complete_records(spark, data_dir)
+    stops = read_table(spark, data_dir, "stop_words")
+    return heavy_hitters(explode_words(recs, F.col("content"), stops))
