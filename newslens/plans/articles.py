@@ -103,3 +103,66 @@ def approx_distinct_ids_by_dataset(spark: SparkSession, data_dir: str) -> DataFr
 def ingest_csv_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every article row as one unkeyed UTF-8 JSON message for the article topic."""
     return articles_to_messages(_articles(spark, data_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each statement runs over views named like the tables and states the same
+# result as the job above it; tests compare the two.
+
+WS_CLASS = "[ \\t\\n\\x0B\\f\\r]"
+COLLECTION_SQL = f"lower(regexp_replace(dataset, '^{WS_CLASS}+|{WS_CLASS}+$', '', 'g'))"
+
+DISTINCT_ARTICLES_SQL = "SELECT DISTINCT row_index, id, content, summary, dataset FROM articles"
+
+CLEAN_SOURCE_ARTICLES_SQL = """
+SELECT DISTINCT content, summary, dataset FROM articles
+WHERE content IS NOT NULL AND summary IS NOT NULL AND dataset IS NOT NULL
+"""
+
+REPUBLISHED_ARTICLES_SQL = """
+SELECT min(row_index) AS first_row_index, count(*) AS n_rows,
+       count(DISTINCT id) FILTER (WHERE id IS NOT NULL AND id <> '') AS n_ids,
+       list_sort(list(DISTINCT id) FILTER (WHERE id IS NOT NULL AND id <> '')) AS ids
+FROM articles
+WHERE content IS NOT NULL AND summary IS NOT NULL AND dataset IS NOT NULL
+GROUP BY content, summary, dataset
+HAVING count(DISTINCT id) FILTER (WHERE id IS NOT NULL AND id <> '') >= 2
+"""
+
+ID_CONFLICTS_SQL = """
+WITH v AS (SELECT id, content, summary, dataset, count(*) AS n FROM articles
+           WHERE id IS NOT NULL AND id <> '' GROUP BY ALL)
+SELECT id, sum(n)::BIGINT AS n_rows, count(*) AS n_versions FROM v GROUP BY id HAVING count(*) >= 2
+"""
+
+NULL_PROFILE_SQL = f"""
+SELECT 'row_index' AS column_name, count(*) AS n_rows, count(*) FILTER (WHERE row_index IS NULL) AS n_null,
+       0::BIGINT AS n_empty, 0::BIGINT AS n_blank, 0::BIGINT AS n_null_token FROM articles
+""" + "".join(f"""
+UNION ALL
+SELECT '{c}', count(*), count(*) FILTER (WHERE {c} IS NULL), count(*) FILTER (WHERE {c} = ''),
+       count(*) FILTER (WHERE {c} <> '' AND regexp_full_match({c}, '{WS_CLASS}+')),
+       count(*) FILTER (WHERE {c} IN ('#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND',
+                                      '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null'))
+FROM articles""" for c in ("id", "content", "summary", "dataset"))
+
+DUPLICATE_RATE_BY_DATASET_SQL = f"""
+SELECT {COLLECTION_SQL} AS dataset, count(*) AS n_rows,
+       count(DISTINCT (row_index, id, content, summary, dataset)) AS n_distinct_rows,
+       count(DISTINCT (content, summary, dataset)) AS n_distinct_payloads
+FROM articles GROUP BY 1
+"""
+
+DATASET_NAME_VARIANTS_SQL = f"""
+SELECT {COLLECTION_SQL} AS collection, dataset AS variant, count(*) AS n_rows
+FROM articles WHERE dataset IS NOT NULL GROUP BY dataset
+"""
+
+TEXT_LENGTH_STATS_SQL = f"""
+WITH a AS (SELECT {COLLECTION_SQL} AS dataset, content,
+                  content IS NULL OR regexp_full_match(content, '{WS_CLASS}*') AS missing FROM articles)
+SELECT dataset, count(*) AS n_rows, count(*) FILTER (WHERE missing) AS n_no_content,
+       avg(len(regexp_extract_all(content, '[^ \\t\\n\\x0B\\f\\r]+'))) FILTER (WHERE NOT missing) AS avg_words,
+       max(length(content)) FILTER (WHERE NOT missing)::BIGINT AS max_chars
+FROM a GROUP BY dataset
+"""

@@ -68,3 +68,55 @@ def decoded_messages(messages: DataFrame) -> DataFrame:
     msgs = messages.dropDuplicates(list(FD.MESSAGE_KEY))
     return decode_messages(msgs).select("partition", "offset", "row_index", "id", "content", "summary",
                                         "dataset", "corrupt_record", "timestamp", "corrupt")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_MESSAGES_SQL = 'SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM feed_messages'
+
+REPLAYED_MESSAGES_SQL = """
+SELECT "partition", "offset", count(*) AS n_copies,
+       count(DISTINCT (topic, "partition", "offset", "timestamp", key, value)) = 1 AS identical
+FROM feed_messages GROUP BY "partition", "offset" HAVING count(*) > 1
+"""
+
+PARTITION_OFFSET_SUMMARY_SQL = f"""
+WITH m AS ({_MESSAGES_SQL})
+SELECT "partition", min("offset") AS first_offset, max("offset") AS last_offset, count(*) AS n_messages,
+       max("offset") - min("offset") + 1 - count(*) AS n_missing_offsets,
+       min("timestamp") AS first_ts, max("timestamp") AS last_ts
+FROM m GROUP BY "partition"
+"""
+
+LATE_MESSAGES_SQL = f"""
+WITH m AS ({_MESSAGES_SQL}),
+p AS (SELECT *, max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max FROM m)
+SELECT "partition", "offset", "timestamp",
+       (epoch_us(prev_max) - epoch_us("timestamp")) / 1000000.0 AS lateness_seconds
+FROM p WHERE prev_max > "timestamp"
+"""
+
+CONSUMER_LAG_SQL = f"""
+WITH m AS ({_MESSAGES_SQL}),
+parts AS (SELECT topic, "partition", max("offset") AS latest_offset FROM m GROUP BY ALL),
+groups AS (SELECT DISTINCT group_id, topic FROM consumer_commits),
+c AS (SELECT group_id, topic, "partition", max(committed_offset) AS committed_offset FROM consumer_commits GROUP BY ALL),
+pts AS (SELECT g.group_id, p.topic, p."partition", p.latest_offset, c.committed_offset
+        FROM groups g JOIN parts p ON g.topic = p.topic
+        LEFT JOIN c ON c.group_id = g.group_id AND c.topic = p.topic AND c."partition" = p."partition")
+SELECT pts.group_id, pts."partition", pts.committed_offset, pts.latest_offset,
+       (SELECT count(*) FROM m WHERE m.topic = pts.topic AND m."partition" = pts."partition"
+          AND (pts.committed_offset IS NULL OR m."offset" >= pts.committed_offset)) AS lag_messages
+FROM pts
+"""
+
+COMMIT_HISTORY_CHECK_SQL = """
+WITH d AS (SELECT group_id, topic, "partition", committed_offset, committed_at, count(*) AS n
+           FROM consumer_commits GROUP BY ALL)
+SELECT group_id, topic, "partition", sum(n)::BIGINT AS n_rows, count(*) AS n_commits,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM d e WHERE e.group_id = d.group_id AND e.topic = d.topic
+                         AND e."partition" = d."partition" AND e.committed_at < d.committed_at
+                         AND e.committed_offset > d.committed_offset)) AS n_backward
+FROM d GROUP BY group_id, topic, "partition"
+"""

@@ -340,3 +340,144 @@ def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     recs = _deduped_complete_records(spark, data_dir)
     stops = read_table(spark, data_dir, "stop_words")
     return heavy_hitters(explode_words(recs, F.col("content"), stops))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Landed records in SQL: a bare NaN value becomes null before JSON parsing;
+# a line is a record when it is valid JSON whose top level is an object.
+
+WS_CLASS = "[ \\t\\n\\x0B\\f\\r]"
+LANDED_RECORDS_SQL = f"""
+WITH l AS (
+  SELECT file_name, line_no, line,
+         regexp_replace(line, '(:{WS_CLASS}*)NaN({WS_CLASS}*[,}}])', '\\1null\\2', 'g') AS fixed
+  FROM batch_lines WHERE NOT regexp_full_match(line, '{WS_CLASS}*')),
+p AS (
+  SELECT file_name, line_no, line,
+         TRY_CAST(regexp_extract(file_name, '^news_data_([0-9]+)\\.json$', 1) AS BIGINT) AS batch_id,
+         CASE WHEN json_valid(fixed) AND json_type(fixed::JSON) = 'OBJECT' THEN fixed::JSON END AS j
+  FROM l)
+SELECT file_name, batch_id, line_no, line,
+       TRY_CAST(json_extract_string(j, '$."Unnamed: 0"') AS BIGINT) AS row_index,
+       json_extract_string(j, '$."ID"') AS id, json_extract_string(j, '$."Content"') AS content,
+       json_extract_string(j, '$."Summary"') AS summary, json_extract_string(j, '$."Dataset"') AS dataset,
+       j IS NULL AS corrupt, j
+FROM p
+"""
+
+READ_BATCH_RECORDS_SQL = f"""
+WITH r AS ({LANDED_RECORDS_SQL})
+SELECT batch_id, line_no, row_index, id, content, summary, dataset, corrupt FROM r
+"""
+
+QUARANTINE_CORRUPT_LINES_SQL = f"""
+WITH r AS ({LANDED_RECORDS_SQL})
+SELECT batch_id, line_no, line FROM r WHERE corrupt
+"""
+
+MANIFEST_SIZE_CHECK_SQL = """
+WITH s AS (SELECT file_name, sum(strlen(line) + 1) AS actual FROM batch_lines GROUP BY file_name)
+SELECT m.batch_no, m.size_bytes, coalesce(s.actual, 0)::BIGINT AS actual_bytes,
+       m.size_bytes = coalesce(s.actual, 0) AS matches
+FROM batch_manifest m LEFT JOIN s ON s.file_name = m.file_name WHERE m.size_bytes IS NOT NULL
+"""
+
+_MANIFEST_COMPLETE_SQL = f"""
+WITH r AS ({LANDED_RECORDS_SQL}),
+c AS (SELECT batch_id, content, summary, dataset FROM r
+      WHERE NOT corrupt AND file_name IN (SELECT file_name FROM batch_manifest))
+"""
+
+CLEAN_LANDED_BATCHES_SQL = _MANIFEST_COMPLETE_SQL + """
+SELECT DISTINCT batch_id, content, summary, dataset FROM c
+WHERE content IS NOT NULL AND summary IS NOT NULL AND dataset IS NOT NULL
+"""
+
+CLEANING_ROW_COUNTS_SQL = _MANIFEST_COMPLETE_SQL + """,
+b AS (SELECT batch_id, count(*) AS n_records,
+             count(*) FILTER (WHERE content IS NOT NULL AND summary IS NOT NULL AND dataset IS NOT NULL) AS n_complete,
+             count(DISTINCT (content, summary, dataset))
+               FILTER (WHERE content IS NOT NULL AND summary IS NOT NULL AND dataset IS NOT NULL) AS n_cleaned
+      FROM c GROUP BY batch_id)
+SELECT batch_id, n_records, n_complete, n_cleaned FROM b
+UNION ALL
+SELECT NULL, sum(n_records)::BIGINT, sum(n_complete)::BIGINT, sum(n_cleaned)::BIGINT FROM b HAVING count(*) > 0
+"""
+
+CROSS_BATCH_DUPLICATES_SQL = _MANIFEST_COMPLETE_SQL + """
+SELECT content, summary, dataset, count(DISTINCT batch_id) AS n_batches, count(*) AS n_records,
+       min(batch_id) AS first_batch, max(batch_id) AS last_batch
+FROM c WHERE content IS NOT NULL AND summary IS NOT NULL AND dataset IS NOT NULL
+GROUP BY content, summary, dataset HAVING count(DISTINCT batch_id) >= 2
+"""
+
+_WORDS_SQL = f"""
+WITH r AS ({LANDED_RECORDS_SQL}),
+d AS (SELECT DISTINCT row_index, id, content, summary, dataset FROM r WHERE NOT corrupt),
+c AS (SELECT * FROM d WHERE row_index IS NOT NULL AND id IS NOT NULL AND content IS NOT NULL
+        AND summary IS NOT NULL AND dataset IS NOT NULL),
+stops AS (SELECT DISTINCT lower(word) AS w FROM stop_words WHERE list_name IN ('english', 'extras'))
+"""
+
+
+def _word_count_sql(column: str) -> str:
+    return _WORDS_SQL + f""",
+t AS (SELECT unnest(regexp_split_to_array(lower(regexp_replace({column}, '[^A-Za-z0-9 \\t\\n\\x0B\\f\\r]', '', 'g')),
+                                          '{WS_CLASS}+')) AS word FROM c)
+SELECT word, count(*) AS count FROM t WHERE word <> '' AND word NOT IN (SELECT w FROM stops) GROUP BY word
+"""
+
+
+WORD_FREQUENCY_SQL = _word_count_sql("content")
+SUMMARY_WORD_FREQUENCY_SQL = _word_count_sql("summary")
+
+TOP_WORDS_SQL = f"""
+WITH f AS ({WORD_FREQUENCY_SQL})
+SELECT CAST(row_number() OVER (ORDER BY count DESC, word) AS INTEGER) AS rank, word, count
+FROM f QUALIFY rank <= 20
+"""
+
+TOP_WORDS_PER_BATCH_SQL = f"""
+WITH r AS ({LANDED_RECORDS_SQL}),
+d AS (SELECT DISTINCT batch_id, row_index, id, content, summary, dataset FROM r WHERE NOT corrupt),
+c AS (SELECT * FROM d WHERE row_index IS NOT NULL AND id IS NOT NULL AND content IS NOT NULL
+        AND summary IS NOT NULL AND dataset IS NOT NULL),
+stops AS (SELECT DISTINCT lower(word) AS w FROM stop_words WHERE list_name IN ('english', 'extras')),
+t AS (SELECT batch_id, unnest(regexp_split_to_array(lower(regexp_replace(content, '[^A-Za-z0-9 \\t\\n\\x0B\\f\\r]', '', 'g')),
+                                                    '{WS_CLASS}+')) AS word FROM c),
+f AS (SELECT batch_id, word, count(*) AS count FROM t WHERE word <> '' AND word NOT IN (SELECT w FROM stops)
+      GROUP BY batch_id, word)
+SELECT batch_id, CAST(row_number() OVER (PARTITION BY batch_id ORDER BY count DESC, word) AS INTEGER) AS rank,
+       word, count
+FROM f QUALIFY rank <= 10
+"""
+
+_SUMMARY_TOKENS_SQL = f"""
+WITH r AS ({LANDED_RECORDS_SQL}),
+t AS (SELECT batch_id, line_no,
+             unnest(regexp_split_to_array(regexp_replace(lower(summary), '[^A-Za-z0-9 \\t\\n\\x0B\\f\\r]', '', 'g'),
+                                          '{WS_CLASS}+')) AS token
+      FROM r WHERE NOT corrupt)
+"""
+
+LEXICON_HITS_SQL = _SUMMARY_TOKENS_SQL + """
+SELECT x.word, x.valence, count(*) AS n_occurrences, count(DISTINCT (t.batch_id, t.line_no)) AS n_records
+FROM t JOIN lexicon x ON x.word = t.token
+WHERE length(t.token) >= 2 AND x.valence IS NOT NULL
+GROUP BY x.word, x.valence
+"""
+
+LEXICON_COVERAGE_SQL = f"""
+WITH r AS ({LANDED_RECORDS_SQL}),
+t AS (SELECT r.batch_id, tok.token FROM r
+      LEFT JOIN LATERAL (SELECT unnest(list_filter(
+          regexp_split_to_array(regexp_replace(lower(r.summary), '[^A-Za-z0-9 \\t\\n\\x0B\\f\\r]', '', 'g'),
+                                '{WS_CLASS}+'), lambda x: length(x) >= 2)) AS token) tok ON true
+      WHERE NOT r.corrupt),
+agg AS (SELECT t.batch_id, count(t.token) AS n_tokens,
+               count(*) FILTER (WHERE x.valence IS NOT NULL) AS n_valence,
+               count(*) FILTER (WHERE x.boost IS NOT NULL) AS n_boost,
+               count(*) FILTER (WHERE coalesce(x.negates, false)) AS n_negate
+        FROM t LEFT JOIN lexicon x ON x.word = t.token GROUP BY t.batch_id)
+SELECT *, CASE WHEN n_tokens > 0 THEN n_valence / n_tokens END AS coverage FROM agg
+"""
