@@ -120,3 +120,18 @@ SELECT group_id, topic, "partition", sum(n)::BIGINT AS n_rows, count(*) AS n_com
                          AND e.committed_offset > d.committed_offset)) AS n_backward
 FROM d GROUP BY group_id, topic, "partition"
 """
+
+INGEST_COUNTS_SQL = """
+WITH t AS (SELECT topic, "partition", "offset", decode(value) AS txt, value IS NULL AS null_value FROM feed_messages),
+f AS (SELECT *, regexp_replace(txt, '(:[ \\t\\n\\x0B\\f\\r]*)NaN([ \\t\\n\\x0B\\f\\r]*[,}])', '\\1null\\2', 'g') AS fixed
+      FROM t),
+m AS (SELECT topic, "partition", "offset", count(*) AS n_rows,
+             bool_or(null_value OR NOT coalesce(CASE WHEN json_valid(fixed) THEN json_type(fixed::JSON) = 'OBJECT' END, false)) AS bad
+      FROM f GROUP BY ALL),
+p AS (SELECT "partition", sum(n_rows)::BIGINT AS n_rows, count(*) AS n_messages, count(*) FILTER (WHERE bad) AS n_corrupt
+      FROM m GROUP BY "partition")
+SELECT "partition", n_rows, n_messages, n_rows - n_messages AS n_replays, n_corrupt FROM p
+UNION ALL
+SELECT NULL, sum(n_rows)::BIGINT, sum(n_messages)::BIGINT, (sum(n_rows) - sum(n_messages))::BIGINT,
+       sum(n_corrupt)::BIGINT FROM p
+"""

@@ -481,3 +481,30 @@ agg AS (SELECT t.batch_id, count(t.token) AS n_tokens,
         FROM t LEFT JOIN lexicon x ON x.word = t.token GROUP BY t.batch_id)
 SELECT *, CASE WHEN n_tokens > 0 THEN n_valence / n_tokens END AS coverage FROM agg
 """
+
+BATCH_STATUS_SQL = f"""
+WITH r AS ({LANDED_RECORDS_SQL}),
+f AS (SELECT file_name, count(*) AS n_lines, count(*) FILTER (WHERE NOT corrupt) AS n_records,
+             count(*) FILTER (WHERE NOT corrupt AND json_exists(j, '$."Summary"')) AS n_with_key
+      FROM r GROUP BY file_name)
+SELECT m.batch_no, coalesce(f.n_lines, 0)::BIGINT AS n_lines, coalesce(f.n_records, 0)::BIGINT AS n_records,
+       (coalesce(f.n_lines, 0) - coalesce(f.n_records, 0))::BIGINT AS n_corrupt,
+       CASE WHEN m.size_bytes IS NULL THEN 'missing' WHEN coalesce(f.n_lines, 0) = 0 THEN 'empty'
+            WHEN coalesce(f.n_records, 0) = 0 THEN 'unreadable'
+            WHEN coalesce(f.n_with_key, 0) = 0 THEN 'missing_column' ELSE 'ok' END AS status
+FROM batch_manifest m LEFT JOIN f ON f.file_name = m.file_name
+"""
+
+NAN_TOKEN_AUDIT_SQL = f"""
+WITH r AS ({LANDED_RECORDS_SQL}),
+k AS (SELECT unnest(['Unnamed: 0', 'ID', 'Content', 'Summary', 'Dataset']) AS field),
+x AS (SELECT r.batch_id, k.field,
+             regexp_matches(r.line, '"' || k.field || '"{WS_CLASS}*:{WS_CLASS}*NaN{WS_CLASS}*[,}}]') AS is_nan,
+             json_exists(r.j, '$."' || k.field || '"') AS present,
+             json_type(r.j, '$."' || k.field || '"') = 'NULL' AS is_null
+      FROM r, k WHERE NOT r.corrupt)
+SELECT batch_id, field, count(*) FILTER (WHERE is_nan) AS n_nan,
+       count(*) FILTER (WHERE present AND is_null AND NOT is_nan) AS n_json_null,
+       count(*) FILTER (WHERE NOT present) AS n_missing
+FROM x GROUP BY batch_id, field
+"""

@@ -74,3 +74,26 @@ def rescore_changed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = (_scores(spark, data_dir).join(replaced, "batch_no", "left_anti")
             .select("batch_no", "summary", F.col("score").alias("sentiment_score"), F.lit(False).alias("rescored")))
     return fresh.unionByName(kept)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+PARSED_SCORES_SQL = """
+SELECT batch_no, summary,
+       CASE WHEN regexp_full_match(trim(sentiment_score, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)),
+                                   '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+            THEN TRY_CAST(trim(sentiment_score, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS DOUBLE)
+       END AS score
+FROM score_lines
+"""
+
+SCORE_HISTOGRAM_SQL = f"""
+WITH s AS ({PARSED_SCORES_SQL}),
+r AS (SELECT CASE WHEN min(score) = max(score) THEN min(score) - 0.5 ELSE min(score) END AS lo,
+             CASE WHEN min(score) = max(score) THEN max(score) + 0.5 ELSE max(score) END AS hi
+      FROM s HAVING count(score) > 0),
+b AS (SELECT range::INTEGER AS bin FROM range(20)),
+e AS (SELECT bin, lo + (hi - lo) * bin / 20 AS lo, lo + (hi - lo) * (bin + 1) / 20 AS hi FROM b, r),
+x AS (SELECT s.score, e.bin FROM s JOIN e ON s.score >= e.lo AND (s.score < e.hi OR e.bin = 19))
+SELECT e.bin, e.lo, e.hi, count(x.score) AS n FROM e LEFT JOIN x ON x.bin = e.bin GROUP BY e.bin, e.lo, e.hi
+"""

@@ -1,0 +1,58 @@
+"""Jobs against their reference SQL in DuckDB, on the regular and the odd tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from oracle import compare, duckdb_rows, spark_rows
+from newslens.plans import articles as A
+from newslens.plans import feed as FD
+from newslens.plans import landed as L
+from newslens.plans import scores as S
+
+PAIRS = {
+    "dedupe_articles": (A.dedupe_articles, A.DISTINCT_ARTICLES_SQL),
+    "clean_source_articles": (A.clean_source_articles, A.CLEAN_SOURCE_ARTICLES_SQL),
+    "republished_articles": (A.republished_articles, A.REPUBLISHED_ARTICLES_SQL),
+    "id_conflicts": (A.id_conflicts, A.ID_CONFLICTS_SQL),
+    "null_profile": (A.null_profile, A.NULL_PROFILE_SQL),
+    "duplicate_rate_by_dataset": (A.duplicate_rate_by_dataset, A.DUPLICATE_RATE_BY_DATASET_SQL),
+    "dataset_name_variants": (A.dataset_name_variants, A.DATASET_NAME_VARIANTS_SQL),
+    "text_length_stats": (A.text_length_stats, A.TEXT_LENGTH_STATS_SQL),
+    "replayed_messages": (FD.replayed_messages, FD.REPLAYED_MESSAGES_SQL),
+    "partition_offset_summary": (FD.partition_offset_summary, FD.PARTITION_OFFSET_SUMMARY_SQL),
+    "late_messages": (FD.late_messages, FD.LATE_MESSAGES_SQL),
+    "consumer_lag": (FD.consumer_lag, FD.CONSUMER_LAG_SQL),
+    "commit_history_check": (FD.commit_history_check, FD.COMMIT_HISTORY_CHECK_SQL),
+    "ingest_counts": (FD.ingest_counts, FD.INGEST_COUNTS_SQL),
+    "read_batch_records": (L.read_batch_records, L.READ_BATCH_RECORDS_SQL),
+    "quarantine_corrupt_lines": (L.quarantine_corrupt_lines, L.QUARANTINE_CORRUPT_LINES_SQL),
+    "batch_status": (L.batch_status, L.BATCH_STATUS_SQL),
+    "manifest_size_check": (L.manifest_size_check, L.MANIFEST_SIZE_CHECK_SQL),
+    "nan_token_audit": (L.nan_token_audit, L.NAN_TOKEN_AUDIT_SQL),
+    "clean_landed_batches": (L.clean_landed_batches, L.CLEAN_LANDED_BATCHES_SQL),
+    "cleaning_row_counts": (L.cleaning_row_counts, L.CLEANING_ROW_COUNTS_SQL),
+    "cross_batch_duplicates": (L.cross_batch_duplicates, L.CROSS_BATCH_DUPLICATES_SQL),
+    "word_frequency": (L.word_frequency, L.WORD_FREQUENCY_SQL),
+    "summary_word_frequency": (L.summary_word_frequency, L.SUMMARY_WORD_FREQUENCY_SQL),
+    "top_words": (L.top_words, L.TOP_WORDS_SQL),
+    "top_words_per_batch": (L.top_words_per_batch, L.TOP_WORDS_PER_BATCH_SQL),
+    "lexicon_hits": (L.lexicon_hits, L.LEXICON_HITS_SQL),
+    "lexicon_coverage": (L.lexicon_coverage, L.LEXICON_COVERAGE_SQL),
+    "score_histogram": (S.score_histogram, S.SCORE_HISTOGRAM_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(PAIRS))
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_job_matches_reference_sql(spark, request, folder, name):
+    data_dir = request.getfixturevalue(folder)
+    job, sql = PAIRS[name]
+    assert compare(spark_rows(job(spark, data_dir)), duckdb_rows(sql, data_dir)) == []
+
+
+def test_word_frequency_is_sorted(spark, sf001):
+    rows = L.word_frequency(spark, sf001).collect()
+    keys = [(-r["count"], r["word"]) for r in rows]
+    assert keys == sorted(keys)
+    assert all(r["word"].isascii() and r["word"].isalnum() and r["word"] == r["word"].lower() for r in rows)
