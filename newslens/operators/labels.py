@@ -34,11 +34,13 @@ _WORKER_SCORERS: dict[object, Scorer] = {}
 
 
 def _scorer_for(factory: ScorerFactory) -> Scorer:
-    """The worker's scorer for this factory, built on first use.
+    """The scorer for this factory, built once per task or, with a key, per worker.
 
-    Factories arrive unpickled per task; a ``cache_key`` attribute lets
-    equal factories share one loaded model across tasks of a worker."""
-    key = getattr(factory, "cache_key", None) or id(factory)
+    Factories arrive unpickled per task; one with a ``cache_key`` attribute
+    shares a single loaded model across the tasks of a worker process."""
+    key = getattr(factory, "cache_key", None)
+    if key is None:
+        return factory()
     if key not in _WORKER_SCORERS:
         _WORKER_SCORERS[key] = factory()
     return _WORKER_SCORERS[key]
