@@ -49,7 +49,12 @@ def batch_status(manifest: DataFrame, lines: DataFrame, required_key: str = "Sum
     manifest (one row per expected file) is joined to them, so a bad batch
     is reported instead of failing the run.
     """
-    per_file = (landed_records(lines, keep_object=True)
+    return status_of_records(manifest, landed_records(lines, keep_object=True), required_key)
+
+
+def status_of_records(manifest: DataFrame, decoded: DataFrame, required_key: str = "Summary") -> DataFrame:
+    """:func:`batch_status` over already decoded lines (with their parsed ``_obj``)."""
+    per_file = (decoded
                 .groupBy("file_name")
                 .agg(F.count("*").alias("n_lines"),
                      F.count_if(~F.col("corrupt")).alias("n_records"),

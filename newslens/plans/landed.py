@@ -168,9 +168,8 @@ def cleaned_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedupe_within(payload, "batch_id", PAYLOAD_COLUMNS, order="line_no")
 
 
-def cleaning_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows per batch read, complete, and left after the within-batch dedupe, plus a total."""
-    recs = B.manifest_records(_manifest(spark, data_dir), _lines(spark, data_dir))
+def row_counts(recs: DataFrame) -> DataFrame:
+    """Per batch: records, complete records, and distinct complete payloads; plus a total row."""
     complete = F.col("content").isNotNull() & F.col("summary").isNotNull() & F.col("dataset").isNotNull()
     per_payload = (recs.groupBy("batch_id", *PAYLOAD_COLUMNS)
                    .agg(F.count("*").alias("_n"), F.max(complete.cast("int")).alias("_complete")))
@@ -187,6 +186,11 @@ def cleaning_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             .unionByName(total.where(F.col("n_records").isNotNull()).select(*[F.col(c).cast("bigint") for c in cols])))
 
 
+def cleaning_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per batch read, complete, and left after the within-batch dedupe, plus a total."""
+    return row_counts(B.manifest_records(_manifest(spark, data_dir), _lines(spark, data_dir)))
+
+
 def cross_batch_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete payloads that occur in two or more landed batches."""
     recs = B.manifest_records(_manifest(spark, data_dir), _lines(spark, data_dir))
@@ -263,26 +267,30 @@ REPORT_SCHEMA = "batch_id bigint, n_records bigint, n_complete bigint, n_cleaned
 def run_cleaning(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, DataFrame]:
     """Clean every landed batch and write the results under ``out_dir``.
 
-    Writes ``cleaned/batch_id=N`` (JSON lines per batch, a rerun replaces
-    only the batches it cleans), ``quarantine`` (corrupt lines beside the
-    cleaned output), ``status`` (the batch check, kept as a run report) and
-    ``row_counts`` (rows before and after cleaning per batch). Returns the
-    written tables read back."""
+    Writes ``status`` (the batch check, kept as a run report),
+    ``quarantine`` (corrupt lines beside the cleaned output),
+    ``cleaned/batch_id=N`` (JSON lines per batch; a rerun replaces only the
+    batches it cleans) and ``row_counts`` (rows before and after cleaning per
+    batch). Lines are decoded once and reused for all four outputs; missing,
+    empty and unreadable batches are skipped. Returns the written tables."""
     lines, manifest = _lines(spark, data_dir), _manifest(spark, data_dir)
-    status = B.batch_status(manifest, lines)
-    write_jsonl(status, f"{out_dir}/status")
-    usable = (read_jsonl(spark, f"{out_dir}/status", B.STATUS_SCHEMA)
-              .where(~F.col("status").isin("missing", "empty", "unreadable")).select("file_name"))
-    recs = B.good_records(lines.join(usable, "file_name", "left_semi"))
-    payload = drop_incomplete(recs.select("batch_id", "line_no", *PAYLOAD_COLUMNS), PAYLOAD_COLUMNS)
-    cleaned = dedupe_within(payload, "batch_id", PAYLOAD_COLUMNS, order="line_no")
-    write_batches(cleaned.select("batch_id", *PAYLOAD_COLUMNS), f"{out_dir}/cleaned")
-    write_jsonl(B.corrupt_lines(lines), f"{out_dir}/quarantine")
-    write_jsonl(cleaning_row_counts(spark, data_dir), f"{out_dir}/row_counts")
+    decoded = B.landed_records(lines, keep_object=True).persist()
+    try:
+        write_jsonl(B.status_of_records(manifest, decoded), f"{out_dir}/status")
+        status = read_jsonl(spark, f"{out_dir}/status", B.STATUS_SCHEMA)
+        write_jsonl(decoded.where(F.col("corrupt")).select("batch_id", "line_no", "line"), f"{out_dir}/quarantine")
+        usable = status.where(~F.col("status").isin("missing", "empty", "unreadable")).select("file_name")
+        recs = decoded.where(~F.col("corrupt")).join(F.broadcast(usable), "file_name", "left_semi")
+        write_jsonl(row_counts(recs), f"{out_dir}/row_counts")
+        payload = drop_incomplete(recs.select("batch_id", "line_no", *PAYLOAD_COLUMNS), PAYLOAD_COLUMNS)
+        cleaned = dedupe_within(payload, "batch_id", PAYLOAD_COLUMNS, order="line_no")
+        write_batches(cleaned.select("batch_id", *PAYLOAD_COLUMNS), f"{out_dir}/cleaned")
+    finally:
+        decoded.unpersist()
     return {
         "cleaned": read_jsonl(spark, f"{out_dir}/cleaned", CLEANED_SCHEMA),
         "quarantine": read_jsonl(spark, f"{out_dir}/quarantine", "batch_id bigint, line_no int, line string"),
-        "status": read_jsonl(spark, f"{out_dir}/status", B.STATUS_SCHEMA),
+        "status": status,
         "row_counts": read_jsonl(spark, f"{out_dir}/row_counts", REPORT_SCHEMA),
     }
 
@@ -296,14 +304,20 @@ def clean_landed_batches(spark: SparkSession, data_dir: str, out_dir: str | None
 def run_scoring(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, DataFrame]:
     """Score every usable batch and write one JSON-lines output per batch.
 
+    The batch check is written first (``status``) and read back, so the
+    scoring pass only semi-joins the small table of usable files.
     ``scored/batch_id=N`` holds line_no, summary and sentiment_score; a
-    rerun replaces only the batches it scores. ``skipped`` reports the
-    batches left out with their status."""
-    status = B.batch_status(_manifest(spark, data_dir), _lines(spark, data_dir))
-    write_jsonl(status.where(F.col("status") != B.STATUS_OK), f"{out_dir}/skipped")
-    write_batches(scored_batches(spark, data_dir), f"{out_dir}/scored")
+    rerun replaces only the batches it scores. Batches left out are in
+    ``status`` with their reason."""
+    lines = _lines(spark, data_dir)
+    write_jsonl(B.batch_status(_manifest(spark, data_dir), lines), f"{out_dir}/status")
+    status = read_jsonl(spark, f"{out_dir}/status", B.STATUS_SCHEMA)
+    usable = status.where(F.col("status") == B.STATUS_OK).select("file_name")
+    recs = B.good_records(lines.join(F.broadcast(usable), "file_name", "left_semi"))
+    scored = score_sentiment(recs, ["batch_id", "line_no"], "summary", read_table(spark, data_dir, "lexicon"))
+    write_batches(scored.select("batch_id", "line_no", "summary", "sentiment_score"), f"{out_dir}/scored")
     return {"scored": read_jsonl(spark, f"{out_dir}/scored", SCORED_SCHEMA),
-            "skipped": read_jsonl(spark, f"{out_dir}/skipped", B.STATUS_SCHEMA)}
+            "skipped": status.where(F.col("status") != B.STATUS_OK)}
 
 
 def score_batches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

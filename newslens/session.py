@@ -31,6 +31,9 @@ def build_session(app_name: str = "newslens", master: str | None = None,
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # Skip Python call-site capture on every DataFrame call; it costs more
+        # than planning for jobs that compose many column expressions.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)

@@ -24,8 +24,12 @@ def write_jsonl(df: DataFrame, path: str) -> None:
 
 
 def write_batches(df: DataFrame, path: str, by: str = "batch_id") -> None:
-    """Write one JSON-lines output per batch; a rerun replaces only the batches present."""
-    (df.repartition(by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Write one JSON-lines output per batch; a rerun replaces only the batches present.
+
+    Rows are written where they are, without a shuffle by batch: a batch
+    spread over several tasks becomes several files of its folder, and a
+    very large batch is never funnelled through one task."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(by).options(**JSON_OPTIONS).json(path))
 
 
