@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newslens.functions.text import is_blank
+from newslens.operators.joins import spread
 from newslens.sources.records import RECORD_COLUMNS, batch_number, decode_records
 
 STATUS_OK = "ok"
@@ -19,7 +20,7 @@ STATUS_SCHEMA = "batch_no bigint, file_name string, n_lines bigint, n_records bi
 
 def landed_records(lines: DataFrame, keep_object: bool = False) -> DataFrame:
     """One row per non-blank line: batch_id, line_no, the five fields, corrupt."""
-    nonblank = lines.where(~is_blank(F.col("line")))
+    nonblank = spread(lines.where(~is_blank(F.col("line"))))
     decoded = decode_records(nonblank.withColumn("batch_id", batch_number(F.col("file_name"))),
                              "line", keep_object=keep_object)
     extra = ["_obj"] if keep_object else []

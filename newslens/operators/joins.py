@@ -21,3 +21,14 @@ def broadcast_if_small(df: DataFrame, limit_bytes: int = DEFAULT_BROADCAST_LIMIT
     down executors with an oversized broadcast.
     """
     return F.broadcast(df) if planned_size_bytes(df) <= limit_bytes else df
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread input that arrives in fewer splits than the cluster can work on.
+
+    A table stored as one large row group scans as one task; before heavy
+    per-row text work, such input is redistributed round-robin. Inputs that
+    already arrive in enough splits (any large table) pass through untouched,
+    so no shuffle is added at scale."""
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

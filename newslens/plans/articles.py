@@ -10,6 +10,7 @@ from newslens.functions.verdicts import verdict
 from newslens.operators import profiles as P
 from newslens.operators.approx import distinct_estimate
 from newslens.operators.cleaning import dedupe, drop_incomplete
+from newslens.operators.joins import spread
 from newslens.operators.sentiment import score_sentiment
 from newslens.operators.words import explode_words, top_words_per_group, word_counts
 from newslens.sources.messages import articles_to_messages
@@ -73,9 +74,9 @@ def sentiment_by_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Rows are keyed by their position in the scan, which is stable across
     task retries because it is taken before any shuffle."""
-    rows = _articles(spark, data_dir).select(
+    rows = spread(_articles(spark, data_dir).select(
         F.monotonically_increasing_id().alias("_row"),
-        collection_key("dataset").alias("dataset"), "summary")
+        collection_key("dataset").alias("dataset"), "summary"))
     lexicon = read_table(spark, data_dir, "lexicon")
     scored = score_sentiment(rows, ["_row"], "summary", lexicon, carry_cols=["dataset"])
     return (scored.groupBy("dataset")
@@ -86,7 +87,7 @@ def sentiment_by_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_frequency_by_dataset(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k most frequent body words of each collection (deduplicated, complete rows)."""
     rows = drop_incomplete(dedupe(_articles(spark, data_dir)))
-    keyed = rows.select(collection_key("dataset").alias("dataset"), "content")
+    keyed = spread(rows.select(collection_key("dataset").alias("dataset"), "content"))
     stops = read_table(spark, data_dir, "stop_words")
     counts = word_counts(explode_words(keyed, F.col("content"), stops, keep=["dataset"]), by=["dataset"])
     return top_words_per_group(counts, ["dataset"], k)

@@ -15,6 +15,7 @@ from newslens.functions.text import collection_key
 from newslens.operators import batches as B
 from newslens.operators.labels import (NliScorerFactory, ScorerFactory, cue_factory, label_list,
                                        label_scores_long, score_labels, top_label)
+from newslens.operators.joins import spread
 from newslens.operators.sentiment import normalise_summary
 from newslens.plans.landed import scored_batches
 from newslens.sources.tables import read_table
@@ -94,8 +95,8 @@ def dominant_emotion_by_dataset(spark: SparkSession, data_dir: str, scorer_facto
     """Per collection of the article CSV, how many articles have each emotion as top label."""
     labels = _labels(spark, data_dir, EMOTIONS)
     factory = scorer_factory or default_factory(spark, data_dir, labels)
-    rows = read_table(spark, data_dir, "articles").select(
-        F.monotonically_increasing_id().alias("_row"), collection_key("dataset").alias("dataset"), "summary")
+    rows = spread(read_table(spark, data_dir, "articles").select(
+        F.monotonically_increasing_id().alias("_row"), collection_key("dataset").alias("dataset"), "summary"))
     labelled = score_labels(rows, ["_row", "dataset"], "summary", labels, factory)
     tops = labelled.select("dataset", top_label().alias("emotion")).where(F.col("emotion").isNotNull())
     return tops.groupBy("dataset", "emotion").agg(F.count("*").alias("n_articles"))

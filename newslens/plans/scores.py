@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from newslens.functions.scores import parse_score
 from newslens.functions.verdicts import verdict
 from newslens.operators.approx import quartiles
-from newslens.operators.joins import broadcast_if_small
+from newslens.operators.joins import broadcast_if_small, spread
 from newslens.operators.reports import histogram, sentiment_report as report
 from newslens.operators.sentiment import score_sentiment
 from newslens.plans.landed import scored_batches
@@ -51,8 +51,8 @@ def daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored scores against scores recomputed from the stored summaries, per batch."""
-    rows = _scores(spark, data_dir).select(F.monotonically_increasing_id().alias("_row"), "batch_no",
-                                           "summary", "score")
+    rows = spread(_scores(spark, data_dir).select(F.monotonically_increasing_id().alias("_row"), "batch_no",
+                                                  "summary", "score"))
     lexicon = read_table(spark, data_dir, "lexicon")
     scored = score_sentiment(rows, ["_row"], "summary", lexicon, score_col="_recomputed",
                              carry_cols=["batch_no", "score"])
