@@ -14,6 +14,8 @@ from newslens.operators.joins import spread
 from newslens.operators.sentiment import score_sentiment
 from newslens.operators.words import explode_words, top_words_per_group, word_counts
 from newslens.sources.messages import articles_to_messages
+from newslens.session import run_folder
+from newslens.sources.sinks import read_jsonl, write_jsonl
 from newslens.sources.tables import read_table
 
 
@@ -26,12 +28,19 @@ def dedupe_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedupe(_articles(spark, data_dir))
 
 
-def clean_source_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Index and id dropped, incomplete rows dropped, repeated payloads collapsed."""
+def cleaned_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index and id dropped, incomplete rows dropped, repeated payloads collapsed (not written)."""
     payload = _articles(spark, data_dir).select(*P.PAYLOAD)
     return dedupe(drop_incomplete(payload))
 
 
+def clean_source_articles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean the whole article CSV as batches are cleaned, write it as JSON lines, read it back."""
+    path = f"{out_dir or run_folder(spark, 'clean_source_articles')}/cleaned"
+    write_jsonl(cleaned_articles(spark, data_dir), path)
+    return read_jsonl(spark, path, "content string, summary string, dataset string")
+
+
 def republished_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payloads republished under more than one id."""
     return P.republished(_articles(spark, data_dir))
@@ -106,6 +115,17 @@ def ingest_csv_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return articles_to_messages(_articles(spark, data_dir))
 
 
+def publish_articles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish every article row to the topic folder and report rows sent per chunk of 1,000.
+
+    Returns the report: one row per chunk of the table's rows in scan
+    order, plus the total (``chunk`` null)."""
+    from newslens.plans.ingest import ChunkPublisher, sent_report
+    out = out_dir or run_folder(spark, "publish_articles")
+    ChunkPublisher(out)(_articles(spark, data_dir), 0)
+    return sent_report(spark, out)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # Each statement runs over views named like the tables and states the same
 # result as the job above it; tests compare the two.

@@ -201,12 +201,18 @@ def cross_batch_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.where(F.col("n_batches") >= 2)
 
 
-def clean_then_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores of the cleaned batches, as the documented flow intends."""
+def cleaned_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of the cleaned batches (not written), keyed by each payload's first line."""
     cleaned = cleaned_batches(spark, data_dir)
     lexicon = read_table(spark, data_dir, "lexicon")
-    scored = score_sentiment(cleaned, ["batch_id", "line_no"], "summary", lexicon)
-    return scored.select("batch_id", "summary", "sentiment_score")
+    return score_sentiment(cleaned, ["batch_id", "line_no"], "summary", lexicon)
+
+
+def clean_then_score(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Score the cleaned batches, as the documented flow intends; one scored output per batch."""
+    path = f"{out_dir or run_folder(spark, 'clean_then_score')}/scored"
+    write_batches(cleaned_scores(spark, data_dir).select("batch_id", "line_no", "summary", "sentiment_score"), path)
+    return read_jsonl(spark, path, SCORED_SCHEMA).select("batch_id", "summary", "sentiment_score")
 
 
 # ---------------------------------------------------------------- words

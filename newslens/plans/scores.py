@@ -12,6 +12,7 @@ from newslens.operators.joins import broadcast_if_small, spread
 from newslens.operators.reports import histogram, sentiment_report as report
 from newslens.operators.sentiment import score_sentiment
 from newslens.plans.landed import scored_batches
+from newslens.session import run_folder
 from newslens.sources.tables import read_table
 
 MATCH_TOLERANCE = 0.00005
@@ -63,11 +64,8 @@ def score_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("score").isNull()).alias("n_unparsed"))
 
 
-def rescore_changed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scored table with the usable landed batches rescored and replaced.
-
-    Rows of every other batch stay as they are (scores parsed); a rerun on
-    the same input gives the same table."""
+def rescored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scored table with the usable landed batches rescored and replaced (not written)."""
     fresh = scored_batches(spark, data_dir).select(
         F.col("batch_id").alias("batch_no"), "summary", "sentiment_score", F.lit(True).alias("rescored"))
     replaced = fresh.select("batch_no").distinct()
@@ -76,6 +74,40 @@ def rescore_changed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return fresh.unionByName(kept)
 
 
+TABLE_SCHEMA = "summary string, sentiment_score double, rescored boolean, batch_no bigint"
+
+
+def upsert_scored_table(spark: SparkSession, data_dir: str, table_dir: str) -> DataFrame:
+    """Replace the rescored batches of a Parquet scored table partitioned by batch.
+
+    A table folder without data is first filled from ``score_lines`` (scores
+    parsed). The usable landed batches are then rescored and written with
+    dynamic partition overwrite, which replaces exactly their partitions and
+    leaves every other batch untouched; a rerun with the same input leaves
+    the table unchanged."""
+    from newslens.sources.sinks import write_partitions
+    if not _has_data(spark, table_dir):
+        stored = _scores(spark, data_dir).select("batch_no", "summary", F.col("score").alias("sentiment_score"),
+                                                 F.lit(False).alias("rescored"))
+        write_partitions(stored, table_dir, "batch_no")
+    fresh = scored_batches(spark, data_dir).select(
+        F.col("batch_id").alias("batch_no"), "summary", "sentiment_score", F.lit(True).alias("rescored"))
+    write_partitions(fresh, table_dir, "batch_no")
+    return spark.read.schema(TABLE_SCHEMA).parquet(table_dir).select("batch_no", "summary", "sentiment_score", "rescored")
+
+
+def _has_data(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath)) and len(fs.globStatus(jvm.org.apache.hadoop.fs.Path(path + "/batch_no=*"))) > 0
+
+
+def rescore_changed_batches(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Upsert the scored table: rescored usable batches replace their rows, others stay."""
+    return upsert_scored_table(spark, data_dir, table_dir or f"{run_folder(spark, 'rescore_changed_batches')}/scored")
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 PARSED_SCORES_SQL = """

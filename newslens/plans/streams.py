@@ -142,3 +142,11 @@ def stream_dedupe_payloads(spark: SparkSession, data_dir: str, out_dir: str | No
     return _running(spark, AG.first_payloads(_feed(spark, data_dir)), out, ["content", "summary", "dataset"],
                     ["partition", "first_offset"],
                     "content string, summary string, dataset string, partition int, first_offset bigint")
+
+
+def landing_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Land the topic and report records per landed batch and in total (``batch_id`` null)."""
+    from newslens.streaming.landing import landing_report as report
+    out = out_dir or run_folder(spark, "landing_report")
+    land_stream(_feed(spark, data_dir), out)
+    return report(spark, out)

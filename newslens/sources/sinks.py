@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss"}
-# A CSV layout that round-trips text exactly: outer spaces kept, null as an
-# empty field and the empty string as a quoted empty field.
+# A CSV layout that round-trips text exactly: outer spaces kept, the empty
+# string as a quoted empty field and null as the marker \N, because a CSV
+# reader folds an unquoted empty field and a quoted one into the same null.
+CSV_NULL_MARKER = "\\N"
 CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "ignoreLeadingWhiteSpace": "false",
-               "ignoreTrailingWhiteSpace": "false", "nullValue": "", "emptyValue": '""'}
+               "ignoreTrailingWhiteSpace": "false", "nullValue": CSV_NULL_MARKER}
 
 
 def write_jsonl(df: DataFrame, path: str) -> None:
@@ -33,6 +35,11 @@ def write_batches(df: DataFrame, path: str, by: str = "batch_id") -> None:
      .partitionBy(by).options(**JSON_OPTIONS).json(path))
 
 
+def write_partitions(df: DataFrame, path: str, by: str) -> None:
+    """Write Parquet partitioned by ``by``, replacing only the partitions present in ``df``."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(path)
+
+
 def read_jsonl(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read JSON lines written by these sinks with a declared schema."""
     return spark.read.schema(schema).json(path)
