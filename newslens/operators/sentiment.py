@@ -81,13 +81,16 @@ def score_texts(df: DataFrame, key_cols: Sequence[str], texts: Mapping[str, Colu
         F.when(carrier, F.col("_carry")).alias("_carry"),
         carrier.alias("_carrier"))
 
-    w = Window.partitionBy(*keys, "_field").orderBy("_pos")
-    back = [F.lag(F.struct("_pos", "_boost", "_negates"), k).over(w) for k in (1, 2, 3)]
+    # Partitioned by the row key alone, so the sum below reuses this shuffle
+    # and its sort order; look-backs are matched on text and position.
+    w = Window.partitionBy(*keys).orderBy("_field", "_pos")
+    back = [F.lag(F.struct("_field", "_pos", "_boost", "_negates"), k).over(w) for k in (1, 2, 3)]
     with_back = hits.select("*", F.array(*back).alias("_back"))
     # The token d places back, when it is a lexicon entry, is one of the three
     # previous hits; apply d = 1, 2, 3 in turn.
     def at_distance(d):
-        found = F.filter("_back", lambda m: m.getField("_pos") == F.col("_pos") - d)
+        found = F.filter("_back", lambda m: (m.getField("_field") == F.col("_field"))
+                         & (m.getField("_pos") == F.col("_pos") - d))
         return F.try_element_at(found, F.lit(1))
 
     modifiers = F.array(*[

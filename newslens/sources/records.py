@@ -61,7 +61,10 @@ def decode_records(df: DataFrame, text_col: str, keep_object: bool = False) -> D
     that inspect key presence.
     """
     text = F.col(text_col)
-    parsed = df.withColumn("_obj", json_object(text))
+    # The parsed map comes out of a one-row generator: predicates on the
+    # decoded fields cannot be pushed below it, so each text is parsed once,
+    # after any redistribution of the input, instead of once per predicate.
+    parsed = df.select("*", F.inline(F.array(F.struct(json_object(text).alias("_obj")))))
     obj = F.col("_obj")
     fields = [record_field(text, obj, key, as_long=(name == "row_index")).alias(name)
               for name, key in RECORD_KEYS]
