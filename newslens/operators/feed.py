@@ -56,8 +56,12 @@ def late(messages: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
 
     The running maximum of earlier timestamps is computed in two levels, so
     no single task sorts a whole topic partition: within blocks of offsets,
-    and across the (few) blocks of a partition."""
-    msgs = distinct_messages(messages, "timestamp").withColumn("_block", F.floor(F.col("offset") / block))
+    and across the (few) blocks of a partition. One shuffle by block serves
+    the redelivery dedupe, the in-block window and the block maxima."""
+    blocks = (messages.select(*MESSAGE_KEY, "timestamp")
+              .withColumn("_block", F.floor(F.col("offset") / block))
+              .repartition("topic", "partition", "_block"))
+    msgs = blocks.groupBy("topic", "partition", "_block", "offset").agg(F.first("timestamp").alias("timestamp"))
     within = Window.partitionBy("topic", "partition", "_block").orderBy("offset").rowsBetween(
         Window.unboundedPreceding, -1)
     block_max = msgs.groupBy("topic", "partition", "_block").agg(F.max("timestamp").alias("_bmax"))
