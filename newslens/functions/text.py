@@ -91,6 +91,19 @@ def null_token_to_null(c) -> Column:
     return F.when(c.isin(list(NULL_TOKENS)), F.lit(None)).otherwise(c)
 
 
+def utc_hour(ts) -> Column:
+    """The start of the UTC hour of a timestamp, whatever the session time zone."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    hour = 3_600_000_000
+    return F.timestamp_micros(F.floor(F.unix_micros(ts) / hour) * hour)
+
+
+def utc_date(ts) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / 86_400_000_000).cast("int"))
+
+
 def count_words(c) -> Column:
     """Number of maximal runs of non-white-space characters."""
     return F.size(words(c))

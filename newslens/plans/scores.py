@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newslens.functions.scores import parse_score
+from newslens.functions.text import utc_date
 from newslens.functions.verdicts import verdict
 from newslens.operators.approx import quartiles
 from newslens.operators.joins import broadcast_if_small, spread
@@ -43,7 +44,7 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean reloaded score and verdict per UTC day on which the batch files were written."""
     manifest = read_table(spark, data_dir, "batch_manifest").where(F.col("modified_at").isNotNull()).select(
-        "batch_no", F.to_date("modified_at").alias("day"))
+        "batch_no", utc_date("modified_at").alias("day"))
     joined = _scores(spark, data_dir).join(broadcast_if_small(manifest), "batch_no")
     agg = joined.groupBy("day").agg(F.count_distinct("batch_no").alias("n_batches"),
                                     F.count("score").alias("n_scores"), F.avg("score").alias("mean_score"))

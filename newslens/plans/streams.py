@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newslens.functions.text import utc_hour
 from newslens.plans.feed import restart_points
 from newslens.operators.sentiment import score_sentiment
 from newslens.session import run_folder
@@ -99,7 +100,7 @@ def hourly_sentiment(spark: SparkSession, data_dir: str, out_dir: str | None = N
     def partials(batch: DataFrame) -> DataFrame:
         scored = score_sentiment(batch.select("partition", "offset", "timestamp", "summary"),
                                  ["partition", "offset"], "summary", lexicon, carry_cols=["timestamp"])
-        return (scored.groupBy(F.date_trunc("hour", "timestamp").alias("window_start"))
+        return (scored.groupBy(utc_hour("timestamp").alias("window_start"))
                 .agg(F.count("*").alias("n"), F.sum("sentiment_score").alias("s")))
 
     drain(records, f"{out}/_checkpoint", foreach_batch=epoch_writer(f"{out}/partials", partials))

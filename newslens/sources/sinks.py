@@ -1,7 +1,7 @@
 """Writers: JSON lines, JSON lines per batch, and one headed CSV file.
 
 Nulls are written as JSON ``null`` (never left out); timestamps in ISO form
-to the second. Per-batch output is partitioned by the batch column with
+to the second with their offset. Per-batch output is partitioned by the batch column with
 dynamic partition overwrite, so a rerun replaces only the batches it
 writes and leaves every other batch's output as it stands.
 """
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss"}
+JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ssXXX"}
 # A CSV layout that round-trips text exactly: outer spaces kept, the empty
 # string as a quoted empty field and null as the marker \N, because a CSV
 # reader folds an unquoted empty field and a quoted one into the same null.
