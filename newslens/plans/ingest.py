@@ -53,6 +53,24 @@ def sent_report(spark: SparkSession, out_dir: str) -> DataFrame:
         F.col("chunk").isNotNull() | F.col("epoch").isNull())
 
 
+def watch_folder_and_publish(spark: SparkSession, folder: str, out_dir: str, poke_seconds: float = 10,
+                             timeout_seconds: float = 600) -> bool:
+    """Wait for article CSV files in ``folder`` and publish each arriving file once.
+
+    Returns False when no file arrived before the timeout. Restarting with
+    the same ``out_dir`` publishes only files not read before."""
+    from newslens.sources.csv_articles import stream_articles_csv
+    if not wait_for_files(spark, f"{folder.rstrip('/')}/*", poke_seconds, timeout_seconds):
+        return False
+    publish_stream(stream_articles_csv(spark, folder, max_files_per_trigger=1), out_dir)
+    return True
+
+
+def published_messages(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The messages a publishing run wrote to its topic folder."""
+    return read_epochs(spark, f"{out_dir}/topic", MESSAGE_SCHEMA).drop("epoch")
+
+
 def watch_and_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                      poke_seconds: float = 10, timeout_seconds: float = 600) -> DataFrame:
     """Wait for article files, then publish each arriving file's rows once.

@@ -27,8 +27,13 @@ from newslens.streaming.sinks import drain
 MAX_RECORDS = 1_000
 MESSAGE_KEY = ["topic", "partition", "offset"]
 LANDED_COLUMNS = ["partition", "offset", "row_index", "id", "content", "summary", "dataset", "corrupt_record"]
-LANDED_SCHEMA = ("partition int, offset bigint, row_index bigint, id string, content string, summary string, "
-                 "dataset string, corrupt_record string, batch_id bigint")
+# Landed lines hold the article under its own keys (so batch readers read
+# them as articles) plus the message position and, for a message that was
+# not an article, its raw text.
+LANDED_KEYS = (("row_index", "Unnamed: 0"), ("id", "ID"), ("content", "Content"), ("summary", "Summary"),
+               ("dataset", "Dataset"))
+LANDED_FILE_SCHEMA = ("partition int, offset bigint, `Unnamed: 0` bigint, `ID` string, `Content` string, "
+                      "`Summary` string, `Dataset` string, corrupt_record string, batch_id bigint")
 LOG_SCHEMA = "epoch bigint, first_batch bigint, n_batches bigint, n_records bigint"
 COMMIT_SCHEMA = "group_id string, topic string, partition int, committed_offset bigint, committed_at timestamp"
 _ROW_MASK = (1 << 33) - 1
@@ -89,7 +94,8 @@ class BatchLander:
         batch = batch.persist()
         try:
             numbered, n_batches = number_batches(batch, first, self.max_records)
-            landed = numbered.select(*LANDED_COLUMNS, "batch_id")
+            landed = numbered.select("partition", "offset", *[F.col(c).alias(k) for c, k in LANDED_KEYS],
+                                     "corrupt_record", "batch_id")
             (landed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .option("maxRecordsPerFile", self.max_records).options(**JSON_OPTIONS)
              .partitionBy("batch_id").json(f"{self.out_dir}/batches"))
@@ -127,8 +133,10 @@ def land_stream(messages: DataFrame, out_dir: str, max_records: int = MAX_RECORD
 
 
 def landed_batches(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The landed records with their batch numbers."""
-    return spark.read.schema(LANDED_SCHEMA).json(f"{out_dir}/batches")
+    """The landed records with their batch numbers, in landing columns."""
+    files = spark.read.schema(LANDED_FILE_SCHEMA).json(f"{out_dir}/batches")
+    return files.select("partition", "offset", *[F.col(f"`{k}`").alias(c) for c, k in LANDED_KEYS],
+                        "corrupt_record", "batch_id")
 
 
 def landing_report(spark: SparkSession, out_dir: str) -> DataFrame:
