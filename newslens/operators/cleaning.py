@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,3 +34,13 @@ def dedupe_within(df: DataFrame, by: str, payload: Sequence[str], order: str | N
     if order is None:
         return df.dropDuplicates([by, *payload])
     return df.groupBy(by, *payload).agg(F.min(order).alias(order))
+
+
+def combine(dfs: Sequence[DataFrame]) -> DataFrame:
+    """Append frames by column name, keeping duplicates (``UNION ALL``).
+
+    For many files of one folder, read the folder in one scan instead; a
+    long chain of unions plans one scan per input."""
+    if not dfs:
+        raise ValueError("nothing to combine")
+    return reduce(lambda a, b: a.unionByName(b), dfs)

@@ -116,9 +116,16 @@ def score_labels(df: DataFrame, key_cols: Sequence[str], text_col: str, labels:
 
     ship_package(df.sparkSession)
     scored = base.mapInPandas(run, out_schema)
-    label_array = F.array(*[F.lit(x) for x in labels])
-    scores_map = F.when(F.col("_scores").isNotNull(), F.map_from_arrays(label_array, F.col("_scores")))
-    return scored.select(*keys, scores_map.alias("scores"), "error")
+    return scored.select(*keys, label_map(labels, "_scores").alias("scores"), "error")
+
+
+def label_map(labels: Sequence[str], scores) -> "F.Column":
+    """Zip a fixed label list with a score array column into a label-to-score map.
+
+    Labels must not repeat (a repeated map key is an error)."""
+    labels = check_labels(labels)
+    scores = F.col(scores) if isinstance(scores, str) else scores
+    return F.when(scores.isNotNull(), F.map_from_arrays(F.array(*[F.lit(x) for x in labels]), scores))
 
 
 def label_scores_long(scored: DataFrame, keep: Sequence[str]) -> DataFrame:

@@ -10,6 +10,17 @@ from newslens.functions.verdicts import verdict, verdict_sentence
 HISTOGRAM_BINS = 20
 
 
+def mean_sentiment(scores: DataFrame, by: str | list[str] | None = None, score_col: str = "sentiment_score") -> DataFrame:
+    """Rows and mean score per group (or overall), with the verdict naming the mean.
+
+    Zeros from empty text count as scores; a group without scores has a null
+    mean and the verdict ``unavailable``."""
+    keys = [by] if isinstance(by, str) else list(by or [])
+    grouped = scores.groupBy(*keys) if keys else scores.groupBy()
+    agg = grouped.agg(F.count("*").alias("n_rows"), F.avg(score_col).alias("mean_score"))
+    return agg.withColumn("verdict", verdict("mean_score"))
+
+
 def sentiment_report(scores: DataFrame, by: str, score_col: str = "score") -> DataFrame:
     """Rows, usable scores, mean, verdict and a sentence per group and overall.
 

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newslens.functions.text import collection_key, lower_then_strip, strip_then_lower
-from newslens.functions.verdicts import verdict
 from newslens.operators import profiles as P
 from newslens.operators.approx import distinct_estimate
 from newslens.operators.cleaning import dedupe, drop_incomplete
 from newslens.operators.joins import spread
+from newslens.operators.reports import mean_sentiment
 from newslens.operators.sentiment import score_sentiment
 from newslens.operators.words import explode_words, top_words_per_group, word_counts
 from newslens.sources.messages import articles_to_messages
@@ -88,9 +88,7 @@ def sentiment_by_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
         collection_key("dataset").alias("dataset"), "summary"))
     lexicon = read_table(spark, data_dir, "lexicon")
     scored = score_sentiment(rows, ["_row"], "summary", lexicon, carry_cols=["dataset"])
-    return (scored.groupBy("dataset")
-            .agg(F.count("*").alias("n_rows"), F.avg("sentiment_score").alias("mean_score"))
-            .withColumn("verdict", verdict("mean_score")))
+    return mean_sentiment(scored, "dataset")
 
 
 def word_frequency_by_dataset(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newslens.functions.text import tokenize_keep_empty, strip_then_lower, remove_stop_words, scoring_tokens
-from newslens.functions.verdicts import verdict
 from newslens.operators import batches as B
 from newslens.operators.cleaning import dedupe, dedupe_within, drop_incomplete
 from newslens.operators.joins import broadcast_if_small
+from newslens.operators.reports import mean_sentiment
 from newslens.operators.sentiment import lexicon_entries, normalise_summary, score_sentiment, score_texts
-from newslens.operators.words import (content_words, explode_words, sort_by_count, stop_word_list,
+from newslens.operators.words import (explode_words, sort_by_count, stop_word_list,
                                       top_words as top_k_words, top_words_per_group, word_counts)
 from newslens.operators.approx import distinct_estimate, heavy_hitters
 from newslens.session import run_folder
@@ -79,9 +79,7 @@ def scored_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tone_by_batch(scored: DataFrame) -> DataFrame:
     """Mean score and verdict per scored batch."""
-    return (scored.groupBy("batch_id")
-            .agg(F.count("*").alias("n_rows"), F.avg("sentiment_score").alias("mean_score"))
-            .withColumn("verdict", verdict("mean_score")))
+    return mean_sentiment(scored, "batch_id")
 
 
 def batch_tone(spark: SparkSession, data_dir: str) -> DataFrame:

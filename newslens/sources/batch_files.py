@@ -28,3 +28,9 @@ def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
     keyed = raw.withColumn("file_name", name)
     order = Window.partitionBy("file_name").orderBy("_path", "_start", "_seq")
     return keyed.select("file_name", F.row_number().over(order).cast("int").alias("line_no"), "line")
+
+
+def read_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed article records of the landed files under ``folder``, malformed lines flagged."""
+    from newslens.operators.batches import read_batch_records
+    return read_batch_records(read_landed_files(spark, folder))

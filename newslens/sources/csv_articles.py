@@ -7,6 +7,8 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newslens.functions.text import null_token_to_null
+
 # Header names of the article CSV, in file order, and their types.
 ARTICLE_CSV_SCHEMA = "`Unnamed: 0` bigint, `ID` string, `Content` string, `Summary` string, `Dataset` string"
 CSV_TO_COLUMNS = (("Unnamed: 0", "row_index"), ("ID", "id"), ("Content", "content"), ("Summary", "summary"),
@@ -18,13 +20,21 @@ def _renamed(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f"`{src}`").alias(dst) for src, dst in CSV_TO_COLUMNS])
 
 
-def read_articles_csv(spark: SparkSession, path: str, schema: str = ARTICLE_CSV_SCHEMA) -> DataFrame:
+def read_articles_csv(spark: SparkSession, path: str, schema: str = ARTICLE_CSV_SCHEMA,
+                      null_tokens: bool = False) -> DataFrame:
     """Read headed article CSV files with a declared schema.
 
-    Quoted fields keep their line breaks and doubled quotes. A multi-line
+    Quoted fields keep their line breaks and doubled quotes; an empty field
+    is null. With ``null_tokens``, text cells equal to a common null token
+    (``NA``, ``NaN``, ``null`` ...) become null too, as a pandas reader
+    would read them; otherwise they stay text until publishing. A multi-line
     CSV file cannot be split, so each file is read by one task; callers
-    doing heavy text work should repartition after reading."""
-    return _renamed(spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path))
+    doing heavy text work should spread the rows after reading."""
+    df = _renamed(spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path))
+    if null_tokens:
+        df = df.select("row_index", *[null_token_to_null(F.col(c)).alias(c)
+                                      for c in ("id", "content", "summary", "dataset")])
+    return df
 
 
 def stream_articles_csv(spark: SparkSession, folder: str, schema: str = ARTICLE_CSV_SCHEMA,
