@@ -39,16 +39,23 @@ def ingest_counts(messages: DataFrame) -> DataFrame:
                       "n_corrupt")
 
 
+def row_digest(df: DataFrame) -> Column:
+    """SHA-256 of a row's full content (every column, nulls explicit, bytes as base64)."""
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"}), 256)
+
+
 def replayed(messages: DataFrame) -> DataFrame:
     """Positions delivered more than once, and whether all copies are identical.
 
-    Copies are compared through the least and greatest whole row, so the
-    partial aggregate keeps two rows per position, not every copy."""
-    whole = F.struct(*[F.col(c) for c in messages.columns])
-    agg = messages.groupBy("partition", "offset").agg(
-        F.count("*").alias("n_copies"), F.min(whole).alias("_lo"), F.max(whole).alias("_hi"))
+    Copies are compared through a SHA-256 digest of the whole row, so the
+    shuffle carries about a hundred bytes per message instead of message
+    bodies; two different rows share a digest with negligible probability."""
+    digest = row_digest(messages)
+    agg = (messages.select("partition", "offset", digest.alias("_d"))
+           .groupBy("partition", "offset")
+           .agg(F.count("*").alias("n_copies"), F.min("_d").alias("_lo"), F.max("_d").alias("_hi")))
     return agg.where(F.col("n_copies") > 1).select(
-        "partition", "offset", "n_copies", F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical"))
+        "partition", "offset", "n_copies", (F.col("_lo") == F.col("_hi")).alias("identical"))
 
 
 def late(messages: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newslens.functions.verdicts import verdict, verdict_sentence
@@ -62,3 +62,29 @@ def histogram(scores: DataFrame, score_col: str, bins: int = HISTOGRAM_BINS) ->
     return (all_bins.join(binned, "bin", "left")
             .select("bin", edge(F.col("bin")).alias("lo"), edge(F.col("bin") + 1).alias("hi"),
                     F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n")))
+
+
+PREVIOUS_BLOCK = 100_000
+
+
+def with_previous(df: DataFrame, order_col: str, value_col: str, block: int = PREVIOUS_BLOCK) -> DataFrame:
+    """Add the previous row's ``order_col`` and ``value_col`` in ascending ``order_col`` order.
+
+    Rows are unique on ``order_col``. The look-back runs in two levels so no
+    task orders the whole table: a window within blocks of ``order_col``
+    values, and for each block's first row the last row of the nearest
+    earlier non-empty block, from a small table of one row per block."""
+    keyed = df.withColumn("_blk", F.floor(F.col(order_col) / block))
+    inner = Window.partitionBy("_blk").orderBy(order_col)
+    last_of_block = (keyed.groupBy("_blk")
+                     .agg(F.max_by(F.struct(F.col(order_col).alias("o"), F.col(value_col).alias("v")),
+                                   F.col(order_col)).alias("_last")))
+    across = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = last_of_block.select("_blk", F.last("_last", ignorenulls=True).over(across).alias("_carry"))
+    with_lag = keyed.select("*", F.lag(order_col).over(inner).alias("_po"), F.lag(value_col).over(inner).alias("_pv"))
+    joined = with_lag.join(F.broadcast(carried), "_blk", "left")
+    first_in_block = F.col("_po").isNull()
+    return joined.select(
+        *[F.col(c) for c in df.columns],
+        F.when(first_in_block, F.col("_carry.o")).otherwise(F.col("_po")).alias(f"prev_{order_col}"),
+        F.when(first_in_block, F.col("_carry.v")).otherwise(F.col("_pv")).alias(f"prev_{value_col}"))

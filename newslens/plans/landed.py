@@ -12,7 +12,7 @@ from newslens.functions.text import tokenize_keep_empty, strip_then_lower, remov
 from newslens.operators import batches as B
 from newslens.operators.cleaning import dedupe, dedupe_within, drop_incomplete
 from newslens.operators.joins import broadcast_if_small
-from newslens.operators.reports import mean_sentiment
+from newslens.operators.reports import mean_sentiment, with_previous
 from newslens.operators.sentiment import lexicon_entries, normalise_summary, score_sentiment, score_texts
 from newslens.operators.words import (explode_words, sort_by_count, stop_word_list,
                                       top_words as top_k_words, top_words_per_group, word_counts)
@@ -88,17 +88,10 @@ def batch_tone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_tone_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each scored batch's mean beside the previous scored batch's.
-
-    The window has no partition key, but it runs over one row per batch,
-    a table that stays small whatever the article volume."""
-    tone = batch_tone(spark, data_dir)
-    w = Window.orderBy("batch_id")
-    prev_id = F.lag("batch_id").over(w)
-    prev_mean = F.lag("mean_score").over(w)
-    return tone.select("batch_id", "mean_score", prev_id.alias("prev_batch_id"),
-                       prev_mean.alias("prev_mean"),
-                       (F.col("mean_score") - prev_mean).alias("delta"))
+    """Each scored batch's mean beside the previous scored batch's."""
+    trend = with_previous(batch_tone(spark, data_dir).select("batch_id", "mean_score"), "batch_id", "mean_score")
+    return trend.select("batch_id", "mean_score", F.col("prev_batch_id"), F.col("prev_mean_score").alias("prev_mean"),
+                        (F.col("mean_score") - F.col("prev_mean_score")).alias("delta"))
 
 
 def verdict_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

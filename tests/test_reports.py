@@ -80,3 +80,14 @@ def test_batch_tone_verdicts(spark, sf001):
     ids = sorted(trend)
     assert trend[ids[0]]["prev_batch_id"] is None
     assert all(trend[b]["prev_batch_id"] == a for a, b in zip(ids, ids[1:]))
+
+
+def test_previous_row_crosses_blocks(spark):
+    from newslens.operators.reports import with_previous
+    ids = [3, 5, 9, 10, 25, 40, 41]
+    df = spark.createDataFrame([(i, float(i) / 10) for i in ids], "batch_id long, mean_score double")
+    got = {r["batch_id"]: (r["prev_batch_id"], r["prev_mean_score"])
+           for r in with_previous(df, "batch_id", "mean_score", block=10).collect()}
+    expected = {b: (a, a / 10) for a, b in zip(ids, ids[1:])}
+    expected[3] = (None, None)
+    assert got == expected
