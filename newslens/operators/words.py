@@ -38,10 +38,11 @@ def content_words(text) -> Column:
     return words(strip_then_lower(text))
 
 
-def explode_words(df: DataFrame, text: Column, stop_words: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def explode_words(df: DataFrame, text: Column, stop_words: DataFrame, keep: Sequence[str] = (),
+                  lists: Sequence[str] = WORD_COUNT_LISTS) -> DataFrame:
     """One row per non-stop word of the text (column ``word``), other columns kept."""
     exploded = df.select(*keep, F.explode(content_words(text)).alias("word"))
-    stops = broadcast_if_small(stop_word_table(stop_words))
+    stops = broadcast_if_small(stop_word_table(stop_words, lists))
     return exploded.join(stops, F.col("word") == F.col("_stop"), "left_anti")
 
 

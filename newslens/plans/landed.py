@@ -14,7 +14,7 @@ from newslens.operators.cleaning import dedupe, dedupe_within, drop_incomplete
 from newslens.operators.joins import broadcast_if_small
 from newslens.operators.reports import mean_sentiment, with_previous
 from newslens.operators.sentiment import lexicon_entries, normalise_summary, score_sentiment, score_texts
-from newslens.operators.words import (explode_words, sort_by_count, stop_word_list,
+from newslens.operators.words import (WORD_COUNT_LISTS, explode_words, sort_by_count, stop_word_list,
                                       top_words as top_k_words, top_words_per_group, word_counts)
 from newslens.operators.approx import distinct_estimate, heavy_hitters
 from newslens.session import run_folder
@@ -213,10 +213,11 @@ def _deduped_complete_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_incomplete(dedupe(recs), RECORD_COLUMNS)
 
 
-def _word_counts_of(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
+def _word_counts_of(spark: SparkSession, data_dir: str, column: str,
+                    lists: tuple[str, ...] = WORD_COUNT_LISTS) -> DataFrame:
     recs = _deduped_complete_records(spark, data_dir)
     stops = read_table(spark, data_dir, "stop_words")
-    return word_counts(explode_words(recs, F.col(column), stops))
+    return word_counts(explode_words(recs, F.col(column), stops, lists=lists))
 
 
 def word_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,6 +225,13 @@ def word_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return sort_by_count(_word_counts_of(spark, data_dir, "content"))
 
 
+def early_stop_list_word_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Body word counts under the earlier second-pass stop list (english plus its first extras).
+
+    Set beside ``word_frequency`` it shows what each extra list removes."""
+    return sort_by_count(_word_counts_of(spark, data_dir, "content", lists=("english", "extras_early")))
+
+
 def summary_word_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of each non-stop word in the deduplicated summaries, sorted."""
     return sort_by_count(_word_counts_of(spark, data_dir, "summary"))

@@ -59,3 +59,14 @@ def test_records_match_python_json(spark, odd):
     got = {(r["batch_id"], r["line_no"]): (r["id"], r["content"], r["summary"], r["dataset"], r["corrupt"])
            for r in L.read_batch_records(spark, odd).collect()}
     assert got == expected
+
+
+def test_invalid_utf8_is_replaced_like_python(spark):
+    from pyspark.sql import functions as F
+    from newslens.sources.records import message_text
+    # Made-up byte strings: stray, truncated, surrogate and overlong sequences.
+    cases = [b"ok \xff end", b"\xe2\x82 trunc", b"\xe2\x82\xac euro", b"\xc3", b"a\xed\xa0\x80b",
+             b"\xf0\x9f\x98 x", b"\xc0\xaf", b"\xf4\x90\x80\x80"]
+    df = spark.createDataFrame([(bytearray(c),) for c in cases], "v binary")
+    got = [r[0] for r in df.select(message_text(F.col("v"))).collect()]
+    assert got == [c.decode("utf-8", "replace") for c in cases]

@@ -56,3 +56,9 @@ def test_word_frequency_is_sorted(spark, sf001):
     keys = [(-r["count"], r["word"]) for r in rows]
     assert keys == sorted(keys)
     assert all(r["word"].isascii() and r["word"].isalnum() and r["word"] == r["word"].lower() for r in rows)
+
+
+def test_early_stop_list_counts(spark, sf001):
+    from oracle import compare, duckdb_rows, spark_rows
+    sql = L.WORD_FREQUENCY_SQL.replace("('english', 'extras')", "('english', 'extras_early')")
+    assert compare(spark_rows(L.early_stop_list_word_frequency(spark, sf001)), duckdb_rows(sql, sf001)) == []
