@@ -448,6 +448,7 @@ SELECT word, count(*) AS count FROM t WHERE word <> '' AND word NOT IN (SELECT w
 
 
 WORD_FREQUENCY_SQL = _word_count_sql("content")
+EARLY_STOP_LIST_WORD_FREQUENCY_SQL = WORD_FREQUENCY_SQL.replace("('english', 'extras')", "('english', 'extras_early')")
 SUMMARY_WORD_FREQUENCY_SQL = _word_count_sql("summary")
 
 TOP_WORDS_SQL = f"""
@@ -527,3 +528,99 @@ SELECT batch_id, field, count(*) FILTER (WHERE is_nan) AS n_nan,
        count(*) FILTER (WHERE NOT present) AS n_missing
 FROM x GROUP BY batch_id, field
 """
+
+
+# The compound sentiment rule in SQL, over a relation ``src(k1, k2, txt)``
+# of unique keys and normalised texts; yields ``(k1, k2, score)``. Rounding
+# goes through the shortest decimal form of the double, half away from zero.
+def _compound_sql(src: str) -> str:
+    ws = WS_CLASS
+    return f"""
+tok AS (SELECT k1, k2, list_filter(regexp_split_to_array(txt, '{ws}+'), lambda x: length(x) >= 2) AS toks FROM {src}),
+pos AS (SELECT k1, k2, list_position(toks, 'but') AS butpos, unnest(toks) AS token,
+               unnest(generate_series(1, len(toks))) AS p FROM tok),
+hit AS (SELECT pos.*, x.valence, x.boost, coalesce(x.negates, false) AS neg
+        FROM pos LEFT JOIN lexicon x ON x.word = pos.token),
+mods AS (SELECT a.k1, a.k2, a.p, a.butpos, a.valence AS v0,
+                m1.boost AS b1, coalesce(m1.neg, false) AS n1, m2.boost AS b2, coalesce(m2.neg, false) AS n2,
+                m3.boost AS b3, coalesce(m3.neg, false) AS n3
+         FROM hit a
+         LEFT JOIN hit m1 ON m1.k1 IS NOT DISTINCT FROM a.k1 AND m1.k2 = a.k2 AND m1.p = a.p - 1
+         LEFT JOIN hit m2 ON m2.k1 IS NOT DISTINCT FROM a.k1 AND m2.k2 = a.k2 AND m2.p = a.p - 2
+         LEFT JOIN hit m3 ON m3.k1 IS NOT DISTINCT FROM a.k1 AND m3.k2 = a.k2 AND m3.p = a.p - 3
+         WHERE a.valence IS NOT NULL),
+s1 AS (SELECT *, CASE WHEN b1 IS NOT NULL THEN v0 + sign(v0) * b1 * 1.0 ELSE v0 END AS w1 FROM mods),
+s2 AS (SELECT *, CASE WHEN n1 THEN w1 * -0.74 ELSE w1 END AS u1 FROM s1),
+s3 AS (SELECT *, CASE WHEN b2 IS NOT NULL THEN u1 + sign(u1) * b2 * 0.95 ELSE u1 END AS w2 FROM s2),
+s4 AS (SELECT *, CASE WHEN n2 THEN w2 * -0.74 ELSE w2 END AS u2 FROM s3),
+s5 AS (SELECT *, CASE WHEN b3 IS NOT NULL THEN u2 + sign(u2) * b3 * 0.9 ELSE u2 END AS w3 FROM s4),
+s6 AS (SELECT *, CASE WHEN n3 THEN w3 * -0.74 ELSE w3 END AS u3 FROM s5),
+vals AS (SELECT k1, k2, u3 * CASE WHEN butpos IS NULL THEN 1.0 WHEN p < butpos THEN 0.5
+                                  WHEN p > butpos THEN 1.5 ELSE 1.0 END AS v FROM s6),
+sums AS (SELECT k1, k2, sum(v) AS s FROM vals GROUP BY k1, k2),
+scores AS (SELECT src.k1, src.k2,
+                  coalesce(round(CAST(CAST(sums.s / sqrt(sums.s * sums.s + 15.0) AS VARCHAR) AS DECIMAL(38, 18)), 4)::DOUBLE,
+                           0.0) AS score
+           FROM {src} src LEFT JOIN sums ON sums.k1 IS NOT DISTINCT FROM src.k1 AND sums.k2 = src.k2)
+"""
+
+
+_NORMALISED_SUMMARY_SQL = "regexp_replace(lower(summary), '[^A-Za-z0-9 \\t\\n\\x0B\\f\\r]', '', 'g')"
+
+SCORE_SENTIMENT_SQL = f"""
+WITH r AS ({LANDED_RECORDS_SQL}),
+src AS (SELECT batch_id AS k1, line_no AS k2, {_NORMALISED_SUMMARY_SQL} AS txt FROM r WHERE NOT corrupt),
+{_compound_sql("src")}
+SELECT src.k1 AS batch_id, src.k2 AS line_no, src.txt AS summary, scores.score AS sentiment_score
+FROM src JOIN scores ON scores.k1 IS NOT DISTINCT FROM src.k1 AND scores.k2 = src.k2
+"""
+
+SCORE_BATCHES_SQL = f"""
+WITH st AS ({BATCH_STATUS_SQL}),
+ok AS (SELECT m.file_name FROM batch_manifest m JOIN st ON st.batch_no = m.batch_no WHERE st.status = 'ok'),
+r AS ({LANDED_RECORDS_SQL}),
+src AS (SELECT batch_id AS k1, line_no AS k2, {_NORMALISED_SUMMARY_SQL} AS txt FROM r
+        WHERE NOT corrupt AND file_name IN (SELECT file_name FROM ok)),
+{_compound_sql("src")}
+SELECT src.k1 AS batch_id, src.k2 AS line_no, src.txt AS summary, scores.score AS sentiment_score
+FROM src JOIN scores ON scores.k1 IS NOT DISTINCT FROM src.k1 AND scores.k2 = src.k2
+"""
+
+EXPORT_COMBINED_SCORES_SQL = f"""
+WITH b AS ({SCORE_BATCHES_SQL}) SELECT summary, sentiment_score FROM b
+"""
+
+MOST_EXTREME_ARTICLES_SQL = f"""
+WITH b AS ({SCORE_BATCHES_SQL}),
+p AS (SELECT *, CASE WHEN sentiment_score > 0 THEN 'positive' ELSE 'negative' END AS polarity
+      FROM b WHERE sentiment_score <> 0),
+ranked AS (SELECT batch_id, polarity,
+                  CAST(row_number() OVER (PARTITION BY batch_id, polarity
+                       ORDER BY CASE WHEN polarity = 'positive' THEN -sentiment_score ELSE sentiment_score END,
+                                line_no) AS INTEGER) AS rank,
+                  line_no, summary, sentiment_score FROM p)
+SELECT * FROM ranked WHERE rank <= 5
+"""
+
+VERDICT_DISTRIBUTION_SQL = f"""
+WITH b AS ({SCORE_BATCHES_SQL}),
+t AS (SELECT batch_id, count(*) AS n_rows, avg(sentiment_score) AS m FROM b GROUP BY batch_id),
+v AS (SELECT n_rows, CASE WHEN m IS NULL THEN 'unavailable' WHEN m = 0 THEN 'neutral'
+                          ELSE (CASE WHEN abs(m) > 0.5 THEN 'strongly' ELSE 'moderately' END)
+                               || (CASE WHEN m > 0 THEN ' positive' ELSE ' negative' END) END AS verdict FROM t)
+SELECT verdict, count(*) AS n_batches, sum(n_rows)::BIGINT AS n_rows FROM v GROUP BY verdict
+"""
+
+CONTENT_SENTIMENT_SQL = f"""
+WITH r AS ({LANDED_RECORDS_SQL}),
+both_texts AS (
+  SELECT batch_id, line_no, 1 AS which, regexp_replace(lower(content), '[^A-Za-z0-9 \\t\\n\\x0B\\f\\r]', '', 'g') AS txt
+  FROM r WHERE NOT corrupt
+  UNION ALL
+  SELECT batch_id, line_no, 2, {_NORMALISED_SUMMARY_SQL} FROM r WHERE NOT corrupt),
+src AS (SELECT batch_id AS k1, line_no * 10 + which AS k2, txt FROM both_texts),
+{_compound_sql("src")}
+SELECT k1 AS batch_id, CAST(k2 // 10 AS INTEGER) AS line_no,
+       max(score) FILTER (WHERE k2 % 10 = 1) AS content_score, max(score) FILTER (WHERE k2 % 10 = 2) AS summary_score
+FROM scores GROUP BY k1, k2 // 10
+"""

@@ -40,6 +40,12 @@ PAIRS = {
     "lexicon_hits": (L.lexicon_hits, L.LEXICON_HITS_SQL),
     "lexicon_coverage": (L.lexicon_coverage, L.LEXICON_COVERAGE_SQL),
     "score_histogram": (S.score_histogram, S.SCORE_HISTOGRAM_SQL),
+    "score_sentiment": (L.score_sentiment_records, L.SCORE_SENTIMENT_SQL),
+    "score_batches": (L.score_batches, L.SCORE_BATCHES_SQL),
+    "export_combined_scores": (L.export_combined_scores, L.EXPORT_COMBINED_SCORES_SQL),
+    "most_extreme_articles": (L.most_extreme_articles, L.MOST_EXTREME_ARTICLES_SQL),
+    "verdict_distribution": (L.verdict_distribution, L.VERDICT_DISTRIBUTION_SQL),
+    "content_sentiment": (L.content_sentiment, L.CONTENT_SENTIMENT_SQL),
 }
 
 
@@ -60,5 +66,5 @@ def test_word_frequency_is_sorted(spark, sf001):
 
 def test_early_stop_list_counts(spark, sf001):
     from oracle import compare, duckdb_rows, spark_rows
-    sql = L.WORD_FREQUENCY_SQL.replace("('english', 'extras')", "('english', 'extras_early')")
+    sql = L.EARLY_STOP_LIST_WORD_FREQUENCY_SQL
     assert compare(spark_rows(L.early_stop_list_word_frequency(spark, sf001)), duckdb_rows(sql, sf001)) == []
