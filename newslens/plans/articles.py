@@ -185,3 +185,9 @@ SELECT dataset, count(*) AS n_rows, count(*) FILTER (WHERE missing) AS n_no_cont
        max(length(content)) FILTER (WHERE NOT missing)::BIGINT AS max_chars
 FROM a GROUP BY dataset
 """
+
+NORMALISED_SUMMARIES_SQL = """
+SELECT row_index, lower(regexp_replace(summary, '[^A-Za-z0-9 \\t\\n\\x0B\\f\\r]', '', 'g')) AS strip_lower,
+       regexp_replace(lower(summary), '[^A-Za-z0-9 \\t\\n\\x0B\\f\\r]', '', 'g') AS lower_strip
+FROM articles
+"""

@@ -624,3 +624,13 @@ SELECT k1 AS batch_id, CAST(k2 // 10 AS INTEGER) AS line_no,
        max(score) FILTER (WHERE k2 % 10 = 1) AS content_score, max(score) FILTER (WHERE k2 % 10 = 2) AS summary_score
 FROM scores GROUP BY k1, k2 // 10
 """
+
+CLEAN_THEN_SCORE_SQL = _MANIFEST_COMPLETE_SQL.replace(
+    "SELECT batch_id, content, summary, dataset FROM r", "SELECT batch_id, line_no, content, summary, dataset FROM r") + f""",
+k AS (SELECT batch_id, min(line_no) AS line_no, content, summary, dataset FROM c
+      WHERE content IS NOT NULL AND summary IS NOT NULL AND dataset IS NOT NULL GROUP BY batch_id, content, summary, dataset),
+src AS (SELECT batch_id AS k1, line_no AS k2, {_NORMALISED_SUMMARY_SQL} AS txt FROM k),
+{_compound_sql("src")}
+SELECT src.k1 AS batch_id, src.txt AS summary, scores.score AS sentiment_score
+FROM src JOIN scores ON scores.k1 IS NOT DISTINCT FROM src.k1 AND scores.k2 = src.k2
+"""

@@ -151,3 +151,69 @@ def landing_report(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     out = out_dir or run_folder(spark, "landing_report")
     land_stream(_feed(spark, data_dir), out)
     return report(spark, out)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# A drained stream's final result equals a batch statement over the whole topic.
+
+from newslens.plans.landed import WS_CLASS, _compound_sql
+
+MESSAGE_RECORDS_SQL = f"""
+WITH d AS (SELECT topic, "partition", "offset", any_value("timestamp") AS ts, any_value(value) AS value
+           FROM feed_messages GROUP BY topic, "partition", "offset"),
+t AS (SELECT *, decode(value) AS txt,
+             regexp_replace(decode(value), '(:{WS_CLASS}*)NaN({WS_CLASS}*[,}}])', '\\1null\\2', 'g') AS fixed FROM d),
+p AS (SELECT *, CASE WHEN json_valid(fixed) AND json_type(fixed::JSON) = 'OBJECT' THEN fixed::JSON END AS j FROM t)
+SELECT topic, "partition", "offset", ts, txt,
+       TRY_CAST(json_extract_string(j, '$."Unnamed: 0"') AS BIGINT) AS row_index,
+       json_extract_string(j, '$."ID"') AS id, json_extract_string(j, '$."Content"') AS content,
+       json_extract_string(j, '$."Summary"') AS summary, json_extract_string(j, '$."Dataset"') AS dataset,
+       j IS NULL AS corrupt
+FROM p
+"""
+
+STREAM_CORRUPT_MESSAGES_SQL = f"""
+WITH m AS ({MESSAGE_RECORDS_SQL})
+SELECT "partition", "offset", ts AS "timestamp", txt AS raw FROM m WHERE corrupt
+"""
+
+MESSAGES_PER_HOUR_SQL = f"""
+WITH m AS ({MESSAGE_RECORDS_SQL})
+SELECT to_timestamp(floor(epoch(ts) / 3600) * 3600) AS window_start, count(*) AS n_messages,
+       count(*) FILTER (WHERE corrupt) AS n_corrupt
+FROM m GROUP BY 1
+"""
+
+STREAMING_DATASET_COUNTS_SQL = f"""
+WITH m AS ({MESSAGE_RECORDS_SQL})
+SELECT lower(regexp_replace(dataset, '^{WS_CLASS}+|{WS_CLASS}+$', '', 'g')) AS dataset, count(*) AS n_records,
+       count(*) FILTER (WHERE summary IS NULL) AS n_no_summary
+FROM m WHERE NOT corrupt GROUP BY 1
+"""
+
+STREAMING_WORD_COUNTS_SQL = f"""
+WITH m AS ({MESSAGE_RECORDS_SQL}),
+stops AS (SELECT DISTINCT lower(word) AS w FROM stop_words WHERE list_name IN ('english', 'extras')),
+t AS (SELECT unnest(regexp_split_to_array(lower(regexp_replace(content, '[^A-Za-z0-9 \\t\\n\\x0B\\f\\r]', '', 'g')),
+                                          '{WS_CLASS}+')) AS word
+      FROM m WHERE NOT corrupt AND content IS NOT NULL)
+SELECT word, count(*) AS count FROM t WHERE word <> '' AND word NOT IN (SELECT w FROM stops) GROUP BY word
+"""
+
+STREAM_SCORE_MESSAGES_SQL = f"""
+WITH m AS ({MESSAGE_RECORDS_SQL}),
+src AS (SELECT "partition" AS k1, "offset" AS k2,
+               regexp_replace(lower(summary), '[^A-Za-z0-9 \\t\\n\\x0B\\f\\r]', '', 'g') AS txt
+        FROM m WHERE NOT corrupt),
+{_compound_sql("src")}
+SELECT src.k1 AS "partition", src.k2 AS "offset", src.txt AS summary, scores.score AS sentiment_score
+FROM src JOIN scores ON scores.k1 = src.k1 AND scores.k2 = src.k2
+"""
+
+STREAM_DEDUPE_PAYLOADS_SQL = f"""
+WITH m AS ({MESSAGE_RECORDS_SQL})
+SELECT content, summary, dataset, arg_min("partition", (ts, "partition", "offset")) AS "partition",
+       arg_min("offset", (ts, "partition", "offset")) AS first_offset
+FROM m WHERE NOT corrupt AND content IS NOT NULL AND summary IS NOT NULL AND dataset IS NOT NULL
+GROUP BY content, summary, dataset
+"""

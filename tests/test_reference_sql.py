@@ -9,6 +9,7 @@ from newslens.plans import articles as A
 from newslens.plans import feed as FD
 from newslens.plans import landed as L
 from newslens.plans import scores as S
+from newslens.plans import streams as ST
 
 PAIRS = {
     "dedupe_articles": (A.dedupe_articles, A.DISTINCT_ARTICLES_SQL),
@@ -46,6 +47,15 @@ PAIRS = {
     "most_extreme_articles": (L.most_extreme_articles, L.MOST_EXTREME_ARTICLES_SQL),
     "verdict_distribution": (L.verdict_distribution, L.VERDICT_DISTRIBUTION_SQL),
     "content_sentiment": (L.content_sentiment, L.CONTENT_SENTIMENT_SQL),
+    "clean_then_score": (L.clean_then_score, L.CLEAN_THEN_SCORE_SQL),
+    "score_audit": (S.score_audit, S.SCORE_AUDIT_SQL),
+    "normalised_summaries": (A.normalised_summaries, A.NORMALISED_SUMMARIES_SQL),
+    "stream_corrupt_messages": (ST.stream_corrupt_messages, ST.STREAM_CORRUPT_MESSAGES_SQL),
+    "messages_per_hour": (ST.messages_per_hour, ST.MESSAGES_PER_HOUR_SQL),
+    "streaming_dataset_counts": (ST.streaming_dataset_counts, ST.STREAMING_DATASET_COUNTS_SQL),
+    "streaming_word_counts": (ST.streaming_word_counts, ST.STREAMING_WORD_COUNTS_SQL),
+    "stream_score_messages": (ST.stream_score_messages, ST.STREAM_SCORE_MESSAGES_SQL),
+    "stream_dedupe_payloads": (ST.stream_dedupe_payloads, ST.STREAM_DEDUPE_PAYLOADS_SQL),
 }
 
 
