@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from newslens.functions.text import is_blank
 from newslens.operators.joins import spread
-from newslens.sources.records import RECORD_COLUMNS, batch_number, decode_records
+from newslens.sources.records import RECORD_COLUMNS, RECORD_KEYS, batch_number, decode_records, is_bare_nan
 
 STATUS_OK = "ok"
 STATUS_SCHEMA = "batch_no bigint, file_name string, n_lines bigint, n_records bigint, n_corrupt bigint, status string"
@@ -98,7 +98,6 @@ def manifest_size_check(manifest: DataFrame, lines: DataFrame) -> DataFrame:
 
 def nan_token_audit(lines: DataFrame) -> DataFrame:
     """Per batch and record field: bare NaN values, JSON nulls and absent keys."""
-    from newslens.sources.records import RECORD_KEYS, is_bare_nan
     recs = landed_records(lines, keep_object=True).where(~F.col("corrupt"))
     obj, text = F.col("_obj"), F.col("line")
     per_field = F.array(*[

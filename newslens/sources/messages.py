@@ -60,13 +60,32 @@ def publish(messages: DataFrame, servers: str, topic: str = ARTICLE_TOPIC,
     return None
 
 
-def subscribe(spark, servers: str, topic: str = ARTICLE_TOPIC, max_offsets_per_trigger: int | None = None) -> DataFrame:
-    """A stream of a Kafka topic from its earliest offset (``topic, partition, offset, timestamp, key, value``).
-
-    Needs Spark's Kafka connector on the classpath. Capping offsets per
-    trigger pins how many messages each landed micro-batch holds."""
+def subscribe(spark, servers: str, topic: str = ARTICLE_TOPIC, max_offsets_per_trigger: int | None = None,
+              starting_offsets: str = "earliest") -> DataFrame:
+    """A stream of a Kafka topic (``topic, partition, offset, timestamp, key, value``).
+
+    It starts from the earliest offset on a first run, or from
+    ``starting_offsets`` (see :func:`starting_offsets_json`); a checkpoint
+    of the consuming query takes precedence on restarts. Needs Spark's Kafka
+    connector on the classpath. Capping offsets per trigger pins how many
+    messages each landed micro-batch holds."""
     reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
-              .option("subscribe", topic).option("startingOffsets", "earliest"))
+              .option("subscribe", topic).option("startingOffsets", starting_offsets))
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     return reader.load()
+
+
+def starting_offsets_json(commits: DataFrame, group: str, topic: str = ARTICLE_TOPIC,
+                          max_partitions: int = 100_000) -> str:
+    """Kafka ``startingOffsets`` for a group: each partition at its greatest committed offset.
+
+    Partitions the group never committed start at the earliest offset (-2).
+    One small row per partition reaches the driver."""
+    import json
+    rows = (commits.where((F.col("group_id") == group) & (F.col("topic") == topic))
+            .groupBy("partition").agg(F.max("committed_offset").alias("o"))
+            .limit(max_partitions + 1).collect())
+    if len(rows) > max_partitions:
+        raise ValueError("too many partitions")
+    return json.dumps({topic: {str(r["partition"]): int(r["o"]) for r in rows}})

@@ -56,7 +56,8 @@ def _previous_batches(spark: SparkSession, log_path: str, epoch_id: int) -> int:
     return int(row[0] or 0)
 
 
-def number_batches(batch: DataFrame, first_batch: int, max_records: int = MAX_RECORDS) -> tuple[DataFrame, int]:
+def number_batches(batch: DataFrame, first_batch: int, max_records: int = MAX_RECORDS,
+                   with_total: bool = False):
     """Cut a (persisted) frame into numbered batches of at most ``max_records`` rows.
 
     Rows are numbered within their Spark partition; the per-partition row
@@ -72,11 +73,14 @@ def number_batches(batch: DataFrame, first_batch: int, max_records: int = MAX_RE
         starts[pid] = total
         total += n
     if not starts:
-        return pos.drop("_pid", "_idx").withColumn("batch_id", F.lit(None).cast("bigint")), 0
+        empty = pos.drop("_pid", "_idx").withColumn("batch_id", F.lit(None).cast("bigint"))
+        return (empty, 0, 0) if with_total else (empty, 0)
     start_map = F.create_map(*[x for pid, s in starts.items() for x in (F.lit(pid), F.lit(s))])
     row = start_map[F.col("_pid")] + F.col("_idx")
     batch_id = F.lit(first_batch) + F.floor(row / max_records)
-    return pos.withColumn("batch_id", batch_id.cast("bigint")).drop("_pid", "_idx"), -(-total // max_records)
+    numbered = pos.withColumn("batch_id", batch_id.cast("bigint")).drop("_pid", "_idx")
+    n_batches = -(-total // max_records)
+    return (numbered, n_batches, total) if with_total else (numbered, n_batches)
 
 
 class BatchLander:
@@ -93,7 +97,7 @@ class BatchLander:
         first = _previous_batches(spark, log_path, epoch_id) + 1
         batch = batch.persist()
         try:
-            numbered, n_batches = number_batches(batch, first, self.max_records)
+            numbered, n_batches, n_records = number_batches(batch, first, self.max_records, with_total=True)
             landed = numbered.select("partition", "offset", *[F.col(c).alias(k) for c, k in LANDED_KEYS],
                                      "corrupt_record", "batch_id")
             (landed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -112,7 +116,6 @@ class BatchLander:
                                 F.lit(now).alias("committed_at"), F.lit(int(epoch_id)).alias("epoch"))
                  .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("epoch")
                  .json(f"{self.out_dir}/commits"))
-            n_records = batch.count()
             log = spark.createDataFrame([(int(epoch_id), first, n_batches, n_records)], LOG_SCHEMA)
             log.write.mode("append").json(log_path)
         finally:

@@ -112,3 +112,27 @@ def test_watch_and_ingest_publishes_every_row_once(spark, sf001):
         spark, sf001, poke_seconds=0.1, timeout_seconds=1).collect())
     want = sorted(r["value"] for r in A.ingest_csv_to_topic(spark, sf001).collect())
     assert got == want
+
+
+def test_kafka_starting_offsets_follow_commits(spark, sf001):
+    import json
+    from newslens.sources.messages import starting_offsets_json
+    commits = spark.read.parquet(f"{sf001}/consumer_commits.parquet")
+    offsets = json.loads(starting_offsets_json(commits, "news-landing"))
+    pdf = pd.read_parquet(f"{sf001}/consumer_commits.parquet")
+    want = pdf[pdf.group_id == "news-landing"].groupby("partition").committed_offset.max()
+    assert offsets == {"news_topic": {str(p): int(o) for p, o in want.items()}}
+
+
+def test_quarantine_and_clean_on_arrival(spark, sf001, scratch):
+    from newslens.plans import landed as L
+    corrupt = ST.stream_corrupt_messages(spark, sf001, os.path.join(scratch, "q"))
+    records = spark.read.parquet(os.path.join(scratch, "q", "records"))
+    decoded = FD.decoded_messages(spark.read.parquet(f"{sf001}/feed_messages.parquet"))
+    assert corrupt.count() == decoded.where("corrupt").count()
+    assert records.count() == decoded.where("not corrupt").count()
+    cleaned = ST.streaming_land_and_clean(spark, sf001, os.path.join(scratch, "c"))
+    landed = landed_batches(spark, os.path.join(scratch, "c"))
+    complete = landed.where("content is not null and summary is not null and dataset is not null")
+    want = complete.select("batch_id", "content", "summary", "dataset").distinct().count()
+    assert cleaned.count() == want
