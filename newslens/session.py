@@ -30,6 +30,10 @@ def build_session(app_name: str = "newslens", master: str | None = None,
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
+        # Streaming state (seen messages, running counts) lives in RocksDB,
+        # which keeps large state on local disk instead of executor heap.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         "spark.ui.showConsoleProgress": "false",
         # Skip Python call-site capture on every DataFrame call; it costs more
         # than planning for jobs that compose many column expressions.

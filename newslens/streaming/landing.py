@@ -39,9 +39,18 @@ COMMIT_SCHEMA = "group_id string, topic string, partition int, committed_offset
 _ROW_MASK = (1 << 33) - 1
 
 
-def decoded_stream(messages: DataFrame) -> DataFrame:
-    """Distinct messages of a (streaming) topic frame, decoded into landing columns."""
-    deduped = messages.dropDuplicates(MESSAGE_KEY)
+def decoded_stream(messages: DataFrame, horizon: str | None = None) -> DataFrame:
+    """Distinct messages of a (streaming) topic frame, decoded into landing columns.
+
+    Without ``horizon`` every message position seen stays in the streaming
+    state, so a redelivery is dropped however late it comes. With a horizon
+    such as ``"7 days"``, positions are forgotten once the event-time
+    watermark passes them by that much, which bounds the state when
+    redeliveries are known to arrive within the horizon."""
+    if horizon:
+        deduped = messages.withWatermark("timestamp", horizon).dropDuplicatesWithinWatermark(MESSAGE_KEY)
+    else:
+        deduped = messages.dropDuplicates(MESSAGE_KEY)
     return decode_messages(deduped).select("topic", "timestamp", *LANDED_COLUMNS, "corrupt")
 
 
@@ -123,14 +132,14 @@ class BatchLander:
 
 
 def land_stream(messages: DataFrame, out_dir: str, max_records: int = MAX_RECORDS,
-                commit_group: str | None = None, clean: bool = False):
+                commit_group: str | None = None, clean: bool = False, horizon: str | None = None):
     """Land a topic stream under ``out_dir`` until the input is drained.
 
     ``out_dir/batches/batch_id=N`` holds the landed JSON lines,
     ``_landing_log`` the records per micro-batch, ``commits`` (with
     ``commit_group``) the next offset per partition after each micro-batch,
     and ``cleaned`` (with ``clean``) each batch cleaned on arrival."""
-    stream = decoded_stream(messages)
+    stream = decoded_stream(messages, horizon)
     return drain(stream, f"{out_dir}/_checkpoint",
                  foreach_batch=BatchLander(out_dir, max_records, commit_group, clean))
 

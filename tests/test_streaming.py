@@ -136,3 +136,11 @@ def test_quarantine_and_clean_on_arrival(spark, sf001, scratch):
     complete = landed.where("content is not null and summary is not null and dataset is not null")
     want = complete.select("batch_id", "content", "summary", "dataset").distinct().count()
     assert cleaned.count() == want
+
+
+def test_landing_with_a_dedupe_horizon(spark, scratch):
+    src, out = os.path.join(scratch, "topic"), os.path.join(scratch, "landed")
+    _add_file(spark, src, pd.concat([_messages(300), _messages(20)]), "part1")
+    land_stream(_stream(spark, src), out, horizon="7 days")
+    landed = landed_batches(spark, out)
+    assert landed.count() == 300 and landed.select("partition", "offset").distinct().count() == 300
