@@ -124,7 +124,7 @@ def publish_articles(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return sent_report(spark, out)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in SQL (DuckDB)
 # Each statement runs over views named like the tables and states the same
 # result as the job above it; tests compare the two.
 

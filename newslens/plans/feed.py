@@ -70,7 +70,7 @@ def decoded_messages(messages: DataFrame) -> DataFrame:
                                         "dataset", "corrupt_record", "timestamp", "corrupt")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in SQL (DuckDB)
 
 _MESSAGES_SQL = 'SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM feed_messages'
 

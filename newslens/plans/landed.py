@@ -361,7 +361,7 @@ def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return heavy_hitters(explode_words(recs, F.col("content"), stops))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in SQL (DuckDB)
 # Landed records in SQL: a bare NaN value becomes null before JSON parsing;
 # a line is a record when it is valid JSON whose top level is an object.
 

@@ -109,7 +109,7 @@ def rescore_changed_batches(spark: SparkSession, data_dir: str, table_dir: str |
     return upsert_scored_table(spark, data_dir, table_dir or f"{run_folder(spark, 'rescore_changed_batches')}/scored")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in SQL (DuckDB)
 
 PARSED_SCORES_SQL = """
 SELECT batch_no, summary,

@@ -153,7 +153,7 @@ def landing_report(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return report(spark, out)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in SQL (DuckDB)
 # A drained stream's final result equals a batch statement over the whole topic.
 
 from newslens.plans.landed import WS_CLASS, _compound_sql

@@ -1,4 +1,4 @@
-"""Running reference SQL in DuckDB over a data folder and comparing results as multisets."""
+"""Running SQL in DuckDB over a data folder and comparing results with Spark as multisets."""
 
 from __future__ import annotations
 

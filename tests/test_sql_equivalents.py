@@ -1,10 +1,10 @@
-"""Jobs against their reference SQL in DuckDB, on the regular and the odd tables."""
+"""Jobs against SQL statements of the same results, run in DuckDB on the regular and the odd tables."""
 
 from __future__ import annotations
 
 import pytest
 
-from oracle import compare, duckdb_rows, spark_rows
+from sql_check import compare, duckdb_rows, spark_rows
 from newslens.plans import articles as A
 from newslens.plans import feed as FD
 from newslens.plans import landed as L
@@ -61,7 +61,7 @@ PAIRS = {
 
 @pytest.mark.parametrize("name", sorted(PAIRS))
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_job_matches_reference_sql(spark, request, folder, name):
+def test_job_matches_its_sql(spark, request, folder, name):
     data_dir = request.getfixturevalue(folder)
     job, sql = PAIRS[name]
     assert compare(spark_rows(job(spark, data_dir)), duckdb_rows(sql, data_dir)) == []
@@ -75,6 +75,6 @@ def test_word_frequency_is_sorted(spark, sf001):
 
 
 def test_early_stop_list_counts(spark, sf001):
-    from oracle import compare, duckdb_rows, spark_rows
+    from sql_check import compare, duckdb_rows, spark_rows
     sql = L.EARLY_STOP_LIST_WORD_FREQUENCY_SQL
     assert compare(spark_rows(L.early_stop_list_word_frequency(spark, sf001)), duckdb_rows(sql, sf001)) == []
