@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# HyperLogLog++ relative standard deviation; 0.01 keeps 99% of estimates
-# within about 2.6% of the true count.
-DISTINCT_RSD = 0.01
+# HyperLogLog++ relative standard deviation. 0.005 means 65,536 registers:
+# large counts stay within about 1.3% in 99% of cases, and a register
+# collision among a small group's few values (where one missed value is
+# already over 5%) has well under 1% probability.
+DISTINCT_RSD = 0.005
 # Quantile sketch accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 

@@ -191,3 +191,17 @@ SELECT row_index, lower(regexp_replace(summary, '[^A-Za-z0-9 \\t\\n\\x0B\\f\\r]'
        regexp_replace(lower(summary), '[^A-Za-z0-9 \\t\\n\\x0B\\f\\r]', '', 'g') AS lower_strip
 FROM articles
 """
+
+WORD_FREQUENCY_BY_DATASET_SQL = f"""
+WITH d AS (SELECT DISTINCT row_index, id, content, summary, dataset FROM articles),
+c AS (SELECT {COLLECTION_SQL} AS dataset, content FROM d
+      WHERE row_index IS NOT NULL AND id IS NOT NULL AND content IS NOT NULL AND summary IS NOT NULL
+        AND dataset IS NOT NULL),
+stops AS (SELECT DISTINCT lower(word) AS w FROM stop_words WHERE list_name IN ('english', 'extras')),
+t AS (SELECT dataset, unnest(regexp_split_to_array(lower(regexp_replace(content, '[^A-Za-z0-9 \\t\\n\\x0B\\f\\r]', '', 'g')),
+                                                    '{WS_CLASS}+')) AS word FROM c),
+f AS (SELECT dataset, word, count(*) AS count FROM t WHERE word <> '' AND word NOT IN (SELECT w FROM stops)
+      GROUP BY dataset, word)
+SELECT dataset, CAST(row_number() OVER (PARTITION BY dataset ORDER BY count DESC, word) AS INTEGER) AS rank, word, count
+FROM f QUALIFY rank <= 10
+"""

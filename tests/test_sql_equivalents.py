@@ -48,6 +48,7 @@ PAIRS = {
     "verdict_distribution": (L.verdict_distribution, L.VERDICT_DISTRIBUTION_SQL),
     "content_sentiment": (L.content_sentiment, L.CONTENT_SENTIMENT_SQL),
     "clean_then_score": (L.clean_then_score, L.CLEAN_THEN_SCORE_SQL),
+    "word_frequency_by_dataset": (A.word_frequency_by_dataset, A.WORD_FREQUENCY_BY_DATASET_SQL),
     "score_audit": (S.score_audit, S.SCORE_AUDIT_SQL),
     "normalised_summaries": (A.normalised_summaries, A.NORMALISED_SUMMARIES_SQL),
     "stream_corrupt_messages": (ST.stream_corrupt_messages, ST.STREAM_CORRUPT_MESSAGES_SQL),
