@@ -54,13 +54,16 @@ def batch_status(manifest: DataFrame, lines: DataFrame, required_key: str = "Sum
 
 
 def status_of_records(manifest: DataFrame, decoded: DataFrame, required_key: str = "Summary") -> DataFrame:
-    """:func:`batch_status` over already decoded lines (with their parsed ``_obj``)."""
+    """:func:`batch_status` over already decoded lines.
+
+    ``decoded`` carries either the parsed ``_obj`` map or a ``_has_key``
+    flag saying whether the line has the required key."""
+    has_key = F.col("_has_key") if "_has_key" in decoded.columns else F.map_contains_key("_obj", required_key)
     per_file = (decoded
                 .groupBy("file_name")
                 .agg(F.count("*").alias("n_lines"),
                      F.count_if(~F.col("corrupt")).alias("n_records"),
-                     F.count_if(~F.col("corrupt") & F.map_contains_key("_obj", required_key))
-                     .alias("n_with_key")))
+                     F.count_if(~F.col("corrupt") & has_key).alias("n_with_key")))
     joined = manifest.join(per_file, "file_name", "left")
     n_lines = F.coalesce(F.col("n_lines"), F.lit(0))
     n_records = F.coalesce(F.col("n_records"), F.lit(0))

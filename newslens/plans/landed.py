@@ -5,6 +5,8 @@ Each public function takes ``(spark, data_dir)`` and returns a DataFrame.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from newslens.operators.sentiment import lexicon_entries, normalise_summary, sco
 from newslens.operators.words import (WORD_COUNT_LISTS, explode_words, sort_by_count, stop_word_list,
                                       top_words as top_k_words, top_words_per_group, word_counts)
 from newslens.operators.approx import distinct_estimate, heavy_hitters
-from newslens.session import run_folder
+from newslens.session import remove_own_folder, run_folder
 from newslens.sources.records import PAYLOAD_COLUMNS, RECORD_COLUMNS
 from newslens.sources.sinks import export_csv, read_csv_export, read_jsonl, write_batches, write_jsonl
 from newslens.sources.tables import read_table
@@ -272,26 +274,31 @@ REPORT_SCHEMA = "batch_id bigint, n_records bigint, n_complete bigint, n_cleaned
 def run_cleaning(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, DataFrame]:
     """Clean every landed batch and write the results under ``out_dir``.
 
-    Writes ``status`` (the batch check, kept as a run report),
+    Lines are decoded once and written as Parquet (``_decoded``); the four
+    outputs then read only the columns they need from it, and the written
+    table cuts the lineage, so a lost executor costs a re-read, not a
+    re-parse. Writes ``status`` (the batch check, kept as a run report),
     ``quarantine`` (corrupt lines beside the cleaned output),
     ``cleaned/batch_id=N`` (JSON lines per batch; a rerun replaces only the
     batches it cleans) and ``row_counts`` (rows before and after cleaning per
-    batch). Lines are decoded once and reused for all four outputs; missing,
-    empty and unreadable batches are skipped. Returns the written tables."""
+    batch). Missing, empty and unreadable batches are skipped. Returns the
+    written tables."""
     lines, manifest = _lines(spark, data_dir), _manifest(spark, data_dir)
-    decoded = B.landed_records(lines, keep_object=True).persist()
-    try:
-        write_jsonl(B.status_of_records(manifest, decoded), f"{out_dir}/status")
-        status = read_jsonl(spark, f"{out_dir}/status", B.STATUS_SCHEMA)
-        write_jsonl(decoded.where(F.col("corrupt")).select("batch_id", "line_no", "line"), f"{out_dir}/quarantine")
-        usable = status.where(~F.col("status").isin("missing", "empty", "unreadable")).select("file_name")
-        recs = decoded.where(~F.col("corrupt")).join(F.broadcast(usable), "file_name", "left_semi")
-        write_jsonl(row_counts(recs), f"{out_dir}/row_counts")
-        payload = drop_incomplete(recs.select("batch_id", "line_no", *PAYLOAD_COLUMNS), PAYLOAD_COLUMNS)
-        cleaned = dedupe_within(payload, "batch_id", PAYLOAD_COLUMNS, order="line_no")
-        write_batches(cleaned.select("batch_id", *PAYLOAD_COLUMNS), f"{out_dir}/cleaned")
-    finally:
-        decoded.unpersist()
+    decoded = B.landed_records(lines, keep_object=True).withColumn(
+        "_has_key", F.map_contains_key("_obj", "Summary")).drop("_obj")
+    scratch = f"{out_dir}/_decoded-{uuid.uuid4().hex}"
+    decoded.write.mode("errorifexists").parquet(scratch)
+    decoded = spark.read.parquet(scratch)
+    write_jsonl(B.status_of_records(manifest, decoded), f"{out_dir}/status")
+    status = read_jsonl(spark, f"{out_dir}/status", B.STATUS_SCHEMA)
+    write_jsonl(decoded.where(F.col("corrupt")).select("batch_id", "line_no", "line"), f"{out_dir}/quarantine")
+    usable = status.where(~F.col("status").isin("missing", "empty", "unreadable")).select("file_name")
+    recs = decoded.where(~F.col("corrupt")).join(F.broadcast(usable), "file_name", "left_semi")
+    write_jsonl(row_counts(recs), f"{out_dir}/row_counts")
+    payload = drop_incomplete(recs.select("batch_id", "line_no", *PAYLOAD_COLUMNS), PAYLOAD_COLUMNS)
+    cleaned = dedupe_within(payload, "batch_id", PAYLOAD_COLUMNS, order="line_no")
+    write_batches(cleaned.select("batch_id", *PAYLOAD_COLUMNS), f"{out_dir}/cleaned")
+    remove_own_folder(spark, scratch)
     return {
         "cleaned": read_jsonl(spark, f"{out_dir}/cleaned", CLEANED_SCHEMA),
         "quarantine": read_jsonl(spark, f"{out_dir}/quarantine", "batch_id bigint, line_no int, line string"),

@@ -99,3 +99,10 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(path, os.path.relpath(path, root))
     sc.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder that the calling job created earlier in the same run."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
