@@ -18,6 +18,8 @@ from newslens.operators.labels import (NliScorerFactory, ScorerFactory, cue_fact
 from newslens.operators.joins import spread
 from newslens.operators.sentiment import normalise_summary
 from newslens.plans.landed import scored_batches
+from newslens.session import run_folder
+from newslens.sources.sinks import read_jsonl, write_batches
 from newslens.sources.tables import read_table
 
 EMOTIONS, TOPICS = "emotions", "topics"
@@ -52,13 +54,22 @@ def cue_label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
                                                  F.avg("score").alias("mean_score"))
 
 
-def label_articles_zero_shot(spark: SparkSession, data_dir: str, scorer_factory: ScorerFactory | None = None) -> DataFrame:
-    """Emotion scores of each scored article's normalised summary."""
+LABELLED_SCHEMA = "line_no int, summary string, scores map<string,double>, error string, batch_id bigint"
+
+
+def label_articles_zero_shot(spark: SparkSession, data_dir: str, scorer_factory: ScorerFactory | None = None,
+                             out_dir: str | None = None) -> DataFrame:
+    """Emotion scores of each scored article's normalised summary, stored per batch.
+
+    The label scores are written as JSON lines per batch (a rerun replaces
+    only the batches it labels) and returned as written."""
     labels = _labels(spark, data_dir, EMOTIONS)
     factory = scorer_factory or default_factory(spark, data_dir, labels)
     scored = scored_batches(spark, data_dir)
     labelled = score_labels(scored, ["batch_id", "line_no"], "summary", labels, factory, carry_cols=["summary"])
-    return labelled.select("batch_id", "line_no", "summary", "scores", "error")
+    path = f"{out_dir or run_folder(spark, 'label_articles_zero_shot')}/labels"
+    write_batches(labelled.select("batch_id", "line_no", "summary", "scores", "error"), path)
+    return read_jsonl(spark, path, LABELLED_SCHEMA).select("batch_id", "line_no", "summary", "scores", "error")
 
 
 def topic_labels_zero_shot(spark: SparkSession, data_dir: str, scorer_factory: ScorerFactory | None = None) -> DataFrame:
