@@ -540,7 +540,8 @@ FROM x GROUP BY batch_id, field
 # The compound sentiment rule in SQL, over a relation ``src(k1, k2, txt)``
 # of unique keys and normalised texts; yields ``(k1, k2, score)``. Rounding
 # goes through the shortest decimal form of the double, half away from zero.
-def _compound_sql(src: str) -> str:
+def compound_sql(src: str) -> str:
+    """CTEs scoring ``src(k1, k2, txt)`` by the compound rule, ending in ``scores(k1, k2, score)``."""
     ws = WS_CLASS
     return f"""
 tok AS (SELECT k1, k2, list_filter(regexp_split_to_array(txt, '{ws}+'), lambda x: length(x) >= 2) AS toks FROM {src}),
@@ -577,7 +578,7 @@ _NORMALISED_SUMMARY_SQL = "regexp_replace(lower(summary), '[^A-Za-z0-9 \\t\\n\\x
 SCORE_SENTIMENT_SQL = f"""
 WITH r AS ({LANDED_RECORDS_SQL}),
 src AS (SELECT batch_id AS k1, line_no AS k2, {_NORMALISED_SUMMARY_SQL} AS txt FROM r WHERE NOT corrupt),
-{_compound_sql("src")}
+{compound_sql("src")}
 SELECT src.k1 AS batch_id, src.k2 AS line_no, src.txt AS summary, scores.score AS sentiment_score
 FROM src JOIN scores ON scores.k1 IS NOT DISTINCT FROM src.k1 AND scores.k2 = src.k2
 """
@@ -588,7 +589,7 @@ ok AS (SELECT m.file_name FROM batch_manifest m JOIN st ON st.batch_no = m.batch
 r AS ({LANDED_RECORDS_SQL}),
 src AS (SELECT batch_id AS k1, line_no AS k2, {_NORMALISED_SUMMARY_SQL} AS txt FROM r
         WHERE NOT corrupt AND file_name IN (SELECT file_name FROM ok)),
-{_compound_sql("src")}
+{compound_sql("src")}
 SELECT src.k1 AS batch_id, src.k2 AS line_no, src.txt AS summary, scores.score AS sentiment_score
 FROM src JOIN scores ON scores.k1 IS NOT DISTINCT FROM src.k1 AND scores.k2 = src.k2
 """
@@ -626,7 +627,7 @@ both_texts AS (
   UNION ALL
   SELECT batch_id, line_no, 2, {_NORMALISED_SUMMARY_SQL} FROM r WHERE NOT corrupt),
 src AS (SELECT batch_id AS k1, line_no * 10 + which AS k2, txt FROM both_texts),
-{_compound_sql("src")}
+{compound_sql("src")}
 SELECT k1 AS batch_id, CAST(k2 // 10 AS INTEGER) AS line_no,
        max(score) FILTER (WHERE k2 % 10 = 1) AS content_score, max(score) FILTER (WHERE k2 % 10 = 2) AS summary_score
 FROM scores GROUP BY k1, k2 // 10
@@ -637,7 +638,7 @@ CLEAN_THEN_SCORE_SQL = _MANIFEST_COMPLETE_SQL.replace(
 k AS (SELECT batch_id, min(line_no) AS line_no, content, summary, dataset FROM c
       WHERE content IS NOT NULL AND summary IS NOT NULL AND dataset IS NOT NULL GROUP BY batch_id, content, summary, dataset),
 src AS (SELECT batch_id AS k1, line_no AS k2, {_NORMALISED_SUMMARY_SQL} AS txt FROM k),
-{_compound_sql("src")}
+{compound_sql("src")}
 SELECT src.k1 AS batch_id, src.txt AS summary, scores.score AS sentiment_score
 FROM src JOIN scores ON scores.k1 IS NOT DISTINCT FROM src.k1 AND scores.k2 = src.k2
 """

@@ -12,7 +12,7 @@ from newslens.operators.approx import quartiles
 from newslens.operators.joins import broadcast_if_small, spread
 from newslens.operators.reports import histogram, sentiment_report as report
 from newslens.operators.sentiment import score_sentiment
-from newslens.plans.landed import _compound_sql, scored_batches
+from newslens.plans.landed import compound_sql, scored_batches
 from newslens.session import run_folder
 from newslens.sources.tables import read_table
 
@@ -135,7 +135,7 @@ SCORE_AUDIT_SQL = f"""
 WITH s AS ({PARSED_SCORES_SQL}),
 n AS (SELECT batch_no, score, summary, row_number() OVER () AS rid FROM s),
 src AS (SELECT 0 AS k1, rid AS k2, regexp_replace(lower(summary), '[^A-Za-z0-9 \\t\\n\\x0B\\f\\r]', '', 'g') AS txt FROM n),
-{_compound_sql("src")}
+{compound_sql("src")}
 SELECT n.batch_no,
        count(*) FILTER (WHERE n.score IS NOT NULL AND abs(n.score - scores.score) <= 0.00005) AS n_match,
        count(*) FILTER (WHERE n.score IS NOT NULL AND abs(n.score - scores.score) > 0.00005) AS n_mismatch,

@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from newslens.functions.text import utc_hour
 from newslens.plans.feed import restart_points
+from newslens.plans.landed import WS_CLASS, compound_sql
 from newslens.operators.sentiment import score_sentiment
 from newslens.session import run_folder
 from newslens.sources.tables import read_table, stream_table
 from newslens.streaming import aggregates as AG
-from newslens.streaming.landing import (COMMIT_SCHEMA, LANDED_COLUMNS, land_stream, landed_batches,
-                                        decoded_stream)
+from newslens.streaming.landing import (COMMIT_SCHEMA, LANDED_COLUMNS, decoded_stream, land_stream,
+                                        landed_batches)
+from newslens.streaming.landing import landing_report as landed_report
 from newslens.streaming.sinks import drain, epoch_writer, latest_per_key, read_epochs, write_epoch
 
 
@@ -147,17 +149,14 @@ def stream_dedupe_payloads(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def landing_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land the topic and report records per landed batch and in total (``batch_id`` null)."""
-    from newslens.streaming.landing import landing_report as report
     out = out_dir or run_folder(spark, "landing_report")
     land_stream(_feed(spark, data_dir), out)
-    return report(spark, out)
+    return landed_report(spark, out)
 
 
 # ---------------------------------------------------------------- the same results in SQL (DuckDB)
 # A drained stream's final result equals a batch statement over the whole topic.
 
-from newslens.plans.landed import WS_CLASS, _compound_sql
-
 MESSAGE_RECORDS_SQL = f"""
 WITH d AS (SELECT topic, "partition", "offset", any_value("timestamp") AS ts, any_value(value) AS value
            FROM feed_messages GROUP BY topic, "partition", "offset"),
@@ -205,7 +204,7 @@ WITH m AS ({MESSAGE_RECORDS_SQL}),
 src AS (SELECT "partition" AS k1, "offset" AS k2,
                regexp_replace(lower(summary), '[^A-Za-z0-9 \\t\\n\\x0B\\f\\r]', '', 'g') AS txt
         FROM m WHERE NOT corrupt),
-{_compound_sql("src")}
+{compound_sql("src")}
 SELECT src.k1 AS "partition", src.k2 AS "offset", src.txt AS summary, scores.score AS sentiment_score
 FROM src JOIN scores ON scores.k1 = src.k1 AND scores.k2 = src.k2
 """

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from newslens.functions.text import collection_key
 from newslens.operators.feed import is_corrupt_value
-from newslens.operators.words import content_words
+from newslens.operators.joins import broadcast_if_small
+from newslens.operators.words import content_words, stop_word_table
 from newslens.streaming.landing import MESSAGE_KEY, decoded_stream
 
 WINDOW = "1 hour"
@@ -43,8 +44,6 @@ def dataset_counts(messages: DataFrame) -> DataFrame:
 
 def word_counts(messages: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Running occurrences of each non-stop word of the article bodies."""
-    from newslens.operators.joins import broadcast_if_small
-    from newslens.operators.words import stop_word_table
     records = decoded_stream(messages).where(~F.col("corrupt") & F.col("content").isNotNull())
     words = records.select(F.explode(content_words("content")).alias("word"))
     kept = words.join(broadcast_if_small(stop_word_table(stop_words)), F.col("word") == F.col("_stop"), "left_anti")

@@ -125,7 +125,6 @@ def test_kafka_starting_offsets_follow_commits(spark, sf001):
 
 
 def test_quarantine_and_clean_on_arrival(spark, sf001, scratch):
-    from newslens.plans import landed as L
     corrupt = ST.stream_corrupt_messages(spark, sf001, os.path.join(scratch, "q"))
     records = spark.read.parquet(os.path.join(scratch, "q", "records"))
     decoded = FD.decoded_messages(spark.read.parquet(f"{sf001}/feed_messages.parquet"))
