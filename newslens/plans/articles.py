@@ -15,6 +15,7 @@ from newslens.operators.sentiment import score_sentiment
 from newslens.operators.words import explode_words, top_words_per_group, word_counts
 from newslens.sources.messages import articles_to_messages
 from newslens.plans.ingest import ChunkPublisher, sent_report
+from newslens.plans.landed import VERDICT_SQL, compound_sql
 from newslens.session import run_folder
 from newslens.sources.sinks import read_jsonl, write_jsonl
 from newslens.sources.tables import read_table
@@ -205,3 +206,13 @@ f AS (SELECT dataset, word, count(*) AS count FROM t WHERE word <> '' AND word N
 SELECT dataset, CAST(row_number() OVER (PARTITION BY dataset ORDER BY count DESC, word) AS INTEGER) AS rank, word, count
 FROM f QUALIFY rank <= 10
 """
+
+SENTIMENT_BY_DATASET_SQL = f"""
+WITH a AS (SELECT row_number() OVER () AS rid, {COLLECTION_SQL} AS dataset,
+                  regexp_replace(lower(summary), '[^A-Za-z0-9 \\t\\n\\x0B\\f\\r]', '', 'g') AS txt FROM articles),
+src AS (SELECT 0 AS k1, rid AS k2, txt FROM a),
+{compound_sql("src")},
+t AS (SELECT a.dataset, count(*) AS n_rows, avg(scores.score) AS mean_score
+      FROM a JOIN scores ON scores.k2 = a.rid GROUP BY a.dataset)
+SELECT dataset, n_rows, mean_score, {VERDICT_SQL.format(m="mean_score")} AS verdict FROM t
+"""

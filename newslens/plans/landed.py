@@ -642,3 +642,21 @@ src AS (SELECT batch_id AS k1, line_no AS k2, {_NORMALISED_SUMMARY_SQL} AS txt F
 SELECT src.k1 AS batch_id, src.txt AS summary, scores.score AS sentiment_score
 FROM src JOIN scores ON scores.k1 IS NOT DISTINCT FROM src.k1 AND scores.k2 = src.k2
 """
+
+VERDICT_SQL = """CASE WHEN {m} IS NULL THEN 'unavailable' WHEN {m} = 0 THEN 'neutral'
+     ELSE (CASE WHEN abs({m}) > 0.5 THEN 'strongly' ELSE 'moderately' END)
+          || (CASE WHEN {m} > 0 THEN ' positive' ELSE ' negative' END) END"""
+
+BATCH_TONE_SQL = f"""
+WITH b AS ({SCORE_BATCHES_SQL}),
+t AS (SELECT batch_id, count(*) AS n_rows, avg(sentiment_score) AS mean_score FROM b GROUP BY batch_id)
+SELECT batch_id, n_rows, mean_score, {VERDICT_SQL.format(m="mean_score")} AS verdict FROM t
+"""
+
+BATCH_TONE_TREND_SQL = f"""
+WITH t AS ({BATCH_TONE_SQL})
+SELECT batch_id, mean_score, lag(batch_id) OVER (ORDER BY batch_id) AS prev_batch_id,
+       lag(mean_score) OVER (ORDER BY batch_id) AS prev_mean,
+       mean_score - lag(mean_score) OVER (ORDER BY batch_id) AS delta
+FROM t
+"""

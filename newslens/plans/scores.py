@@ -12,7 +12,7 @@ from newslens.operators.approx import quartiles
 from newslens.operators.joins import broadcast_if_small, spread
 from newslens.operators.reports import histogram, sentiment_report as report
 from newslens.operators.sentiment import score_sentiment
-from newslens.plans.landed import compound_sql, scored_batches
+from newslens.plans.landed import VERDICT_SQL, compound_sql, scored_batches
 from newslens.session import run_folder
 from newslens.sources.tables import read_table
 
@@ -142,3 +142,12 @@ SELECT n.batch_no,
        count(*) FILTER (WHERE n.score IS NULL) AS n_unparsed
 FROM n JOIN scores ON scores.k2 = n.rid GROUP BY n.batch_no
 """
+
+DAILY_SENTIMENT_SQL = f"""
+WITH s AS ({PARSED_SCORES_SQL}),
+m AS (SELECT batch_no, CAST(to_timestamp(floor(epoch(modified_at) / 86400) * 86400) AS DATE) AS day
+      FROM batch_manifest WHERE modified_at IS NOT NULL),
+t AS (SELECT m.day, count(DISTINCT s.batch_no) AS n_batches, count(s.score) AS n_scores, avg(s.score) AS mean_score
+      FROM s JOIN m ON m.batch_no = s.batch_no GROUP BY m.day)
+SELECT day, n_batches, n_scores, mean_score, {VERDICT_SQL.format(m="mean_score")} AS verdict FROM t
+"""

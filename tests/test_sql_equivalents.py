@@ -49,6 +49,10 @@ PAIRS = {
     "content_sentiment": (L.content_sentiment, L.CONTENT_SENTIMENT_SQL),
     "clean_then_score": (L.clean_then_score, L.CLEAN_THEN_SCORE_SQL),
     "word_frequency_by_dataset": (A.word_frequency_by_dataset, A.WORD_FREQUENCY_BY_DATASET_SQL),
+    "batch_tone": (L.batch_tone, L.BATCH_TONE_SQL),
+    "batch_tone_trend": (L.batch_tone_trend, L.BATCH_TONE_TREND_SQL),
+    "sentiment_by_dataset": (A.sentiment_by_dataset, A.SENTIMENT_BY_DATASET_SQL),
+    "daily_sentiment": (S.daily_sentiment, S.DAILY_SENTIMENT_SQL),
     "score_audit": (S.score_audit, S.SCORE_AUDIT_SQL),
     "normalised_summaries": (A.normalised_summaries, A.NORMALISED_SUMMARIES_SQL),
     "stream_corrupt_messages": (ST.stream_corrupt_messages, ST.STREAM_CORRUPT_MESSAGES_SQL),
