@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newslens.functions.verdicts import verdict, verdict_sentence
+from newslens.operators.joins import broadcast_if_small
 
 HISTOGRAM_BINS = 20
 
@@ -82,7 +83,7 @@ def with_previous(df: DataFrame, order_col: str, value_col: str, block: int = PR
     across = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     carried = last_of_block.select("_blk", F.last("_last", ignorenulls=True).over(across).alias("_carry"))
     with_lag = keyed.select("*", F.lag(order_col).over(inner).alias("_po"), F.lag(value_col).over(inner).alias("_pv"))
-    joined = with_lag.join(F.broadcast(carried), "_blk", "left")
+    joined = with_lag.join(broadcast_if_small(carried), "_blk", "left")
     first_in_block = F.col("_po").isNull()
     return joined.select(
         *[F.col(c) for c in df.columns],

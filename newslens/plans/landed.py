@@ -293,7 +293,7 @@ def run_cleaning(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str,
     status = read_jsonl(spark, f"{out_dir}/status", B.STATUS_SCHEMA)
     write_jsonl(decoded.where(F.col("corrupt")).select("batch_id", "line_no", "line"), f"{out_dir}/quarantine")
     usable = status.where(~F.col("status").isin("missing", "empty", "unreadable")).select("file_name")
-    recs = decoded.where(~F.col("corrupt")).join(F.broadcast(usable), "file_name", "left_semi")
+    recs = decoded.where(~F.col("corrupt")).join(broadcast_if_small(usable), "file_name", "left_semi")
     write_jsonl(row_counts(recs), f"{out_dir}/row_counts")
     payload = drop_incomplete(recs.select("batch_id", "line_no", *PAYLOAD_COLUMNS), PAYLOAD_COLUMNS)
     cleaned = dedupe_within(payload, "batch_id", PAYLOAD_COLUMNS, order="line_no")
@@ -325,7 +325,7 @@ def run_scoring(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, D
     write_jsonl(B.batch_status(_manifest(spark, data_dir), lines), f"{out_dir}/status")
     status = read_jsonl(spark, f"{out_dir}/status", B.STATUS_SCHEMA)
     usable = status.where(F.col("status") == B.STATUS_OK).select("file_name")
-    recs = B.good_records(lines.join(F.broadcast(usable), "file_name", "left_semi"))
+    recs = B.good_records(lines.join(broadcast_if_small(usable), "file_name", "left_semi"))
     scored = score_sentiment(recs, ["batch_id", "line_no"], "summary", read_table(spark, data_dir, "lexicon"))
     write_batches(scored.select("batch_id", "line_no", "summary", "sentiment_score"), f"{out_dir}/scored")
     return {"scored": read_jsonl(spark, f"{out_dir}/scored", SCORED_SCHEMA),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from newslens.functions.text import utc_hour
 from newslens.plans.feed import restart_points
 from newslens.plans.landed import WS_CLASS, compound_sql
+from newslens.operators.joins import broadcast_if_small
 from newslens.operators.sentiment import score_sentiment
 from newslens.session import run_folder
 from newslens.sources.tables import read_table, stream_table
@@ -39,7 +40,7 @@ def resume_landing(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Land only messages at or after the landing group's committed offsets, committing after each batch."""
     out = out_dir or run_folder(spark, "resume_landing")
     points = restart_points(read_table(spark, data_dir, "consumer_commits"))
-    pending = (_feed(spark, data_dir).join(F.broadcast(points), ["topic", "partition"], "left")
+    pending = (_feed(spark, data_dir).join(broadcast_if_small(points), ["topic", "partition"], "left")
                .where(F.col("_restart").isNull() | (F.col("offset") >= F.col("_restart"))).drop("_restart"))
     land_stream(pending, out, commit_group="news-landing")
     return landed_batches(spark, out).select("partition", "offset", "batch_id", *LANDED_COLUMNS[2:])
