@@ -43,7 +43,9 @@ def _body_words(data_dir):
     return words
 
 
-def test_daily_sentiment_matches_python(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_daily_sentiment_matches_python(spark, request, folder):
+    sf001 = request.getfixturevalue(folder)
     scores = pd.read_parquet(f"{sf001}/score_lines.parquet")
     manifest = pd.read_parquet(f"{sf001}/batch_manifest.parquet").dropna(subset=["modified_at"])
     day_of = {b: ts.tz_convert("UTC").date() for b, ts in zip(manifest.batch_no, manifest.modified_at)}
@@ -64,7 +66,9 @@ def test_daily_sentiment_matches_python(spark, sf001):
         assert math.isclose(row["mean_score"], sum(values) / len(values), rel_tol=1e-9)
 
 
-def test_distinct_estimates_are_within_five_percent(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_distinct_estimates_are_within_five_percent(spark, request, folder):
+    sf001 = request.getfixturevalue(folder)
     exact = len(set(_body_words(sf001)))
     est = L.approx_distinct_words(spark, sf001).first()["n_words_estimate"]
     assert abs(est - exact) <= 0.05 * exact
@@ -80,7 +84,9 @@ def test_distinct_estimates_are_within_five_percent(spark, sf001):
         assert abs(r["approx_ids"] - len(ids[r["dataset"]])) <= 0.05 * len(ids[r["dataset"]])
 
 
-def test_heavy_hitters_meet_their_bounds(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_heavy_hitters_meet_their_bounds(spark, request, folder):
+    sf001 = request.getfixturevalue(folder)
     counts = Counter(_body_words(sf001))
     total = sum(counts.values())
     got = {r["word"]: r["est_count"] for r in L.approx_top_words(spark, sf001).collect()}
@@ -88,7 +94,9 @@ def test_heavy_hitters_meet_their_bounds(spark, sf001):
     assert all(counts[w] >= 0.005 * total and abs(c - counts[w]) <= 0.001 * total for w, c in got.items())
 
 
-def test_sentiment_by_dataset_matches_python(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_sentiment_by_dataset_matches_python(spark, request, folder):
+    sf001 = request.getfixturevalue(folder)
     arts = pd.read_parquet(f"{sf001}/articles.parquet")
     lex = lexicon_dict(pd.read_parquet(f"{sf001}/lexicon.parquet"))
     per = defaultdict(list)
@@ -131,7 +139,9 @@ def test_article_tokens_follow_the_splitting_rule(spark, odd):
     assert got == want
 
 
-def test_cue_distribution_averages_the_scores(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_cue_distribution_averages_the_scores(spark, request, folder):
+    sf001 = request.getfixturevalue(folder)
     scores = LB.cue_label_scores(spark, sf001).collect()
     per = defaultdict(list)
     for r in scores:

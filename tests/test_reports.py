@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pytest
 import pandas as pd
 
 from newslens.operators.reports import histogram
@@ -23,7 +24,9 @@ def _parsed_scores(data_dir):
     return out
 
 
-def test_histogram_counts_match_numpy(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_histogram_counts_match_numpy(spark, request, folder):
+    sf001 = request.getfixturevalue(folder)
     values = [v for _, v in _parsed_scores(sf001) if v is not None]
     counts, edges = np.histogram(values, bins=20, range=(min(values), max(values)))
     got = sorted(S.score_histogram(spark, sf001).collect())
@@ -54,7 +57,9 @@ def test_sentiment_report_counts_and_overall_row(spark, sf001):
     assert all(r["report"] for r in rows.values())
 
 
-def test_quantiles_are_within_rank_tolerance(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_quantiles_are_within_rank_tolerance(spark, request, folder):
+    sf001 = request.getfixturevalue(folder)
     by_batch = {}
     for b, v in _parsed_scores(sf001):
         if v is not None:
