@@ -24,11 +24,14 @@ def broadcast_if_small(df: DataFrame, limit_bytes: int = DEFAULT_BROADCAST_LIMIT
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread input that arrives in fewer splits than the cluster can work on.
+    """Spread input that arrives in far fewer splits than the cluster can work on.
 
     A table stored as one large row group scans as one task; before heavy
-    per-row text work, such input is redistributed round-robin. Inputs that
-    already arrive in enough splits (any large table) pass through untouched,
-    so no shuffle is added at scale."""
+    per-row text work, such input is redistributed round-robin to
+    ``min_partitions`` (default: the cluster's parallelism). Only input with
+    fewer splits than an eighth of that target is redistributed: any large
+    or medium table passes through untouched, so no shuffle is added at
+    scale."""
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    coarse = df.rdd.getNumPartitions() < max(2, target // 8)
+    return df.repartition(target) if coarse else df

@@ -70,9 +70,9 @@ def number_batches(batch: DataFrame, first_batch: int, max_records: int = MAX_RE
     """Cut a (persisted) frame into numbered batches of at most ``max_records`` rows.
 
     Rows are numbered within their Spark partition; the per-partition row
-    counts (one small row per partition) give each partition its starting
-    row number, so batches fill up across partitions and no single task
-    ever sees all rows. A batch spanning two partitions is written by two
+    counts (one small row per partition, a table bounded by the partition
+    count) give each partition its starting row number, so batches fill up
+    across partitions and no single task ever sees all rows. A batch spanning two partitions is written by two
     tasks, as two files of its folder."""
     pos = batch.select("*", F.spark_partition_id().alias("_pid"),
                        (F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_MASK))).alias("_idx"))
@@ -84,10 +84,12 @@ def number_batches(batch: DataFrame, first_batch: int, max_records: int = MAX_RE
     if not starts:
         empty = pos.drop("_pid", "_idx").withColumn("batch_id", F.lit(None).cast("bigint"))
         return (empty, 0, 0) if with_total else (empty, 0)
-    start_map = F.create_map(*[x for pid, s in starts.items() for x in (F.lit(pid), F.lit(s))])
-    row = start_map[F.col("_pid")] + F.col("_idx")
+    # One row per Spark partition; a hash join finds each row's start in O(1).
+    start_table = batch.sparkSession.createDataFrame(list(starts.items()), "_pid int, _start bigint")
+    row = F.col("_start") + F.col("_idx")
     batch_id = F.lit(first_batch) + F.floor(row / max_records)
-    numbered = pos.withColumn("batch_id", batch_id.cast("bigint")).drop("_pid", "_idx")
+    numbered = (pos.join(F.broadcast(start_table), "_pid")
+                .withColumn("batch_id", batch_id.cast("bigint")).drop("_pid", "_idx", "_start"))
     n_batches = -(-total // max_records)
     return (numbered, n_batches, total) if with_total else (numbered, n_batches)
 

@@ -51,3 +51,5 @@ def test_spread_only_when_splits_are_few(spark):
     assert spread(many) is many
     few = spark.range(0, 1000, numPartitions=1).select(F.col("id"))
     assert spread(few, min_partitions=4).rdd.getNumPartitions() == 4
+    medium = spark.range(0, 1000, numPartitions=600)
+    assert spread(medium, min_partitions=4000) is medium
