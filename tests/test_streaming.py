@@ -143,3 +143,31 @@ def test_landing_with_a_dedupe_horizon(spark, scratch):
     land_stream(_stream(spark, src), out, horizon="7 days")
     landed = landed_batches(spark, out)
     assert landed.count() == 300 and landed.select("partition", "offset").distinct().count() == 300
+
+
+def test_running_results_combine_across_micro_batches(spark, scratch):
+    from newslens.streaming.aggregates import dataset_counts, messages_per_hour
+    src = os.path.join(scratch, "topic")
+    parts = [_messages(40, start=0), _messages(40, start=40), pd.concat([_messages(30, start=80), _messages(10)])]
+    for i, pdf in enumerate(parts):
+        _add_file(spark, src, pdf, f"part{i}")
+    schema = "topic string, partition int, offset bigint, timestamp timestamp, key binary, value binary"
+
+    def stream():
+        return (spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+                .option("maxFilesPerTrigger", 1).parquet(src))
+
+    out = os.path.join(scratch, "counts")
+    query = drain(dataset_counts(stream()), f"{out}/_checkpoint", foreach_batch=epoch_writer(f"{out}/changes"),
+                  output_mode="update")
+    assert query.lastProgress is not None
+    changes = read_epochs(spark, f"{out}/changes", "dataset string, n_records bigint, n_no_summary bigint")
+    assert changes.select("epoch").distinct().count() >= 3
+    got = {r["dataset"]: r["n_records"] for r in latest_per_key(changes, ["dataset"], ["n_records", "n_no_summary"]).collect()}
+    assert got == {"d0": 37, "d1": 37, "d2": 36}
+    out2 = os.path.join(scratch, "hours")
+    drain(messages_per_hour(stream()), f"{out2}/_checkpoint", foreach_batch=epoch_writer(f"{out2}/changes"),
+          output_mode="update")
+    hours = latest_per_key(read_epochs(spark, f"{out2}/changes", "window_start timestamp, n_messages bigint, n_corrupt bigint"),
+                           ["window_start"], ["n_messages", "n_corrupt"]).collect()
+    assert sum(r["n_messages"] for r in hours) == 110 and len(hours) == 2
