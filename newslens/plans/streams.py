@@ -90,6 +90,20 @@ def stream_score_messages(spark: SparkSession, data_dir: str, out_dir: str | Non
                        ).select("partition", "offset", "summary", "sentiment_score")
 
 
+def hourly_partials(batch: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """One micro-batch's records scored and summed per UTC hour: ``window_start, n, s``."""
+    scored = score_sentiment(batch.select("partition", "offset", "timestamp", "summary"),
+                             ["partition", "offset"], "summary", lexicon, carry_cols=["timestamp"])
+    return (scored.groupBy(utc_hour("timestamp").alias("window_start"))
+            .agg(F.count("*").alias("n"), F.sum("sentiment_score").alias("s")))
+
+
+def hourly_means(partials: DataFrame) -> DataFrame:
+    """Hourly mean sentiment from the partial sums of all micro-batches."""
+    return (partials.groupBy("window_start")
+            .agg(F.sum("n").alias("n_records"), (F.sum("s") / F.sum("n")).alias("mean_score")))
+
+
 def hourly_sentiment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Mean summary sentiment per UTC hour of message time, updated as messages arrive.
 
@@ -99,17 +113,9 @@ def hourly_sentiment(spark: SparkSession, data_dir: str, out_dir: str | None = N
     out = out_dir or run_folder(spark, "hourly_sentiment")
     lexicon = read_table(spark, data_dir, "lexicon")
     records = decoded_stream(_feed(spark, data_dir)).where(~F.col("corrupt"))
-
-    def partials(batch: DataFrame) -> DataFrame:
-        scored = score_sentiment(batch.select("partition", "offset", "timestamp", "summary"),
-                                 ["partition", "offset"], "summary", lexicon, carry_cols=["timestamp"])
-        return (scored.groupBy(utc_hour("timestamp").alias("window_start"))
-                .agg(F.count("*").alias("n"), F.sum("sentiment_score").alias("s")))
-
-    drain(records, f"{out}/_checkpoint", foreach_batch=epoch_writer(f"{out}/partials", partials))
-    parts = read_epochs(spark, f"{out}/partials", "window_start timestamp, n bigint, s double")
-    return (parts.groupBy("window_start")
-            .agg(F.sum("n").alias("n_records"), (F.sum("s") / F.sum("n")).alias("mean_score")))
+    drain(records, f"{out}/_checkpoint",
+          foreach_batch=epoch_writer(f"{out}/partials", lambda batch: hourly_partials(batch, lexicon)))
+    return hourly_means(read_epochs(spark, f"{out}/partials", "window_start timestamp, n bigint, s double"))
 
 
 def _running(spark: SparkSession, stream: DataFrame, out: str, keys: list[str], values: list[str],

@@ -171,3 +171,26 @@ def test_running_results_combine_across_micro_batches(spark, scratch):
     hours = latest_per_key(read_epochs(spark, f"{out2}/changes", "window_start timestamp, n_messages bigint, n_corrupt bigint"),
                            ["window_start"], ["n_messages", "n_corrupt"]).collect()
     assert sum(r["n_messages"] for r in hours) == 110 and len(hours) == 2
+
+
+def test_hourly_partials_fold_across_micro_batches(spark, scratch):
+    from brute import compound
+    src = os.path.join(scratch, "topic")
+    for i in range(3):
+        _add_file(spark, src, _messages(50, start=50 * i), f"part{i}")
+    schema = "topic string, partition int, offset bigint, timestamp timestamp, key binary, value binary"
+    stream = (spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+              .option("maxFilesPerTrigger", 1).parquet(src))
+    # A made-up two-word lexicon for the test.
+    lexicon = spark.createDataFrame([("good", 2.0, None, False), ("news", -1.0, None, False)],
+                                    "word string, valence double, boost double, negates boolean")
+    out = os.path.join(scratch, "hourly")
+    records = ST.decoded_stream(stream).where(~F.col("corrupt"))
+    drain(records, f"{out}/_checkpoint",
+          foreach_batch=epoch_writer(f"{out}/partials", lambda b: ST.hourly_partials(b, lexicon)))
+    parts = read_epochs(spark, f"{out}/partials", "window_start timestamp, n bigint, s double")
+    assert parts.select("epoch").distinct().count() == 3
+    got = {r["window_start"]: (r["n_records"], r["mean_score"]) for r in ST.hourly_means(parts).collect()}
+    want_score = compound("good news", {"good": (2.0, None, False), "news": (-1.0, None, False)})
+    assert sum(n for n, _ in got.values()) == 150
+    assert all(abs(m - want_score) < 1e-12 for _, m in got.values())
