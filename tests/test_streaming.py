@@ -194,3 +194,15 @@ def test_hourly_partials_fold_across_micro_batches(spark, scratch):
     want_score = compound("good news", {"good": (2.0, None, False), "news": (-1.0, None, False)})
     assert sum(n for n, _ in got.values()) == 150
     assert all(abs(m - want_score) < 1e-12 for _, m in got.values())
+
+
+def test_batch_numbering_fills_batches_across_partitions(spark):
+    from newslens.streaming.landing import number_batches
+    df = spark.range(0, 2345, numPartitions=7).persist()
+    numbered, n_batches, total = number_batches(df, 11, max_records=500, with_total=True)
+    sizes = Counter(r["batch_id"] for r in numbered.collect())
+    assert total == 2345 and n_batches == 5
+    assert sizes == {11: 500, 12: 500, 13: 500, 14: 500, 15: 345}
+    empty = spark.range(0).persist()
+    numbered, n_batches = number_batches(empty, 1)
+    assert n_batches == 0 and numbered.count() == 0
