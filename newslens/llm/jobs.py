@@ -7,9 +7,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newslens.llm import byte_bpe, jaccard_join, order_minhash, packing, token_files, url_rules, vector_search
+from newslens.llm import (byte_bpe, jaccard_join, line_chunks, order_minhash, packing, quality, token_files, url_rules,
+                          vector_search)
 from newslens.llm.chunk_encoding import ranked_encoder, tokenizer_path
-from newslens.llm.tables import read_table
+from newslens.llm.tables import read_table, stored
 from newslens.session import run_folder
 
 
@@ -65,3 +66,17 @@ def edited_text_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def shingle_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classes of documents that share 90 % of their three-word shingles."""
     return jaccard_join.similarity_classes(read_table(spark, data_dir, "documents"), width=3, percent=90)
+
+
+def passage_free_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without the multi-line passages that occur earlier in the corpus."""
+    return line_chunks.drop_repeated_passages(read_table(spark, data_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score, learnt from the labelled documents outside the held-out fold."""
+    described = stored(quality.with_statistics(read_table(spark, data_dir, "documents")), "quality-statistics")
+    labels = read_table(spark, data_dir, "labels").where(~quality.held_out(F.col("doc_id")))
+    return quality.score(described, quality.fit(described, labels)).select(
+        "doc_id", quality.held_out(F.col("doc_id")).alias("held_out"), "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"))
