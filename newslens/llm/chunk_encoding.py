@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
 
@@ -158,8 +159,9 @@ class RankedEncoder(BatchEncoder):
                                         mergeable_ranks=vocabulary.tokens, special_tokens=vocabulary.special)
 
     def _new_chunks(self, chunks: list[str]) -> list[bytes]:
-        return [np.array(self._ranks.encode(chunk, allowed_special="all"), dtype="<u4").tobytes()
-                for chunk in chunks]
+        ordinary, special = self._ranks.encode_ordinary, self._ranks.special_tokens_set
+        return [array("I", ordinary(chunk) if not any(s in chunk for s in special)
+                      else self._ranks.encode(chunk, allowed_special="all")).tobytes() for chunk in chunks]
 
 
 @lru_cache(maxsize=2)

@@ -14,6 +14,7 @@ bucket too large for one task is dealt into blocks that meet two by two.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from itertools import islice
 
@@ -29,8 +30,8 @@ from newslens.operators.joins import broadcast_if_small
 from newslens.session import ship_package
 
 ORDERS = 3
-COUNTER_BITS = 18       # 2^18 counters: one megabyte, whatever the size of the corpus
-BLOCK_SHINGLES = 1_000_000
+COUNTER_BITS = 21       # 2^21 counters: eight megabytes, whatever the size of the corpus
+BLOCK_SHINGLES = 500_000
 
 
 def _sets(batch: pa.RecordBatch, column: int, width: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -43,36 +44,36 @@ def token_frequencies(docs: DataFrame, width: int) -> np.ndarray:
     """How many documents hold a token of each of the 2^COUNTER_BITS token groups."""
     parts, size = 16, 1 << COUNTER_BITS
 
+    def rows(total: np.ndarray) -> Iterator[pa.RecordBatch]:
+        if total.any():
+            yield pa.RecordBatch.from_pydict({"part": pa.array(range(parts), pa.int32()),
+                                              "counts": [zlib.compress(p.tobytes(), 1) for p in total]})
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size, dtype=np.int64)
+        total = np.zeros(size, dtype=np.uint32)
         for batch in batches:
             for _, tokens in _sets(batch, 0, width):
                 np.add.at(total, tokens >> np.uint64(64 - COUNTER_BITS), 1)
-        yield from rows(total)
-
-    def rows(total: np.ndarray) -> Iterator[pa.RecordBatch]:
-        if total.any():
-            yield pa.RecordBatch.from_pydict({
-                "part": pa.array(range(parts), pa.int32()), "counts": [p.tobytes() for p in np.split(total, parts)]})
+        yield from rows(total.reshape(parts, -1))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size, dtype=np.int64)
+        total = np.zeros((parts, size // parts), dtype=np.uint32)
         for batch in batches:
             for part, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
-                total.reshape(parts, -1)[part] += np.frombuffer(counts.as_py(), dtype=np.int64)
-        yield from (r for r in rows(total))
+                total[part] += np.frombuffer(zlib.decompress(counts.as_py()), dtype=np.uint32)
+        yield from rows(total)
 
     schema = "part int, counts binary"
     counted = docs.select("text").mapInArrow(count, schema).repartition(parts, "part").mapInArrow(add, schema)
     total = np.zeros((parts, size // parts), dtype=np.int64)
     for row in counted.collect():  # at most parts * parts rows of fixed size
-        total[row.part] += np.frombuffer(row.counts, dtype=np.int64)
+        total[row.part] += np.frombuffer(zlib.decompress(row.counts), dtype=np.uint32)
     return total.ravel()
 
 
 def frequency_levels(counts: np.ndarray) -> np.ndarray:
     """Counters in 64 logarithmic steps, rare tokens first."""
-    return np.minimum(63, np.floor(3 * np.log2(counts + 1))).astype(np.uint64)
+    return np.minimum(63, np.floor(3 * np.log2(counts + 1))).astype(np.uint8)
 
 
 def prefix(tokens: np.ndarray, levels: np.ndarray, order: int, percent: int) -> np.ndarray:
@@ -81,7 +82,8 @@ def prefix(tokens: np.ndarray, levels: np.ndarray, order: int, percent: int) ->
     A similar set shares at least ``percent`` of a hundred of these tokens, so it
     cannot miss all of the first ones that are one more than it may lack."""
     size = len(tokens) - -(-percent * len(tokens) // 100) + 1
-    ranks = levels[tokens >> np.uint64(64 - COUNTER_BITS)] << np.uint64(58) | mixed(tokens, 10 + order) >> np.uint64(6)
+    level = levels[tokens >> np.uint64(64 - COUNTER_BITS)].astype(np.uint64)
+    ranks = level << np.uint64(58) | mixed(tokens, 10 + order) >> np.uint64(6)
     return np.partition(ranks, size - 1)[:size] if size < len(ranks) else ranks
 
 
@@ -209,22 +211,22 @@ def similarity_classes(docs: DataFrame, width: int, percent: int) -> DataFrame:
         F.col("token").alias("bucket"), "doc", "weight")
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def groups() -> Iterator[tuple[int, int]]:
+        def chains() -> Iterator[tuple[int, int]]:
             for rows in _units(batches):
                 filters = [[np.frombuffer(row["further"][k], "<u4") for row in rows] for k in range(ORDERS - 1)]
                 label = least_labels(possible(np.array([row["n"] for row in rows]), filters, percent))
-                names = np.array([row["doc"] for row in rows], dtype=np.int64)
-                for one in np.flatnonzero(np.bincount(label) > 1):
-                    group = names[label == one]
-                    # Named by its members, so that a group found in many buckets is compared once.
-                    unit = mixed(mixed(group.view(np.uint64), 5).sum(keepdims=True), 6).view(np.int64)[0]
-                    yield from ((int(unit), int(doc)) for doc in group)
+                yield from ((rows[a]["doc"], rows[b]["doc"]) for a, b in enumerate(label) if a != b)
 
-        yield from _pairs(groups(), ["unit", "doc"])
+        yield from _pairs(chains(), ["a", "b"])
 
     met = _blocks(members).join(classes.select("doc", "n", "further"), "doc")
-    units = stored(met.repartition("unit").sortWithinPartitions("unit").mapInArrow(
-        candidates, "unit long, doc long").distinct(), "join-units")
+    # Documents that may be similar, directly or over others, are compared in one
+    # place, so each full set is loaded once however many buckets it was in.
+    near = connected(met.repartition("unit").sortWithinPartitions("unit").mapInArrow(candidates, "a long, b long"))
+    near = stored(near.join(classes.select(F.col("doc").alias("node"), "n"), "node"), "join-candidates")
+    weights = stored(near.groupBy("component").agg(F.sum("n").alias("weight")), "join-weights")
+    units = stored(_blocks(near.join(broadcast_if_small(weights), "component").select(
+        F.col("component").alias("bucket"), F.col("node").alias("doc"), "weight")), "join-units")
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from newslens.llm.chunk_encoding import BatchEncoder, MergeModel, byte_letters
+from newslens.llm.tables import stored
 from newslens.operators.joins import broadcast_if_small
 from newslens.session import ship_package
 
@@ -175,7 +176,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     # One row per file, so a single ordered sum over them stays small.
     before = Window.orderBy("task", "number").rowsBetween(Window.unboundedPreceding, -1)
     totals = content.select(number(0).alias("task"), number(1).alias("number"), number(2).alias("total"))
-    bases = totals.select("task", "number", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("base"))
+    bases = stored(totals.select("task", "number", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("base")),
+                   "token-file-bases")
     files = content.select(number(0).alias("task"), number(1).alias("number"), "content").join(
         broadcast_if_small(bases), ["task", "number"])
 
@@ -210,21 +212,20 @@ class LowerCaseWordEncoder(BatchEncoder):
         self._merge, self._letters = MergeModel(self._tokenizer.model), byte_letters()
 
     def _new_words(self, words: list[str]) -> list[bytes]:
-        found, parts = [b""] * len(words), {}
-        plain = [self._PLAIN.fullmatch(word) for word in words]
-        for match in plain:
-            if match:
-                letters, marks = match.groups()
-                parts[letters.lower()] = parts[marks] = None
-        parts.pop("", None)
+        split: list[tuple[str, str] | None] = []
+        for word in words:
+            if word.isalpha() and word.isascii():
+                split.append((word.lower(), ""))
+            else:
+                plain = self._PLAIN.fullmatch(word)
+                split.append((plain[1].lower(), plain[2]) if plain else None)
+        parts = list(dict.fromkeys(part for both in split if both for part in both if part))
         table = self._letters
         coded = [part if part.isascii() else "".join([table[b] for b in part.encode()]) for part in parts]
         ids = dict(zip(parts, self._merge.merge(coded))) | {"": b""}
-        for at, match in enumerate(plain):
-            if match:
-                letters, marks = match.groups()
-                found[at] = ids[letters.lower()] + ids[marks]
-            elif words[at]:
+        found = [ids[both[0]] + ids[both[1]] if both else b"" for both in split]
+        for at, both in enumerate(split):
+            if both is None:
                 found[at] = np.array(self._tokenizer.encode(words[at], add_special_tokens=False).ids,
                                      dtype="<u4").tobytes()
         return found
