@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 DISTINCT_RSD = 0.005
 # Quantile sketch accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
+# Words a frequent-items sketch follows: an estimate is off by a few ten-thousandths of all tokens at most.
+TRACKED_ITEMS = 32_768
 
 
 def distinct_estimate(c: Column, rsd: float = DISTINCT_RSD) -> Column:
@@ -24,13 +26,12 @@ def quartiles(c: Column, accuracy: int = QUANTILE_ACCURACY) -> Column:
     return F.percentile_approx(c, [0.25, 0.5, 0.75], accuracy)
 
 
-def heavy_hitters(words: DataFrame, support: float = 0.01) -> DataFrame:
-    """Words whose count is at least ``support`` of all tokens, with their counts.
+def heavy_hitters(words: DataFrame, percent: int = 1) -> DataFrame:
+    """Words that make up at least ``percent`` of a hundred tokens, with estimated counts.
 
-    Counting is a partial-then-final hash aggregation that spills under
-    memory pressure, so no task holds more than its share of the
-    vocabulary; the counts it reports are exact, which is within any error
-    bound. The total token count is one scalar aggregate."""
-    counts = words.groupBy("word").agg(F.count("*").alias("est_count"))
-    total = words.agg(F.count("*").alias("n")).first()["n"]
-    return counts.where(F.col("est_count") >= F.lit(support * total)).select("word", "est_count")
+    One pass fills a frequent-items sketch of fixed size beside the token count;
+    no more than ``100 / percent`` words can reach the share."""
+    top = words.agg(F.expr(f"approx_top_k(word, {100 // percent}, {TRACKED_ITEMS})").alias("top"),
+                    F.count("*").alias("n"))
+    return top.select("n", F.inline("top").alias("word", "est_count")).where(
+        F.col("est_count") * 100 >= F.col("n") * percent).select("word", "est_count")

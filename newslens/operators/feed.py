@@ -20,7 +20,7 @@ OFFSET_BLOCK = 100_000
 def is_corrupt_value(value: Column) -> Column:
     """A message value that is null or not one JSON object."""
     text = message_text(value)
-    return value.isNull() | json_object(text).isNull() | ~F.regexp_like(text, F.lit(r"\}\s*$"))
+    return value.isNull() | json_object(text).isNull()
 
 
 def distinct_messages(messages: DataFrame, *cols: str) -> DataFrame:
@@ -40,8 +40,11 @@ def ingest_counts(messages: DataFrame) -> DataFrame:
 
 
 def row_digest(df: DataFrame) -> Column:
-    """SHA-256 of a row's full content (every column, nulls explicit, bytes as base64)."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"}), 256)
+    """SHA-256 of a row's full content (every column, nulls explicit, bytes as base64).
+
+    Times count in microseconds, which JSON text would round to milliseconds."""
+    values = [F.unix_micros(c).alias(c) if kind == "timestamp" else F.col(c) for c, kind in df.dtypes]
+    return F.sha2(F.to_json(F.struct(*values), {"ignoreNullFields": "false"}), 256)
 
 
 def replayed(messages: DataFrame) -> DataFrame:

@@ -192,45 +192,3 @@ def cue_factory(label_cues: DataFrame, labels: Sequence[str], max_cues: int = 10
     for r in rows:
         cues.setdefault(r["label"], []).append(r["cue"])
     return CueScorerFactory(cues)
-
-
-class NliScorerFactory:
-    """Entailment-based zero-shot scorer from an exported NLI model (ONNX).
-
-    Each label becomes the hypothesis ``template.format(label)``; a label's
-    score is the softmax of the entailment logit against the contradiction
-    logit of (text, hypothesis), so multi-label scores do not sum to 1.
-    ``model_path`` is an ONNX sequence-classification model with inputs
-    ``input_ids`` and ``attention_mask``; ``tokenizer_path`` a tokenizers
-    JSON file. Both must be readable from every worker."""
-
-    def __init__(self, model_path: str, tokenizer_path: str, entailment_index: int = 2,
-                 contradiction_index: int = 0, template: str = "This example is {}.", max_length: int = 512):
-        self.model_path, self.tokenizer_path = model_path, tokenizer_path
-        self.entailment_index, self.contradiction_index = entailment_index, contradiction_index
-        self.template, self.max_length = template, max_length
-        self.cache_key = ("nli", model_path, tokenizer_path, entailment_index, contradiction_index,
-                          template, max_length)
-
-    def __call__(self) -> Scorer:
-        import onnxruntime
-        from tokenizers import Tokenizer
-
-        session = onnxruntime.InferenceSession(self.model_path)
-        tokenizer = Tokenizer.from_file(self.tokenizer_path)
-        tokenizer.enable_truncation(self.max_length)
-        tokenizer.enable_padding()
-        wanted = {i.name for i in session.get_inputs()}
-
-        def score(texts: list[str], labels: list[str]) -> np.ndarray:
-            pairs = [(t, self.template.format(lab)) for t in texts for lab in labels]
-            enc = tokenizer.encode_batch(pairs)
-            feed = {"input_ids": np.array([e.ids for e in enc], dtype="int64"),
-                    "attention_mask": np.array([e.attention_mask for e in enc], dtype="int64")}
-            logits = session.run(None, {k: v for k, v in feed.items() if k in wanted})[0]
-            pair = logits[:, [self.contradiction_index, self.entailment_index]]
-            pair = pair - pair.max(axis=1, keepdims=True)
-            probs = np.exp(pair) / np.exp(pair).sum(axis=1, keepdims=True)
-            return probs[:, 1].reshape(len(texts), len(labels))
-
-        return score

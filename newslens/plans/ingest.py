@@ -81,5 +81,5 @@ def watch_and_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = N
     out = out_dir or run_folder(spark, "watch_and_ingest")
     if not wait_for_files(spark, table_path(data_dir, "articles"), poke_seconds, timeout_seconds):
         return spark.createDataFrame([], MESSAGE_SCHEMA)
-    publish_stream(stream_table(spark, data_dir, "articles", max_files_per_trigger=1), out)
+    publish_stream(stream_table(spark, data_dir, "articles"), out)
     return read_epochs(spark, f"{out}/topic", MESSAGE_SCHEMA).drop("epoch")

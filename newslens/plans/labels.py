@@ -1,9 +1,7 @@
 """Label-scoring jobs: emotions and topics of articles from a zero-shot scorer.
 
-The scorer is the caller's: pass ``scorer_factory``. Without one, a run uses
-the NLI model named by the Spark settings ``spark.newslens.nli.model`` and
-``spark.newslens.nli.tokenizer`` when both are set, else the keyword scorer
-built from the ``label_cues`` table.
+The zero-shot jobs take the caller's ``scorer_factory``; the cue jobs score by
+the keywords of the ``label_cues`` table.
 """
 
 from __future__ import annotations
@@ -13,7 +11,7 @@ from pyspark.sql import functions as F
 
 from newslens.functions.text import collection_key
 from newslens.operators import batches as B
-from newslens.operators.labels import (NliScorerFactory, ScorerFactory, cue_factory, label_list,
+from newslens.operators.labels import (ScorerFactory, cue_factory, label_list,
                                        label_scores_long, score_labels, top_label)
 from newslens.operators.joins import spread
 from newslens.operators.sentiment import normalise_summary
@@ -25,15 +23,6 @@ from newslens.sources.tables import read_table
 EMOTIONS, TOPICS = "emotions", "topics"
 
 
-def default_factory(spark: SparkSession, data_dir: str, labels: list[str]) -> ScorerFactory:
-    """The configured NLI model, or the keyword scorer over ``label_cues``."""
-    model = spark.conf.get("spark.newslens.nli.model", None)
-    tokenizer = spark.conf.get("spark.newslens.nli.tokenizer", None)
-    if model and tokenizer:
-        return NliScorerFactory(model, tokenizer)
-    return cue_factory(read_table(spark, data_dir, "label_cues"), labels)
-
-
 def _labels(spark: SparkSession, data_dir: str, set_name: str) -> list[str]:
     return label_list(read_table(spark, data_dir, "label_sets"), set_name)
 
@@ -57,57 +46,53 @@ def cue_label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 LABELLED_SCHEMA = "line_no int, summary string, scores map<string,double>, error string, batch_id bigint"
 
 
-def label_articles_zero_shot(spark: SparkSession, data_dir: str, scorer_factory: ScorerFactory | None = None,
+def label_articles_zero_shot(spark: SparkSession, data_dir: str, scorer_factory: ScorerFactory,
                              out_dir: str | None = None) -> DataFrame:
     """Emotion scores of each scored article's normalised summary, stored per batch.
 
     The label scores are written as JSON lines per batch (a rerun replaces
     only the batches it labels) and returned as written."""
     labels = _labels(spark, data_dir, EMOTIONS)
-    factory = scorer_factory or default_factory(spark, data_dir, labels)
     scored = scored_batches(spark, data_dir)
-    labelled = score_labels(scored, ["batch_id", "line_no"], "summary", labels, factory, carry_cols=["summary"])
+    labelled = score_labels(scored, ["batch_id", "line_no"], "summary", labels, scorer_factory, carry_cols=["summary"])
     path = f"{out_dir or run_folder(spark, 'label_articles_zero_shot')}/labels"
     write_batches(labelled.select("batch_id", "line_no", "summary", "scores", "error"), path)
     return read_jsonl(spark, path, LABELLED_SCHEMA).select("batch_id", "line_no", "summary", "scores", "error")
 
 
-def topic_labels_zero_shot(spark: SparkSession, data_dir: str, scorer_factory: ScorerFactory | None = None) -> DataFrame:
+def topic_labels_zero_shot(spark: SparkSession, data_dir: str, scorer_factory: ScorerFactory) -> DataFrame:
     """Topic scores of each landed article's summary, with its top topic."""
     labels = _labels(spark, data_dir, TOPICS)
-    factory = scorer_factory or default_factory(spark, data_dir, labels)
     recs = B.good_records(read_table(spark, data_dir, "batch_lines"))
-    labelled = score_labels(recs, ["batch_id", "line_no"], "summary", labels, factory)
+    labelled = score_labels(recs, ["batch_id", "line_no"], "summary", labels, scorer_factory)
     return labelled.select("batch_id", "line_no", "scores",
                            F.when(F.col("scores").isNotNull(), top_label()).alias("top_topic"), "error")
 
 
-def _emotion_scores(spark: SparkSession, data_dir: str, scorer_factory: ScorerFactory | None) -> DataFrame:
+def _emotion_scores(spark: SparkSession, data_dir: str, scorer_factory: ScorerFactory) -> DataFrame:
     labels = _labels(spark, data_dir, EMOTIONS)
-    factory = scorer_factory or default_factory(spark, data_dir, labels)
     recs = B.good_records(read_table(spark, data_dir, "batch_lines"))
-    return score_labels(recs, ["batch_id", "line_no"], "summary", labels, factory)
+    return score_labels(recs, ["batch_id", "line_no"], "summary", labels, scorer_factory)
 
 
-def zero_shot_failures(spark: SparkSession, data_dir: str, scorer_factory: ScorerFactory | None = None) -> DataFrame:
+def zero_shot_failures(spark: SparkSession, data_dir: str, scorer_factory: ScorerFactory) -> DataFrame:
     """Landed articles the model failed to score, per batch, with the error."""
     scored = _emotion_scores(spark, data_dir, scorer_factory)
     return scored.where(F.col("error").isNotNull()).select("batch_id", "line_no", "error")
 
 
-def label_distribution_by_batch(spark: SparkSession, data_dir: str, scorer_factory: ScorerFactory | None = None) -> DataFrame:
+def label_distribution_by_batch(spark: SparkSession, data_dir: str, scorer_factory: ScorerFactory) -> DataFrame:
     """Mean zero-shot score of each emotion per landed batch."""
     long = label_scores_long(_emotion_scores(spark, data_dir, scorer_factory), ["batch_id"])
     return long.groupBy("batch_id", "label").agg(F.count("*").alias("n_scored"),
                                                  F.avg("score").alias("mean_score"))
 
 
-def dominant_emotion_by_dataset(spark: SparkSession, data_dir: str, scorer_factory: ScorerFactory | None = None) -> DataFrame:
+def dominant_emotion_by_dataset(spark: SparkSession, data_dir: str, scorer_factory: ScorerFactory) -> DataFrame:
     """Per collection of the article CSV, how many articles have each emotion as top label."""
     labels = _labels(spark, data_dir, EMOTIONS)
-    factory = scorer_factory or default_factory(spark, data_dir, labels)
     rows = spread(read_table(spark, data_dir, "articles").select(
         F.monotonically_increasing_id().alias("_row"), collection_key("dataset").alias("dataset"), "summary"))
-    labelled = score_labels(rows, ["_row", "dataset"], "summary", labels, factory)
+    labelled = score_labels(rows, ["_row", "dataset"], "summary", labels, scorer_factory)
     tops = labelled.select("dataset", top_label().alias("emotion")).where(F.col("emotion").isNotNull())
     return tops.groupBy("dataset", "emotion").agg(F.count("*").alias("n_articles"))

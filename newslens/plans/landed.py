@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from newslens.functions.text import tokenize_keep_empty, strip_then_lower, remove_stop_words, scoring_tokens
 from newslens.operators import batches as B
 from newslens.operators.cleaning import dedupe, dedupe_within, drop_incomplete
-from newslens.operators.joins import broadcast_if_small
+from newslens.operators.joins import broadcast_if_small, spread
 from newslens.operators.reports import mean_sentiment, with_previous
 from newslens.operators.sentiment import lexicon_entries, normalise_summary, score_sentiment, score_texts
 from newslens.operators.words import (WORD_COUNT_LISTS, explode_words, sort_by_count, stop_word_list,
@@ -26,7 +26,7 @@ from newslens.sources.tables import read_table
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "batch_lines")
+    return spread(read_table(spark, data_dir, "batch_lines"))
 
 
 def _manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -299,11 +299,14 @@ def run_cleaning(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str,
     cleaned = dedupe_within(payload, "batch_id", PAYLOAD_COLUMNS, order="line_no")
     write_batches(cleaned.select("batch_id", *PAYLOAD_COLUMNS), f"{out_dir}/cleaned")
     remove_own_folder(spark, scratch)
+    counts = read_jsonl(spark, f"{out_dir}/row_counts", REPORT_SCHEMA)
     return {
-        "cleaned": read_jsonl(spark, f"{out_dir}/cleaned", CLEANED_SCHEMA),
+        # The folder may hold batches of earlier runs; only this run's are returned.
+        "cleaned": read_jsonl(spark, f"{out_dir}/cleaned", CLEANED_SCHEMA).join(
+            broadcast_if_small(counts.where("n_cleaned > 0").select("batch_id")), "batch_id", "left_semi"),
         "quarantine": read_jsonl(spark, f"{out_dir}/quarantine", "batch_id bigint, line_no int, line string"),
         "status": status,
-        "row_counts": read_jsonl(spark, f"{out_dir}/row_counts", REPORT_SCHEMA),
+        "row_counts": counts,
     }
 
 
@@ -328,7 +331,10 @@ def run_scoring(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, D
     recs = B.good_records(lines.join(broadcast_if_small(usable), "file_name", "left_semi"))
     scored = score_sentiment(recs, ["batch_id", "line_no"], "summary", read_table(spark, data_dir, "lexicon"))
     write_batches(scored.select("batch_id", "line_no", "summary", "sentiment_score"), f"{out_dir}/scored")
-    return {"scored": read_jsonl(spark, f"{out_dir}/scored", SCORED_SCHEMA),
+    # The folder may hold batches of earlier runs; only this run's are returned.
+    done = status.where(F.col("status") == B.STATUS_OK).select(F.col("batch_no").alias("batch_id"))
+    return {"scored": read_jsonl(spark, f"{out_dir}/scored", SCORED_SCHEMA).join(
+                broadcast_if_small(done), "batch_id", "left_semi"),
             "skipped": status.where(F.col("status") != B.STATUS_OK)}
 
 

@@ -8,6 +8,8 @@ result read back from what it wrote.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ from newslens.streaming.sinks import drain, epoch_writer, latest_per_key, read_e
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, data_dir, "feed_messages", max_files_per_trigger=1)
+    return stream_table(spark, data_dir, "feed_messages")
 
 
 def land_topic_batches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -36,10 +38,16 @@ def land_topic_batches(spark: SparkSession, data_dir: str, out_dir: str | None =
     return landed_batches(spark, out).select("partition", "offset", "batch_id", *LANDED_COLUMNS[2:])
 
 
-def resume_landing(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Land only messages at or after the landing group's committed offsets, committing after each batch."""
+def resume_landing(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                   earlier_runs: Sequence[str] = ()) -> DataFrame:
+    """Land only messages at or after the landing group's committed offsets, committing after each batch.
+
+    Commits are those of the ``consumer_commits`` table and of the output folders in ``earlier_runs``."""
     out = out_dir or run_folder(spark, "resume_landing")
-    points = restart_points(read_table(spark, data_dir, "consumer_commits"))
+    commits = read_table(spark, data_dir, "consumer_commits")
+    for folder in earlier_runs:
+        commits = commits.unionByName(resume_commits(spark, folder).select(commits.columns))
+    points = restart_points(commits)
     pending = (_feed(spark, data_dir).join(broadcast_if_small(points), ["topic", "partition"], "left")
                .where(F.col("_restart").isNull() | (F.col("offset") >= F.col("_restart"))).drop("_restart"))
     land_stream(pending, out, commit_group="news-landing")

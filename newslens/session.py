@@ -101,6 +101,12 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(app)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system Spark knows."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a scratch folder that the calling job created earlier in the same run."""
     jvm = spark.sparkContext._jvm

@@ -76,16 +76,14 @@ def subscribe(spark, servers: str, topic: str = ARTICLE_TOPIC, max_offsets_per_t
     return reader.load()
 
 
-def starting_offsets_json(commits: DataFrame, group: str, topic: str = ARTICLE_TOPIC,
-                          max_partitions: int = 100_000) -> str:
+def starting_offsets_json(commits: DataFrame, group: str, partitions: int, topic: str = ARTICLE_TOPIC) -> str:
     """Kafka ``startingOffsets`` for a group: each partition at its greatest committed offset.
 
-    Partitions the group never committed start at the earliest offset (-2).
-    One small row per partition reaches the driver."""
+    All ``partitions`` of the topic are listed, as Spark's source requires; those the
+    group never committed start at the earliest offset (-2). One small row per
+    partition reaches the driver."""
     import json
     rows = (commits.where((F.col("group_id") == group) & (F.col("topic") == topic))
-            .groupBy("partition").agg(F.max("committed_offset").alias("o"))
-            .limit(max_partitions + 1).collect())
-    if len(rows) > max_partitions:
-        raise ValueError("too many partitions")
-    return json.dumps({topic: {str(r["partition"]): int(r["o"]) for r in rows}})
+            .groupBy("partition").agg(F.max("committed_offset").alias("o")).collect())
+    starts = dict.fromkeys(range(partitions), -2) | {r["partition"]: int(r["o"]) for r in rows}
+    return json.dumps({topic: {str(partition): offset for partition, offset in starts.items()}})

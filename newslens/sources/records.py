@@ -8,9 +8,9 @@ flagged corrupt with all fields null.
 One ``from_json`` into ``map<string,string>`` parses each text once, in the
 JVM: a malformed text gives a null map, and the map also tells a present
 key holding null apart from an absent key. Spark's parser renders a bare
-``NaN`` as the five characters ``"NaN"``; the same text also comes from the
-JSON string ``"\\"NaN\\""``, so in the rare text that contains that escaped
-form the field is re-read as a double to tell the two apart.
+``NaN`` as the five characters ``"NaN"``; the same text also comes from a
+JSON string with escaped quotes, so in a text that has any the field is
+re-read as a double to tell the two apart.
 """
 
 from __future__ import annotations
@@ -30,12 +30,24 @@ RECORD_COLUMNS = tuple(name for name, _ in RECORD_KEYS)
 PAYLOAD_COLUMNS = ("content", "summary", "dataset")
 
 _BARE_NAN_TEXT = '"NaN"'
-_ESCAPED_NAN_STRING = '\\"NaN\\"'
+# Bare infinities, which are no JSON either, and which no writer of this feed emits.
+_BARE_INFINITIES = tuple(f'"{sign}{word}"' for sign in ("", "+", "-") for word in ("Infinity", "INF"))
 
 
 def json_object(text: Column) -> Column:
-    """Parse a text into a key-to-raw-value map; null unless it is one JSON object."""
-    return F.from_json(text, "map<string,string>")
+    """Parse a text into a key-to-raw-value map; null unless it is one JSON object.
+
+    The text is parsed as the only element of an array, because the parser would
+    otherwise stop after a first object and ignore what follows it."""
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>",
+                         {"allowSingleQuotes": "false"})
+    infinite = F.exists(F.map_values(F.get(listed, F.lit(0))), lambda value: value.isin(*_BARE_INFINITIES))
+    one = (F.size(listed) == 1) & F.regexp_like(text, F.lit(r"\}\s*\z"))
+    return F.when(one & ~(F.coalesce(infinite, F.lit(False)) & ~_has_escaped_quote(text)), F.get(listed, F.lit(0)))
+
+
+def _has_escaped_quote(text: Column) -> Column:
+    return text.contains('\\"') | text.contains("\\u0022")
 
 
 def is_bare_nan(text: Column, obj: Column, key: str) -> Column:
@@ -43,7 +55,7 @@ def is_bare_nan(text: Column, obj: Column, key: str) -> Column:
     raw = obj.getItem(key)
     as_double = F.from_json(text, f"struct<`{key}`: double>").getField(key)
     return F.coalesce(
-        (raw == _BARE_NAN_TEXT) & (~text.contains(_ESCAPED_NAN_STRING) | F.isnan(as_double)),
+        (raw == _BARE_NAN_TEXT) & (~_has_escaped_quote(text) | F.isnan(as_double)),
         F.lit(False))
 
 
@@ -51,7 +63,11 @@ def record_field(text: Column, obj: Column, key: str, as_long: bool = False) ->
     """The decoded value of one key: null when absent, JSON null or bare NaN."""
     raw = obj.getItem(key)
     value = F.when(is_bare_nan(text, obj, key), F.lit(None)).otherwise(raw)
-    return value.try_cast("bigint") if as_long else value
+    if not as_long:
+        return value
+    # Writers put a column of whole numbers out as 5.0 where one of them is missing.
+    number = value.try_cast("decimal(38,10)")
+    return F.coalesce(value.try_cast("bigint"), F.when(number == F.floor(number), number.try_cast("bigint")))
 
 
 def decode_records(df: DataFrame, text_col: str, keep_object: bool = False) -> DataFrame:
@@ -68,10 +84,7 @@ def decode_records(df: DataFrame, text_col: str, keep_object: bool = False) -> D
     obj = F.col("_obj")
     fields = [record_field(text, obj, key, as_long=(name == "row_index")).alias(name)
               for name, key in RECORD_KEYS]
-    # A JSON object always ends in a closing brace; this also rejects text
-    # trailing after a leading object, which the parser would ignore.
-    corrupt = obj.isNull() | ~F.regexp_like(text, F.lit(r"\}\s*$"))
-    out = parsed.select("*", *fields, corrupt.alias("corrupt"))
+    out = parsed.select("*", *fields, obj.isNull().alias("corrupt"))
     return out if keep_object else out.drop("_obj")
 
 

@@ -28,10 +28,10 @@ def write_jsonl(df: DataFrame, path: str) -> None:
 def write_batches(df: DataFrame, path: str, by: str = "batch_id") -> None:
     """Write one JSON-lines output per batch; a rerun replaces only the batches present.
 
-    Rows are written where they are, without a shuffle by batch: a batch
-    spread over several tasks becomes several files of its folder, and a
-    very large batch is never funnelled through one task."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    Rows are gathered by batch first, so the number of files follows the data
+    and not the number of tasks; adaptive execution splits a very large batch
+    over several tasks and files."""
+    (df.hint("rebalance", by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(by).options(**JSON_OPTIONS).json(path))
 
 
@@ -45,13 +45,13 @@ def read_jsonl(spark: SparkSession, path: str, schema: StructType | str) -> Data
     return spark.read.schema(schema).json(path)
 
 
-def export_csv(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with one headed CSV part file.
+def export_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
+    """Overwrite ``path`` with headed CSV: one part file, or as many as there are tasks.
 
-    Only the final write runs in one task; everything upstream keeps its
-    parallelism because the single partition comes from a shuffle, not a
-    ``coalesce`` that would pull the whole plan into one task."""
-    df.repartition(1).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    With ``single_file`` only the final write runs in one task; everything
+    upstream keeps its parallelism because the single partition comes from a
+    shuffle, not a ``coalesce`` that would pull the whole plan into one task."""
+    (df.repartition(1) if single_file else df).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

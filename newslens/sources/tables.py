@@ -37,16 +37,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_bytes_per_trigger: int = 16 << 30) -> DataFrame:
     """Read one named table as a stream of arriving Parquet files.
 
     The schema is taken from the table once and declared on the stream, so
     no file is inferred twice; new part files under the table are picked up
-    by later triggers.
+    by later triggers. A micro-batch takes all files that wait, up to
+    ``max_bytes_per_trigger``; what is left follows in the next ones.
     """
     path = table_path(data_dir, name)
     schema = TABLE_SCHEMAS.get(name) or spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.parquet(path.replace(".parquet", ".parque[t]"))

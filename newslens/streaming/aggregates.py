@@ -3,9 +3,8 @@
 Every query deduplicates messages on ``(topic, partition, offset)`` with
 streaming state before counting, so a redelivered message counts once, and
 writes an update-mode changelog per epoch; the current result is the newest
-row of each key. Hourly windows carry an event-time watermark whose delay is
-longer than any expected lateness, so late messages still count and the
-state of long-closed windows is dropped.
+row of each key. Hourly windows keep their state, so a message counts in its
+hour however late it arrives.
 """
 
 from __future__ import annotations
@@ -20,12 +19,11 @@ from newslens.operators.words import content_words, stop_word_table
 from newslens.streaming.landing import MESSAGE_KEY, decoded_stream
 
 WINDOW = "1 hour"
-DEFAULT_LATENESS = "2 days"
 
 
-def messages_per_hour(messages: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+def messages_per_hour(messages: DataFrame) -> DataFrame:
     """Distinct messages and corrupt messages per UTC hour of message time."""
-    deduped = messages.withWatermark("timestamp", lateness).dropDuplicates(MESSAGE_KEY)
+    deduped = messages.dropDuplicates(MESSAGE_KEY)
     flagged = deduped.select("timestamp", is_corrupt_value(F.col("value")).alias("_bad"))
     return (flagged.groupBy(F.window("timestamp", WINDOW).alias("w"))
             .agg(F.count("*").alias("n_messages"), F.count_if("_bad").alias("n_corrupt"))
@@ -59,9 +57,3 @@ def first_payloads(messages: DataFrame) -> DataFrame:
             .select("content", "summary", "dataset", F.col("_first.partition").alias("partition"),
                     F.col("_first.offset").alias("first_offset")))
 
-
-def corrupt_messages(messages: DataFrame) -> DataFrame:
-    """Distinct messages that are null or not one JSON object, with position, time and raw text."""
-    decoded = decoded_stream(messages)
-    return decoded.where(F.col("corrupt")).select("partition", "offset", "timestamp",
-                                                  F.col("corrupt_record").alias("raw"))

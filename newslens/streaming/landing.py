@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from newslens.operators.cleaning import dedupe_within, drop_incomplete
 from newslens.sources.messages import decode_messages
 from newslens.sources.sinks import JSON_OPTIONS
+from newslens.session import path_exists
 from newslens.streaming.sinks import drain
 
 MAX_RECORDS = 1_000
@@ -39,29 +40,20 @@ COMMIT_SCHEMA = "group_id string, topic string, partition int, committed_offset
 _ROW_MASK = (1 << 33) - 1
 
 
-def decoded_stream(messages: DataFrame, horizon: str | None = None) -> DataFrame:
+def decoded_stream(messages: DataFrame) -> DataFrame:
     """Distinct messages of a (streaming) topic frame, decoded into landing columns.
 
-    Without ``horizon`` every message position seen stays in the streaming
-    state, so a redelivery is dropped however late it comes. With a horizon
-    such as ``"7 days"``, positions are forgotten once the event-time
-    watermark passes them by that much, which bounds the state when
-    redeliveries are known to arrive within the horizon."""
-    if horizon:
-        deduped = messages.withWatermark("timestamp", horizon).dropDuplicatesWithinWatermark(MESSAGE_KEY)
-    else:
-        deduped = messages.dropDuplicates(MESSAGE_KEY)
+    Every message position seen stays in the streaming state, so a redelivery
+    is dropped however late it comes."""
+    deduped = messages.dropDuplicates(MESSAGE_KEY)
     return decode_messages(deduped).select("topic", "timestamp", *LANDED_COLUMNS, "corrupt")
 
 
 def _previous_batches(spark: SparkSession, log_path: str, epoch_id: int) -> int:
-    try:
-        log = spark.read.schema(LOG_SCHEMA).json(log_path)
-        row = log.where(F.col("epoch") < epoch_id).agg(F.max(F.col("first_batch") + F.col("n_batches") - 1)).first()
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return 0
-        raise
+    if not path_exists(spark, log_path):
+        return 0
+    log = spark.read.schema(LOG_SCHEMA).json(log_path)
+    row = log.where(F.col("epoch") < epoch_id).agg(F.max(F.col("first_batch") + F.col("n_batches") - 1)).first()
     return int(row[0] or 0)
 
 
@@ -134,14 +126,14 @@ class BatchLander:
 
 
 def land_stream(messages: DataFrame, out_dir: str, max_records: int = MAX_RECORDS,
-                commit_group: str | None = None, clean: bool = False, horizon: str | None = None):
+                commit_group: str | None = None, clean: bool = False):
     """Land a topic stream under ``out_dir`` until the input is drained.
 
     ``out_dir/batches/batch_id=N`` holds the landed JSON lines,
     ``_landing_log`` the records per micro-batch, ``commits`` (with
     ``commit_group``) the next offset per partition after each micro-batch,
     and ``cleaned`` (with ``clean``) each batch cleaned on arrival."""
-    stream = decoded_stream(messages, horizon)
+    stream = decoded_stream(messages)
     return drain(stream, f"{out_dir}/_checkpoint",
                  foreach_batch=BatchLander(out_dir, max_records, commit_group, clean))
 

@@ -172,13 +172,18 @@ def test_hourly_means_fold_every_scored_message(spark, sf001):
 
 
 def test_zero_shot_jobs_agree(spark, sf001):
-    failures = {(r["batch_id"], r["line_no"]) for r in LB.zero_shot_failures(spark, sf001).collect()}
-    topics = LB.topic_labels_zero_shot(spark, sf001).collect()
+    from newslens.operators.labels import cue_factory, label_list
+    from newslens.sources.tables import read_table
+    sets = read_table(spark, sf001, "label_sets")
+    emotions, themes = (cue_factory(read_table(spark, sf001, "label_cues"), label_list(sets, name))
+                        for name in ("emotions", "topics"))
+    failures = {(r["batch_id"], r["line_no"]) for r in LB.zero_shot_failures(spark, sf001, emotions).collect()}
+    topics = LB.topic_labels_zero_shot(spark, sf001, themes).collect()
     assert failures == {(r["batch_id"], r["line_no"]) for r in topics if r["scores"] is None}
-    labelled = LB.label_articles_zero_shot(spark, sf001).collect()
+    labelled = LB.label_articles_zero_shot(spark, sf001, emotions).collect()
     scored = L.scored_batches(spark, sf001).collect()
     assert len(labelled) == len(scored)
     assert all(set(r["scores"]) == {"positive", "negative", "neutral", "joy", "sadness", "anger", "fear", "trust"}
                for r in labelled if r["scores"] is not None)
-    dominant = LB.dominant_emotion_by_dataset(spark, sf001).collect()
+    dominant = LB.dominant_emotion_by_dataset(spark, sf001, emotions).collect()
     assert sum(r["n_articles"] for r in dominant) <= pd.read_parquet(f"{sf001}/articles.parquet").shape[0]

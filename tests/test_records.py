@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import pandas as pd
+import pytest
 
 from brute import parse_record
 from newslens.operators.batches import read_batch_records
 from newslens.plans import landed as L
+from newslens.sources.records import decode_records
 
 # Invented lines covering the decoding rules.
 LINES = [
@@ -70,3 +72,28 @@ def test_invalid_utf8_is_replaced_like_python(spark):
     df = spark.createDataFrame([(bytearray(c),) for c in cases], "v binary")
     got = [r[0] for r in df.select(message_text(F.col("v"))).collect()]
     assert got == [c.decode("utf-8", "replace") for c in cases]
+
+
+@pytest.mark.parametrize("text, fields", [
+    ('{"ID": "a"} trailing', None),
+    ('{"ID": "a"} {"ID": "b"}', None),
+    ('{"ID": "a"}, {"ID": "b"}', None),
+    ("{'ID': 'a'}", None),
+    ('{"ID": "a"}}', None),
+    ('{"Unnamed: 0": Infinity, "ID": "a"}', None),
+    ('{"Unnamed: 0": 5.0, "ID": "a"}', (5, "a", None, None, None)),
+    ('{"Unnamed: 0": 5.5, "ID": "a"}', (None, "a", None, None, None)),
+    ('{"ID": "\\u0022NaN\\u0022"}', (None, '"NaN"', None, None, None)),
+    ('{"ID": NaN, "Summary": "say \\"NaN\\""}', (None, None, None, 'say "NaN"', None)),
+])
+def test_only_one_whole_json_object_is_a_record(spark, text, fields):
+    row = decode_records(spark.createDataFrame([(text,)], "line string"), "line").first()
+    assert row.corrupt == (fields is None)
+    assert tuple(row)[1:6] == (fields or (None,) * 5)
+
+
+def test_copies_a_microsecond_apart_are_not_identical(spark):
+    from newslens.operators.feed import replayed
+    rows = spark.sql("""SELECT 0 AS partition, 1L AS offset, timestamp_micros(t) AS timestamp
+                        FROM VALUES (1000001L), (1000002L) AS v(t)""")
+    assert [r.identical for r in replayed(rows).collect()] == [False]

@@ -118,10 +118,13 @@ def test_kafka_starting_offsets_follow_commits(spark, sf001):
     import json
     from newslens.sources.messages import starting_offsets_json
     commits = spark.read.parquet(f"{sf001}/consumer_commits.parquet")
-    offsets = json.loads(starting_offsets_json(commits, "news-landing"))
+    offsets = json.loads(starting_offsets_json(commits, "news-landing", partitions=99))
     pdf = pd.read_parquet(f"{sf001}/consumer_commits.parquet")
     want = pdf[pdf.group_id == "news-landing"].groupby("partition").committed_offset.max()
-    assert offsets == {"news_topic": {str(p): int(o) for p, o in want.items()}}
+    want = {"news_topic": {str(p): int(o) for p, o in want.items()}}
+    listed = offsets["news_topic"]
+    assert {p: o for p, o in listed.items() if o != -2} == want["news_topic"]
+    assert set(listed) == {str(p) for p in range(99)}
 
 
 def test_quarantine_and_clean_on_arrival(spark, sf001, scratch):
@@ -137,12 +140,20 @@ def test_quarantine_and_clean_on_arrival(spark, sf001, scratch):
     assert cleaned.count() == want
 
 
-def test_landing_with_a_dedupe_horizon(spark, scratch):
-    src, out = os.path.join(scratch, "topic"), os.path.join(scratch, "landed")
-    _add_file(spark, src, pd.concat([_messages(300), _messages(20)]), "part1")
-    land_stream(_stream(spark, src), out, horizon="7 days")
-    landed = landed_batches(spark, out)
-    assert landed.count() == 300 and landed.select("partition", "offset").distinct().count() == 300
+def test_late_messages_count_when_the_topic_has_many_files(spark, sf001, scratch):
+    """Partitions stored apart arrive out of time order; every message still counts."""
+    folder = os.path.join(scratch, "split")
+    feed = spark.read.parquet(f"{sf001}/feed_messages.parquet")
+    feed.repartition(12, "partition").write.parquet(f"{folder}/feed_messages.parquet")
+    whole = {tuple(r) for r in ST.messages_per_hour(spark, sf001).collect()}
+    assert {tuple(r) for r in ST.messages_per_hour(spark, folder).collect()} == whole
+    assert sum(r[1] for r in whole) == feed.select("partition", "offset").distinct().count()
+
+
+def test_resumed_landing_honours_earlier_runs(spark, sf001, scratch):
+    first, second = os.path.join(scratch, "first"), os.path.join(scratch, "second")
+    assert ST.resume_landing(spark, sf001, first).count() > 0
+    assert ST.resume_landing(spark, sf001, second, earlier_runs=[first]).count() == 0
 
 
 def test_running_results_combine_across_micro_batches(spark, scratch):
