@@ -211,22 +211,22 @@ def similarity_classes(docs: DataFrame, width: int, percent: int) -> DataFrame:
         F.col("token").alias("bucket"), "doc", "weight")
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def chains() -> Iterator[tuple[int, int]]:
+        def groups() -> Iterator[tuple[int, int]]:
             for rows in _units(batches):
                 filters = [[np.frombuffer(row["further"][k], "<u4") for row in rows] for k in range(ORDERS - 1)]
                 label = least_labels(possible(np.array([row["n"] for row in rows]), filters, percent))
-                yield from ((rows[a]["doc"], rows[b]["doc"]) for a, b in enumerate(label) if a != b)
+                names = np.array([row["doc"] for row in rows], dtype=np.int64)
+                for one in np.flatnonzero(np.bincount(label) > 1):
+                    group = names[label == one]
+                    # Named by its members, so that a group found in many buckets is compared once.
+                    unit = mixed(mixed(group.view(np.uint64), 5).sum(keepdims=True), 6).view(np.int64)[0]
+                    yield from ((int(unit), int(doc)) for doc in group)
 
-        yield from _pairs(chains(), ["a", "b"])
+        yield from _pairs(groups(), ["unit", "doc"])
 
     met = _blocks(members).join(classes.select("doc", "n", "further"), "doc")
-    # Documents that may be similar, directly or over others, are compared in one
-    # place, so each full set is loaded once however many buckets it was in.
-    near = connected(met.repartition("unit").sortWithinPartitions("unit").mapInArrow(candidates, "a long, b long"))
-    near = stored(near.join(classes.select(F.col("doc").alias("node"), "n"), "node"), "join-candidates")
-    weights = stored(near.groupBy("component").agg(F.sum("n").alias("weight")), "join-weights")
-    units = stored(_blocks(near.join(broadcast_if_small(weights), "component").select(
-        F.col("component").alias("bucket"), F.col("node").alias("doc"), "weight")), "join-units")
+    units = stored(met.repartition("unit").sortWithinPartitions("unit").mapInArrow(
+        candidates, "unit long, doc long").distinct(), "join-units")
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -244,7 +244,7 @@ def similarity_classes(docs: DataFrame, width: int, percent: int) -> DataFrame:
             least_labels(similar([np.frombuffer(row["tokens"], np.uint64) for row in rows], percent))) if a != b),
             ["a", "b"])
 
-    links = units.join(sets, "doc").repartition("unit").sortWithinPartitions("unit").mapInArrow(
+    links = sets.join(broadcast_if_small(units), "doc").repartition("unit").sortWithinPartitions("unit").mapInArrow(
         compare, "a long, b long")
     # Rows that share a doc_id but not a text belong together as well.
     repeated = signed.where("n > 0").join(classes.drop("first", "further"), content).where("doc_id != doc").select(
