@@ -2,9 +2,9 @@
 
 A document is the set of its hashed shingles. Two sets of high Jaccard similarity
 must share a token among the first few of each, whatever order the tokens are
-put in. Pairs that share such a prefix token under the first order meet in a
-bucket; those that also share one under every further order are compared in
-full. All orders put frequent tokens last, by counters over all documents, so
+put in. Pairs of similar size that share such a prefix token under the first
+order meet in a bucket; those that also share enough of them under every further
+order are compared in full. All orders put frequent tokens last, by counters over all documents, so
 passages that many documents share rarely make a bucket.
 
 Only connections are kept, never all pairs: copies with equal sets are one
@@ -116,14 +116,18 @@ def least_labels(related: np.ndarray) -> np.ndarray:
 
 
 def possible(sizes: np.ndarray, filters: list[list[np.ndarray]], percent: int) -> np.ndarray:
-    """Which pairs may be similar: close sizes, and a common prefix token under every order.
+    """Which pairs may be similar: close sizes, and enough common prefix tokens under every order.
 
-    ``filters`` holds, for each order, every set's prefix."""
+    ``filters`` holds, for each order, every set's prefix. Similar sets share so many
+    tokens that either lacks only a few of the other's; the rest of its prefix must be
+    shared, as far as the other's prefix reaches."""
     pairs = 100 * np.minimum.outer(sizes, sizes) >= percent * np.maximum.outer(sizes, sizes)
     np.fill_diagonal(pairs, False)
+    common = -(-percent * np.add.outer(sizes, sizes) // (100 + percent))
     for prefixes in filters:
         if pairs.any():
-            pairs &= overlaps(prefixes) > 0
+            shared = np.array([len(p) for p in prefixes])[:, None] - (sizes[:, None] - common)
+            pairs &= overlaps(prefixes) >= np.maximum(1, np.minimum(shared, shared.T))
     return pairs
 
 
@@ -185,7 +189,7 @@ def similarity_classes(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 twos.append(mixed(tokens, 4).sum(dtype=np.uint64))
                 firsts.append(prefix(tokens, levels.value, 0, percent).view(np.int64) if len(tokens) else [])
                 # Half of a token's bits do for filters: a chance match only lets a pair through.
-                further.append([prefix(tokens, levels.value, k, percent).astype("<u4").tobytes()
+                further.append([np.unique(prefix(tokens, levels.value, k, percent).astype("<u4")).tobytes()
                                 for k in range(1, ORDERS)] if len(tokens) else [])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(np.array(ones, np.uint64).view(np.int64)),
@@ -199,16 +203,18 @@ def similarity_classes(docs: DataFrame, width: int, percent: int) -> DataFrame:
     classes = stored(signed.where("n > 0 AND doc_id IS NOT NULL").groupBy(*content).agg(
         F.min("doc_id").alias("doc"), F.first("first").alias("first"), F.first("further").alias("further")),
         "join-classes")
-    tokens = classes.select("doc", "n", F.explode("first").alias("token"))
+    # A set meets sets of its own octave of sizes, and of the next where similar ones reach it.
+    octaves = F.sequence(F.floor(F.log2("n")), F.floor(F.log2(F.col("n") * 100 / percent)))
+    tokens = classes.select("doc", "n", "first", F.explode(octaves).alias("octave")).select(
+        "doc", "n", "octave", F.explode("first").alias("token")).select(
+        "doc", "n", F.xxhash64("token", "octave").alias("bucket"))
     # Buckets with the same members would compare the same pairs again.
     buckets = stored(
-        tokens.groupBy("token").agg(F.count("*").alias("members"), F.sum("n").alias("weight"),
-                                    F.sum(F.xxhash64("doc").bitwiseAND(0xFFFFFFFFFF)).alias("who"),
-                                    F.min("doc").alias("least"), F.max("doc").alias("most"))
-        .where("members > 1").groupBy("members", "weight", "who", "least", "most")
-        .agg(F.min("token").alias("token")).select("token", "weight"), "join-buckets")
-    members = tokens.join(broadcast_if_small(buckets), "token").select(
-        F.col("token").alias("bucket"), "doc", "weight")
+        tokens.groupBy("bucket").agg(F.count("*").alias("members"), F.sum("n").alias("weight"),
+                                     F.bit_xor(F.xxhash64("doc")).alias("who"))
+        .where("members > 1").groupBy("members", "weight", "who")
+        .agg(F.min("bucket").alias("bucket")).select("bucket", "weight"), "join-buckets")
+    members = tokens.join(broadcast_if_small(buckets), "bucket").select("bucket", "doc", "weight")
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def groups() -> Iterator[tuple[int, int]]:
