@@ -188,8 +188,8 @@ def similarity_classes(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 ones.append(mixed(tokens, 3).sum(dtype=np.uint64))
                 twos.append(mixed(tokens, 4).sum(dtype=np.uint64))
                 firsts.append(prefix(tokens, levels.value, 0, percent).view(np.int64) if len(tokens) else [])
-                # Half of a token's bits do for filters: a chance match only lets a pair through.
-                further.append([np.unique(prefix(tokens, levels.value, k, percent).astype("<u4")).tobytes()
+                # Sixteen bits of a token do for filters: a chance match only lets a pair through.
+                further.append([np.unique(prefix(tokens, levels.value, k, percent).astype("<u2")).tobytes()
                                 for k in range(1, ORDERS)] if len(tokens) else [])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(np.array(ones, np.uint64).view(np.int64)),
@@ -219,7 +219,7 @@ def similarity_classes(docs: DataFrame, width: int, percent: int) -> DataFrame:
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def groups() -> Iterator[tuple[int, int]]:
             for rows in _units(batches):
-                filters = [[np.frombuffer(row["further"][k], "<u4") for row in rows] for k in range(ORDERS - 1)]
+                filters = [[np.frombuffer(row["further"][k], "<u2") for row in rows] for k in range(ORDERS - 1)]
                 label = least_labels(possible(np.array([row["n"] for row in rows]), filters, percent))
                 names = np.array([row["doc"] for row in rows], dtype=np.int64)
                 for one in np.flatnonzero(np.bincount(label) > 1):
