@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 
 from newslens.llm.chunk_encoding import (BatchEncoder, ByteLevelVocabulary, MergeModel, byte_letters, gathered,
                                          space_led_chunks)
-from newslens.session import ship_package
+from newslens.llm.tables import prepare_text_work
 
 # How byte-level BPE splits text into words before merging; merges stay inside a word.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
@@ -95,7 +95,7 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     Returns (doc_id, ids binary, decoded string), one row per input row; ids are
     little-endian unsigned 32-bit integers. A null text counts as empty and gives
     no ids. Other columns of ``docs`` are ignored."""
-    ship_package(docs.sparkSession)
+    prepare_text_work(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(tokenizer_file)

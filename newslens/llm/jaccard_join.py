@@ -24,10 +24,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newslens.llm.components import connected
-from newslens.llm.tables import stored
+from newslens.llm.tables import prepare_text_work, stored
 from newslens.llm.word_hashes import mixed, shingle_sets, text_batches
 from newslens.operators.joins import broadcast_if_small
-from newslens.session import ship_package
 
 ORDERS = 3
 COUNTER_BITS = 21       # 2^21 counters: eight megabytes, whatever the size of the corpus
@@ -176,7 +175,7 @@ def similarity_classes(docs: DataFrame, width: int, percent: int) -> DataFrame:
     nothing. Rows that share a doc_id are one document with all their links; rows
     without doc_id link with nothing and have a null ``component_id``."""
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_text_work(spark)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     levels = spark.sparkContext.broadcast(frequency_levels(token_frequencies(texts, width)))
 

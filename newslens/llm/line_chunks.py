@@ -14,9 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newslens.llm.tables import stored
+from newslens.llm.tables import prepare_text_work, stored
 from newslens.operators.joins import broadcast_if_small
-from newslens.session import ship_package
 
 
 def without_chunks(text: str, repeats: list[int], min_words: int) -> tuple[str, int]:
@@ -44,7 +43,7 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     doc_id and text are one document and treated alike; null texts stay null, and a
     document that only repeats others keeps its row with an empty text. Lines end at
     line feeds; a passage of a single line is no chunk and stays."""
-    ship_package(docs.sparkSession)
+    prepare_text_work(docs.sparkSession)
     added = "removed_lines"
     key = ["key_id", "key_text"]
     # Under one struct, columns of the input cannot clash with those added here.

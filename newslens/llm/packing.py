@@ -20,9 +20,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newslens.llm.chunk_encoding import BatchEncoder
-from newslens.llm.tables import stored
+from newslens.llm.tables import prepare_text_work, stored
 from newslens.operators.joins import broadcast_if_small
-from newslens.session import ship_package
 
 SLOTS = ("length long, first_rank long, last_rank long, copies long, first_sequence long, first_offset long")
 
@@ -75,7 +74,7 @@ def token_pieces(docs: DataFrame, encoder: Callable[[], BatchEncoder], end_id: i
 
     Returns (doc_id, start, length, doc_tokens, ids, task, nth); ``nth`` counts the
     earlier pieces of the same length in the same task. A null text counts as empty."""
-    ship_package(docs.sparkSession)
+    prepare_text_work(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(capacity + 1, dtype=np.int64)

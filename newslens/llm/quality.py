@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newslens.llm.tables import prepare_text_work
 from newslens.llm.word_hashes import text_batches, word_hashes
-from newslens.session import ship_package
 
 FEATURES = 12
 PRIOR = 20
@@ -58,7 +58,7 @@ def statistics(texts: list[str | None]) -> np.ndarray:
 
 def with_statistics(docs: DataFrame) -> DataFrame:
     """(doc_id, statistics) of every whole text."""
-    ship_package(docs.sparkSession)
+    prepare_text_work(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

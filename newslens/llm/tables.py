@@ -4,7 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from newslens.session import run_folder
+from newslens.session import run_folder, ship_package
+
+
+BATCH_BYTES = "8m"
+
+
+def prepare_text_work(spark: SparkSession) -> None:
+    """Ready a session for whole texts in Python workers.
+
+    Ships this package, and has texts travel in batches of ``BATCH_BYTES``, so that a
+    worker's memory does not depend on how long they are. A batch size that the session
+    sets itself stays."""
+    ship_package(spark)
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if setting not in spark.conf.getAll:
+        spark.conf.set(setting, BATCH_BYTES)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

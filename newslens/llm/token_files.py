@@ -24,9 +24,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from newslens.llm.chunk_encoding import BatchEncoder, MergeModel, byte_letters
-from newslens.llm.tables import stored
+from newslens.llm.tables import prepare_text_work, stored
 from newslens.operators.joins import broadcast_if_small
-from newslens.session import ship_package
 
 # Big-endian: magic, task, file of the task, ids, documents, documents without id, bytes an id.
 HEADER = struct.Struct(">8sQQQQQQ")
@@ -137,7 +136,7 @@ def write_token_files(docs: DataFrame, path: str, encoder: Callable[[], BatchEnc
     A document is never split over files, so a very long one makes a larger file.
     Files go through Spark's own writer, which commits each task once however
     often it runs, to any file system Spark knows."""
-    ship_package(docs.sparkSession)
+    prepare_text_work(docs.sparkSession)
     end_id_bytes = end_id.to_bytes(4, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,7 +166,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     ``start`` counts the ids of all documents before it over all files; ``ids``
     holds little-endian unsigned 32-bit integers."""
-    ship_package(spark)
+    prepare_text_work(spark)
     content = spark.read.format("binaryFile").load(path).select("content")
 
     def number(field: int):

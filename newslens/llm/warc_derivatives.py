@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newslens.session import ship_package
+from newslens.llm.tables import prepare_text_work
 
 SCHEMA = ("record_type string, record_id string, refers_to string, target_uri string, date string, "
           "source_payload_digest string, block_digest string, record binary")
@@ -130,7 +130,7 @@ def derived_records(archive: DataFrame) -> DataFrame:
     Identifiers follow from the response's own, so a rerun gives the same ones and
     repeated responses repeated rows. Nulls, records that are no responses, and
     records that do not parse give nothing. Other columns are ignored."""
-    ship_package(archive.sparkSession)
+    prepare_text_work(archive.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
