@@ -79,7 +79,7 @@ class BatchEncoder:
         ends = lists.offsets.to_numpy()[1:] - lists.offsets[0].as_py()
         return np.concatenate([[0], place])[ends], flat
 
-    def batches(self, texts: pa.Array, limit: int = 1 << 22) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    def batches(self, texts: pa.Array, limit: int = 1 << 20) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         """Encode slices of about ``limit`` bytes: (first text, text after the last, ends, ids)."""
         sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
         start = 0
