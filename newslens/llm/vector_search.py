@@ -1,8 +1,8 @@
 """Exact top-k search by inner product of whole-number vectors.
 
-Vectors are laid out in shards and the queries in blocks. Every pair of a shard
-and a query block is one tile: a matrix product from which each query keeps its
-best few. The tiles' short lists are merged in a tree, a bounded number at a
+Vectors are laid out in shards and the queries in blocks, each apart by the
+vectors' length. Every pair of a shard and a query block of one length is one tile:
+a matrix product from which each query keeps its best few. The tiles' short lists are merged in a tree, a bounded number at a
 time, until one list per query is left.
 """
 
@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,15 +25,24 @@ _SLICE = 256
 
 
 def _blocks(vectors: DataFrame, count: int) -> DataFrame:
-    """One row per block: (block, rows, ids, matrix); blocks are numbered from 0."""
+    """One row per block and length of its vectors: (block, size, rows, ids, matrix); blocks are numbered from 0."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [[np.asarray(c) for c in (b.column(0), b.column(1), b.column(2).flatten())] for b in batches]
+        parts = [[np.asarray(c) for c in (b.column(0), b.column(1), pc.list_value_length(b.column(2)),
+                                          b.column(2).flatten())] for b in batches]
         if parts:
-            rows, ids, values = (np.concatenate(p).astype("<i8").tobytes() for p in zip(*parts))
-            yield pa.RecordBatch.from_pydict({"block": pa.array([TaskContext.get().partitionId()], pa.int64()),
-                                              "rows": [rows], "ids": [ids], "matrix": [values]})
+            rows, ids, sizes, values = (np.concatenate(p).astype("<i8") for p in zip(*parts))
+            order = np.argsort(sizes, kind="stable")
+            rows, ids, values = rows[order], ids[order], values[np.argsort(np.repeat(sizes, sizes), kind="stable")]
+            row = value = 0
+            for size, count in zip(*np.unique(sizes, return_counts=True)):
+                part = slice(row, row + count)
+                yield pa.RecordBatch.from_pydict({
+                    "block": pa.array([TaskContext.get().partitionId()], pa.int64()), "size": pa.array([size], pa.int64()),
+                    "rows": [rows[part].tobytes()], "ids": [ids[part].tobytes()],
+                    "matrix": [values[value:value + size * count].tobytes()]})
+                row, value = row + count, value + size * count
 
-    return vectors.repartition(count).mapInArrow(run, "block long, rows binary, ids binary, matrix binary")
+    return vectors.repartition(count).mapInArrow(run, "block long, size long, rows binary, ids binary, matrix binary")
 
 
 def best_of_tile(queries: np.ndarray, query_rows: np.ndarray, shard: np.ndarray, rows: np.ndarray,
@@ -60,11 +70,11 @@ def best_of_tile(queries: np.ndarray, query_rows: np.ndarray, shard: np.ndarray,
 
 
 def top_k(vectors: DataFrame, is_query: Column, k: int, shard_rows: int = 8192, query_rows: int = 2048) -> DataFrame:
-    """Each query's ``k`` best other rows: (query_id, rank, vec_id, score).
+    """Each query's ``k`` best other rows of its length: (query_id, rank, vec_id, score).
 
     ``vectors`` has vec_id and ``embedding``, an array of whole numbers. Rows whose
-    vector is null, holds a null or has another length than the longest take no
-    part. Every row but the query's own is a candidate, so a repeated row finds its
+    vector is null or holds a null take no part. Every row with a vector as long as
+    the query's, but for the query's own, is a candidate, so a repeated row finds its
     copies; ties go to the smaller vec_id. Scores must fit 64 bits."""
     spark = vectors.sparkSession
     ship_package(spark)
@@ -73,24 +83,23 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, shard_rows: int = 8192,
                       & ~F.exists("embedding", lambda x: x.isNull()))
         .select(F.monotonically_increasing_id().alias("row"), F.col("vec_id").cast("long"),
                 F.col("embedding").cast("array<bigint>"), is_query.alias("is_query")), "search-vectors")
-    size = whole.agg(F.max(F.size("embedding"))).first()[0] or 0
-    whole = whole.where(F.size("embedding") == size)
     rows, asked = whole.agg(F.count("*"), F.count_if("is_query")).first()
     shards = max(1, -(-rows // shard_rows))
     candidates = _blocks(whole.select("row", "vec_id", "embedding"), shards)
     queries = _blocks(whole.where("is_query").select("row", "vec_id", "embedding"), max(1, -(-asked // query_rows)))
     # The stated queries meet all rows block by block: every shard gets each query block once.
     tiles = candidates.join(queries.select(
-        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))).alias("block"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))).alias("block"), "size",
         F.col("rows").alias("query_rows"), F.col("ids").alias("query_ids"), F.col("matrix").alias("query_matrix")),
-        "block")
+        ["block", "size"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for tile in batch.to_pylist():
-                numbers = {name: np.frombuffer(tile[name], dtype="<i8") for name in tile if name != "block"}
-                shard = numbers["matrix"].reshape(-1, size)
-                asking = numbers["query_matrix"].reshape(-1, size)
+                numbers = {name: np.frombuffer(tile[name], dtype="<i8") for name in tile
+                           if name not in ("block", "size")}
+                shard = numbers["matrix"].reshape(len(numbers["rows"]), tile["size"])
+                asking = numbers["query_matrix"].reshape(len(numbers["query_rows"]), tile["size"])
                 for at in range(0, len(asking), _SLICE):
                     part = slice(at, at + _SLICE)
                     query, found, score = best_of_tile(asking[part], numbers["query_rows"][part], shard,

@@ -60,3 +60,11 @@ def test_top_k_matches_brute_force(spark):
     assert top_k(frame.where("false"), F.lit(True), 4).count() == 0
     big = spark.createDataFrame([(1, [2**30, 1]), (2, [2**30, 1])], "vec_id long, embedding array<long>")
     assert top_k(big, F.lit(True), 1).first().score == 2**60 + 1
+
+
+def test_a_vector_of_another_length_affects_only_itself(spark):
+    rows = [(i, [i, 1]) for i in range(40)] + [(100, [1, 2, 3]), (200, []), (300, [])]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<long>")
+    got = {r.query_id: (r.vec_id, r.score) for r in top_k(frame, F.lit(True), 1, shard_rows=8, query_rows=9).collect()}
+    assert got == {i: (39, 39 * i + 1) for i in range(1, 39)} | {0: (1, 1), 39: (38, 39 * 38 + 1),
+                                                                 200: (300, 0), 300: (200, 0)}
