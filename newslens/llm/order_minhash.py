@@ -1,7 +1,8 @@
 """Order MinHash fingerprints: likeness that follows edit distance, in SQL functions only.
 
-A text's k-mers are runs of consecutive words, told apart by occurrence when
-they repeat. Hashes deal them into bins; in each bin the smallest ones are
+A text's k-mers are runs of consecutive words. Scripts written without blanks, and
+long runs of other characters without any, give a word for each place: the few
+characters from there on. Hashes deal them into bins; in each bin the smallest ones are
 chosen, put back into text order and hashed as a tuple. Two texts agree in a bin
 only if they share these k-mers in the same order, so moved or replaced
 passages count against them, unlike in plain MinHash.
@@ -17,6 +18,11 @@ BIN_BITS = 6    # 64 bins, as many tuples
 TUPLE = 2       # k-mers in a tuple
 PLACE_BITS = 28  # low bits of a k-mer's number that hold its place in the text
 
+_UNSPACED = "".join(rf"\p{{Is{script}}}" for script in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
+# Up to 32 characters between white space are a word. Elsewhere each character starts one of up to four.
+_WHOLE = rf"(?<!\S)[\S&&[^{_UNSPACED}]]{{1,32}}+(?!\S)"
+WORDS = rf"(?U)(?=({_WHOLE}|\S{{1,4}}))(?:{_WHOLE}|\S)"
+
 
 def _bin(kmer: Column) -> Column:
     return F.shiftright(kmer, 64 - BIN_BITS)
@@ -33,11 +39,10 @@ def _word_run(words: Column, at: Column) -> Column:
 def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
     """Add the fingerprint of a text column as an array with one number per filled bin.
 
-    Equal texts have equal fingerprints; a null or empty text has an empty one.
-    Words are separated by blanks, and a text without blanks is one word."""
+    Equal texts have equal fingerprints; a text that is null or has only white space
+    has an empty one."""
     words, kmers, chosen = f"{name}_words", f"{name}_kmers", f"{name}_chosen"
-    body = F.coalesce(F.col(text), F.lit(""))
-    df = df.withColumn(words, F.when(body != "", F.split(body, " ")).otherwise(F.array().cast("array<string>")))
+    df = df.withColumn(words, F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(WORDS), F.lit(1)))
     # High bits: the k-mer's hash; low bits: its place. Sorting thus brings each bin's
     # k-mers together, smallest hash first, and occurrences of one k-mer in order.
     df = df.withColumn(kmers, F.sort_array(F.transform(words, lambda _, at: F.shiftleft(

@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from newslens.llm import jaccard_join, line_chunks, order_minhash, quality
 from newslens.llm.components import connected
@@ -85,6 +86,19 @@ def test_fingerprints_follow_edits_and_order(spark):
     assert shares[0] > shares[1] > shares[2] and shares[0] > 0.6
 
 
+def test_fingerprints_of_text_without_blanks(spark):
+    # Invented characters and words in no meaningful order.
+    rng = random.Random(4)
+    signs = "".join(chr(rng.randrange(0x4E00, 0x5E00)) for _ in range(600))
+    digits = "".join(rng.choices("abcdefghij0123456789,", k=600))
+    texts = [signs, digits, "\t".join(_words(5, 600)), "\n".join(_words(6, 600))]
+    pairs = [(text, text[:len(text) * 5 // 6] + text[:len(text) // 6][::-1]) for text in texts]
+    frame = spark.createDataFrame(pairs, "text string, edited string")
+    frame = order_minhash.with_fingerprint(order_minhash.with_fingerprint(frame, "text", "one"), "edited", "other")
+    near = [r.near for r in frame.select(order_minhash.likeness(F.col("one"), F.col("other")).alias("near")).collect()]
+    assert all(0.4 < n < 1 for n in near), near
+
+
 def test_the_next_document_closes_the_circle(spark):
     texts = {i: "".join(random.Random(i).choices("ab é\n", k=i % 17)) for i in range(0, 300, 3)}
     frame = _docs(spark, [*texts.items()])
