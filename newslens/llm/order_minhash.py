@@ -2,7 +2,7 @@
 
 A text's k-mers are runs of consecutive words. Scripts written without blanks, and
 long runs of other characters without any, give a word for each place: the few
-characters from there on. Hashes deal them into bins; in each bin the smallest ones are
+characters from there on. K-mers that repeat are told apart by occurrence. Hashes deal them into bins; in each bin the smallest ones are
 chosen, put back into text order and hashed as a tuple. Two texts agree in a bin
 only if they share these k-mers in the same order, so moved or replaced
 passages count against them, unlike in plain MinHash.
@@ -32,6 +32,28 @@ def _place(kmer: Column) -> Column:
     return kmer.bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
 
 
+def _numbered(kmers: str) -> Column:
+    """The sorted k-mers of a text, each hashed anew with the number of its occurrence, if not the first.
+
+    Equal k-mers are neighbours, so steps of halving length find how far the first one lies back."""
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(PLACE_BITS))])
+
+    def number(kmer: Column, at: Column) -> Column:
+        code = F.shiftright(kmer, PLACE_BITS)
+
+        def same(back: Column) -> Column:
+            return F.shiftright(F.get(F.col(kmers), at - back), PLACE_BITS) == code
+
+        before = F.aggregate(steps, F.lit(0), lambda back, step: F.when(same(back + step), back + step).otherwise(back))
+        return F.when(same(F.lit(1)), _placed(F.xxhash64(code, before), _place(kmer))).otherwise(kmer)
+
+    return F.sort_array(F.transform(kmers, number))
+
+
+def _placed(code: Column, place: Column) -> Column:
+    return F.shiftleft(F.shiftright(code, PLACE_BITS), PLACE_BITS).bitwiseOR(place)
+
+
 def _word_run(words: Column, at: Column) -> Column:
     return F.xxhash64(*[F.get(words, at + k) for k in range(KMER)])
 
@@ -41,14 +63,15 @@ def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
 
     Equal texts have equal fingerprints; a text that is null or has only white space
     has an empty one."""
-    words, kmers, chosen = f"{name}_words", f"{name}_kmers", f"{name}_chosen"
+    words, kmers, numbered, chosen = (f"{name}_{part}" for part in ("words", "kmers", "numbered", "chosen"))
     df = df.withColumn(words, F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(WORDS), F.lit(1)))
     # High bits: the k-mer's hash; low bits: its place. Sorting thus brings each bin's
     # k-mers together, smallest hash first, and occurrences of one k-mer in order.
-    df = df.withColumn(kmers, F.sort_array(F.transform(words, lambda _, at: F.shiftleft(
-        F.shiftright(_word_run(F.col(words), at), PLACE_BITS), PLACE_BITS).bitwiseOR(at.cast("long")))))
-    df = df.withColumn(chosen, F.filter(kmers, lambda kmer, at: (at < TUPLE)
-                                        | (_bin(F.get(F.col(kmers), at - TUPLE)) != _bin(kmer))))
+    df = df.withColumn(kmers, F.sort_array(F.transform(
+        words, lambda _, at: _placed(_word_run(F.col(words), at), at.cast("long")))))
+    df = df.withColumn(numbered, _numbered(kmers))
+    df = df.withColumn(chosen, F.filter(numbered, lambda kmer, at: (at < TUPLE)
+                                        | (_bin(F.get(F.col(numbered), at - TUPLE)) != _bin(kmer))))
 
     def tuple_hash(kmer: Column, at: Column) -> Column:
         before, after = F.get(F.col(chosen), at - 1), F.get(F.col(chosen), at + 1)
@@ -59,7 +82,8 @@ def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
             F.shiftrightunsigned(pair, 32 + BIN_BITS))
         return F.when((at == 0) | (_bin(before) != _bin(kmer)), number)
 
-    return df.withColumn(name, F.array_compact(F.transform(chosen, tuple_hash))).drop(words, kmers, chosen)
+    return df.withColumn(name, F.array_compact(F.transform(chosen, tuple_hash))).drop(
+        words, kmers, numbered, chosen)
 
 
 def fingerprint_text(fingerprint: str) -> Column:

@@ -99,6 +99,16 @@ def test_fingerprints_of_text_without_blanks(spark):
     assert all(0.4 < n < 1 for n in near), near
 
 
+def test_fingerprints_count_occurrences(spark):
+    base = _words(7, 400)
+    moved = [word for at in random.Random(8).sample(range(40), 40) for word in base[10 * at:10 * at + 10]]
+    pairs = [(2 * base, 2 * moved), (2 * base, 60 * base), (["a"] * 3, ["a"] * 5000)]
+    frame = spark.createDataFrame([(" ".join(a), " ".join(b)) for a, b in pairs], "text string, edited string")
+    frame = order_minhash.with_fingerprint(order_minhash.with_fingerprint(frame, "text", "one"), "edited", "other")
+    near = [r.near for r in frame.select(order_minhash.likeness(F.col("one"), F.col("other")).alias("near")).collect()]
+    assert near[0] < 0.75 and near[1] < 0.2 and near[2] < 0.2, near
+
+
 def test_the_next_document_closes_the_circle(spark):
     texts = {i: "".join(random.Random(i).choices("ab é\n", k=i % 17)) for i in range(0, 300, 3)}
     frame = _docs(spark, [*texts.items()])
