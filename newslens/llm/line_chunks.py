@@ -1,8 +1,8 @@
 """Remove multi-line passages that occur elsewhere in the corpus.
 
-A rolling hash runs over the hashes of a text's lines, two at a time. Where a
-window occurs nowhere else, a chunk ends; so boundaries depend on the lines
-beside them alone, and text added or removed elsewhere does not shift them. The
+A rolling hash runs over the hashes of a text's lines, two at a time. A chunk ends
+between two lines that do not follow each other in an earlier place; so boundaries
+depend on the lines beside them alone, and do not shift with text further off. The
 chunks between boundaries are the passages repeated over the corpus. Before a
 line goes, its window is compared byte by byte with the place where it first
 occurs, which keeps it.
@@ -18,16 +18,16 @@ from newslens.llm.tables import prepare_text_work, stored
 from newslens.operators.joins import broadcast_if_small
 
 
-def without_chunks(text: str, repeats: list[int], min_words: int) -> tuple[str, int]:
+def without_chunks(text: str, pairs: list[int], min_words: int) -> tuple[str, int]:
     """A text without its repeated chunks, and how many lines went.
 
-    ``repeats`` has the places of repeated lines; neighbours form a chunk, which goes
-    if it has ``min_words`` words or more."""
+    ``pairs`` has the places of lines that are repeated together with the next one.
+    Pairs that overlap form a chunk, which goes if it has ``min_words`` words or more."""
     lines = text.split("\n")
-    repeats, gone, start = sorted(repeats), set(), 0
-    for end in range(1, len(repeats) + 1):
-        if end == len(repeats) or repeats[end] != repeats[end - 1] + 1:
-            chunk = repeats[start:end]
+    pairs, gone, start = sorted(pairs), set(), 0
+    for end in range(1, len(pairs) + 1):
+        if end == len(pairs) or pairs[end] != pairs[end - 1] + 1:
+            chunk = range(pairs[start], pairs[end - 1] + 2)
             if sum(len(lines[at].split()) for at in chunk) >= min_words:
                 gone.update(chunk)
             start = end
@@ -69,15 +69,15 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     originals = shown.where("is_first").select("window", F.col("bytes").alias("original"))
     copies = shown.where("NOT is_first").join(broadcast_if_small(stored(originals, "passage-originals")), "window")
     confirmed = stored(copies.where("bytes = original").groupBy(*key).agg(
-        F.array_distinct(F.flatten(F.collect_list(F.array("at", F.col("at") + 1)))).alias("repeats")), "passage-lines")
+        F.collect_list("at").alias("pairs")), "passage-lines")
 
     @F.pandas_udf("text string, gone int")
-    def rewrite(texts: pd.Series, repeats: pd.Series) -> pd.DataFrame:
+    def rewrite(texts: pd.Series, pairs: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([(None, 0) if places is None else without_chunks(text, places.tolist(), min_words)
-                             for text, places in zip(texts, repeats)], columns=["text", "gone"])
+                             for text, places in zip(texts, pairs)], columns=["text", "gone"])
 
     # Texts without repeats do not travel to Python.
-    changed = rewrite(F.when(F.col("repeats").isNotNull(), F.col("text")), "repeats")
+    changed = rewrite(F.when(F.col("pairs").isNotNull(), F.col("text")), "pairs")
     done = keyed.join(broadcast_if_small(confirmed), key, "left").withColumn("new", changed).select(
         "row", F.col("new.gone").alias(added), F.coalesce("new.text", "text").alias("text"))
     new = {"text": F.col("text"), "n_chars": F.char_length("text").cast("long")}

@@ -76,6 +76,13 @@ def test_repeated_passages_stay_once(spark):
     assert {r.doc_id: r.removed_lines for r in rows}[2] == 3 and all(r.row == "r" for r in rows)
 
 
+def test_touching_passages_are_judged_apart(spark):
+    long, short = "alpha " * 30 + "\n" + "beta " * 30, "gamma delta\nepsilon"
+    texts = [(1, long), (2, short), (3, f"{long}\n{short}")]
+    got = {r.doc_id: r.text for r in line_chunks.drop_repeated_passages(_docs(spark, texts)).collect()}
+    assert got == {1: long, 2: short, 3: short}
+
+
 def test_fingerprints_follow_edits_and_order(spark):
     base = _words(1, 400)
     texts = {1: base, 2: base, 3: base[:350] + _words(2, 50), 4: base[200:] + base[:200], 5: _words(3, 400), 6: []}
