@@ -69,7 +69,7 @@ def shingle_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def passage_free_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents without the multi-line passages that occur earlier in the corpus."""
+    """All documents without the passages of whole lines that occur earlier in the corpus."""
     return line_chunks.drop_repeated_passages(read_table(spark, data_dir, "documents"))
 
 

@@ -1,9 +1,10 @@
-"""Remove multi-line passages that occur elsewhere in the corpus.
+"""Remove passages of whole lines that occur elsewhere in the corpus.
 
 A rolling hash runs over the hashes of a text's lines, two at a time. A chunk ends
 between two lines that do not follow each other in an earlier place; so boundaries
 depend on the lines beside them alone, and do not shift with text further off. The
-chunks between boundaries are the passages repeated over the corpus. Before a
+chunks between boundaries are the passages repeated over the corpus. A long line is
+also looked up by itself, as it may be repeated between other neighbours. Before a
 line goes, its window is compared byte by byte with the place where it first
 occurs, which keeps it.
 """
@@ -18,13 +19,15 @@ from newslens.llm.tables import prepare_text_work, stored
 from newslens.operators.joins import broadcast_if_small
 
 
-def without_chunks(text: str, pairs: list[int], min_words: int) -> tuple[str, int]:
+def without_chunks(text: str, pairs: list[int], singles: list[int], min_words: int) -> tuple[str, int]:
     """A text without its repeated chunks, and how many lines went.
 
     ``pairs`` has the places of lines that are repeated together with the next one.
-    Pairs that overlap form a chunk, which goes if it has ``min_words`` words or more."""
+    Pairs that overlap form a chunk, and so does each of ``singles``, the places of lines
+    repeated by themselves. A chunk goes if it has ``min_words`` words or more."""
     lines = text.split("\n")
-    pairs, gone, start = sorted(pairs), set(), 0
+    gone, start = {at for at in singles if len(lines[at].split()) >= min_words}, 0
+    pairs = sorted(pairs)
     for end in range(1, len(pairs) + 1):
         if end == len(pairs) or pairs[end] != pairs[end - 1] + 1:
             chunk = range(pairs[start], pairs[end - 1] + 2)
@@ -35,14 +38,14 @@ def without_chunks(text: str, pairs: list[int], min_words: int) -> tuple[str, in
 
 
 def drop_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
-    """Remove repeated runs of two or more lines with ``min_words`` words or more.
+    """Remove repeated runs of one or more lines with ``min_words`` words or more.
 
     Returns the columns of ``docs``, with ``text`` rewritten and ``n_chars``, where
     present, counted anew, and adds ``removed_lines``. The first occurrence, by
     doc_id and place, stays, also when the passage comes again in the same document. Rows with equal
     doc_id and text are one document and treated alike; null texts stay null, and a
     document that only repeats others keeps its row with an empty text. Lines end at
-    line feeds; a passage of a single line is no chunk and stays."""
+    line feeds."""
     prepare_text_work(docs.sparkSession)
     added = "removed_lines"
     key = ["key_id", "key_text"]
@@ -51,33 +54,38 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
                        F.col("text").cast("string").alias("text"))
     keyed = rows.select("row", "text", F.coalesce("doc_id", F.lit(2**63 - 1)).alias("key_id"),
                         F.xxhash64("text").alias("key_text"))
-    hashes = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))
-    rolled = keyed.select(*key, hashes.alias("lines")).where("size(lines) > 1").select(*key, F.posexplode(
-        F.expr("transform(slice(lines, 1, size(lines) - 1), (line, at) -> xxhash64(line, lines[at + 1]))")
-    ).alias("at", "window"))
+    # A line of min_words words has as many characters, and blanks between them.
+    hashes = F.transform(F.split("text", "\n"), lambda line: F.struct(
+        F.xxhash64(line).alias("hash"), (F.char_length(line) >= 2 * min_words - 1).alias("long")))
+    rolled = keyed.where("text IS NOT NULL").select(*key, hashes.alias("lines")).select(*key, F.explode(F.expr("""concat(
+        transform(slice(lines, 1, size(lines) - 1), (line, at) ->
+            named_struct('at', at, 'span', 2, 'window', xxhash64(line.hash, lines[at + 1].hash))),
+        array_compact(transform(lines, (line, at) ->
+            if(line.long, named_struct('at', at, 'span', 1, 'window', line.hash), NULL))))""")).alias("w")).select(*key, "w.*")
     windows = stored(rolled.distinct(), "passage-windows")
     place = F.struct(*key, "at")
     firsts = stored(windows.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("places"))
                     .where("places > 1").select("window", "first"), "passage-firsts")
     repeated = windows.join(broadcast_if_small(firsts), "window").groupBy(*key).agg(
-        F.collect_list(F.struct("at", "window", (place == F.col("first")).alias("is_first"))).alias("windows"))
+        F.collect_list(F.struct("at", "span", "window", (place == F.col("first")).alias("is_first"))).alias("windows"))
     # Only the lines of repeated windows are compared, each with its first occurrence.
     shown = stored(
         keyed.select(*key, "text").join(broadcast_if_small(stored(repeated, "passage-places")), key)
         .dropDuplicates(key).select(*key, F.split("text", "\n").alias("lines"), F.explode("windows").alias("w"))
-        .select(*key, "w.*", F.expr("concat(lines[w.at], '\n', lines[w.at + 1])").alias("bytes")), "passage-bytes")
+        .select(*key, "w.*", F.expr("array_join(slice(lines, w.at + 1, w.span), '\n')").alias("bytes")), "passage-bytes")
     originals = shown.where("is_first").select("window", F.col("bytes").alias("original"))
     copies = shown.where("NOT is_first").join(broadcast_if_small(stored(originals, "passage-originals")), "window")
     confirmed = stored(copies.where("bytes = original").groupBy(*key).agg(
-        F.collect_list("at").alias("pairs")), "passage-lines")
+        F.collect_list(F.when(F.col("span") == 2, F.col("at"))).alias("pairs"),
+        F.collect_list(F.when(F.col("span") == 1, F.col("at"))).alias("singles")), "passage-lines")
 
     @F.pandas_udf("text string, gone int")
-    def rewrite(texts: pd.Series, pairs: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([(None, 0) if places is None else without_chunks(text, places.tolist(), min_words)
-                             for text, places in zip(texts, pairs)], columns=["text", "gone"])
+    def rewrite(texts: pd.Series, pairs: pd.Series, singles: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([(None, 0) if two is None else without_chunks(text, two.tolist(), one.tolist(), min_words)
+                             for text, two, one in zip(texts, pairs, singles)], columns=["text", "gone"])
 
     # Texts without repeats do not travel to Python.
-    changed = rewrite(F.when(F.col("pairs").isNotNull(), F.col("text")), "pairs")
+    changed = rewrite(F.when(F.col("pairs").isNotNull(), F.col("text")), "pairs", "singles")
     done = keyed.join(broadcast_if_small(confirmed), key, "left").withColumn("new", changed).select(
         "row", F.col("new.gone").alias(added), F.coalesce("new.text", "text").alias("text"))
     new = {"text": F.col("text"), "n_chars": F.char_length("text").cast("long")}

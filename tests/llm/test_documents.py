@@ -83,6 +83,13 @@ def test_touching_passages_are_judged_apart(spark):
     assert got == {1: long, 2: short, 3: short}
 
 
+def test_a_long_line_is_repeated_between_others(spark):
+    line, short = "alpha beta " * 25, "gamma " * 49
+    texts = [(1, f"one\n{line}\n{short}\nend"), (2, f"two\n{line}\nmiddle\n{short}"), (3, line), (4, short)]
+    got = {r.doc_id: r.text for r in line_chunks.drop_repeated_passages(_docs(spark, texts)).collect()}
+    assert got == {1: texts[0][1], 2: f"two\nmiddle\n{short}", 3: "", 4: short}
+
+
 def test_fingerprints_follow_edits_and_order(spark):
     base = _words(1, 400)
     texts = {1: base, 2: base, 3: base[:350] + _words(2, 50), 4: base[200:] + base[:200], 5: _words(3, 400), 6: []}
