@@ -31,6 +31,7 @@ from newslens.operators.joins import broadcast_if_small
 ORDERS = 3
 COUNTER_BITS = 21       # 2^21 counters: eight megabytes, whatever the size of the corpus
 BLOCK_SHINGLES = 500_000
+BLOCK_DOCS = 512        # two blocks meet in matrices of about a million pairs
 
 
 def _sets(batch: pa.RecordBatch, column: int, width: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -157,8 +158,9 @@ def _pairs(rows: Iterator[tuple[int, int]], names: list[str]) -> Iterator[pa.Rec
 
 
 def _blocks(members: DataFrame) -> DataFrame:
-    """Deal the members of each bucket into blocks of bounded weight that meet two by two."""
-    spread = members.withColumn("blocks", F.ceil(F.col("weight") / BLOCK_SHINGLES)).withColumn(
+    """Deal the members of each bucket into blocks of bounded weight and number that meet two by two."""
+    spread = members.withColumn("blocks", F.greatest(
+        F.ceil(F.col("weight") / BLOCK_SHINGLES), F.ceil(F.col("members") / BLOCK_DOCS))).withColumn(
         "own", F.pmod(F.xxhash64("doc"), F.col("blocks")))
     return spread.withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)"))).where(
         "blocks = 1 OR own != other").select(
@@ -212,8 +214,8 @@ def similarity_classes(docs: DataFrame, width: int, percent: int) -> DataFrame:
         tokens.groupBy("bucket").agg(F.count("*").alias("members"), F.sum("n").alias("weight"),
                                      F.bit_xor(F.xxhash64("doc")).alias("who"))
         .where("members > 1").groupBy("members", "weight", "who")
-        .agg(F.min("bucket").alias("bucket")).select("bucket", "weight"), "join-buckets")
-    members = tokens.join(broadcast_if_small(buckets), "bucket").select("bucket", "doc", "weight")
+        .agg(F.min("bucket").alias("bucket")).select("bucket", "members", "weight"), "join-buckets")
+    members = tokens.join(broadcast_if_small(buckets), "bucket").select("bucket", "doc", "members", "weight")
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def groups() -> Iterator[tuple[int, int]]:

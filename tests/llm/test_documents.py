@@ -58,6 +58,12 @@ def test_similarity_classes_match_all_pairs(spark, monkeypatch, width, percent,
     assert all((r.n_shingles, r.component_id) == (len(sets[r.doc_id]), label.get(r.doc_id)) for r in rows)
 
 
+def test_many_short_texts_are_dealt_into_small_units(spark):
+    members = spark.range(5000).selectExpr("1L AS bucket", "id AS doc", "5000L AS members", "100000L AS weight")
+    units = jaccard_join._blocks(members).groupBy("unit").count().collect()
+    assert len(units) == 45 and max(r["count"] for r in units) < 1300
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 30)] + [(7, 7)]
     got = {r.node: r.component for r in connected(spark.createDataFrame(links, "a long, b long")).collect()}
