@@ -7,9 +7,11 @@ order meet in a bucket; those that also share enough of them under every further
 order are compared in full. All orders put frequent tokens last, by counters over all documents, so
 passages that many documents share rarely make a bucket.
 
-Only connections are kept, never all pairs: copies with equal sets are one
-class from the start, a bucket yields a spanning forest of its links, and a
-bucket too large for one task is dealt into blocks that meet two by two.
+Links are counted for each document, but never listed pair by pair: copies with
+equal sets are one class from the start, a group of candidates yields each member's
+number of links and a spanning forest, and a bucket too large for one task is dealt
+into blocks that meet two by two. Two sets that meet in several groups count in the
+first of them.
 """
 
 from __future__ import annotations
@@ -139,20 +141,34 @@ def similar(sets: list[np.ndarray], percent: int) -> np.ndarray:
 
 
 def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
-    """The rows of each unit, by doc, from batches sorted by unit."""
-    held: list[dict] = []
+    """The rows of each unit, by doc and one for each, from batches sorted by unit."""
+    held: dict[int, dict] = {}
+    unit = None
     for batch in batches:
         for at in range(0, batch.num_rows, 256):
             for row in batch.slice(at, 256).to_pylist():
-                if held and held[0]["unit"] != row["unit"]:
-                    yield sorted(held, key=lambda r: r["doc"])
-                    held = []
-                held.append(row)
+                if held and unit != row["unit"]:
+                    yield [held[doc] for doc in sorted(held)]
+                    held = {}
+                unit = row["unit"]
+                held[row["doc"]] = row
     if held:
-        yield sorted(held, key=lambda r: r["doc"])
+        yield [held[doc] for doc in sorted(held)]
 
 
-def _pairs(rows: Iterator[tuple[int, int]], names: list[str]) -> Iterator[pa.RecordBatch]:
+def linked_rows(rows: list[dict], percent: int) -> Iterator[tuple[int, int, int]]:
+    """For each set of a unit: its doc, the least doc it is connected to, and how many documents it links with.
+
+    ``units`` has all units of a set; a pair that also meets in a smaller one counts there."""
+    linked = similar([np.frombuffer(row["tokens"], np.uint64) for row in rows], percent)
+    np.fill_diagonal(linked, False)
+    label = least_labels(linked)
+    earlier = [np.array([u for u in row["units"] if u < row["unit"]], dtype=np.int64) for row in rows]
+    links = (linked & (overlaps(earlier) == 0)) @ np.array([row["copies"] for row in rows], dtype=np.int64)
+    yield from ((row["doc"], rows[to]["doc"], int(n)) for row, to, n in zip(rows, label, links))
+
+
+def _pairs(rows: Iterator[tuple[int, ...]], names: list[str]) -> Iterator[pa.RecordBatch]:
     while part := list(islice(rows, 10_000)):
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*part)], names)
 
@@ -170,15 +186,17 @@ def _blocks(members: DataFrame) -> DataFrame:
 def similarity_classes(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Classes of documents connected by a Jaccard similarity of ``percent`` / 100 or more.
 
-    Returns (doc_id, n_shingles, component_id), one row per input row:
-    ``component_id`` is the smallest doc_id reachable over links. Sets are the
-    distinct runs of ``width`` words (A to Z as a to z) of whole texts; a text with
-    fewer words is one run, and one without words has an empty set and links with
-    nothing. Rows that share a doc_id are one document with all their links; rows
-    without doc_id link with nothing and have a null ``component_id``."""
+    Returns (doc_id, text_hash, n_shingles, n_links, component_id, component_text), one
+    row per input row: ``n_links`` is the number of other rows that are as similar, and
+    ``component_id`` with ``component_text`` the smallest doc_id and text hash reachable
+    over links. Sets are the distinct runs of ``width`` words (A to Z as a to z) of whole
+    texts; a text with fewer words is one run, and one without words has an empty set and
+    links with nothing. Different texts that share a doc_id are documents of their own;
+    rows without doc_id link with nothing and have a null ``component_id``."""
     spark = docs.sparkSession
     prepare_text_work(spark)
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).withColumn(
+        "text_hash", F.xxhash64("text"))
     levels = spark.sparkContext.broadcast(frequency_levels(token_frequencies(texts, width)))
 
     def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,17 +211,18 @@ def similarity_classes(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 further.append([np.unique(prefix(tokens, levels.value, k, percent).astype("<u2")).tobytes()
                                 for k in range(1, ORDERS)] if len(tokens) else [])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(np.array(ones, np.uint64).view(np.int64)),
+                [batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(np.array(ones, np.uint64).view(np.int64)),
                  pa.array(np.array(twos, np.uint64).view(np.int64)), pa.array(firsts, pa.list_(pa.int64())),
-                 pa.array(further, pa.list_(pa.binary()))], ["doc_id", "n", "one", "two", "first", "further"])
+                 pa.array(further, pa.list_(pa.binary()))], ["doc_id", "text_hash", "n", "one", "two", "first", "further"])
 
-    signed = stored(texts.mapInArrow(signatures, "doc_id long, n long, one long, two long, first array<bigint>, "
-                                                 "further array<binary>"), "join-signatures")
-    # Equal sets are one class, stood for by their smallest document.
+    signed = stored(texts.mapInArrow(signatures, "doc_id long, text_hash long, n long, one long, two long, "
+                                                 "first array<bigint>, further array<binary>"), "join-signatures")
+    # Equal sets are one class with a number of its own, stood for by their smallest document.
     content = ["n", "one", "two"]
     classes = stored(signed.where("n > 0 AND doc_id IS NOT NULL").groupBy(*content).agg(
-        F.min("doc_id").alias("doc"), F.first("first").alias("first"), F.first("further").alias("further")),
-        "join-classes")
+        F.min(F.struct("doc_id", "text_hash")).alias("least"), F.count("*").alias("copies"),
+        F.first("first").alias("first"), F.first("further").alias("further")).withColumn(
+        "doc", F.monotonically_increasing_id()), "join-classes")
     # A set meets sets of its own octave of sizes, and of the next where similar ones reach it.
     octaves = F.sequence(F.floor(F.log2("n")), F.floor(F.log2(F.col("n") * 100 / percent)))
     tokens = classes.select("doc", "n", "first", F.explode(octaves).alias("octave")).select(
@@ -237,30 +256,31 @@ def similarity_classes(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, tokens in _sets(batch, 1, width):
-                if len(tokens):
-                    yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).slice(at, 1), pa.array([tokens.tobytes()])], ["doc", "tokens"])
+            for at, tokens in _sets(batch, 0, width):
+                yield pa.RecordBatch.from_arrays(
+                    [*[batch.column(k).slice(at, 1) for k in (1, 2, 3)], pa.array([tokens.tobytes()])],
+                    ["doc", "copies", "units", "tokens"])
 
-    wanted = stored(units.select(F.col("doc").alias("doc_id")).distinct(), "join-wanted")
-    sets = texts.join(broadcast_if_small(wanted), "doc_id", "left_semi").mapInArrow(
-        full_sets, "doc long, tokens binary")
+    wanted = stored(units.groupBy("doc").agg(F.collect_list("unit").alias("units")).join(
+        classes.select("doc", "copies", "least.*"), "doc"), "join-wanted")
+    sets = texts.join(broadcast_if_small(wanted), ["doc_id", "text_hash"]).select(
+        "text", "doc", "copies", "units").mapInArrow(full_sets, "doc long, copies long, units array<bigint>, tokens binary")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _pairs(((rows[a]["doc"], rows[b]["doc"]) for rows in _units(batches) for a, b in enumerate(
-            least_labels(similar([np.frombuffer(row["tokens"], np.uint64) for row in rows], percent))) if a != b),
-            ["a", "b"])
-
-    links = sets.join(broadcast_if_small(units), "doc").repartition("unit").sortWithinPartitions("unit").mapInArrow(
-        compare, "a long, b long")
-    # Rows that share a doc_id but not a text belong together as well.
-    repeated = signed.where("n > 0").join(classes.drop("first", "further"), content).where("doc_id != doc").select(
-        F.col("doc_id").alias("a"), F.col("doc").alias("b"))
-    standing = classes.select(F.col("doc").alias("a")).distinct()
-    shared = repeated.join(standing, "a", "left_semi")
-    components = connected(links.unionByName(shared))
-    named = classes.drop("first", "further").join(components, classes.doc == components.node, "left").select(
-        *content, F.coalesce("component", "doc").alias("component"))
-    return signed.join(named, content, "left").select(
-        "doc_id", F.col("n").alias("n_shingles"),
-        F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"))
+        yield from _pairs((row for rows in _units(batches) for row in linked_rows(rows, percent)), ["a", "b", "links"])
+
+    links = stored(sets.withColumn("unit", F.explode("units")).repartition("unit").sortWithinPartitions("unit")
+                   .mapInArrow(compare, "a long, b long, links long"), "join-links")
+    counts = links.groupBy(F.col("a").alias("doc")).agg(F.sum("links").alias("links"))
+    components = connected(links.select("a", "b")).withColumnRenamed("node", "doc")
+    placed = stored(classes.select("doc", *content, "copies", "least").join(counts, "doc", "left").join(
+        components, "doc", "left").select(
+        *content, "least", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
+        F.coalesce("component", "doc").alias("component")), "join-placed")
+    named = placed.drop("least").join(placed.groupBy("component").agg(F.min("least").alias("least")), "component")
+    known = F.col("doc_id").isNotNull()
+    return signed.select("doc_id", "text_hash", *content).join(named, content, "left").select(
+        "doc_id", "text_hash", F.col("n").alias("n_shingles"),
+        F.when(known, F.coalesce("n_links", F.lit(0))).otherwise(0).cast("long").alias("n_links"),
+        F.when(known, F.coalesce("least.doc_id", "doc_id")).alias("component_id"),
+        F.when(known, F.coalesce("least.text_hash", "text_hash")).alias("component_text"))

@@ -64,8 +64,9 @@ def edited_text_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shingle_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classes of documents that share 90 % of their three-word shingles."""
-    return jaccard_join.similarity_classes(read_table(spark, data_dir, "documents"), width=3, percent=90)
+    """With how many others each document shares 90 % of its three-word shingles, and the class they connect."""
+    return jaccard_join.similarity_classes(read_table(spark, data_dir, "documents"), width=3, percent=90).select(
+        "doc_id", "n_shingles", "n_links", "component_id")
 
 
 def passage_free_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,6 +56,9 @@ def test_similarity_classes_match_all_pairs(spark, monkeypatch, width, percent,
     rows = jaccard_join.similarity_classes(_docs(spark, texts), width, percent).collect()
     assert len(rows) == len(texts)
     assert all((r.n_shingles, r.component_id) == (len(sets[r.doc_id]), label.get(r.doc_id)) for r in rows)
+    links = {a: sum(100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]) for b, _ in texts
+                    if b is not None and sets[b]) - 1 for a in label if sets[a]}
+    assert all(r.n_links == links.get(r.doc_id, 0) for r in rows)
 
 
 def test_many_short_texts_are_dealt_into_small_units(spark):
