@@ -39,15 +39,17 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each class of near duplicates.
 
-    Classes connect documents that share 80 % of their five-word shingles. Of rows
-    that share a doc_id one stays; documents without doc_id or words all stay."""
+    Classes connect documents that share 80 % of their five-word shingles. Different
+    texts that share a doc_id are judged apart; of rows with equal doc_id and text one
+    stays. Documents without doc_id all stay."""
     classes = stored(similarity_classes(docs, width=5, percent=80), "near-duplicates")
-    copies = classes.where("component_id != doc_id").select("doc_id").distinct()
-    kept = docs.join(broadcast_if_small(copies), "doc_id", "left_anti")
-    repeated = broadcast_if_small(classes.where("doc_id IS NOT NULL").groupBy("doc_id").count().where(
-        "count > 1").select("doc_id"))
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(
-        kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(docs.columns)
+    key = ["doc_id", "text_hash"]
+    copies = classes.where("component_id != doc_id OR component_text != text_hash").select(*key).distinct()
+    kept = docs.withColumn("text_hash", F.xxhash64("text")).join(broadcast_if_small(copies), key, "left_anti")
+    repeated = broadcast_if_small(classes.where("doc_id IS NOT NULL").groupBy(*key).count().where(
+        "count > 1").select(*key))
+    return kept.join(repeated, key, "left_anti").unionByName(
+        kept.join(repeated, key, "left_semi").dropDuplicates(key)).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

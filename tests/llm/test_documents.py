@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from newslens.llm import jaccard_join, line_chunks, order_minhash, quality
 from newslens.llm.components import connected
 
@@ -61,6 +62,13 @@ def test_similarity_classes_match_all_pairs(spark, monkeypatch, width, percent,
     assert all(r.n_links == links.get(r.doc_id, 0) for r in rows)
 
 
+def test_texts_that_share_a_doc_id_are_judged_apart(spark):
+    one, other = " ".join(_words(1, 90)), " ".join(_words(2, 90))
+    docs = _docs(spark, [(1, one), (2, one), (2, other), (2, other), (3, other + " end")])
+    kept = corpus_pipeline.keep_one_of_each_class(spark, docs, "")
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(1, one), (2, other)]
+
+
 def test_many_short_texts_are_dealt_into_small_units(spark):
     members = spark.range(5000).selectExpr("1L AS bucket", "id AS doc", "5000L AS members", "100000L AS weight")
     units = jaccard_join._blocks(members).groupBy("unit").count().collect()
