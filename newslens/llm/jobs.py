@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newslens.llm import (byte_bpe, jaccard_join, line_chunks, order_minhash, packing, quality, token_files, url_rules,
+from newslens.llm import (byte_bpe, hard_negatives, jaccard_join, line_chunks, order_minhash, packing, quality, token_files, url_rules,
                           vector_search)
 from newslens.llm.chunk_encoding import ranked_encoder, tokenizer_path
 from newslens.llm.tables import read_table, stored
@@ -49,13 +49,25 @@ def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return url_rules.judge_urls(read_table(spark, data_dir, "pages"), spark.sql(SITE_RULES))
 
 
-def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five best matches of every fiftieth vector among all others, by exact whole-number scores."""
+def _whole_number_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The embeddings in steps of 1/256, without those that hold a null or no finite number."""
     vectors = read_table(spark, data_dir, "embeddings")
     finite = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    whole = vectors.where(finite).withColumn(
+    return vectors.where(finite).withColumn(
         "embedding", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)))
-    return vector_search.top_k(whole, F.col("vec_id") % 50 == 0, k=5)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others, by exact whole-number scores."""
+    return vector_search.top_k(_whole_number_vectors(spark, data_dir), F.col("vec_id") % 50 == 0, k=5)
+
+
+def hard_negatives_of_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth vector; each seventh vector's label moves on by one,
+    so that labels and nearness disagree in places."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = _whole_number_vectors(spark, data_dir).withColumn("label", moved)
+    return hard_negatives.mine(vectors, F.col("vec_id") % 100 == 0)
 
 
 def edited_text_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

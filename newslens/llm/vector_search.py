@@ -2,8 +2,8 @@
 
 Vectors are laid out in shards and the queries in blocks, each apart by the
 vectors' length. Every pair of a shard and a query block of one length is one tile:
-a matrix product from which each query keeps its best few. The tiles' short lists are merged in a tree, a bounded number at a
-time, until one list per query is left.
+a matrix product from which each query keeps its best few. The tiles' short lists
+are merged in a tree, a bounded number at a time, until one list per query is left.
 """
 
 from __future__ import annotations
@@ -12,37 +12,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newslens.llm.tables import stored
-from newslens.session import ship_package
+from newslens.llm.tables import prepare_text_work, stored
+from newslens.llm.vector_tiles import merged, shard_count, tiles, unpacked, vector_blocks
 
-FAN_IN = 16
-_SLICE = 256
-
-
-def _blocks(vectors: DataFrame, count: int) -> DataFrame:
-    """One row per block and length of its vectors: (block, size, rows, ids, matrix); blocks are numbered from 0."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [[np.asarray(c) for c in (b.column(0), b.column(1), pc.list_value_length(b.column(2)),
-                                          b.column(2).flatten())] for b in batches]
-        if parts:
-            rows, ids, sizes, values = (np.concatenate(p).astype("<i8") for p in zip(*parts))
-            order = np.argsort(sizes, kind="stable")
-            rows, ids, values = rows[order], ids[order], values[np.argsort(np.repeat(sizes, sizes), kind="stable")]
-            row = value = 0
-            for size, count in zip(*np.unique(sizes, return_counts=True)):
-                part = slice(row, row + count)
-                yield pa.RecordBatch.from_pydict({
-                    "block": pa.array([TaskContext.get().partitionId()], pa.int64()), "size": pa.array([size], pa.int64()),
-                    "rows": [rows[part].tobytes()], "ids": [ids[part].tobytes()],
-                    "matrix": [values[value:value + size * count].tobytes()]})
-                row, value = row + count, value + size * count
-
-    return vectors.repartition(count).mapInArrow(run, "block long, size long, rows binary, ids binary, matrix binary")
+# Numbers of a tile's score matrix that are worked on at once.
+_SCORES = 1 << 21
 
 
 def best_of_tile(queries: np.ndarray, query_rows: np.ndarray, shard: np.ndarray, rows: np.ndarray,
@@ -52,7 +29,8 @@ def best_of_tile(queries: np.ndarray, query_rows: np.ndarray, shard: np.ndarray,
     Equal scores go to the smaller id; a query's own row is no candidate."""
     order = np.lexsort((rows, ids))
     shard, rows = shard[order], rows[order]
-    largest = float(np.abs(queries).max(initial=0)) * float(np.abs(shard).max(initial=0)) * shard.shape[1]
+    largest = shard.shape[1] * float(np.abs(queries.astype(float)).max(initial=0)) * max(
+        -float(shard.min(initial=0)), float(shard.max(initial=0)))
     # Floating-point products of whole numbers are exact below the mantissa's limit.
     kind = np.float32 if largest < 2**24 else np.float64 if largest < 2**53 else np.int64
     scores = (queries.astype(kind) @ shard.astype(kind).T).astype(np.int64)
@@ -69,52 +47,38 @@ def best_of_tile(queries: np.ndarray, query_rows: np.ndarray, shard: np.ndarray,
     return query[top], order[candidate[top]], value[top]
 
 
-def top_k(vectors: DataFrame, is_query: Column, k: int, shard_rows: int = 8192, query_rows: int = 2048) -> DataFrame:
+def top_k(vectors: DataFrame, is_query: Column, k: int, shard_rows: int | None = None,
+          query_rows: int = 2048) -> DataFrame:
     """Each query's ``k`` best other rows of its length: (query_id, rank, vec_id, score).
 
     ``vectors`` has vec_id and ``embedding``, an array of whole numbers. Rows whose
     vector is null or holds a null take no part. Every row with a vector as long as
     the query's, but for the query's own, is a candidate, so a repeated row finds its
     copies; ties go to the smaller vec_id. Scores must fit 64 bits."""
-    spark = vectors.sparkSession
-    ship_package(spark)
+    prepare_text_work(vectors.sparkSession)
     whole = stored(
         vectors.where(F.col("embedding").isNotNull() & F.col("vec_id").isNotNull()
                       & ~F.exists("embedding", lambda x: x.isNull()))
         .select(F.monotonically_increasing_id().alias("row"), F.col("vec_id").cast("long"),
                 F.col("embedding").cast("array<bigint>"), is_query.alias("is_query")), "search-vectors")
     rows, asked = whole.agg(F.count("*"), F.count_if("is_query")).first()
-    shards = max(1, -(-rows // shard_rows))
-    candidates = _blocks(whole.select("row", "vec_id", "embedding"), shards)
-    queries = _blocks(whole.where("is_query").select("row", "vec_id", "embedding"), max(1, -(-asked // query_rows)))
-    # The stated queries meet all rows block by block: every shard gets each query block once.
-    tiles = candidates.join(queries.select(
-        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))).alias("block"), "size",
-        F.col("rows").alias("query_rows"), F.col("ids").alias("query_ids"), F.col("matrix").alias("query_matrix")),
-        ["block", "size"])
+    count = max(1, -(-rows // shard_rows)) if shard_rows else shard_count(whole, rows)
+    shards = vector_blocks(whole.drop("is_query"), count)
+    queries = vector_blocks(whole.where("is_query").drop("is_query"), max(1, -(-asked // query_rows)))
+    schema = pa.schema([(name, pa.int64()) for name in ("block", "row", "query_id", "minus", "vec_id")])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for tile in batch.to_pylist():
-                numbers = {name: np.frombuffer(tile[name], dtype="<i8") for name in tile
-                           if name not in ("block", "size")}
-                shard = numbers["matrix"].reshape(len(numbers["rows"]), tile["size"])
-                asking = numbers["query_matrix"].reshape(len(numbers["query_rows"]), tile["size"])
-                for at in range(0, len(asking), _SLICE):
-                    part = slice(at, at + _SLICE)
-                    query, found, score = best_of_tile(asking[part], numbers["query_rows"][part], shard,
-                                                       numbers["rows"], numbers["ids"], k)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(query), tile["block"])), pa.array(numbers["query_rows"][part][query]),
-                         pa.array(numbers["query_ids"][part][query]), pa.array(-score),
-                         pa.array(numbers["ids"][found])], ["block", "row", "query_id", "minus", "vec_id"])
-
-    found = tiles.mapInArrow(run, "block long, row long, query_id long, minus long, vec_id long").select(
-        "block", "row", "query_id", F.array(F.struct("minus", "vec_id")).alias("best"))
-    merged = F.slice(F.array_sort(F.flatten(F.collect_list("best"))), 1, k).alias("best")
-    found = found.groupBy("block", "row", "query_id").agg(merged)
-    while shards > 1:
-        found = found.groupBy(F.floor(F.col("block") / FAN_IN).alias("block"), "row", "query_id").agg(merged)
-        shards = -(-shards // FAN_IN)
-    return found.select("query_id", F.posexplode("best").alias("place", "hit")).select(
+        for tile in (tile for batch in batches for tile in batch.to_pylist()):
+            shard, rows, ids = unpacked(tile, ["row", "vec_id"])
+            asking, own, names = unpacked(tile, ["row", "vec_id"], "query_")
+            step = max(1, _SCORES // len(rows))
+            for part in (slice(at, at + step) for at in range(0, len(own), step)):
+                query, found, score = best_of_tile(asking[part], own[part], shard, rows, ids, k)
+                columns = [np.full(len(query), tile["block"]), own[part][query], names[part][query], -score, ids[found]]
+                yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], schema=schema)
+
+    found = tiles(shards, queries, count).mapInArrow(run, "block long, row long, query_id long, minus long, vec_id long")
+    best = merged(found.select("block", "row", "query_id", F.struct("minus", "vec_id").alias("hit")),
+                  ["row", "query_id"], k, count)
+    return best.select("query_id", F.posexplode("best").alias("place", "hit")).select(
         "query_id", (F.col("place") + 1).alias("rank"), "hit.vec_id", (-F.col("hit.minus")).alias("score"))
