@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newslens.llm import (byte_bpe, hard_negatives, jaccard_join, line_chunks, order_minhash, packing, quality, token_files, url_rules,
-                          vector_search)
+from newslens.llm import (byte_bpe, filter_audit, hard_negatives, jaccard_join, line_chunks, order_minhash, packing,
+                          quality, robust_outliers, token_files, url_rules, vector_search)
 from newslens.llm.chunk_encoding import ranked_encoder, tokenizer_path
 from newslens.llm.tables import read_table, stored
 from newslens.session import run_folder
@@ -93,3 +93,32 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.score(described, quality.fit(described, labels)).select(
         "doc_id", quality.held_out(F.col("doc_id")).alias("held_out"), "score",
         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+# A word is a run of characters other than these.
+_SPACES = " \t\n\x0b\f\r"
+
+
+def _text_failures() -> dict[str, Column]:
+    """Filters on a text: too few words, too few different words, capitals, and marks of tables and code."""
+    trimmed = F.btrim("text", F.lit(_SPACES))
+    words = F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, r"[\x20\x09-\x0D]+"))
+    capitals = F.length(F.regexp_replace("text", "[^A-Z]+", ""))
+    return {"A": F.size(words) < 100, "B": 100 * F.size(F.array_distinct(words)) < 80 * F.size(words),
+            "C": 100 * capitals > 10 * F.length("text"), "D": F.regexp_like("text", F.lit(r"[#$%&*|]"))}
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove from each language, in every order they could run in.
+
+    The fifth filter, E, fails texts that a document with a smaller doc_id has."""
+    counts = filter_audit.failure_counts(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"),
+                                         _text_failures())
+    return filter_audit.audit(counts, "ABCDE")
+
+
+def outlying_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents pass fixed limits on length and repetition and lie near their source's others."""
+    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    judged = robust_outliers.judge(robust_outliers.with_counts(read_table(spark, data_dir, "documents")), failed)
+    return judged.select("doc_id", *robust_outliers.COUNTS, "base_failed", "kept")

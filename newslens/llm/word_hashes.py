@@ -1,7 +1,7 @@
 """Hashes of words and word shingles for whole batches of text, computed with numpy.
 
 A word is a run of bytes other than space, tab, line feed, vertical tab, form
-feed and carriage return; the letters A to Z count as a to z. Text is hashed
+feed and carriage return; the letters A to Z count as a to z unless case is kept. Text is hashed
 in windows that end between words, so memory does not grow with its length
 (only a single word longer than a window is hashed in one go).
 """
@@ -26,10 +26,11 @@ def mixed(values: np.ndarray, seed: int = 0) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=1)
-def _byte_values() -> np.ndarray:
+@lru_cache(maxsize=2)
+def _byte_values(keep_case: bool) -> np.ndarray:
     values = mixed(np.arange(256, dtype=np.uint64), seed=7)
-    values[65:91] = values[97:123]
+    if not keep_case:
+        values[65:91] = values[97:123]
     return values
 
 
@@ -40,7 +41,7 @@ def _powers(size: int, base: int) -> np.ndarray:
     return np.cumprod(steps, dtype=np.uint64)
 
 
-def _window_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _window_words(data: np.ndarray, keep_case: bool) -> tuple[np.ndarray, np.ndarray]:
     """Start positions and hashes of the words in one window."""
     inside = np.zeros(len(data) + 2, dtype=np.int8)
     inside[1:-1] = ~_SPACE[data]
@@ -50,12 +51,12 @@ def _window_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     # A prefix sum of byte values times powers of an odd base gives every word's
     # polynomial at once; the inverse power moves it back to position 0.
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_byte_values()[data] * _powers(size, _BASE)[:len(data)], out=sums[1:])
+    np.cumsum(_byte_values(keep_case)[data] * _powers(size, _BASE)[:len(data)], out=sums[1:])
     hashes = (sums[ends] - sums[starts]) * _powers(size, pow(_BASE, -1, 2**64))[starts]
     return starts, mixed(hashes)
 
 
-def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: list[str | None], keep_case: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """All words' hashes in order, and for each text the index of its first word
     (with the total at the end)."""
     encoded = [(text or "").encode("utf-8", "replace") for text in texts]
@@ -68,7 +69,7 @@ def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         while end < len(data) and not _SPACE[data[end - 1]]:
             ahead = np.flatnonzero(_SPACE[data[end:end + _WINDOW]])
             end = end + int(ahead[0]) + 1 if len(ahead) else min(end + _WINDOW, len(data))
-        found, values = _window_words(data[at:end])
+        found, values = _window_words(data[at:end], keep_case)
         starts.append(found + at)
         hashes.append(values)
         at = end
