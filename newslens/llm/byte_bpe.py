@@ -17,13 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from newslens.llm.chunk_encoding import (BatchEncoder, ByteLevelVocabulary, MergeModel, byte_letters, gathered,
-                                         space_led_chunks)
+from newslens.llm.chunk_encoding import (BYTE_LEVEL_WORDS, BatchEncoder, ByteLevelVocabulary, MergeModel, byte_letters,
+                                         gathered, space_led_chunks)
 from newslens.llm.tables import prepare_text_work
 
-# How byte-level BPE splits text into words before merging; merges stay inside a word.
-WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
-                      r"| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+WORDS = regex.compile(BYTE_LEVEL_WORDS)
 
 
 class ForcedBoundaryBpe(BatchEncoder):
@@ -105,6 +103,7 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(start, end - start), pa.array([p.tobytes() for p in parts], pa.binary()),
                      pa.array(map(codec.decode, parts), pa.string())], ["doc_id", "ids", "decoded"])
+        codec.forget()
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         run, "doc_id long, ids binary, decoded string")

@@ -26,7 +26,13 @@ WHITE_SPACE = "\t-\r \x85\xa0  -     　"
 _RUNS = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
 # Cutting before every blank is only right where blanks do not pile up.
 _PILED = f"[{WHITE_SPACE}][{WHITE_SPACE}]([{WHITE_SPACE}]|\\z)|\\x00"
-_MEMORY = 400_000
+# How byte-level BPE splits text into words before merging; merges stay inside a word.
+BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Longer runs without a cut, such as a million blanks, overflow the stack of the ranked encoder's patterns.
+_OVERLONG = 50_000
+# What a worker remembers of a task's words, in bytes with Python's own share of each entry.
+_MEMORY = 32 << 20
+_ENTRY = 200
 _LONGEST = 64
 
 
@@ -54,21 +60,26 @@ class BatchEncoder:
 
     def __init__(self, cut: Callable[[pa.Array], pa.Array], encode: Callable[[list[str]], list[bytes]],
                  memory: int = _MEMORY):
-        self._cut, self._encode, self._size = cut, encode, memory
+        self._cut, self._encode, self._entries = cut, encode, memory // _ENTRY
         self._known: dict[str, bytes] = {}
 
     def _ids_of(self, chunks: list[str]) -> list[bytes]:
         known = self._known
         found = [known.get(chunk) for chunk in chunks]
         missing = [at for at, ids in enumerate(found) if ids is None]
-        if len(known) + len(missing) > self._size:
+        if len(known) + len(missing) > self._entries:
             known.clear()
         for at, ids in zip(missing, self._encode([chunks[at] for at in missing])):
             found[at] = ids
-            if len(chunks[at]) <= _LONGEST and len(known) < self._size:
+            if len(chunks[at]) <= _LONGEST and len(known) < self._entries:
                 known[chunks[at]] = ids
         return found
 
+    def forget(self) -> None:
+        """Give the memory of words back, as a worker may go on to other work."""
+        self._known.clear()
+        pa.default_memory_pool().release_unused()
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The end of each text's ids, and all ids in order. Null texts count as empty."""
         lists = self._cut(pc.fill_null(texts, ""))
@@ -149,19 +160,32 @@ def byte_letters() -> list[str]:
 class RankedEncoder(BatchEncoder):
     """A byte-level BPE file whose ids follow its merge order, encoded through ranks."""
 
-    _WORDS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
-              r"| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-
     def __init__(self, path: str):
+        self._path = path
         vocabulary = ByteLevelVocabulary(path)
         super().__init__(partial(space_led_chunks, special=list(vocabulary.special)), self._new_chunks)
-        self._ranks = tiktoken.Encoding(os.path.basename(path), pat_str=self._WORDS,
+        self._ranks = tiktoken.Encoding(os.path.basename(path), pat_str=BYTE_LEVEL_WORDS,
                                         mergeable_ranks=vocabulary.tokens, special_tokens=vocabulary.special)
 
     def _new_chunks(self, chunks: list[str]) -> list[bytes]:
         ordinary, special = self._ranks.encode_ordinary, self._ranks.special_tokens_set
-        return [array("I", ordinary(chunk) if not any(s in chunk for s in special)
-                      else self._ranks.encode(chunk, allowed_special="all")).tobytes() for chunk in chunks]
+
+        def ids(chunk: str) -> list[int]:
+            if len(chunk) > _OVERLONG:
+                return library_tokenizer(self._path).encode(chunk, add_special_tokens=False).ids
+            return ordinary(chunk) if not any(s in chunk for s in special) else self._ranks.encode(
+                chunk, allowed_special="all")
+
+        return [array("I", ids(chunk)).tobytes() for chunk in chunks]
+
+
+@lru_cache(maxsize=1)
+def library_tokenizer(path: str) -> Tokenizer:
+    """A tokenizer file as its own library runs it, for whole texts."""
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
 
 
 @lru_cache(maxsize=2)

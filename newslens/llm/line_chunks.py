@@ -1,92 +1,134 @@
-"""Remove passages of whole lines that occur elsewhere in the corpus.
-
-A rolling hash runs over the hashes of a text's lines, two at a time. A chunk ends
-between two lines that do not follow each other in an earlier place; so boundaries
-depend on the lines beside them alone, and do not shift with text further off. The
-chunks between boundaries are the passages repeated over the corpus. A long line is
-also looked up by itself, as it may be repeated between other neighbours. Before a
-line goes, its window is compared byte by byte with the place where it first
-occurs, which keeps it.
+"""Remove passages of whole lines that occur earlier in the corpus.
+
+Texts are cut into chunks of lines whose ends depend on the text alone: from every line,
+forwards and backwards, a chunk runs over the fewest lines that hold enough words. So equal
+passages give equal chunks whatever stands around them. A rolling hash over the hashes of the
+lines names each chunk. Chunks that occur earlier are joined into runs, and a run goes only
+if it equals the earlier place byte by byte.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import xxhash
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newslens.llm.tables import prepare_text_work, stored
-from newslens.operators.joins import broadcast_if_small
+from newslens.llm.word_hashes import mixed
 
+_BASE = 0x9E3779B97F4A7C15
 
-def without_chunks(text: str, pairs: list[int], singles: list[int], min_words: int) -> tuple[str, int]:
-    """A text without its repeated chunks, and how many lines went.
 
-    ``pairs`` has the places of lines that are repeated together with the next one.
-    Pairs that overlap form a chunk, and so does each of ``singles``, the places of lines
-    repeated by themselves. A chunk goes if it has ``min_words`` words or more."""
+def chunks_of(text: str, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First line, number of lines and hash of each chunk of a text."""
     lines = text.split("\n")
-    gone, start = {at for at in singles if len(lines[at].split()) >= min_words}, 0
-    pairs = sorted(pairs)
-    for end in range(1, len(pairs) + 1):
-        if end == len(pairs) or pairs[end] != pairs[end - 1] + 1:
-            chunk = range(pairs[start], pairs[end - 1] + 2)
-            if sum(len(lines[at].split()) for at in chunk) >= min_words:
-                gone.update(chunk)
-            start = end
+    hashes = np.array([xxhash.xxh3_64_intdigest(line.encode("utf-8", "replace")) for line in lines], dtype=np.uint64)
+    words = np.concatenate([[0], np.cumsum([len(line.split()) for line in lines])])
+    ends = np.searchsorted(words, words[:-1] + min_words)
+    starts = np.searchsorted(words, words[1:] - min_words, side="right") - 1
+    forwards, backwards = np.flatnonzero(ends <= len(lines)), np.flatnonzero(starts >= 0)
+    spans = np.unique(np.concatenate([np.stack([forwards, ends[forwards]]), np.stack([starts[backwards], backwards + 1])],
+                                     axis=1), axis=1)
+    # Sums of line hashes times powers of an odd base give every chunk's polynomial by one subtraction.
+    steps = np.full((2, len(lines) + 1), [[_BASE], [pow(_BASE, -1, 2**64)]], dtype=np.uint64)
+    steps[:, 0] = 1
+    powers, inverse = np.cumprod(steps, axis=1, dtype=np.uint64)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers[:-1], dtype=np.uint64)])
+    first, end = spans
+    return first, end - first, mixed((sums[end] - sums[first]) * inverse[first])
+
+
+def without_runs(text: str, runs: list[dict]) -> tuple[str, int]:
+    """A text without the runs that equal their earlier place, and how many lines went.
+
+    Each run has its first line ``at``, and the earlier place's ``bytes``."""
+    lines, gone = text.split("\n"), set()
+    for run in runs:
+        earlier = run["bytes"].split("\n")
+        if lines[run["at"]:run["at"] + len(earlier)] == earlier:
+            gone.update(range(run["at"], run["at"] + len(earlier)))
     return "\n".join([line for at, line in enumerate(lines) if at not in gone]), len(gone)
 
 
+def _chunks(keyed: DataFrame, min_words: int) -> DataFrame:
+    """(key_id, key_text, at, span, chunk) of every text."""
+    names = ["key_id", "key_text", "at", "span", "chunk"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [chunks_of(text.as_py(), min_words) for text in batch.column(2)]
+            sizes = [len(at) for at, _, _ in found]
+            columns = [np.repeat(np.asarray(batch.column(key)), sizes) for key in (0, 1)]
+            columns += [np.concatenate([np.zeros(0, np.int64), *(part.view(np.int64) for part in parts)])
+                        for parts in zip(*found)] or [np.zeros(0, np.int64)] * 3
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], names)
+
+    return keyed.where("text IS NOT NULL").select("key_id", "key_text", "text").mapInArrow(
+        run, ", ".join(f"{name} long" for name in names))
+
+
+def _repeated_runs(chunks: DataFrame) -> DataFrame:
+    """Runs of lines that are repeated: (key_id, key_text, at, span, from_id, from_text, from_at).
+
+    Chunks that touch or overlap, here and at their earlier place alike, are one run."""
+    place = F.struct("key_id", "key_text", "at")
+    firsts = chunks.groupBy("chunk").agg(F.min(place).alias("first"), F.max(place).alias("last")).where(
+        "first != last").select("chunk", "first")
+    source = ["key_id", "key_text", "from_id", "from_text", "shift"]
+    copies = chunks.join(stored(firsts, "passage-firsts"), "chunk").where(place != F.col("first")).select(
+        "key_id", "key_text", "at", (F.col("at") + F.col("span")).alias("end"), F.col("first.key_id").alias("from_id"),
+        F.col("first.key_text").alias("from_text"), (F.col("at") - F.col("first.at")).alias("shift"))
+    order = Window.partitionBy(*source).orderBy("at", "end")
+    before = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    numbered = copies.withColumn("starts", F.coalesce((F.col("at") > before).cast("int"), F.lit(0))).withColumn(
+        "run", F.sum("starts").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    runs = numbered.groupBy(*source, "run").agg(F.min("at").alias("at"), F.max("end").alias("end"))
+    return runs.select("key_id", "key_text", "at", (F.col("end") - F.col("at")).alias("span"), "from_id", "from_text",
+                       (F.col("at") - F.col("shift")).alias("from_at"))
+
+
 def drop_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
-    """Remove repeated runs of one or more lines with ``min_words`` words or more.
+    """Remove runs of one or more lines, with ``min_words`` words or more, that occur earlier.
 
     Returns the columns of ``docs``, with ``text`` rewritten and ``n_chars``, where
-    present, counted anew, and adds ``removed_lines``. The first occurrence, by
-    doc_id and place, stays, also when the passage comes again in the same document. Rows with equal
-    doc_id and text are one document and treated alike; null texts stay null, and a
-    document that only repeats others keeps its row with an empty text. Lines end at
-    line feeds."""
+    present, counted anew, and adds ``removed_lines``. Earlier means a smaller doc_id, or a place
+    further up in the same document; where a passage overlaps its own repeat, one copy of its lines
+    stays. Rows with equal doc_id and text are one document and treated alike, rows without doc_id
+    come last; null texts stay null, and a document that only repeats others keeps its row with an
+    empty text. Lines end at line feeds, and words at white space."""
     prepare_text_work(docs.sparkSession)
     added = "removed_lines"
     key = ["key_id", "key_text"]
     # Under one struct, columns of the input cannot clash with those added here.
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
-                       F.col("text").cast("string").alias("text"))
-    keyed = rows.select("row", "text", F.coalesce("doc_id", F.lit(2**63 - 1)).alias("key_id"),
-                        F.xxhash64("text").alias("key_text"))
-    # A line of min_words words has as many characters, and blanks between them.
-    hashes = F.transform(F.split("text", "\n"), lambda line: F.struct(
-        F.xxhash64(line).alias("hash"), (F.char_length(line) >= 2 * min_words - 1).alias("long")))
-    rolled = keyed.where("text IS NOT NULL").select(*key, hashes.alias("lines")).select(*key, F.explode(F.expr("""concat(
-        transform(slice(lines, 1, size(lines) - 1), (line, at) ->
-            named_struct('at', at, 'span', 2, 'window', xxhash64(line.hash, lines[at + 1].hash))),
-        array_compact(transform(lines, (line, at) ->
-            if(line.long, named_struct('at', at, 'span', 1, 'window', line.hash), NULL))))""")).alias("w")).select(*key, "w.*")
-    windows = stored(rolled.distinct(), "passage-windows")
-    place = F.struct(*key, "at")
-    firsts = stored(windows.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("places"))
-                    .where("places > 1").select("window", "first"), "passage-firsts")
-    repeated = windows.join(broadcast_if_small(firsts), "window").groupBy(*key).agg(
-        F.collect_list(F.struct("at", "span", "window", (place == F.col("first")).alias("is_first"))).alias("windows"))
-    # Only the lines of repeated windows are compared, each with its first occurrence.
-    shown = stored(
-        keyed.select(*key, "text").join(broadcast_if_small(stored(repeated, "passage-places")), key)
-        .dropDuplicates(key).select(*key, F.split("text", "\n").alias("lines"), F.explode("windows").alias("w"))
-        .select(*key, "w.*", F.expr("array_join(slice(lines, w.at + 1, w.span), '\n')").alias("bytes")), "passage-bytes")
-    originals = shown.where("is_first").select("window", F.col("bytes").alias("original"))
-    copies = shown.where("NOT is_first").join(broadcast_if_small(stored(originals, "passage-originals")), "window")
-    confirmed = stored(copies.where("bytes = original").groupBy(*key).agg(
-        F.collect_list(F.when(F.col("span") == 2, F.col("at"))).alias("pairs"),
-        F.collect_list(F.when(F.col("span") == 1, F.col("at"))).alias("singles")), "passage-lines")
+    keyed = docs.select(F.struct("*").alias("row"), F.col("text").cast("string").alias("text"),
+                        F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("key_id")).withColumn(
+        "key_text", F.xxhash64("text"))
+    runs = stored(_repeated_runs(stored(_chunks(keyed, min_words), "passage-chunks")), "passage-runs")
+    place = ["from_id", "from_text", "from_at", "span"]
+    # Each earlier place is cut out of its text once, however many documents repeat it.
+    wanted = runs.select(*place).distinct().groupBy("from_id", "from_text").agg(
+        F.collect_list(F.struct("from_at", "span")).alias("places"))
+    texts = keyed.select(F.col("key_id").alias("from_id"), F.col("key_text").alias("from_text"), "text")
+    originals = texts.join(wanted, ["from_id", "from_text"]).dropDuplicates(["from_id", "from_text"]).select(
+        "from_id", "from_text", F.split("text", "\n").alias("lines"), F.explode("places").alias("place")).select(
+        "from_id", "from_text", "place.*",
+        F.expr("array_join(slice(lines, int(place.from_at) + 1, int(place.span)), '\n')").alias("bytes"))
+    repeats = runs.join(stored(originals, "passage-originals"), place).groupBy(*key).agg(
+        F.collect_list(F.struct("at", "bytes")).alias("runs"))
 
     @F.pandas_udf("text string, gone int")
-    def rewrite(texts: pd.Series, pairs: pd.Series, singles: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([(None, 0) if two is None else without_chunks(text, two.tolist(), one.tolist(), min_words)
-                             for text, two, one in zip(texts, pairs, singles)], columns=["text", "gone"])
+    def rewrite(texts: pd.Series, runs: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([(None, 0) if found is None else without_runs(text, found)
+                             for text, found in zip(texts, runs)], columns=["text", "gone"])
 
     # Texts without repeats do not travel to Python.
-    changed = rewrite(F.when(F.col("pairs").isNotNull(), F.col("text")), "pairs", "singles")
-    done = keyed.join(broadcast_if_small(confirmed), key, "left").withColumn("new", changed).select(
+    changed = rewrite(F.when(F.col("runs").isNotNull(), F.col("text")), "runs")
+    done = keyed.join(stored(repeats, "passage-repeats"), key, "left").withColumn("new", changed).select(
         "row", F.col("new.gone").alias(added), F.coalesce("new.text", "text").alias("text"))
     new = {"text": F.col("text"), "n_chars": F.char_length("text").cast("long")}
     return done.select(*[new.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns if c != added], added)

@@ -90,6 +90,7 @@ def token_pieces(docs: DataFrame, encoder: Callable[[], BatchEncoder], end_id: i
                                      piece.astype("<u4").tobytes(), task, int(seen[len(piece)])))
                         seen[len(piece)] += 1
                 yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows)], schema=schema)
+        encoder().forget()
 
     schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()),
                         ("doc_tokens", pa.int64()), ("ids", pa.binary()), ("task", pa.int64()), ("nth", pa.int64())])

@@ -153,6 +153,7 @@ def write_token_files(docs: DataFrame, path: str, encoder: Callable[[], BatchEnc
                     names, tokens, number, held = [], [], number + 1, 0
         if names:
             yield pa.RecordBatch.from_pydict({"file": [token_file(names, tokens, task, number)]})
+        encoder().forget()
 
     files = (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
              .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")

@@ -100,6 +100,33 @@ def test_touching_passages_are_judged_apart(spark):
     assert got == {1: long, 2: short, 3: short}
 
 
+def test_lines_repeated_in_different_places_are_no_repeated_passage(spark):
+    a, b, c = ("alpha " * 20, "beta " * 20, "gamma " * 20)
+    texts = [(1, f"{a}\n{b}"), (2, f"{b}\n{c}"), (3, f"{a}\n{b}\n{c}")]
+    got = {r.doc_id: r.text for r in line_chunks.drop_repeated_passages(_docs(spark, texts)).collect()}
+    assert got == dict(texts)
+
+
+def test_passages_match_brute_force(spark):
+    rng = random.Random(9)
+    passages = [[" ".join(_words(rng.randrange(10**6), rng.choice([0, 1, 8, 20, 70]))) for _ in range(rng.randint(1, 6))]
+                for _ in range(25)]
+    texts = [(i, [line for _ in range(rng.randint(1, 6)) for line in rng.choice(passages)[rng.randint(0, 1):]])
+             for i in range(60)]
+    earlier: dict[tuple, tuple] = {}
+    runs = [(doc_id, at, end) for doc_id, lines in texts for at in range(len(lines)) for end in range(at + 1, len(lines) + 1)
+            if sum(len(line.split()) for line in lines[at:end]) >= 50]
+    for doc_id, at, end in runs:
+        earlier.setdefault(tuple(texts[doc_id][1][at:end]), (doc_id, at))
+    want = {}
+    for doc_id, lines in texts:
+        gone = {k for i, at, end in runs if i == doc_id and earlier[tuple(lines[at:end])] != (i, at) for k in range(at, end)}
+        want[doc_id] = "\n".join(line for k, line in enumerate(lines) if k not in gone)
+    docs = _docs(spark, [(i, "\n".join(lines)) for i, lines in texts])
+    assert {r.doc_id: r.text for r in line_chunks.drop_repeated_passages(docs).collect()} == want
+    assert line_chunks.drop_repeated_passages(docs.where("false")).count() == 0
+
+
 def test_a_long_line_is_repeated_between_others(spark):
     line, short = "alpha beta " * 25, "gamma " * 49
     texts = [(1, f"one\n{line}\n{short}\nend"), (2, f"two\n{line}\nmiddle\n{short}"), (3, line), (4, short)]

@@ -75,6 +75,14 @@ def test_packing_places_every_token_once(spark):
     assert max(ends.values()) <= 256
 
 
+def test_a_very_long_run_of_blanks_is_packed_as_the_library_encodes_it(spark):
+    encoder = partial(ranked_encoder, tokenizer_path("byte_bpe_50k.json"))
+    text = "a" + " " * 5_000_000 + "b"
+    rows = packing.pack(spark.createDataFrame([(1, text)], "doc_id long, text string"), encoder, end_id=1).collect()
+    ids = b"".join(bytes(r.ids) for r in sorted(rows, key=lambda r: r.start))
+    assert ids == np.append(_ids("byte_bpe_50k.json", text), 1).astype("<u4").tobytes()
+
+
 @pytest.mark.parametrize("histogram", [{}, {8: 3}, {1: 1000}, {7: 5, 1: 3}, {5: 9, 4: 2, 3: 11, 1: 1}])
 def test_shortest_pack_first_fills_packs_without_overlap(histogram):
     taken: dict[int, list[tuple[int, int]]] = {}
