@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from newslens.llm.tables import prepare_text_work, stored
 from newslens.llm.word_hashes import mixed
+from newslens.operators.joins import broadcast_if_small
 
 _BASE = 0x9E3779B97F4A7C15
 
@@ -43,16 +44,10 @@ def chunks_of(text: str, min_words: int) -> tuple[np.ndarray, np.ndarray, np.nda
     return first, end - first, mixed((sums[end] - sums[first]) * inverse[first])
 
 
-def without_runs(text: str, runs: list[dict]) -> tuple[str, int]:
-    """A text without the runs that equal their earlier place, and how many lines went.
-
-    Each run has its first line ``at``, and the earlier place's ``bytes``."""
-    lines, gone = text.split("\n"), set()
-    for run in runs:
-        earlier = run["bytes"].split("\n")
-        if lines[run["at"]:run["at"] + len(earlier)] == earlier:
-            gone.update(range(run["at"], run["at"] + len(earlier)))
-    return "\n".join([line for at, line in enumerate(lines) if at not in gone]), len(gone)
+def without_runs(text: str, starts: list[int], spans: list[int]) -> tuple[str, int]:
+    """A text without some runs of lines, and how many lines went."""
+    gone = {line for at, span in zip(starts, spans) for line in range(at, at + span)}
+    return "\n".join([line for at, line in enumerate(text.split("\n")) if at not in gone]), len(gone)
 
 
 def _chunks(keyed: DataFrame, min_words: int) -> DataFrame:
@@ -72,15 +67,20 @@ def _chunks(keyed: DataFrame, min_words: int) -> DataFrame:
         run, ", ".join(f"{name} long" for name in names))
 
 
-def _repeated_runs(chunks: DataFrame) -> DataFrame:
+def _first_places(chunks: DataFrame) -> DataFrame:
+    """Where each chunk that has several places comes first: (chunk, first)."""
+    place = F.struct("key_id", "key_text", "at")
+    return chunks.groupBy("chunk").agg(F.min(place).alias("first"), F.max(place).alias("last")).where(
+        "first != last").select("chunk", "first")
+
+
+def _repeated_runs(chunks: DataFrame, firsts: DataFrame) -> DataFrame:
     """Runs of lines that are repeated: (key_id, key_text, at, span, from_id, from_text, from_at).
 
     Chunks that touch or overlap, here and at their earlier place alike, are one run."""
     place = F.struct("key_id", "key_text", "at")
-    firsts = chunks.groupBy("chunk").agg(F.min(place).alias("first"), F.max(place).alias("last")).where(
-        "first != last").select("chunk", "first")
     source = ["key_id", "key_text", "from_id", "from_text", "shift"]
-    copies = chunks.join(stored(firsts, "passage-firsts"), "chunk").where(place != F.col("first")).select(
+    copies = chunks.join(firsts, "chunk").where(place != F.col("first")).select(
         "key_id", "key_text", "at", (F.col("at") + F.col("span")).alias("end"), F.col("first.key_id").alias("from_id"),
         F.col("first.key_text").alias("from_text"), (F.col("at") - F.col("first.at")).alias("shift"))
     order = Window.partitionBy(*source).orderBy("at", "end")
@@ -108,27 +108,33 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     keyed = docs.select(F.struct("*").alias("row"), F.col("text").cast("string").alias("text"),
                         F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("key_id")).withColumn(
         "key_text", F.xxhash64("text"))
-    runs = stored(_repeated_runs(stored(_chunks(keyed, min_words), "passage-chunks")), "passage-runs")
-    place = ["from_id", "from_text", "from_at", "span"]
-    # Each earlier place is cut out of its text once, however many documents repeat it.
-    wanted = runs.select(*place).distinct().groupBy("from_id", "from_text").agg(
-        F.collect_list(F.struct("from_at", "span")).alias("places"))
-    texts = keyed.select(F.col("key_id").alias("from_id"), F.col("key_text").alias("from_text"), "text")
-    originals = texts.join(wanted, ["from_id", "from_text"]).dropDuplicates(["from_id", "from_text"]).select(
-        "from_id", "from_text", F.split("text", "\n").alias("lines"), F.explode("places").alias("place")).select(
-        "from_id", "from_text", "place.*",
-        F.expr("array_join(slice(lines, int(place.from_at) + 1, int(place.span)), '\n')").alias("bytes"))
-    repeats = runs.join(stored(originals, "passage-originals"), place).groupBy(*key).agg(
-        F.collect_list(F.struct("at", "bytes")).alias("runs"))
+    chunks = stored(_chunks(keyed, min_words), "passage-chunks")
+    firsts = stored(_first_places(chunks), "passage-firsts")
+    runs = stored(_repeated_runs(chunks, firsts), "passage-runs", replaces=chunks)
+    # The lines of every run and of its earlier place are cut out of their texts, and nothing else.
+    here, there = runs.select(*key, "at", "span"), runs.select(
+        F.col("from_id").alias("key_id"), F.col("from_text").alias("key_text"), F.col("from_at").alias("at"), "span")
+    places = stored(here.union(there).distinct().groupBy(*key).agg(F.collect_list(F.struct("at", "span")).alias("places")),
+                    "passage-places")
+    shown = stored(keyed.select(*key, "text").join(broadcast_if_small(places), key).select(
+        *key, F.split("text", "\n").alias("lines"), F.explode("places").alias("place")).select(
+        *key, "place.*", F.expr("array_join(slice(lines, int(place.at) + 1, int(place.span)), '\n')").alias("bytes")),
+        "passage-bytes")
+    place = [*key, "at", "span"]
+    earlier = shown.groupBy(*place).agg(F.first("bytes").alias("original")).withColumnsRenamed(
+        {"key_id": "from_id", "key_text": "from_text", "at": "from_at"})
+    equal = shown.join(runs, place).join(earlier, ["from_id", "from_text", "from_at", "span"]).where("bytes = original")
+    confirmed = stored(equal.select(*place).distinct().groupBy(*key).agg(
+        F.collect_list("at").alias("starts"), F.collect_list("span").alias("spans")), "passage-lines", replaces=shown)
 
     @F.pandas_udf("text string, gone int")
-    def rewrite(texts: pd.Series, runs: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([(None, 0) if found is None else without_runs(text, found)
-                             for text, found in zip(texts, runs)], columns=["text", "gone"])
+    def rewrite(texts: pd.Series, starts: pd.Series, spans: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([(None, 0) if at is None else without_runs(text, at.tolist(), span.tolist())
+                             for text, at, span in zip(texts, starts, spans)], columns=["text", "gone"])
 
-    # Texts without repeats do not travel to Python.
-    changed = rewrite(F.when(F.col("runs").isNotNull(), F.col("text")), "runs")
-    done = keyed.join(stored(repeats, "passage-repeats"), key, "left").withColumn("new", changed).select(
+    # Texts without repeats do not travel to Python, and none travels again for a filter on the result.
+    changed = rewrite.asNondeterministic()(F.when(F.col("starts").isNotNull(), F.col("text")), "starts", "spans")
+    done = keyed.join(broadcast_if_small(confirmed), key, "left").withColumn("new", changed).select(
         "row", F.col("new.gone").alias(added), F.coalesce("new.text", "text").alias("text"))
     new = {"text": F.col("text"), "n_chars": F.char_length("text").cast("long")}
     return done.select(*[new.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns if c != added], added)

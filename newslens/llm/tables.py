@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from newslens.session import run_folder, ship_package
+from newslens.session import remove_own_folder, run_folder, ship_package
 
 
 BATCH_BYTES = "8m"
@@ -26,11 +26,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, replaces: DataFrame | None = None) -> DataFrame:
     """Write a table under the shared checkpoint folder and read it back.
 
     The result has no lineage to recompute when an executor is lost, and its
-    planned size is its true size."""
+    planned size is its true size. ``replaces``, an earlier table that this function
+    returned, is deleted then; nothing may read it any more."""
     path = run_folder(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    if replaces is not None:
+        remove_own_folder(df.sparkSession, replaces.stored_in)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    table.stored_in = path
+    return table
