@@ -58,7 +58,7 @@ def tokenize_keep_empty(c) -> Column:
     list of one empty token, and null stays null.
     """
     c = _col(c)
-    trimmed = F.regexp_replace(c, WS + "+$", "")
+    trimmed = F.regexp_replace(c, WS + r"+\z", "")
     return (F.when(c.isNull(), F.lit(None))
             .when(c == "", F.array(F.lit("")))
             .when(trimmed == "", F.array().cast("array<string>"))
@@ -77,12 +77,12 @@ def remove_stop_words(tokens, stop_words: list[str]) -> Column:
 def is_blank(c) -> Column:
     """Null, empty, or only white space."""
     c = _col(c)
-    return c.isNull() | F.regexp_like(c, F.lit(r"^\s*$"))
+    return c.isNull() | F.regexp_like(c, F.lit(r"^\s*\z"))
 
 
 def collection_key(c) -> Column:
     """A source collection's name: outer white space trimmed, lower-cased."""
-    return F.lower(F.regexp_replace(_col(c), r"^\s+|\s+$", ""))
+    return F.lower(F.regexp_replace(_col(c), r"^\s+|\s+\z", ""))
 
 
 def null_token_to_null(c) -> Column:

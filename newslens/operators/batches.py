@@ -7,7 +7,7 @@ inference or per-file actions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newslens.functions.text import is_blank
@@ -81,10 +81,17 @@ def manifest_records(manifest: DataFrame, lines: DataFrame) -> DataFrame:
     return good_records(lines.join(listed, "file_name", "left_semi"))
 
 
-def usable_records(manifest: DataFrame, lines: DataFrame) -> DataFrame:
-    """Records of batches whose status is ok; the rest are skipped."""
-    ok = batch_status(manifest, lines).where(F.col("status") == STATUS_OK).select("file_name")
-    return good_records(lines.join(ok, "file_name", "left_semi"))
+def usable_records(manifest: DataFrame, lines: DataFrame, required_key: str = "Summary") -> DataFrame:
+    """Records of batches whose status is ok; the rest are skipped.
+
+    Such a batch is present and has a record with the required key, which a window over
+    each file's decoded lines tells, so every line is decoded once."""
+    present = manifest.where(F.col("size_bytes").isNotNull()).select("file_name").distinct()
+    decoded = landed_records(lines, keep_object=True).withColumn(
+        "_has_key", ~F.col("corrupt") & F.map_contains_key("_obj", required_key)).drop("_obj", "line")
+    usable = decoded.withColumn("_usable", F.max("_has_key").over(Window.partitionBy("file_name")))
+    return usable.where(F.col("_usable") & ~F.col("corrupt")).drop("_usable", "_has_key").join(
+        present, "file_name", "left_semi")
 
 
 def manifest_size_check(manifest: DataFrame, lines: DataFrame) -> DataFrame:

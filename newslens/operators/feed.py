@@ -99,16 +99,18 @@ def partition_summary(messages: DataFrame) -> DataFrame:
 def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     """Per consumer group and partition: committed offset, newest offset, unconsumed messages.
 
-    Every group is paired with each partition of the topics it commits on
-    (an equi-join on the topic of two small aggregates). Each message is
-    then matched to its partition's commit points through a hash join on
-    the partition, one row per group reading that partition."""
+    Every group is paired with each partition that has messages, whether or
+    not it ever committed there. Each message is then matched to its
+    partition's commit points through a hash join on the partition, one row
+    per group."""
     msgs = distinct_messages(messages)
+    # One row per partition, each with the list of all groups.
+    groups = commits.agg(F.collect_set("group_id").alias("_groups"))
     partitions = msgs.groupBy("topic", "partition").agg(F.max("offset").alias("latest_offset"))
     committed = commits.groupBy("group_id", "topic", "partition").agg(
         F.max("committed_offset").alias("committed_offset"))
-    groups = commits.select("group_id", "topic").distinct()
-    points = (groups.join(partitions, "topic")
+    points = (partitions.crossJoin(F.broadcast(groups)).select("topic", "partition", "latest_offset",
+                                                               F.explode("_groups").alias("group_id"))
               .join(committed, ["group_id", "topic", "partition"], "left"))
     pending = (msgs.join(broadcast_if_small(points.select("group_id", "topic", "partition", "committed_offset")),
                          ["topic", "partition"])

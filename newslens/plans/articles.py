@@ -11,13 +11,13 @@ from newslens.operators.approx import distinct_estimate
 from newslens.operators.cleaning import dedupe, drop_incomplete
 from newslens.operators.joins import spread
 from newslens.operators.reports import mean_sentiment
-from newslens.operators.sentiment import score_sentiment
+from newslens.operators.sentiment import normalise_summary, score_sentiment, score_texts
 from newslens.operators.words import explode_words, top_words_per_group, word_counts
 from newslens.sources.messages import articles_to_messages
 from newslens.plans.ingest import ChunkPublisher, sent_report
 from newslens.plans.landed import VERDICT_SQL, compound_sql
 from newslens.session import run_folder
-from newslens.sources.sinks import read_jsonl, write_jsonl
+from newslens.sources.sinks import export_csv, read_csv_export, read_jsonl, write_jsonl
 from newslens.sources.tables import read_table
 
 
@@ -53,6 +53,24 @@ def id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.id_conflicts(_articles(spark, data_dir))
 
 
+EXPORTED_SCHEMA = "row_index bigint, id string, content string, summary string, dataset string, sentiment_score double"
+
+
+def export_scored_articles(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                           single_file: bool = False) -> DataFrame:
+    """Every row of the article CSV with its summary's sentiment score, as headed CSV files, read back.
+
+    Texts are written as they are; nulls, empty and blank texts stay three different things. There
+    are as many files as the data needs, or one on request; a run replaces the last export."""
+    path = f"{out_dir or run_folder(spark, 'export_scored_articles')}/scored_articles"
+    columns = [c.split()[0] for c in EXPORTED_SCHEMA.split(", ")]
+    rows = spread(_articles(spark, data_dir).withColumn("_row", F.monotonically_increasing_id()))
+    scored = score_texts(rows, ["_row"], {"sentiment_score": normalise_summary("summary")},
+                         read_table(spark, data_dir, "lexicon"), carry_cols=columns[:-1])
+    export_csv(scored.select(columns), path, single_file)
+    return read_csv_export(spark, path, EXPORTED_SCHEMA)
+
+
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing-value profile per column."""
     return P.null_profile(_articles(spark, data_dir))

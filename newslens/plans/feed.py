@@ -100,10 +100,10 @@ FROM p WHERE prev_max > "timestamp"
 CONSUMER_LAG_SQL = f"""
 WITH m AS ({_MESSAGES_SQL}),
 parts AS (SELECT topic, "partition", max("offset") AS latest_offset FROM m GROUP BY ALL),
-groups AS (SELECT DISTINCT group_id, topic FROM consumer_commits),
+groups AS (SELECT DISTINCT group_id FROM consumer_commits),
 c AS (SELECT group_id, topic, "partition", max(committed_offset) AS committed_offset FROM consumer_commits GROUP BY ALL),
 pts AS (SELECT g.group_id, p.topic, p."partition", p.latest_offset, c.committed_offset
-        FROM groups g JOIN parts p ON g.topic = p.topic
+        FROM groups g CROSS JOIN parts p
         LEFT JOIN c ON c.group_id = g.group_id AND c.topic = p.topic AND c."partition" = p."partition")
 SELECT pts.group_id, pts."partition", pts.committed_offset, pts.latest_offset,
        (SELECT count(*) FROM m WHERE m.topic = pts.topic AND m."partition" = pts."partition"

@@ -8,11 +8,13 @@ frame to a broker instead.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newslens.session import run_folder
-from newslens.sources.csv_articles import wait_for_files
+from newslens.sources.csv_articles import in_reading_order, stream_articles_csv, wait_for_files
 from newslens.sources.messages import articles_to_messages
 from newslens.sources.tables import stream_table, table_path
 from newslens.streaming.landing import number_batches
@@ -25,15 +27,15 @@ CHUNK_ROWS = 1_000
 class ChunkPublisher:
     """``foreachBatch`` body: publish the epoch's rows and count them per chunk of 1,000."""
 
-    def __init__(self, out_dir: str, chunk_rows: int = CHUNK_ROWS):
-        self.out_dir, self.chunk_rows = out_dir, chunk_rows
+    def __init__(self, out_dir: str, chunk_rows: int = CHUNK_ROWS, carry: Sequence[str] = ()):
+        self.out_dir, self.chunk_rows, self.carry = out_dir, chunk_rows, list(carry)
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        batch = batch.persist()
+        batch = in_reading_order(batch).persist()
         try:
             numbered, _ = number_batches(batch, 1, self.chunk_rows)
             numbered = numbered.persist()
-            write_epoch(articles_to_messages(numbered), f"{self.out_dir}/topic", epoch_id)
+            write_epoch(articles_to_messages(numbered, carry=self.carry), f"{self.out_dir}/topic", epoch_id)
             report = numbered.groupBy(F.col("batch_id").alias("chunk")).agg(F.count("*").alias("n_sent"))
             write_epoch(report, f"{self.out_dir}/sent", epoch_id)
             numbered.unpersist()
@@ -41,9 +43,9 @@ class ChunkPublisher:
             batch.unpersist()
 
 
-def publish_stream(articles: DataFrame, out_dir: str) -> None:
-    """Publish a stream of article rows to the topic folder until drained."""
-    drain(articles, f"{out_dir}/_checkpoint", foreach_batch=ChunkPublisher(out_dir))
+def publish_stream(articles: DataFrame, out_dir: str, carry: Sequence[str] = ()) -> None:
+    """Publish a stream of article rows to the topic folder until drained, with the columns ``carry`` beside them."""
+    drain(articles, f"{out_dir}/_checkpoint", foreach_batch=ChunkPublisher(out_dir, carry=carry))
 
 
 def sent_report(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -58,11 +60,11 @@ def watch_folder_and_publish(spark: SparkSession, folder: str, out_dir: str, pok
     """Wait for article CSV files in ``folder`` and publish each arriving file once.
 
     Returns False when no file arrived before the timeout. Restarting with
-    the same ``out_dir`` publishes only files not read before."""
-    from newslens.sources.csv_articles import stream_articles_csv
+    the same ``out_dir`` publishes only files not read before. Each message keeps
+    its file's name and its place in the reading order beside it."""
     if not wait_for_files(spark, f"{folder.rstrip('/')}/*", poke_seconds, timeout_seconds):
         return False
-    publish_stream(stream_articles_csv(spark, folder, max_files_per_trigger=1), out_dir)
+    publish_stream(stream_articles_csv(spark, folder), out_dir, carry=["file_name", "read_order"])
     return True
 
 

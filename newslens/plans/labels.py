@@ -9,13 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newslens.functions.text import collection_key
+from newslens.functions.text import collection_key, utc_date
 from newslens.operators import batches as B
 from newslens.operators.labels import (ScorerFactory, cue_factory, label_list,
                                        label_scores_long, score_labels, top_label)
-from newslens.operators.joins import spread
-from newslens.operators.sentiment import normalise_summary
-from newslens.plans.landed import scored_batches
+from newslens.operators.joins import broadcast_if_small, spread
+from newslens.operators.reports import mean_sentiment
+from newslens.operators.sentiment import normalise_summary, score_sentiment
+from newslens.operators.topics import cue_topics, topic_cues
+from newslens.plans.landed import SCORE_SENTIMENT_SQL, VERDICT_SQL, WS_CLASS, scored_batches
 from newslens.session import run_folder
 from newslens.sources.sinks import read_jsonl, write_batches
 from newslens.sources.tables import read_table
@@ -43,6 +45,21 @@ def cue_label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
                                                  F.avg("score").alias("mean_score"))
 
 
+def cue_topic_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tone of the news per topic and day of its batch file, topics assigned by cue words.
+
+    Articles without a topic form a group of their own; those whose batch has no file time are left out."""
+    recs = B.good_records(spread(read_table(spark, data_dir, "batch_lines"))).select("batch_id", "line_no", "summary")
+    keys = ["batch_id", "line_no"]
+    scored = score_sentiment(recs, keys, "summary", read_table(spark, data_dir, "lexicon"))
+    cues = topic_cues(read_table(spark, data_dir, "label_sets"), read_table(spark, data_dir, "label_cues"), TOPICS)
+    topics = cue_topics(scored, keys, "summary", cues, carry_cols=["sentiment_score"])
+    days = read_table(spark, data_dir, "batch_manifest").where("modified_at IS NOT NULL").select(
+        F.col("batch_no").alias("batch_id"), utc_date("modified_at").alias("day"))
+    return mean_sentiment(topics.join(broadcast_if_small(days), "batch_id"), ["day", "topic"]).withColumnRenamed(
+        "n_rows", "n_records")
+
+
 LABELLED_SCHEMA = "line_no int, summary string, scores map<string,double>, error string, batch_id bigint"
 
 
@@ -96,3 +113,20 @@ def dominant_emotion_by_dataset(spark: SparkSession, data_dir: str, scorer_facto
     labelled = score_labels(rows, ["_row", "dataset"], "summary", labels, scorer_factory)
     tops = labelled.select("dataset", top_label().alias("emotion")).where(F.col("emotion").isNotNull())
     return tops.groupBy("dataset", "emotion").agg(F.count("*").alias("n_articles"))
+
+
+# ---------------------------------------------------------------- the same result in SQL (DuckDB)
+
+CUE_TOPIC_SENTIMENT_SQL = f"""
+WITH s AS ({SCORE_SENTIMENT_SQL}),
+t AS (SELECT batch_id, line_no, unnest(regexp_split_to_array(summary, '{WS_CLASS}+')) AS word FROM s),
+h AS (SELECT batch_id, line_no, label, any_value(position) AS position, count(*) AS hits
+      FROM t JOIN label_cues ON cue = word JOIN label_sets USING (label) WHERE set_name = 'topics'
+      GROUP BY batch_id, line_no, label),
+best AS (SELECT batch_id, line_no, arg_min(label, (-hits, position)) AS topic FROM h GROUP BY batch_id, line_no),
+d AS (SELECT CAST(modified_at AT TIME ZONE 'UTC' AS DATE) AS day, topic, sentiment_score
+      FROM s LEFT JOIN best USING (batch_id, line_no) JOIN batch_manifest ON batch_no = batch_id
+      WHERE modified_at IS NOT NULL),
+m AS (SELECT day, topic, count(*) AS n_records, avg(sentiment_score) AS mean_score FROM d GROUP BY day, topic)
+SELECT day, topic, n_records, mean_score, {VERDICT_SQL.format(m="mean_score")} AS verdict FROM m
+"""

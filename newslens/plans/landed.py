@@ -319,18 +319,23 @@ def clean_landed_batches(spark: SparkSession, data_dir: str, out_dir: str | None
 def run_scoring(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, DataFrame]:
     """Score every usable batch and write one JSON-lines output per batch.
 
-    The batch check is written first (``status``) and read back, so the
-    scoring pass only semi-joins the small table of usable files.
+    Lines are decoded once, into a scratch table that the batch check
+    (``status``) and the scoring both read.
     ``scored/batch_id=N`` holds line_no, summary and sentiment_score; a
     rerun replaces only the batches it scores. Batches left out are in
     ``status`` with their reason."""
-    lines = _lines(spark, data_dir)
-    write_jsonl(B.batch_status(_manifest(spark, data_dir), lines), f"{out_dir}/status")
+    decoded = B.landed_records(_lines(spark, data_dir), keep_object=True).select(
+        "batch_id", "line_no", "summary", "corrupt", "file_name", F.map_contains_key("_obj", "Summary").alias("_has_key"))
+    scratch = f"{out_dir}/_decoded-{uuid.uuid4().hex}"
+    decoded.write.mode("errorifexists").parquet(scratch)
+    decoded = spark.read.parquet(scratch)
+    write_jsonl(B.status_of_records(_manifest(spark, data_dir), decoded), f"{out_dir}/status")
     status = read_jsonl(spark, f"{out_dir}/status", B.STATUS_SCHEMA)
     usable = status.where(F.col("status") == B.STATUS_OK).select("file_name")
-    recs = B.good_records(lines.join(broadcast_if_small(usable), "file_name", "left_semi"))
+    recs = decoded.where(~F.col("corrupt")).join(broadcast_if_small(usable), "file_name", "left_semi")
     scored = score_sentiment(recs, ["batch_id", "line_no"], "summary", read_table(spark, data_dir, "lexicon"))
     write_batches(scored.select("batch_id", "line_no", "summary", "sentiment_score"), f"{out_dir}/scored")
+    remove_own_folder(spark, scratch)
     # The folder may hold batches of earlier runs; only this run's are returned.
     done = status.where(F.col("status") == B.STATUS_OK).select(F.col("batch_no").alias("batch_id"))
     return {"scored": read_jsonl(spark, f"{out_dir}/scored", SCORED_SCHEMA).join(
@@ -348,12 +353,16 @@ def export_combined_scores(spark: SparkSession, data_dir: str, out_dir: str | No
     """All usable batches' normalised summaries and scores in one headed CSV file.
 
     Nothing is written when no batch qualifies; the export is read back."""
-    path = f"{out_dir or run_folder(spark, 'export_combined_scores')}/combined_scores"
-    scored = scored_batches(spark, data_dir).select("summary", "sentiment_score")
-    if scored.isEmpty():
-        return spark.createDataFrame([], EXPORT_SCHEMA)
-    export_csv(scored, path)
-    return read_csv_export(spark, path, EXPORT_SCHEMA)
+    out = out_dir or run_folder(spark, "export_combined_scores")
+    path, scratch = f"{out}/combined_scores", f"{out}/_scored-{uuid.uuid4().hex}"
+    # Scored by all tasks, then copied into the one file by a single one.
+    scored_batches(spark, data_dir).select("summary", "sentiment_score").write.parquet(scratch)
+    scored = spark.read.schema(EXPORT_SCHEMA).parquet(scratch)
+    empty = scored.isEmpty()
+    if not empty:
+        export_csv(scored, path)
+    remove_own_folder(spark, scratch)
+    return spark.createDataFrame([], EXPORT_SCHEMA) if empty else read_csv_export(spark, path, EXPORT_SCHEMA)
 
 
 EXPORT_SCHEMA = "summary string, sentiment_score double"
@@ -452,6 +461,21 @@ stops AS (SELECT DISTINCT lower(word) AS w FROM stop_words WHERE list_name IN ('
 """
 
 
+# Complete articles under the first place of their copies (c), and their body words without stop words (w).
+WORDS_OF_SQL = ("unnest(regexp_split_to_array(lower(regexp_replace({text}, '[^A-Za-z0-9 \\t\\n\\x0B\\f\\r]', '', 'g')), "
+                f"'{WS_CLASS}+'))")
+ARTICLE_WORDS_SQL = f"""
+WITH r AS ({LANDED_RECORDS_SQL}),
+g AS (SELECT min((batch_id, line_no)) AS place, row_index, id, content, summary, dataset FROM r WHERE NOT corrupt
+      GROUP BY row_index, id, content, summary, dataset),
+c AS (SELECT place[1] AS batch_id, place[2] AS line_no, content FROM g WHERE row_index IS NOT NULL AND id IS NOT NULL
+        AND content IS NOT NULL AND summary IS NOT NULL AND dataset IS NOT NULL),
+stops AS (SELECT DISTINCT lower(word) AS w FROM stop_words WHERE list_name IN ('english', 'extras')),
+w AS (SELECT * FROM (SELECT batch_id, line_no, {WORDS_OF_SQL.format(text="content")} AS word FROM c)
+      WHERE word <> '' AND word NOT IN (SELECT w FROM stops))
+"""
+
+
 def _word_count_sql(column: str) -> str:
     return _WORDS_SQL + f""",
 t AS (SELECT unnest(regexp_split_to_array(lower(regexp_replace({column}, '[^A-Za-z0-9 \\t\\n\\x0B\\f\\r]', '', 'g')),

@@ -8,6 +8,8 @@ transport is any Structured Streaming source or sink that carries a binary
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +19,8 @@ from newslens.sources.records import RECORD_KEYS, decode_records, message_text
 ARTICLE_TOPIC = "news_topic"
 
 
-def encode_articles(df: DataFrame) -> DataFrame:
-    """Rows with article columns to a binary JSON ``value``; nulls written as JSON null.
+def encode_articles(df: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Rows with article columns to a binary JSON ``value``, beside the columns ``carry``; nulls written as JSON null.
 
     String cells equal to a CSV null token (``NA``, ``NaN``, ``null``, ...)
     become null first, as a CSV reader with pandas defaults would read them."""
@@ -27,13 +29,13 @@ def encode_articles(df: DataFrame) -> DataFrame:
         col = F.col(name) if name == "row_index" else null_token_to_null(F.col(name))
         fields.append(col.alias(key))
     value = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).cast("binary")
-    return df.select(value.alias("value"))
+    return df.select(*carry, value.alias("value"))
 
 
-def articles_to_messages(df: DataFrame, topic: str = ARTICLE_TOPIC) -> DataFrame:
-    """Article rows as unkeyed messages ``(topic, key, value)``."""
-    return encode_articles(df).select(F.lit(topic).alias("topic"), F.lit(None).cast("binary").alias("key"),
-                                      "value")
+def articles_to_messages(df: DataFrame, topic: str = ARTICLE_TOPIC, carry: Sequence[str] = ()) -> DataFrame:
+    """Article rows as unkeyed messages ``(topic, key, value)``, followed by the columns ``carry``."""
+    return encode_articles(df, carry).select(F.lit(topic).alias("topic"), F.lit(None).cast("binary").alias("key"),
+                                             "value", *carry)
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:

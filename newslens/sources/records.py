@@ -10,7 +10,7 @@ JVM: a malformed text gives a null map, and the map also tells a present
 key holding null apart from an absent key. Spark's parser renders a bare
 ``NaN`` as the five characters ``"NaN"``; the same text also comes from a
 JSON string with escaped quotes, so in a text that has any the field is
-re-read as a double to tell the two apart.
+re-read as a double to tell the two apart. A bare infinity makes a text corrupt.
 """
 
 from __future__ import annotations
@@ -30,8 +30,8 @@ RECORD_COLUMNS = tuple(name for name, _ in RECORD_KEYS)
 PAYLOAD_COLUMNS = ("content", "summary", "dataset")
 
 _BARE_NAN_TEXT = '"NaN"'
-# Bare infinities, which are no JSON either, and which no writer of this feed emits.
-_BARE_INFINITIES = tuple(f'"{sign}{word}"' for sign in ("", "+", "-") for word in ("Infinity", "INF"))
+# What the parser reads as bare infinities; they are no JSON either, and no writer of this feed emits them.
+_INFINITIES = ("Infinity", "INF")
 
 
 def json_object(text: Column) -> Column:
@@ -41,9 +41,19 @@ def json_object(text: Column) -> Column:
     otherwise stop after a first object and ignore what follows it."""
     listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>",
                          {"allowSingleQuotes": "false"})
-    infinite = F.exists(F.map_values(F.get(listed, F.lit(0))), lambda value: value.isin(*_BARE_INFINITIES))
     one = (F.size(listed) == 1) & F.regexp_like(text, F.lit(r"\}\s*\z"))
-    return F.when(one & ~(F.coalesce(infinite, F.lit(False)) & ~_has_escaped_quote(text)), F.get(listed, F.lit(0)))
+    return F.when(one & ~_has_bare_infinity(text), F.get(listed, F.lit(0)))
+
+
+def _has_bare_infinity(text: Column) -> Column:
+    """True where a valid text holds an infinity outside of strings, at any depth.
+
+    With a letter more, such a token is no longer valid; inside a string the letter does no harm."""
+    marked, found = text, F.lit(False)
+    for word in _INFINITIES:
+        marked, found = F.replace(marked, F.lit(word), F.lit(f"{word}_")), found | text.contains(word)
+    return found & F.from_json(F.concat(F.lit("["), marked, F.lit("]")), "array<map<string,string>>",
+                               {"allowSingleQuotes": "false"}).isNull()
 
 
 def _has_escaped_quote(text: Column) -> Column:

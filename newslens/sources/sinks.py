@@ -8,16 +8,16 @@ writes and leaves every other batch's output as it stands.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ssXXX"}
-# A CSV layout that round-trips text exactly: outer spaces kept, the empty
-# string as a quoted empty field and null as the marker \N, because a CSV
-# reader folds an unquoted empty field and a quoted one into the same null.
-CSV_NULL_MARKER = "\\N"
+# A CSV layout that round-trips text exactly: outer spaces kept, null as a field
+# with nothing in it and the empty string as a pair of quotes.
 CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "ignoreLeadingWhiteSpace": "false",
-               "ignoreTrailingWhiteSpace": "false", "nullValue": CSV_NULL_MARKER}
+               "ignoreTrailingWhiteSpace": "false", "nullValue": "", "emptyValue": '""'}
 
 
 def write_jsonl(df: DataFrame, path: str) -> None:
@@ -55,7 +55,9 @@ def export_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read a CSV written by :func:`export_csv` back, nulls and empty strings distinct."""
-    opts = dict(CSV_OPTIONS)
-    opts["multiLine"] = "true"
-    return spark.read.schema(schema).options(**opts).csv(path)
+    """Read a CSV written by :func:`export_csv` back, nulls and empty strings distinct.
+
+    The reader turns an empty field into a text of its own and texts equal to that into nulls;
+    a random text makes sure that no field has it."""
+    reading = {"multiLine": "true", "lineSep": "\n", "nullValue": f"null-{uuid.uuid4().hex}", "emptyValue": ""}
+    return spark.read.schema(schema).options(**CSV_OPTIONS | reading).csv(path)

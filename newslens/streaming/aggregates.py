@@ -9,16 +9,24 @@ hour however late it arrives.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from newslens.functions.text import collection_key
 from newslens.operators.feed import is_corrupt_value
+from newslens.operators.history import payload_digest
 from newslens.operators.joins import broadcast_if_small
 from newslens.operators.words import content_words, stop_word_table
+from newslens.session import ship_package
+from newslens.sources.records import PAYLOAD_COLUMNS
 from newslens.streaming.landing import MESSAGE_KEY, decoded_stream
 
 WINDOW = "1 hour"
+PAYLOAD_SCHEMA = "content string, summary string, dataset string, partition int, first_offset bigint"
 
 
 def messages_per_hour(messages: DataFrame) -> DataFrame:
@@ -49,11 +57,27 @@ def word_counts(messages: DataFrame, stop_words: DataFrame) -> DataFrame:
 
 
 def first_payloads(messages: DataFrame) -> DataFrame:
-    """Each complete payload once, with the earliest message (time, partition, offset) carrying it."""
+    """Each complete payload once, with the earliest message (time, partition, offset) carrying it.
+
+    The state keeps a digest and a message position per payload, not its text. A payload is put out
+    when it first arrives, and again only if an earlier message that carries it arrives later."""
     records = decoded_stream(messages).where(
         ~F.col("corrupt") & F.col("content").isNotNull() & F.col("summary").isNotNull() & F.col("dataset").isNotNull())
-    first = F.min(F.struct("timestamp", "partition", "offset"))
-    return (records.groupBy("content", "summary", "dataset").agg(first.alias("_first"))
-            .select("content", "summary", "dataset", F.col("_first.partition").alias("partition"),
-                    F.col("_first.offset").alias("first_offset")))
+    rows = records.select(payload_digest().alias("digest"), F.unix_micros("timestamp").alias("micros"), "partition",
+                          F.col("offset").alias("first_offset"), *PAYLOAD_COLUMNS)
+    ship_package(messages.sparkSession)
+    return rows.groupBy("digest").applyInPandasWithState(
+        _first_of_payload, PAYLOAD_SCHEMA, "micros long, partition int, first_offset long", "update",
+        GroupStateTimeout.NoTimeout)
+
 
+def _first_of_payload(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    place, found = ["micros", "partition", "first_offset"], None
+    for batch in batches:
+        best = batch.sort_values(place).head(1)
+        if found is None or tuple(best[place].iloc[0]) < tuple(found[place].iloc[0]):
+            found = best
+    first = tuple(int(value) for value in found[place].iloc[0])
+    if not state.exists or first < state.get:
+        state.update(first)
+        yield found[[*PAYLOAD_COLUMNS, "partition", "first_offset"]]

@@ -35,7 +35,7 @@ LANDED_KEYS = (("row_index", "Unnamed: 0"), ("id", "ID"), ("content", "Content")
                ("dataset", "Dataset"))
 LANDED_FILE_SCHEMA = ("partition int, offset bigint, `Unnamed: 0` bigint, `ID` string, `Content` string, "
                       "`Summary` string, `Dataset` string, corrupt_record string, batch_id bigint")
-LOG_SCHEMA = "epoch bigint, first_batch bigint, n_batches bigint, n_records bigint"
+LOG_SCHEMA = "first_batch bigint, n_batches bigint, n_records bigint"
 COMMIT_SCHEMA = "group_id string, topic string, partition int, committed_offset bigint, committed_at timestamp"
 _ROW_MASK = (1 << 33) - 1
 
@@ -50,11 +50,12 @@ def decoded_stream(messages: DataFrame) -> DataFrame:
 
 
 def _previous_batches(spark: SparkSession, log_path: str, epoch_id: int) -> int:
-    if not path_exists(spark, log_path):
+    """The last batch number before a micro-batch, from the log entry of the one before it alone."""
+    entry = f"{log_path}/epoch={epoch_id - 1}"
+    if not path_exists(spark, entry):
         return 0
-    log = spark.read.schema(LOG_SCHEMA).json(log_path)
-    row = log.where(F.col("epoch") < epoch_id).agg(F.max(F.col("first_batch") + F.col("n_batches") - 1)).first()
-    return int(row[0] or 0)
+    last = spark.read.schema(LOG_SCHEMA).json(entry).first()
+    return last["first_batch"] + last["n_batches"] - 1
 
 
 def number_batches(batch: DataFrame, first_batch: int, max_records: int = MAX_RECORDS,
@@ -119,8 +120,8 @@ class BatchLander:
                                 F.lit(now).alias("committed_at"), F.lit(int(epoch_id)).alias("epoch"))
                  .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("epoch")
                  .json(f"{self.out_dir}/commits"))
-            log = spark.createDataFrame([(int(epoch_id), first, n_batches, n_records)], LOG_SCHEMA)
-            log.write.mode("append").json(log_path)
+            log = spark.createDataFrame([(first, n_batches, n_records)], LOG_SCHEMA)
+            log.write.mode("overwrite").json(f"{log_path}/epoch={epoch_id}")
         finally:
             batch.unpersist()
 

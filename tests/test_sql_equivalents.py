@@ -7,6 +7,8 @@ import pytest
 from sql_check import compare, duckdb_rows, spark_rows
 from newslens.plans import articles as A
 from newslens.plans import feed as FD
+from newslens.plans import keywords as K
+from newslens.plans import labels as LB
 from newslens.plans import landed as L
 from newslens.plans import scores as S
 from newslens.plans import streams as ST
@@ -60,6 +62,9 @@ PAIRS = {
     "streaming_dataset_counts": (ST.streaming_dataset_counts, ST.STREAMING_DATASET_COUNTS_SQL),
     "streaming_word_counts": (ST.streaming_word_counts, ST.STREAMING_WORD_COUNTS_SQL),
     "stream_score_messages": (ST.stream_score_messages, ST.STREAM_SCORE_MESSAGES_SQL),
+    "article_keywords": (K.article_keywords, K.ARTICLE_KEYWORDS_SQL),
+    "trending_words": (K.trending_words, K.TRENDING_WORDS_SQL),
+    "cue_topic_sentiment": (LB.cue_topic_sentiment, LB.CUE_TOPIC_SENTIMENT_SQL),
     "stream_dedupe_payloads": (ST.stream_dedupe_payloads, ST.STREAM_DEDUPE_PAYLOADS_SQL),
 }
 
