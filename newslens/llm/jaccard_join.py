@@ -223,6 +223,7 @@ def similarity_classes(docs: DataFrame, width: int, percent: int) -> DataFrame:
         F.min(F.struct("doc_id", "text_hash")).alias("least"), F.count("*").alias("copies"),
         F.first("first").alias("first"), F.first("further").alias("further")).withColumn(
         "doc", F.monotonically_increasing_id()), "join-classes")
+    signed = stored(signed.select("doc_id", "text_hash", *content), "join-documents", replaces=signed)
     # A set meets sets of its own octave of sizes, and of the next where similar ones reach it.
     octaves = F.sequence(F.floor(F.log2("n")), F.floor(F.log2(F.col("n") * 100 / percent)))
     tokens = classes.select("doc", "n", "first", F.explode(octaves).alias("octave")).select(
@@ -263,6 +264,7 @@ def similarity_classes(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
     wanted = stored(units.groupBy("doc").agg(F.collect_list("unit").alias("units")).join(
         classes.select("doc", "copies", "least.*"), "doc"), "join-wanted")
+    classes = stored(classes.select("doc", *content, "copies", "least"), "join-sets", replaces=classes)
     sets = texts.join(broadcast_if_small(wanted), ["doc_id", "text_hash"]).select(
         "text", "doc", "copies", "units").mapInArrow(full_sets, "doc long, copies long, units array<bigint>, tokens binary")
 

@@ -7,19 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from newslens.session import remove_own_folder, run_folder, ship_package
 
 
-BATCH_BYTES = "8m"
+# Texts travel to Python workers in batches of this size, so that a worker's memory does not
+# depend on how long they are; and the shuffle files of a query go when it ends, as the steps
+# of an operator hand each other written tables.
+TEXT_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+                 "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def prepare_text_work(spark: SparkSession) -> None:
-    """Ready a session for whole texts in Python workers.
-
-    Ships this package, and has texts travel in batches of ``BATCH_BYTES``, so that a
-    worker's memory does not depend on how long they are. A batch size that the session
-    sets itself stays."""
+    """Ready a session for whole texts: ship this package to Python workers, and make the
+    ``TEXT_SETTINGS`` that the session does not make itself."""
     ship_package(spark)
-    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
-    if setting not in spark.conf.getAll:
-        spark.conf.set(setting, BATCH_BYTES)
+    for setting, value in TEXT_SETTINGS.items():
+        if setting not in spark.conf.getAll:
+            spark.conf.set(setting, value)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
