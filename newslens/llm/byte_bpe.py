@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 
 from newslens.llm.chunk_encoding import (BYTE_LEVEL_WORDS, BatchEncoder, ByteLevelVocabulary, MergeModel, byte_letters,
                                          gathered, space_led_chunks)
-from newslens.llm.tables import prepare_text_work
+from newslens.llm.tables import frugal, prepare_text_work
 
 WORDS = regex.compile(BYTE_LEVEL_WORDS)
 
@@ -95,6 +95,7 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     no ids. Other columns of ``docs`` are ignored."""
     prepare_text_work(docs.sparkSession)
 
+    @frugal
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(tokenizer_file)
         for batch in batches:

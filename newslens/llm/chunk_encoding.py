@@ -78,7 +78,6 @@ class BatchEncoder:
     def forget(self) -> None:
         """Give the memory of words back, as a worker may go on to other work."""
         self._known.clear()
-        pa.default_memory_pool().release_unused()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The end of each text's ids, and all ids in order. Null texts count as empty."""

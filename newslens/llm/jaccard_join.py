@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newslens.llm.components import connected
-from newslens.llm.tables import prepare_text_work, stored
+from newslens.llm.tables import frugal, prepare_text_work, stored
 from newslens.llm.word_hashes import mixed, shingle_sets, text_batches
 from newslens.operators.joins import broadcast_if_small
 
@@ -51,6 +51,7 @@ def token_frequencies(docs: DataFrame, width: int) -> np.ndarray:
             yield pa.RecordBatch.from_pydict({"part": pa.array(range(parts), pa.int32()),
                                               "counts": [zlib.compress(p.tobytes(), 1) for p in total]})
 
+    @frugal
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size, dtype=np.uint32)
         for batch in batches:
@@ -58,6 +59,7 @@ def token_frequencies(docs: DataFrame, width: int) -> np.ndarray:
                 np.add.at(total, tokens >> np.uint64(64 - COUNTER_BITS), 1)
         yield from rows(total.reshape(parts, -1))
 
+    @frugal
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((parts, size // parts), dtype=np.uint32)
         for batch in batches:
@@ -199,6 +201,7 @@ def similarity_classes(docs: DataFrame, width: int, percent: int) -> DataFrame:
         "text_hash", F.xxhash64("text"))
     levels = spark.sparkContext.broadcast(frequency_levels(token_frequencies(texts, width)))
 
+    @frugal
     def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, ones, twos, firsts, further = [], [], [], [], []
@@ -237,6 +240,7 @@ def similarity_classes(docs: DataFrame, width: int, percent: int) -> DataFrame:
         .agg(F.min("bucket").alias("bucket")).select("bucket", "members", "weight"), "join-buckets")
     members = tokens.join(broadcast_if_small(buckets), "bucket").select("bucket", "doc", "members", "weight")
 
+    @frugal
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def groups() -> Iterator[tuple[int, int]]:
             for rows in _units(batches):
@@ -255,6 +259,7 @@ def similarity_classes(docs: DataFrame, width: int, percent: int) -> DataFrame:
     units = stored(met.repartition("unit").sortWithinPartitions("unit").mapInArrow(
         candidates, "unit long, doc long").distinct(), "join-units")
 
+    @frugal
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, tokens in _sets(batch, 0, width):
@@ -268,6 +273,7 @@ def similarity_classes(docs: DataFrame, width: int, percent: int) -> DataFrame:
     sets = texts.join(broadcast_if_small(wanted), ["doc_id", "text_hash"]).select(
         "text", "doc", "copies", "units").mapInArrow(full_sets, "doc long, copies long, units array<bigint>, tokens binary")
 
+    @frugal
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _pairs((row for rows in _units(batches) for row in linked_rows(rows, percent)), ["a", "b", "links"])
 

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from newslens.llm.tables import prepare_text_work, stored
+from newslens.llm.tables import frugal, prepare_text_work, stored
 from newslens.llm.word_hashes import mixed
 from newslens.operators.joins import broadcast_if_small
 
@@ -54,6 +54,7 @@ def _chunks(keyed: DataFrame, min_words: int) -> DataFrame:
     """(key_id, key_text, at, span, chunk) of every text."""
     names = ["key_id", "key_text", "at", "span", "chunk"]
 
+    @frugal
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [chunks_of(text.as_py(), min_words) for text in batch.column(2)]
@@ -78,9 +79,11 @@ def _repeated_runs(chunks: DataFrame, firsts: DataFrame) -> DataFrame:
     """Runs of lines that are repeated: (key_id, key_text, at, span, from_id, from_text, from_at).
 
     Chunks that touch or overlap, here and at their earlier place alike, are one run."""
-    place = F.struct("key_id", "key_text", "at")
+    first = F.col("first")
+    elsewhere = (F.struct("key_id", "key_text") != F.struct(first.key_id, first.key_text)) | (
+        F.col("at") >= first.at + F.col("span"))
     source = ["key_id", "key_text", "from_id", "from_text", "shift"]
-    copies = chunks.join(firsts, "chunk").where(place != F.col("first")).select(
+    copies = chunks.join(firsts, "chunk").where(elsewhere).select(
         "key_id", "key_text", "at", (F.col("at") + F.col("span")).alias("end"), F.col("first.key_id").alias("from_id"),
         F.col("first.key_text").alias("from_text"), (F.col("at") - F.col("first.at")).alias("shift"))
     order = Window.partitionBy(*source).orderBy("at", "end")
@@ -97,8 +100,7 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
     Returns the columns of ``docs``, with ``text`` rewritten and ``n_chars``, where
     present, counted anew, and adds ``removed_lines``. Earlier means a smaller doc_id, or a place
-    further up in the same document; where a passage overlaps its own repeat, one copy of its lines
-    stays. Rows with equal doc_id and text are one document and treated alike, rows without doc_id
+    further up in the same document that the passage does not overlap. Rows with equal doc_id and text are one document and treated alike, rows without doc_id
     come last; null texts stay null, and a document that only repeats others keeps its row with an
     empty text. Lines end at line feeds, and words at white space."""
     prepare_text_work(docs.sparkSession)

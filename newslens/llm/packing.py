@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newslens.llm.chunk_encoding import BatchEncoder
-from newslens.llm.tables import prepare_text_work, stored
+from newslens.llm.tables import frugal, prepare_text_work, stored
 from newslens.operators.joins import broadcast_if_small
 
 SLOTS = ("length long, first_rank long, last_rank long, copies long, first_sequence long, first_offset long")
@@ -76,6 +76,7 @@ def token_pieces(docs: DataFrame, encoder: Callable[[], BatchEncoder], end_id: i
     earlier pieces of the same length in the same task. A null text counts as empty."""
     prepare_text_work(docs.sparkSession)
 
+    @frugal
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(capacity + 1, dtype=np.int64)
         task = TaskContext.get().partitionId()

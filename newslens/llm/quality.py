@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newslens.llm.tables import prepare_text_work
+from newslens.llm.tables import frugal, prepare_text_work
 from newslens.llm.word_hashes import text_batches, word_hashes
 
 FEATURES = 12
@@ -60,6 +60,7 @@ def with_statistics(docs: DataFrame) -> DataFrame:
     """(doc_id, statistics) of every whole text."""
     prepare_text_work(docs.sparkSession)
 
+    @frugal
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(1).to_pylist()
@@ -113,6 +114,7 @@ def fit(described: DataFrame, labels: DataFrame) -> QuadraticDiscriminant:
     """Fit on all labelled documents: ``described`` has (doc_id, statistics), ``labels``
     (doc_id, quality). Rows with a null or another label than 0 and 1 are left out; one
     class may be missing, and then all documents score the other."""
+    @frugal
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((2, 1 + FEATURES + FEATURES**2))
         for batch in batches:
@@ -136,6 +138,7 @@ def fit(described: DataFrame, labels: DataFrame) -> QuadraticDiscriminant:
 
 def score(described: DataFrame, model: QuadraticDiscriminant) -> DataFrame:
     """(doc_id, score): from 0 to 1, higher where a good label is likelier."""
+    @frugal
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = np.array(batch.column(1).to_pylist(), dtype=float).reshape(-1, FEATURES)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newslens.llm.tables import prepare_text_work, stored
+from newslens.llm.tables import frugal, prepare_text_work, stored
 from newslens.llm.word_hashes import mixed, text_batches, word_hashes
 from newslens.operators.joins import broadcast_if_small
 
@@ -70,6 +70,7 @@ def with_counts(docs: DataFrame) -> DataFrame:
     """(doc_id, lang, source) and the ``COUNTS`` of every whole text, zeros for a null one."""
     prepare_text_work(docs.sparkSession)
 
+    @frugal
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(3).to_pylist()

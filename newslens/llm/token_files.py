@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from newslens.llm.chunk_encoding import BatchEncoder, MergeModel, byte_letters
-from newslens.llm.tables import prepare_text_work, stored
+from newslens.llm.tables import frugal, prepare_text_work, stored
 from newslens.operators.joins import broadcast_if_small
 
 # Big-endian: magic, task, file of the task, ids, documents, documents without id, bytes an id.
@@ -139,6 +139,7 @@ def write_token_files(docs: DataFrame, path: str, encoder: Callable[[], BatchEnc
     prepare_text_work(docs.sparkSession)
     end_id_bytes = end_id.to_bytes(4, "little")
 
+    @frugal
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, number, held = TaskContext.get().partitionId(), 0, 0
         names: list[int | None] = []
@@ -181,6 +182,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     files = content.select(number(0).alias("task"), number(1).alias("number"), "content").join(
         broadcast_if_small(bases), ["task", "number"])
 
+    @frugal
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for base, file in zip(batch.column(0).to_pylist(), batch.column(1)):

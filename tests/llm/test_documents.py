@@ -120,7 +120,8 @@ def test_passages_match_brute_force(spark):
         earlier.setdefault(tuple(texts[doc_id][1][at:end]), (doc_id, at))
     want = {}
     for doc_id, lines in texts:
-        gone = {k for i, at, end in runs if i == doc_id and earlier[tuple(lines[at:end])] != (i, at) for k in range(at, end)}
+        first = {(at, end): earlier[tuple(lines[at:end])] for i, at, end in runs if i == doc_id}
+        gone = {k for (at, end), (i, start) in first.items() if i != doc_id or start + end - at <= at for k in range(at, end)}
         want[doc_id] = "\n".join(line for k, line in enumerate(lines) if k not in gone)
     docs = _docs(spark, [(i, "\n".join(lines)) for i, lines in texts])
     assert {r.doc_id: r.text for r in line_chunks.drop_repeated_passages(docs).collect()} == want
