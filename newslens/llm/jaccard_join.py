@@ -182,7 +182,7 @@ def _blocks(members: DataFrame) -> DataFrame:
         "own", F.pmod(F.xxhash64("doc"), F.col("blocks")))
     return spread.withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)"))).where(
         "blocks = 1 OR own != other").select(
-        "doc", F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("unit"))
+        "doc", F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("unit"), "token")
 
 
 def similarity_classes(docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -231,21 +231,26 @@ def similarity_classes(docs: DataFrame, width: int, percent: int) -> DataFrame:
     octaves = F.sequence(F.floor(F.log2("n")), F.floor(F.log2(F.col("n") * 100 / percent)))
     tokens = classes.select("doc", "n", "first", F.explode(octaves).alias("octave")).select(
         "doc", "n", "octave", F.explode("first").alias("token")).select(
-        "doc", "n", F.xxhash64("token", "octave").alias("bucket"))
-    # Buckets with the same members would compare the same pairs again.
+        "doc", "n", "token", F.xxhash64("token", "octave").alias("bucket"))
+    # Buckets with the same members would compare the same pairs again; that of the least token stays.
     buckets = stored(
         tokens.groupBy("bucket").agg(F.count("*").alias("members"), F.sum("n").alias("weight"),
-                                     F.bit_xor(F.xxhash64("doc")).alias("who"))
+                                     F.bit_xor(F.xxhash64("doc")).alias("who"), F.min("token").alias("token"))
         .where("members > 1").groupBy("members", "weight", "who")
-        .agg(F.min("bucket").alias("bucket")).select("bucket", "members", "weight"), "join-buckets")
-    members = tokens.join(broadcast_if_small(buckets), "bucket").select("bucket", "doc", "members", "weight")
+        .agg(F.min(F.struct("token", "bucket")).alias("least")).select("least.*", "members", "weight"), "join-buckets")
+    members = tokens.drop("token").join(broadcast_if_small(buckets), "bucket").select(
+        "bucket", "doc", "members", "weight", "token")
 
     @frugal
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def groups() -> Iterator[tuple[int, int]]:
             for rows in _units(batches):
                 filters = [[np.frombuffer(row["further"][k], "<u2") for row in rows] for k in range(ORDERS - 1)]
-                label = least_labels(possible(np.array([row["n"] for row in rows]), filters, percent))
+                pairs = possible(np.array([row["n"] for row in rows]), filters, percent)
+                # Two sets that share a smaller token of the first order meet in its bucket already.
+                if pairs.any():
+                    pairs &= overlaps([np.array(row["smaller"], dtype=np.int64) for row in rows]) == 0
+                label = least_labels(pairs)
                 names = np.array([row["doc"] for row in rows], dtype=np.int64)
                 for one in np.flatnonzero(np.bincount(label) > 1):
                     group = names[label == one]
@@ -255,7 +260,8 @@ def similarity_classes(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
         yield from _pairs(groups(), ["unit", "doc"])
 
-    met = _blocks(members).join(classes.select("doc", "n", "further"), "doc")
+    met = _blocks(members).join(classes.select("doc", "n", "first", "further"), "doc").select(
+        "unit", "doc", "n", "further", F.filter("first", lambda token: token < F.col("token")).alias("smaller"))
     units = stored(met.repartition("unit").sortWithinPartitions("unit").mapInArrow(
         candidates, "unit long, doc long").distinct(), "join-units")
 

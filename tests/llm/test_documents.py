@@ -70,7 +70,7 @@ def test_texts_that_share_a_doc_id_are_judged_apart(spark):
 
 
 def test_many_short_texts_are_dealt_into_small_units(spark):
-    members = spark.range(5000).selectExpr("1L AS bucket", "id AS doc", "5000L AS members", "100000L AS weight")
+    members = spark.range(5000).selectExpr("1L AS bucket", "id AS doc", "5000L AS members", "100000L AS weight", "7L AS token")
     units = jaccard_join._blocks(members).groupBy("unit").count().collect()
     assert len(units) == 45 and max(r["count"] for r in units) < 1300
 
