@@ -94,6 +94,15 @@ def usable_records(manifest: DataFrame, lines: DataFrame, required_key: str = "S
         present, "file_name", "left_semi")
 
 
+def file_sizes(lines: DataFrame, cap: int = 1_000) -> DataFrame:
+    """Records of each landed file against the cap: (file_name, batch_id, n_records, room, over_cap).
+
+    Every line that is not blank was landed as one record, malformed ones too."""
+    counts = lines.groupBy("file_name").agg(F.count_if(~is_blank(F.col("line"))).alias("n_records"))
+    return counts.select("file_name", batch_number(F.col("file_name")).alias("batch_id"), "n_records",
+                         (F.lit(cap) - F.col("n_records")).alias("room"), (F.col("n_records") > cap).alias("over_cap"))
+
+
 def manifest_size_check(manifest: DataFrame, lines: DataFrame) -> DataFrame:
     """Recorded size against the bytes of the landed lines (each line plus its break)."""
     sizes = (lines.groupBy("file_name")

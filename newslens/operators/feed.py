@@ -96,6 +96,21 @@ def partition_summary(messages: DataFrame) -> DataFrame:
                       "first_ts", "last_ts")
 
 
+def start_offsets(messages: DataFrame, commits: DataFrame) -> DataFrame:
+    """Where each consumer group starts in every partition: (group_id, topic, partition, start_offset, committed).
+
+    A group goes on at its greatest committed offset, or starts at the earliest message of a
+    partition that it never committed."""
+    key = ["group_id", "topic", "partition"]
+    committed = commits.groupBy(*key).agg(F.max("committed_offset").alias("_at"))
+    # One row per partition, each with the list of all groups.
+    groups = commits.agg(F.collect_set("group_id").alias("_groups"))
+    partitions = messages.groupBy("topic", "partition").agg(F.min("offset").alias("_first"))
+    pairs = partitions.crossJoin(F.broadcast(groups)).select(F.explode("_groups").alias("group_id"), "topic", "partition", "_first")
+    return pairs.join(committed, key, "left").select(
+        *key, F.coalesce("_at", "_first").alias("start_offset"), F.col("_at").isNotNull().alias("committed"))
+
+
 def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     """Per consumer group and partition: committed offset, newest offset, unconsumed messages.
 

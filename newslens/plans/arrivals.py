@@ -16,6 +16,7 @@ from newslens.operators.history import new_versions, with_validity
 from newslens.operators.joins import broadcast_if_small
 from newslens.operators.reports import mean_sentiment
 from newslens.operators.sentiment import score_sentiment
+from newslens.operators.validation import validated
 from newslens.plans.ingest import MESSAGE_SCHEMA, watch_folder_and_publish
 from newslens.session import path_exists
 from newslens.sources.csv_articles import (ORIGIN_SCHEMA, folder_arrivals, in_reading_order, stream_articles_csv,
@@ -78,6 +79,62 @@ def update_article_history(spark: SparkSession, folder: str, out_dir: str, arriv
         "id", "version", *PAYLOAD_COLUMNS, "valid_from", "valid_to")
 
 
+# ---------------------------------------------------------------- validation
+
+_CHECKED = ("file_name string, record_no bigint, arrived_at timestamp, row_index bigint, id string, content string, "
+            "summary string, dataset string, digest string, reasons array<string>, first_file string, first_record bigint")
+
+
+class ArticleValidator:
+    """``foreachBatch`` body: part one load of files into accepted and rejected articles."""
+
+    def __init__(self, out_dir: str, arrivals: DataFrame):
+        self.out_dir, self.arrivals = out_dir, arrivals
+
+    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        numbered = with_null_tokens(in_reading_order(batch)).persist()
+        try:
+            # A file's rows have numbers without gaps, so its first number gives their places.
+            starts = numbered.groupBy("file_name").agg(F.min("read_order").alias("_start"))
+            rows = numbered.join(broadcast_if_small(starts), "file_name").join(
+                broadcast_if_small(self.arrivals), "file_name").withColumn("record_no", F.col("read_order") - F.col("_start") + 1)
+            known = checked_articles(spark, self.out_dir).where(F.col("epoch") < epoch_id)
+            checked = validated(rows.drop("read_order", "_start"), known)
+            columns = [c.split()[0] for c in _CHECKED.split(", ")]
+            (checked.select(*columns, F.when(F.size("reasons") == 0, "accepted").otherwise("rejected").alias("verdict"),
+                            F.lit(int(epoch_id)).alias("epoch")).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("epoch", "verdict").parquet(f"{self.out_dir}/articles"))
+        finally:
+            numbered.unpersist()
+
+
+def checked_articles(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All validated articles with their reasons; ``verdict`` parts the accepted from the rejected ones."""
+    schema = f"{_CHECKED}, epoch bigint, verdict string"
+    path = f"{out_dir}/articles"
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
+def validate_articles(spark: SparkSession, folder: str, out_dir: str, arrivals: DataFrame | None = None,
+                      poke_seconds: float = 10, timeout_seconds: float = 600) -> DataFrame:
+    """Validate all new files of ``folder`` against each other and all files before, and return every rejected article.
+
+    See :func:`update_article_history` for ``arrivals`` and the order of files."""
+    if wait_for_files(spark, f"{folder.rstrip('/')}/*", poke_seconds, timeout_seconds):
+        known = folder_arrivals(spark, folder) if arrivals is None else arrivals.select("file_name", "arrived_at")
+        drain(stream_articles_csv(spark, folder), f"{out_dir}/_checkpoint", foreach_batch=ArticleValidator(out_dir, known))
+    return checked_articles(spark, out_dir).where("verdict = 'rejected'").select(
+        "file_name", "record_no", "reasons", "first_file", "first_record")
+
+
+def validation_report(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Accepted and rejected articles of each file: (file_name, n_accepted, n_rejected)."""
+    return checked_articles(spark, out_dir).groupBy("file_name").agg(
+        F.count_if(F.col("verdict") == "accepted").alias("n_accepted"),
+        F.count_if(F.col("verdict") == "rejected").alias("n_rejected"))
+
+
 # ---------------------------------------------------------------- the daily chain
 
 _PUBLISHED = f"{MESSAGE_SCHEMA}, {ORIGIN_SCHEMA}, epoch bigint"

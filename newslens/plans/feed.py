@@ -40,6 +40,11 @@ def partition_offset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return FD.partition_summary(_messages(spark, data_dir))
 
 
+def subscription_start_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offset at which each consumer group starts reading every topic partition."""
+    return FD.start_offsets(read_table(spark, data_dir, "feed_messages"), read_table(spark, data_dir, "consumer_commits"))
+
+
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Committed and newest offsets and unconsumed messages per group and partition."""
     return FD.consumer_lag(_messages(spark, data_dir), _commits(spark, data_dir))
@@ -135,3 +140,11 @@ UNION ALL
 SELECT NULL, sum(n_rows)::BIGINT, sum(n_messages)::BIGINT, (sum(n_rows) - sum(n_messages))::BIGINT,
        sum(n_corrupt)::BIGINT FROM p
 """
+
+SUBSCRIPTION_START_OFFSETS_SQL = """
+WITH p AS (SELECT topic, "partition", min("offset") AS earliest FROM feed_messages GROUP BY ALL),
+g AS (SELECT DISTINCT group_id FROM consumer_commits),
+c AS (SELECT group_id, topic, "partition", max(committed_offset) AS at FROM consumer_commits GROUP BY ALL)
+SELECT g.group_id, p.topic, p."partition", coalesce(c.at, p.earliest) AS start_offset, c.at IS NOT NULL AS committed
+FROM g CROSS JOIN p LEFT JOIN c ON c.group_id = g.group_id AND c.topic = p.topic AND c."partition" = p."partition"
+"""

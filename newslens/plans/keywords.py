@@ -10,6 +10,7 @@ from newslens.operators import batches as B
 from newslens.operators.cleaning import drop_incomplete
 from newslens.operators.feed import distinct_messages
 from newslens.operators.joins import broadcast_if_small, spread
+from newslens.operators.topics import topic_cues
 from newslens.operators.words import explode_words, word_counts
 from newslens.plans.landed import ARTICLE_WORDS_SQL, WORDS_OF_SQL
 from newslens.plans.streams import MESSAGE_RECORDS_SQL
@@ -48,6 +49,37 @@ def article_keywords(spark: SparkSession, data_dir: str, out_dir: str | None = N
         *_RECORD, "rank", "word", "weight")
 
 
+def search_index(index: str, searches: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` articles of a written word index that best match each search.
+
+    ``searches`` has (search, word); a word matches only itself. An article scores for each word by
+    how often it has it, set against its length and the word's frequency in all articles (BM25).
+    Only the written index is read. Returns (search, rank, batch_id, line_no, score)."""
+    spark = searches.sparkSession
+    words, articles = spark.read.parquet(f"{index}/words"), spark.read.parquet(f"{index}/articles").count()
+    wanted = searches.select("search", "word").distinct()
+    hits = words.join(broadcast_if_small(wanted.select("word").distinct()), "word", "left_semi")
+    having = hits.groupBy("word").agg(F.count("*").alias("_articles"))
+    lengths = words.groupBy(*_RECORD).agg(F.sum("count").alias("_length"))
+    mean = F.lit((words.agg(F.sum("count")).first()[0] or 0) / max(articles, 1))
+    rarity = F.log(1 + (articles - F.col("_articles") + 0.5) / (F.col("_articles") + 0.5))
+    often = 2.2 * F.col("count") / (F.col("count") + 1.2 * (0.25 + 0.75 * F.col("_length") / mean))
+    scores = hits.join(broadcast_if_small(having), "word").join(lengths, _RECORD).withColumn("_score", rarity * often).join(
+        broadcast_if_small(wanted), "word").groupBy("search", *_RECORD).agg(F.round(F.sum("_score"), 6).alias("score"))
+    order = Window.partitionBy("search").orderBy(F.desc("score"), *_RECORD)
+    return scores.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k).select(
+        "search", "rank", *_RECORD, "score")
+
+
+def article_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The ten landed articles that best match each topic's cue words, from an index written first."""
+    index = f"{out_dir or run_folder(spark, 'article_search')}/index"
+    write_word_index(spark, data_dir, index)
+    cues = topic_cues(read_table(spark, data_dir, "label_sets"), read_table(spark, data_dir, "label_cues"))
+    return search_index(index, cues.select(F.col("label").alias("search"), F.col("cue").alias("word"))).withColumnRenamed(
+        "search", "topic")
+
+
 def trending_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day of the topic, the ten words whose share of all words grew most since the last day with words."""
     messages = distinct_messages(spread(read_table(spark, data_dir, "feed_messages")), "timestamp", "value")
@@ -79,6 +111,22 @@ SELECT batch_id, line_no, CAST(row_number() OVER (PARTITION BY batch_id, line_no
 FROM x QUALIFY rank <= 10
 """
 
+ARTICLE_SEARCH_SQL = ARTICLE_WORDS_SQL + """,
+n AS (SELECT count(*) AS n FROM c),
+tf AS (SELECT batch_id, line_no, word, count(*) AS tf FROM w GROUP BY batch_id, line_no, word),
+df AS (SELECT word, count(*) AS df FROM tf GROUP BY word),
+len AS (SELECT batch_id, line_no, count(*) AS len FROM w GROUP BY batch_id, line_no),
+a AS (SELECT (SELECT count(*) FROM w) / n AS avg FROM n),
+q AS (SELECT DISTINCT label AS topic, cue FROM label_cues JOIN label_sets USING (label) WHERE set_name = 'topics'),
+x AS (SELECT topic, batch_id, line_no,
+             round(sum(ln(1 + (n - df + 0.5) / (df + 0.5)) * 2.2 * tf / (tf + 1.2 * (0.25 + 0.75 * len / avg))), 6) AS score
+      FROM q JOIN tf ON tf.word = q.cue JOIN df USING (word) JOIN len USING (batch_id, line_no), n, a
+      GROUP BY topic, batch_id, line_no)
+SELECT topic, CAST(row_number() OVER (PARTITION BY topic ORDER BY score DESC, batch_id, line_no) AS INTEGER) AS rank,
+       batch_id, line_no, score
+FROM x QUALIFY rank <= 10
+"""
+
 TRENDING_WORDS_SQL = f"""
 WITH m AS ({MESSAGE_RECORDS_SQL}),
 stops AS (SELECT DISTINCT lower(word) AS w FROM stop_words WHERE list_name IN ('english', 'extras')),

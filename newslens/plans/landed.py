@@ -56,6 +56,11 @@ def manifest_size_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.manifest_size_check(_manifest(spark, data_dir), _lines(spark, data_dir))
 
 
+def landing_file_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many records each landed file holds, and whether that keeps to the landing job's cap."""
+    return B.file_sizes(read_table(spark, data_dir, "batch_lines"))
+
+
 def nan_token_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bare NaN, JSON null and absent keys per batch and article field."""
     return B.nan_token_audit(_lines(spark, data_dir))
@@ -429,6 +434,14 @@ c AS (SELECT batch_id, content, summary, dataset FROM r
       WHERE NOT corrupt AND file_name IN (SELECT file_name FROM batch_manifest))
 """
 
+LANDING_FILE_SIZES_SQL = f"""
+WITH f AS (SELECT file_name, count(*) FILTER (WHERE NOT regexp_full_match(line, '{WS_CLASS}*')) AS n_records
+           FROM batch_lines GROUP BY file_name)
+SELECT file_name, TRY_CAST(regexp_extract(file_name, '^news_data_([0-9]+)\\.json$', 1) AS BIGINT) AS batch_id, n_records,
+       1000 - n_records AS room, n_records > 1000 AS over_cap
+FROM f
+"""
+
 CLEAN_LANDED_BATCHES_SQL = _MANIFEST_COMPLETE_SQL + """
 SELECT DISTINCT batch_id, content, summary, dataset FROM c
 WHERE content IS NOT NULL AND summary IS NOT NULL AND dataset IS NOT NULL

@@ -10,7 +10,8 @@ from collections import Counter
 
 import pytest
 
-from newslens.plans.arrivals import publish_csv_folder, run_daily_chain, stage_report, update_article_history
+from newslens.plans.arrivals import (publish_csv_folder, run_daily_chain, stage_report, update_article_history,
+                                     validate_articles, validation_report)
 
 HEADER = ["", "ID", "Content", "Summary", "Dataset"]
 QUICK = {"poke_seconds": 0.1, "timeout_seconds": 0.2}
@@ -77,6 +78,28 @@ def test_history_is_the_same_file_by_file_and_all_at_once(spark, scratch, arriva
         assert Counter(map(tuple, again.collect())) == wanted
 
 
+def test_validation_is_the_same_file_by_file_and_all_at_once(spark, scratch, arrivals):
+    files, first, wanted, total = made_up_files(), {}, {}, {}
+    for name, rows in files.items():
+        for number, (_, _, *text) in enumerate(read(rows), 1):
+            reasons = [f"no_{what}" for what, cell in zip(("content", "summary", "dataset"), text) if cell is None]
+            source = first.setdefault(tuple(text), (name, number))
+            if source != (name, number):
+                reasons.append("repeated")
+            if reasons:
+                wanted[name, number] = (sorted(reasons), *(source if source != (name, number) else (None, None)))
+            total[name] = number
+    for way, steps in {"one": [[name] for name in files], "all": [list(files)]}.items():
+        folder, out = os.path.join(scratch, way, "csv"), os.path.join(scratch, way, "out")
+        for names in [*steps, []]:
+            for name in names:
+                put(folder, name, files[name])
+            got = validate_articles(spark, folder, out, arrivals, **QUICK)
+        assert {(r.file_name, r.record_no): (r.reasons, r.first_file, r.first_record) for r in got.collect()} == wanted
+        report = {r.file_name: (r.n_accepted, r.n_rejected) for r in validation_report(spark, out).collect()}
+        assert {name: sum(counts) for name, counts in report.items()} == total
+
+
 def test_the_daily_chain_takes_up_where_it_ended(spark, scratch, arrivals, sf001):
     lexicon = spark.createDataFrame([("good", 2.0, None, False), ("bad", -2.0, None, False)],
                                     "word string, valence double, boost double, negates boolean")

@@ -62,6 +62,9 @@ PAIRS = {
     "streaming_dataset_counts": (ST.streaming_dataset_counts, ST.STREAMING_DATASET_COUNTS_SQL),
     "streaming_word_counts": (ST.streaming_word_counts, ST.STREAMING_WORD_COUNTS_SQL),
     "stream_score_messages": (ST.stream_score_messages, ST.STREAM_SCORE_MESSAGES_SQL),
+    "landing_file_sizes": (L.landing_file_sizes, L.LANDING_FILE_SIZES_SQL),
+    "subscription_start_offsets": (FD.subscription_start_offsets, FD.SUBSCRIPTION_START_OFFSETS_SQL),
+    "article_search": (K.article_search, K.ARTICLE_SEARCH_SQL),
     "article_keywords": (K.article_keywords, K.ARTICLE_KEYWORDS_SQL),
     "trending_words": (K.trending_words, K.TRENDING_WORDS_SQL),
     "cue_topic_sentiment": (LB.cue_topic_sentiment, LB.CUE_TOPIC_SENTIMENT_SQL),
