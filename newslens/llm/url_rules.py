@@ -63,9 +63,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
         F.struct(F.length(rule).alias("size"), F.length("rule_host").alias("host_size"),
                  (F.col("verdict") == "block").alias("blocks"), rule.alias("rule"), "verdict").alias("fit"))
     matched = expanded.join(
-        broadcast_if_small(hashed),
-        (F.substring("digest", 1, HASH_PREFIX) == F.substring("rule_digest", 1, HASH_PREFIX))
-        & (F.col("digest") == F.col("rule_digest")), "left")
+        broadcast_if_small(hashed), F.substring("digest", 1, HASH_PREFIX) == F.substring("rule_digest", 1, HASH_PREFIX),
+        "left").withColumn("fit", F.when(F.col("digest") == F.col("rule_digest"), F.col("fit")))
     best = matched.groupBy("row").agg(*[F.first(c).alias(c) for c in ("page_id", "host", "path")],
                                       F.max("fit").alias("fit"))
     return best.select("page_id", "host", "path", F.col("fit.rule").alias("rule"),

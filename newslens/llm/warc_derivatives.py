@@ -26,9 +26,10 @@ SCHEMA = ("record_type string, record_id string, refers_to string, target_uri st
           "source_payload_digest string, block_digest string, record binary")
 _HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
 _BREAKS = re.compile(r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|footer|form|h[1-6]|header|hr|li|main|nav"
-                     r"|ol|option|p|pre|section|table|td|th|title|tr|ul)\b[^>]*>", re.I)
-_TAG = re.compile(r"</?[a-z!?][^>]*>", re.I)
-_LINK = re.compile(r"<a\b[^>]*?\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+                     r"|ol|option|p|pre|section|table|td|th|title|tr|ul)\b[^<>]*>", re.I)
+# A tag that the next one cuts off is text, so that unclosed tags are not searched to the end of the page.
+_TAG = re.compile(r"</?[a-z!?][^<>]*>", re.I)
+_LINK = re.compile(r"<a\b[^<>]*?\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
 def digest(data: bytes) -> str:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -42,6 +44,17 @@ def test_a_response_gives_linked_records(spark):
     assert plain_text("a < b &lt;c") == "a < b <c"
 
 
+def test_a_long_page_of_unclosed_tags_takes_linear_time():
+    # Made-up broken pages of about a megabyte.
+    for tag in ("<a ", "<p ", "<b x='1' "):
+        page = ("<p>start" + tag * (1_000_000 // len(tag))).encode()
+        block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n" + page
+        record = warc_record("response", [("WARC-Record-ID", "<urn:x:1>")], "application/http", block)
+        start = time.perf_counter()
+        assert len(derive(record)) == 2
+        assert time.perf_counter() - start < 5
+
+
 def test_top_k_matches_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = rng.integers(-3, 4, (300, 5))
