@@ -31,6 +31,7 @@ from newslens.operators.joins import broadcast_if_small
 HEADER = struct.Struct(">8sQQQQQQ")
 MAGIC = b"TOKFILE1"
 _DIRECTORY = 256
+_READ_DOCS = 4096  # documents read from a file at a time
 _ONES = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).sum(axis=1)
 
 
@@ -78,16 +79,22 @@ class EliasFano:
         inside = np.flatnonzero(np.unpackbits(self.high[byte:byte + 1], bitorder="little"))[left]
         return self._join(byte * 8 + int(inside), index)
 
-    def all(self) -> np.ndarray:
-        """Every number, in order."""
-        if not self.count:
+    def between(self, first: int, end: int) -> np.ndarray:
+        """The numbers at ``first`` up to ``end``, without it: selected together, from the
+        nearest directory entries on."""
+        end = min(end, self.count)
+        if first >= end:
             return np.zeros(0, dtype=np.int64)
-        places = np.flatnonzero(np.unpackbits(self.high, bitorder="little"))
-        gaps = (places - np.arange(self.count)).astype(np.uint64) << np.uint64(self.width)
+        start, after = int(self.directory[first // _DIRECTORY]), -(-end // _DIRECTORY)
+        stop = int(self.directory[after]) // 8 + 1 if after < len(self.directory) else len(self.high)
+        places = np.flatnonzero(np.unpackbits(self.high[start // 8:stop], bitorder="little")) + start // 8 * 8
+        places = places[np.searchsorted(places, start) + first % _DIRECTORY:][:end - first]
+        gaps = (places - np.arange(first, end)).astype(np.uint64) << np.uint64(self.width)
         if self.width:
-            bits = np.unpackbits(self.low, bitorder="little")[:self.count * self.width].reshape(self.count, -1)
-            full = np.zeros((self.count, 64), dtype=np.uint8)
-            full[:, :self.width] = bits
+            bit = first * self.width
+            bits = np.unpackbits(self.low[bit // 8:(end * self.width + 7) // 8], bitorder="little")[bit % 8:]
+            full = np.zeros((end - first, 64), dtype=np.uint8)
+            full[:, :self.width] = bits[:(end - first) * self.width].reshape(end - first, -1)
             gaps |= np.packbits(full, axis=1, bitorder="little").view("<u8").ravel()
         return (gaps + np.int64(self.base).astype(np.uint64)).astype(np.int64)
 
@@ -119,12 +126,13 @@ def token_file(doc_ids: list[int | None], tokens: list[bytes], task: int, number
                      EliasFano.of(starts).to_bytes(), ids.astype(f"<u{size}").tobytes()])
 
 
-def open_token_file(content: bytes) -> tuple[list[int | None], EliasFano, np.ndarray]:
-    """A file's document ids, the starts of its documents (with the end), and its ids."""
+def open_token_file(content: bytes) -> tuple[int, EliasFano, EliasFano, np.ndarray]:
+    """How many documents without id come first, the ids of the others, the starts of
+    all documents (with the end), and the token ids."""
     _, _, _, total, documents, unnamed, size = HEADER.unpack_from(content)
     known, rest = EliasFano.from_bytes(memoryview(content)[HEADER.size:])
     starts, rest = EliasFano.from_bytes(rest)
-    return [None] * unnamed + known.all().tolist(), starts, np.frombuffer(rest[:total * size], dtype=f"<u{size}")
+    return unnamed, known, starts, np.frombuffer(rest[:total * size], dtype=f"<u{size}")
 
 
 def write_token_files(docs: DataFrame, path: str, encoder: Callable[[], BatchEncoder], end_id: int,
@@ -186,14 +194,18 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for base, file in zip(batch.column(0).to_pylist(), batch.column(1)):
-                names, starts, ids = open_token_file(file.as_py())
-                starts = starts.all()
-                ends = pa.array(starts * 4, pa.int64()).buffers()[1]
-                wide = pa.py_buffer(ids.astype("<u4").tobytes())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(names, pa.int64()), pa.array(starts[:-1] + base), pa.array(np.diff(starts)),
-                     pa.Array.from_buffers(pa.large_binary(), len(names), [None, ends, wide]).cast(pa.binary())],
-                    ["doc_id", "start", "n_tokens", "ids"])
+                unnamed, known, starts, ids = open_token_file(file.as_py())
+                for first in range(0, starts.count - 1, _READ_DOCS):
+                    places = starts.between(first, first + _READ_DOCS + 1)
+                    end = first + len(places) - 1
+                    names = [None] * (min(end, unnamed) - first) + known.between(
+                        max(first - unnamed, 0), max(end - unnamed, 0)).tolist()
+                    ends = pa.array((places - places[0]) * 4, pa.int64()).buffers()[1]
+                    wide = pa.py_buffer(ids[places[0]:places[-1]].astype("<u4").tobytes())
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(names, pa.int64()), pa.array(places[:-1] + base), pa.array(np.diff(places)),
+                         pa.Array.from_buffers(pa.large_binary(), len(names), [None, ends, wide]).cast(pa.binary())],
+                        ["doc_id", "start", "n_tokens", "ids"])
 
     return files.select("base", "content").mapInArrow(run, "doc_id long, start long, n_tokens long, ids binary")
 

@@ -45,7 +45,10 @@ def test_token_files_give_back_all_ids_in_order(spark, scratch):
 @pytest.mark.parametrize("values", [[], [0], [-5, -5, 7], [0, 0, 0], list(range(0, 10**6, 997)), [-2**62, 2**62]])
 def test_elias_fano_finds_every_number(values):
     coded, rest = token_files.EliasFano.from_bytes(memoryview(token_files.EliasFano.of(np.array(values)).to_bytes()))
-    assert coded.all().tolist() == values and not len(rest)
+    assert coded.between(0, len(values)).tolist() == values and not len(rest)
+    for first in range(0, len(values), 1 + len(values) // 7):
+        for end in (first, first + 1, first + 300, len(values) + 1):
+            assert coded.between(first, end).tolist() == values[first:end]
     assert [coded.select(i) for i in range(len(values))] == values
     with pytest.raises(IndexError):
         coded.select(len(values))
