@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 KMER = 2        # words in a k-mer
 BIN_BITS = 6    # 64 bins, as many tuples
 TUPLE = 2       # k-mers in a tuple
+TASK_BYTES = 64 << 20  # text that one task orders, on average
 PLACE_BITS = 28  # low bits of a k-mer's number that hold its place in the text
 
 _UNSPACED = "".join(rf"\p{{Is{script}}}" for script in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
@@ -102,25 +103,33 @@ def with_next_document(docs: DataFrame, columns: list[str]) -> DataFrame:
 
     The first document follows the last. Documents without doc_id come last; equal
     doc_ids follow each other by text. Documents are dealt into ranges of doc_id that
-    end at existing documents; each range also gets a copy of the document that
-    follows its last one, so no order over the whole table is needed."""
-    spark = docs.sparkSession
-    ranges = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    end at existing documents, and whose number follows the size of all texts; each
+    range also gets a copy of the document that follows its last one, so no order
+    over the whole table is needed."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    tasks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // TASK_BYTES))
+    ranges = 4 * tasks
     shares = [k / ranges for k in range(1, ranges)]
     found = docs.select(F.percentile_approx("doc_id", shares, max(10_000, 20 * ranges)).alias("edges"),
                         F.max("doc_id").alias("last")).first()
-    edges = F.array(*[F.lit(e) for e in sorted(set(found.edges or []))]).cast("array<bigint>")
+    ends = sorted(set(found["edges"] or []))
+    edges = F.from_json(F.lit(str(ends)), "array<bigint>")
     doc_id = F.col("doc_id")
-    own = F.size(F.filter(edges, lambda edge: edge < F.coalesce(doc_id, F.lit(-2**63)))).cast("long")
+    # Steps of halving length find how many ranges end before a document.
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(len(ends).bit_length() or 1))])
+    before = F.aggregate(steps, F.lit(0), lambda at, step: F.when(
+        F.get(edges, at + step - 1) < doc_id, at + step).otherwise(at))
+    own = F.col("id_range")
     copies = F.array_compact(F.array(
         F.struct(own.alias("range"), F.lit(False).alias("guest")),
-        F.when(F.array_position(edges, doc_id) > 0,
-               F.struct(F.array_position(edges, doc_id).alias("range"), F.lit(True).alias("guest"))),
-        F.when(doc_id == F.lit(found["last"]), F.struct(F.lit(0).cast("long").alias("range"), F.lit(True).alias("guest")))))
-    dealt = docs.withColumn("copy", F.explode(copies))
-    order = Window.partitionBy("copy.range").orderBy("copy.guest", doc_id.desc_nulls_last(), "text")
+        F.when(F.get(edges, own) == doc_id, F.struct((own + 1).alias("range"), F.lit(True).alias("guest"))),
+        F.when(doc_id == F.lit(found["last"]), F.struct(F.lit(0).alias("range"), F.lit(True).alias("guest")))))
+    dealt = (docs.withColumn("id_range", before).select("*", F.explode(copies).alias("copy"))
+             .withColumns({"id_range": F.col("copy.range"), "copy": F.col("copy.guest")})
+             .repartition(tasks, "id_range"))
+    order = Window.partitionBy("id_range").orderBy("copy", doc_id.desc_nulls_last(), "text")
     following = F.struct(*[F.lead(c).over(order).alias(c) for c in columns])
-    return dealt.withColumn("next", following).where("NOT copy.guest").drop("copy")
+    return dealt.withColumn("next", following).where("NOT copy").drop("copy", "id_range")
 
 
 def edited_fingerprints(docs: DataFrame) -> DataFrame:
