@@ -14,6 +14,7 @@ import re
 from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -60,24 +61,26 @@ class BatchEncoder:
 
     def __init__(self, cut: Callable[[pa.Array], pa.Array], encode: Callable[[list[str]], list[bytes]],
                  memory: int = _MEMORY):
-        self._cut, self._encode, self._entries = cut, encode, memory // _ENTRY
-        self._known: dict[str, bytes] = {}
+        # Two generations of words, each up to half the memory: words in use pass on to the next one.
+        self._cut, self._encode, self._entries = cut, encode, memory // _ENTRY // 2
+        self._recent: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def _ids_of(self, chunks: list[str]) -> list[bytes]:
-        known = self._known
-        found = [known.get(chunk) for chunk in chunks]
+        recent, older = self._recent, self._older
+        found = [recent.get(chunk) or older.get(chunk) for chunk in chunks]
         missing = [at for at, ids in enumerate(found) if ids is None]
-        if len(known) + len(missing) > self._entries:
-            known.clear()
         for at, ids in zip(missing, self._encode([chunks[at] for at in missing])):
             found[at] = ids
-            if len(chunks[at]) <= _LONGEST and len(known) < self._entries:
-                known[chunks[at]] = ids
+        if len(recent) + len(chunks) > self._entries:
+            self._recent, self._older = {}, recent
+        short = ((chunk, ids) for chunk, ids in zip(chunks, found) if len(chunk) <= _LONGEST)
+        self._recent.update(islice(short, self._entries))
         return found
 
     def forget(self) -> None:
         """Give the memory of words back, as a worker may go on to other work."""
-        self._known.clear()
+        self._recent, self._older = {}, {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The end of each text's ids, and all ids in order. Null texts count as empty."""
