@@ -2,10 +2,11 @@
 
 A text's k-mers are runs of consecutive words. Scripts written without blanks, and
 long runs of other characters without any, give a word for each place: the few
-characters from there on. K-mers that repeat are told apart by occurrence. Hashes deal them into bins; in each bin the smallest ones are
-chosen, put back into text order and hashed as a tuple. Two texts agree in a bin
-only if they share these k-mers in the same order, so moved or replaced
-passages count against them, unlike in plain MinHash.
+characters from there on. K-mers that repeat are told apart by occurrence. Hashes
+deal them into bins; in each bin the smallest ones are chosen, put back into text
+order and hashed as a tuple. Two texts agree in a bin only if they share these
+k-mers in the same order, so moved or replaced passages count against them, unlike
+in plain MinHash.
 """
 
 from __future__ import annotations
@@ -23,6 +24,9 @@ _UNSPACED = "".join(rf"\p{{Is{script}}}" for script in ("Han", "Hiragana", "Kata
 # Up to 32 characters between white space are a word. Elsewhere each character starts one of up to four.
 _WHOLE = rf"(?<!\S)[\S&&[^{_UNSPACED}]]{{1,32}}+(?!\S)"
 WORDS = rf"(?U)(?=({_WHOLE}|\S{{1,4}}))(?:{_WHOLE}|\S)"
+# Texts without a long run, and without characters from where the scripts written without blanks
+# lie, need only a split at white space, which is several times as fast.
+_MAY_NEED_MORE = r"[^ \n]{33}|[\u0E00-\u1FFF\u2C00-\x{10FFFF}]"
 
 
 def _bin(kmer: Column) -> Column:
@@ -55,6 +59,11 @@ def _placed(code: Column, place: Column) -> Column:
     return F.shiftleft(F.shiftright(code, PLACE_BITS), PLACE_BITS).bitwiseOR(place)
 
 
+def _words(text: Column) -> Column:
+    return F.when(text.rlike(_MAY_NEED_MORE), F.regexp_extract_all(text, F.lit(WORDS), F.lit(1))).otherwise(
+        F.array_remove(F.split(text, r"(?U)\s+"), ""))
+
+
 def _word_run(words: Column, at: Column) -> Column:
     return F.xxhash64(*[F.get(words, at + k) for k in range(KMER)])
 
@@ -65,7 +74,7 @@ def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
     Equal texts have equal fingerprints; a text that is null or has only white space
     has an empty one."""
     words, kmers, numbered, chosen = (f"{name}_{part}" for part in ("words", "kmers", "numbered", "chosen"))
-    df = df.withColumn(words, F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(WORDS), F.lit(1)))
+    df = df.withColumn(words, _words(F.coalesce(F.col(text), F.lit(""))))
     # High bits: the k-mer's hash; low bits: its place. Sorting thus brings each bin's
     # k-mers together, smallest hash first, and occurrences of one k-mer in order.
     df = df.withColumn(kmers, F.sort_array(F.transform(
