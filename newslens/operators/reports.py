@@ -22,6 +22,21 @@ def mean_sentiment(scores: DataFrame, by: str | list[str] | None = None, score_c
     return agg.withColumn("verdict", verdict("mean_score"))
 
 
+def tone_subtotals(scores: DataFrame, by: list[str], id_col: str, score_col: str = "sentiment_score") -> DataFrame:
+    """Rows, distinct non-null ids, mean score and verdict by every choice of the columns ``by``.
+
+    ``grouped_by`` names the chosen columns, joined by commas, and is empty for the grand total;
+    the others are null. A null value forms a group of its own. Rows are summed up per id first,
+    so that only these sums are copied for each choice."""
+    sums = scores.groupBy(*by, id_col).agg(F.count("*").alias("_rows"), F.count(score_col).alias("_scores"),
+                                           F.sum(score_col).alias("_sum"))
+    chosen = F.concat_ws(",", *[F.when(F.grouping(c) == 0, c) for c in by])
+    cube = sums.cube(*by).agg(
+        chosen.alias("grouped_by"), F.sum("_rows").alias("n_rows"), F.count_distinct(id_col).alias("n_ids"),
+        F.try_divide(F.sum("_sum"), F.sum("_scores")).alias("mean_score"))
+    return cube.select("grouped_by", *by, "n_rows", "n_ids", "mean_score", verdict("mean_score").alias("verdict"))
+
+
 def sentiment_report(scores: DataFrame, by: str, score_col: str = "score") -> DataFrame:
     """Rows, usable scores, mean, verdict and a sentence per group and overall.
 

@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newslens.functions.text import utc_date
+from newslens.functions.text import collection_key, utc_date
 from newslens.functions.verdicts import verdict
 from newslens.operators.history import new_versions, with_validity
 from newslens.operators.joins import broadcast_if_small
-from newslens.operators.reports import mean_sentiment
+from newslens.operators.reports import mean_sentiment, tone_subtotals
 from newslens.operators.sentiment import score_sentiment
+from newslens.operators.topics import cue_topics
 from newslens.operators.validation import validated
 from newslens.plans.ingest import MESSAGE_SCHEMA, watch_folder_and_publish
 from newslens.session import path_exists
@@ -204,3 +205,31 @@ def stage_report(spark: SparkSession, out_dir: str) -> DataFrame:
     for count in counts[1:]:
         report = report.unionByName(count)
     return report
+
+
+# ---------------------------------------------------------------- the dashboard
+
+_CUBE = ("grouped_by string, day date, dataset string, topic string, n_rows bigint, n_ids bigint, mean_score double, "
+         "verdict string")
+
+
+def build_tone_cube(spark: SparkSession, folder: str, out_dir: str, lexicon: DataFrame, cues: DataFrame,
+                    arrivals: DataFrame | None = None, poke_seconds: float = 10, timeout_seconds: float = 600) -> DataFrame:
+    """Publish all new files of ``folder``, and write the dashboard's table anew under ``out_dir/cube``.
+
+    Number and tone of all articles published so far by UTC day of arrival, source collection and
+    topic, with all subtotals; see :func:`~newslens.operators.reports.tone_subtotals` for the
+    columns. Repeated articles count each time. ``cues`` (cue, label, position) give the topics;
+    see :func:`update_article_history` for ``arrivals``."""
+    published, path = f"{out_dir}/published", f"{out_dir}/cube"
+    if not watch_folder_and_publish(spark, folder, published, poke_seconds, timeout_seconds):
+        return spark.createDataFrame([], _CUBE)
+    files = folder_arrivals(spark, folder) if arrivals is None else arrivals
+    days = files.select("file_name", utc_date("arrived_at").alias("day"))
+    articles = decode_messages(read_epochs(spark, f"{published}/topic", f"{MESSAGE_SCHEMA}, {ORIGIN_SCHEMA}"))
+    place, about = ["epoch", "read_order"], ["day", "dataset", "id"]
+    dated = articles.join(broadcast_if_small(days), "file_name").withColumn("dataset", collection_key("dataset"))
+    scored = score_sentiment(dated, place, "summary", lexicon, carry_cols=["summary", *about])
+    topics = cue_topics(scored, place, "summary", cues, carry_cols=["sentiment_score", *about])
+    tone_subtotals(topics, ["day", "dataset", "topic"], "id").write.mode("overwrite").parquet(path)
+    return spark.read.schema(_CUBE).parquet(path)

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import csv
 import datetime as dt
+import itertools
 import os
 import random
 from collections import Counter
 
 import pytest
 
-from newslens.plans.arrivals import (publish_csv_folder, run_daily_chain, stage_report, update_article_history,
-                                     validate_articles, validation_report)
+from newslens.plans.arrivals import (build_tone_cube, publish_csv_folder, run_daily_chain, stage_report,
+                                     update_article_history, validate_articles, validation_report)
 
 HEADER = ["", "ID", "Content", "Summary", "Dataset"]
 QUICK = {"poke_seconds": 0.1, "timeout_seconds": 0.2}
@@ -121,3 +122,31 @@ def test_the_daily_chain_takes_up_where_it_ended(spark, scratch, arrivals, sf001
     total = sum(map(len, files.values()))
     report = {r.stage: r.n_rows for r in stage_report(spark, out).collect()}
     assert report["published"] == report["landed"] == report["scored"] == total > report["cleaned"] > 0
+
+
+def test_the_dashboard_has_every_subtotal(spark, scratch, arrivals):
+    lexicon = spark.createDataFrame([("good", 2.0, None, False), ("bad", -2.0, None, False)],
+                                    "word string, valence double, boost double, negates boolean")
+    cues = spark.createDataFrame([("day", "calendar", 1)], "cue string, label string, position int")
+    score, topic = {"good": 0.4588, "bad day": -0.4588, None: 0.0}, {"bad day": "calendar"}
+    files = {name: [[*row[:4], ["wire", " Wire ", "post", ""][i % 4]] for i, row in enumerate(rows)]
+             for name, rows in made_up_files().items()}
+    folder, out = os.path.join(scratch, "csv"), os.path.join(scratch, "out")
+    days = {r.file_name: r.arrived_at.date() for r in arrivals.collect()}
+    for names in (list(files)[:3], list(files)[3:], []):
+        for name in names:
+            put(folder, name, files[name])
+        got = build_tone_cube(spark, folder, out, lexicon, cues, arrivals, **QUICK).collect()
+    groups = {}
+    for name, rows in files.items():
+        for row in read(rows):
+            values = {"day": days[name], "dataset": row[4] and row[4].strip().lower(), "topic": topic.get(row[3])}
+            for size in range(4):
+                for chosen in itertools.combinations(values, size):
+                    key = (",".join(chosen), *[values[c] if c in chosen else None for c in values])
+                    groups.setdefault(key, []).append((row[1], score[row[3]]))
+    assert len(got) == len(groups)
+    for r in got:
+        members = groups[r.grouped_by, r.day, r.dataset, r.topic]
+        assert (r.n_rows, r.n_ids) == (len(members), len({i for i, _ in members} - {None}))
+        assert r.mean_score == pytest.approx(sum(s for _, s in members) / len(members), abs=1e-12)
