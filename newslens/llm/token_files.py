@@ -153,7 +153,7 @@ def write_token_files(docs: DataFrame, path: str, encoder: Callable[[], BatchEnc
         names: list[int | None] = []
         tokens: list[bytes] = []
         for batch in batches:
-            for start, end, ends, ids in encoder().batches(batch.column(1)):
+            for start, end, ends, ids in encoder().batches(batch.column(1), limit=2 << 20):
                 names += batch.column(0).slice(start, end - start).to_pylist()
                 tokens += [part.tobytes() + end_id_bytes for part in np.split(ids, ends[:-1])]
                 held += len(ids) + len(ends)
@@ -162,7 +162,6 @@ def write_token_files(docs: DataFrame, path: str, encoder: Callable[[], BatchEnc
                     names, tokens, number, held = [], [], number + 1, 0
         if names:
             yield pa.RecordBatch.from_pydict({"file": [token_file(names, tokens, task, number)]})
-        encoder().forget()
 
     files = (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
              .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
@@ -214,12 +213,13 @@ class LowerCaseWordEncoder(BatchEncoder):
     """A tokenizer that drops white space and letter case, through its library's own parts.
 
     Plain words, with or without punctuation behind them, go straight to the
-    merging model; all else goes through the whole tokenizer, chunk by chunk."""
+    merging model; all else goes through the whole tokenizer, chunk by chunk. Words stay in
+    memory for a worker's next tasks."""
 
     _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([!-&(-/:;=-@\[-`{-~]*)")
 
     def __init__(self, path: str):
-        super().__init__(pc.ascii_split_whitespace, self._new_words)
+        super().__init__(pc.ascii_split_whitespace, self._new_words, memory=80 << 20)
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
