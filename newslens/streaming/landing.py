@@ -108,7 +108,9 @@ class BatchLander:
              .option("maxRecordsPerFile", self.max_records).options(**JSON_OPTIONS)
              .partitionBy("batch_id").json(f"{self.out_dir}/batches"))
             if self.clean:
-                records = numbered.where(~F.col("corrupt")).select("batch_id", "offset", "content", "summary", "dataset")
+                # With a batch's rows in one task, each cleaned batch is one file.
+                records = numbered.where(~F.col("corrupt")).select(
+                    "batch_id", "offset", "content", "summary", "dataset").repartition("batch_id")
                 cleaned = dedupe_within(drop_incomplete(records, ["content", "summary", "dataset"]), "batch_id",
                                         ["content", "summary", "dataset"], order="offset")
                 (cleaned.drop("offset").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

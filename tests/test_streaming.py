@@ -57,6 +57,16 @@ def test_landing_survives_restarts_without_loss_or_repeats(spark, scratch):
     assert report[None] == 2510
 
 
+def test_each_cleaned_batch_is_one_file(spark, scratch):
+    src, out = os.path.join(scratch, "topic"), os.path.join(scratch, "landed")
+    _add_file(spark, src, _messages(2500), "part1")
+    land_stream(_stream(spark, src), out, clean=True)
+    files = {folder: [name for name in os.listdir(os.path.join(out, "cleaned", folder)) if name.startswith("part-")]
+             for folder in os.listdir(os.path.join(out, "cleaned")) if folder.startswith("batch_id=")}
+    assert {folder: len(names) for folder, names in files.items()} == {f"batch_id={n}": 1 for n in (1, 2, 3)}
+    assert spark.read.json(os.path.join(out, "cleaned")).count() == 2500
+
+
 def test_landed_topic_matches_decoded_messages(spark, sf001):
     landed = {(r["partition"], r["offset"]): r for r in ST.land_topic_batches(spark, sf001).collect()}
     decoded = {(r["partition"], r["offset"]): r for r in FD.decoded_messages(
