@@ -22,6 +22,9 @@ import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer, models, pre_tokenizers
 
+# Each task has a core of its own; the tokenizers library starts no threads beside it.
+os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+
 # Unicode's White_Space characters, the class that tokenisers' patterns call \s.
 WHITE_SPACE = "\t-\r \x85\xa0  -     　"
 _RUNS = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
@@ -66,17 +69,22 @@ class BatchEncoder:
         self._recent: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
 
-    def _ids_of(self, chunks: list[str]) -> list[bytes]:
+    def _ids_of(self, chunks: pa.Array) -> pa.Array:
+        """The ids of distinct chunks as binary values, from memory where it has them."""
         recent, older = self._recent, self._older
-        found = [recent.get(chunk) or older.get(chunk) for chunk in chunks]
+        names = chunks.to_numpy(zero_copy_only=False).tolist()
+        found = list(map(recent.get, names))
         missing = [at for at, ids in enumerate(found) if ids is None]
-        for at, ids in zip(missing, self._encode([chunks[at] for at in missing])):
+        for at in missing:
+            found[at] = older.get(names[at])
+        new = [at for at in missing if found[at] is None]
+        for at, ids in zip(new, self._encode([names[at] for at in new])):
             found[at] = ids
-        if len(recent) + len(chunks) > self._entries:
+        if len(recent) + len(missing) > self._entries:
             self._recent, self._older = {}, recent
-        short = ((chunk, ids) for chunk, ids in zip(chunks, found) if len(chunk) <= _LONGEST)
+        short = ((names[at], found[at]) for at in missing if len(names[at]) <= _LONGEST)
         self._recent.update(islice(short, self._entries))
-        return found
+        return pa.array(found, pa.large_binary())
 
     def forget(self) -> None:
         """Give the memory of words back, as a worker may go on to other work."""
@@ -86,11 +94,13 @@ class BatchEncoder:
         """The end of each text's ids, and all ids in order. Null texts count as empty."""
         lists = self._cut(pc.fill_null(texts, ""))
         words = lists.flatten().dictionary_encode()
-        ids = self._ids_of(words.dictionary.to_pylist())
-        sizes = np.array([len(i) // 4 for i in ids], dtype=np.int64)
-        flat, place = gathered(np.frombuffer(b"".join(ids), dtype="<u4"), sizes, words.indices.to_numpy())
-        ends = lists.offsets.to_numpy()[1:] - lists.offsets[0].as_py()
-        return np.concatenate([[0], place])[ends], flat
+        ids = self._ids_of(words.dictionary).take(words.indices)
+        last = lists.offsets.to_numpy()[1:] - lists.offsets[0].as_py()
+        if not len(ids):
+            return np.zeros(len(last), dtype=np.int64), np.zeros(0, dtype="<u4")
+        _, bounds, data = ids.buffers()
+        ends = np.frombuffer(bounds, dtype=np.int64, count=len(ids) + 1) // 4
+        return ends[last], np.frombuffer(data or b"", dtype="<u4", count=ends[-1])
 
     def batches(self, texts: pa.Array, limit: int = 1 << 20) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         """Encode slices of about ``limit`` bytes: (first text, text after the last, ends, ids)."""
@@ -118,16 +128,29 @@ class MergeModel:
     def __init__(self, model: models.BPE):
         self._tokenizer = Tokenizer(model)
         self._tokenizer.pre_tokenizer = pre_tokenizers.Split("\n", "removed")
+        suffix = model.end_of_word_suffix
+        vocabulary = self._tokenizer.get_vocab() if suffix else {}
+        # Where a vocabulary marks the ends of words, the ids alone tell them.
+        self._marked = bool(vocabulary) and all(letter + suffix in vocabulary for letter in byte_letters())
+        if self._marked:
+            self._last = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+            self._last[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
 
     def merge(self, words: list[str]) -> list[bytes]:
-        """Each word's ids; no word may be empty or hold a line feed."""
+        """Each word's ids; words are in byte letters, and none may be empty."""
         merged = []
         for start in range(0, len(words), 2000):
             part = words[start:start + 2000]
-            found = self._tokenizer.encode("\n".join(part), add_special_tokens=False)
-            ids = np.array(found.ids, dtype="<u4").tobytes()
-            ends = np.searchsorted(np.array(found.word_ids), np.arange(len(part) + 1)) * 4
-            merged += [ids[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
+            if self._marked:
+                found, = self._tokenizer.encode_batch_fast(["\n".join(part)], add_special_tokens=False)
+                ids = np.array(found.ids, dtype="<u4")
+                ends = np.append(0, np.flatnonzero(self._last[ids]) + 1) * 4
+            else:
+                found = self._tokenizer.encode("\n".join(part), add_special_tokens=False)
+                ids = np.array(found.ids, dtype="<u4")
+                ends = np.searchsorted(np.array(found.word_ids), np.arange(len(part) + 1)) * 4
+            ids, ends = ids.tobytes(), ends.tolist()
+            merged += [ids[a:b] for a, b in zip(ends, ends[1:])]
         return merged
 
 

@@ -153,7 +153,7 @@ def write_token_files(docs: DataFrame, path: str, encoder: Callable[[], BatchEnc
         names: list[int | None] = []
         tokens: list[bytes] = []
         for batch in batches:
-            for start, end, ends, ids in encoder().batches(batch.column(1), limit=2 << 20):
+            for start, end, ends, ids in encoder().batches(batch.column(1), limit=4 << 20):
                 names += batch.column(0).slice(start, end - start).to_pylist()
                 tokens += [part.tobytes() + end_id_bytes for part in np.split(ids, ends[:-1])]
                 held += len(ids) + len(ends)
@@ -212,37 +212,36 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 class LowerCaseWordEncoder(BatchEncoder):
     """A tokenizer that drops white space and letter case, through its library's own parts.
 
-    Plain words, with or without punctuation behind them, go straight to the
+    Plain words and the punctuation behind them go apart, in lower case, straight to the
     merging model; all else goes through the whole tokenizer, chunk by chunk. Words stay in
     memory for a worker's next tasks."""
 
-    _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([!-&(-/:;=-@\[-`{-~]*)")
+    _LETTERS = "".join(c for c in map(chr, range(0x100)) if c.isalpha() and c not in "ªµº")
+    _MARKS = "".join(c for c in map(chr, range(0x21, 0x7F)) if not c.isalnum() and c not in "'<")
+    _PLAIN = re.compile(f"[{_LETTERS}]+|[{re.escape(_MARKS)}]+")
 
     def __init__(self, path: str):
-        super().__init__(pc.ascii_split_whitespace, self._new_words, memory=80 << 20)
+        super().__init__(pc.ascii_split_whitespace, self._new_parts, memory=80 << 20)
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._merge, self._letters = MergeModel(self._tokenizer.model), byte_letters()
 
-    def _new_words(self, words: list[str]) -> list[bytes]:
-        split: list[tuple[str, str] | None] = []
-        for word in words:
-            if word.isalpha() and word.isascii():
-                split.append((word.lower(), ""))
-            else:
-                plain = self._PLAIN.fullmatch(word)
-                split.append((plain[1].lower(), plain[2]) if plain else None)
-        parts = list(dict.fromkeys(part for both in split if both for part in both if part))
+    def _ids_of(self, chunks: pa.Array) -> pa.Array:
+        marks = pc.utf8_ltrim(chunks, characters=self._LETTERS)
+        plain = pc.equal(pc.ascii_rtrim(marks, characters=self._MARKS), "")
+        words = pc.utf8_lower(pc.ascii_rtrim(chunks, characters=self._MARKS))
+        parts = pa.concat_arrays([pc.if_else(plain, words, chunks), pc.if_else(plain, marks, "")]).dictionary_encode()
+        ids = super()._ids_of(parts.dictionary).take(parts.indices)
+        return pc.binary_join_element_wise(ids[:len(chunks)], ids[len(chunks):], pa.scalar(b"", ids.type))
+
+    def _new_parts(self, parts: list[str]) -> list[bytes]:
         table = self._letters
-        coded = [part if part.isascii() else "".join([table[b] for b in part.encode()]) for part in parts]
-        ids = dict(zip(parts, self._merge.merge(coded))) | {"": b""}
-        found = [ids[both[0]] + ids[both[1]] if both else b"" for both in split]
-        for at, both in enumerate(split):
-            if both is None:
-                found[at] = np.array(self._tokenizer.encode(words[at], add_special_tokens=False).ids,
-                                     dtype="<u4").tobytes()
-        return found
+        plain = [part for part in parts if self._PLAIN.fullmatch(part)]
+        coded = [part if part.isascii() else "".join([table[b] for b in part.encode()]) for part in plain]
+        ids = dict(zip(plain, self._merge.merge(coded))) | {"": b""}
+        return [ids[part] if part in ids else np.array(
+            self._tokenizer.encode(part, add_special_tokens=False).ids, dtype="<u4").tobytes() for part in parts]
 
 
 @lru_cache(maxsize=2)

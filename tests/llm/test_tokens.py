@@ -7,6 +7,7 @@ import zlib
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -42,6 +43,17 @@ def test_token_files_give_back_all_ids_in_order(spark, scratch):
         start += len(ids)
 
 
+def test_known_words_are_merged_once_whatever_their_case_and_punctuation(monkeypatch):
+    path, merged = tokenizer_path("word_bpe_49k.json"), []
+    encoder = token_files.LowerCaseWordEncoder(path)
+    encoder.encode(pa.array(["the élan"]))
+    merge = encoder._merge.merge
+    monkeypatch.setattr(encoder._merge, "merge", lambda words: merged.extend(words) or merge(words))
+    text = "The, ÉLAN. (the) Élan"
+    assert encoder.encode(pa.array([text]))[1].tolist() == _ids("word_bpe_49k.json", text).tolist()
+    assert sorted(merged) == [",", "."]
+
+
 @pytest.mark.parametrize("values", [[], [0], [-5, -5, 7], [0, 0, 0], list(range(0, 10**6, 997)), [-2**62, 2**62]])
 def test_elias_fano_finds_every_number(values):
     coded, rest = token_files.EliasFano.from_bytes(memoryview(token_files.EliasFano.of(np.array(values)).to_bytes()))
