@@ -35,7 +35,7 @@ BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
 # Longer runs without a cut, such as a million blanks, overflow the stack of the ranked encoder's patterns.
 _OVERLONG = 50_000
 # What a worker remembers of a task's words, in bytes with Python's own share of each entry.
-_MEMORY = 32 << 20
+_MEMORY = 16 << 20
 _ENTRY = 200
 _LONGEST = 64
 
@@ -102,7 +102,7 @@ class BatchEncoder:
         ends = np.frombuffer(bounds, dtype=np.int64, count=len(ids) + 1) // 4
         return ends[last], np.frombuffer(data or b"", dtype="<u4", count=ends[-1])
 
-    def batches(self, texts: pa.Array, limit: int = 1 << 20) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    def batches(self, texts: pa.Array, limit: int = 1 << 19) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         """Encode slices of about ``limit`` bytes: (first text, text after the last, ends, ids)."""
         sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
         start = 0

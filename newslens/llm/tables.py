@@ -27,11 +27,13 @@ def prepare_text_work(spark: SparkSession) -> None:
 
 
 def frugal(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
-    """A ``mapInArrow`` function that hands Arrow's spare memory back when its task ends.
+    """A ``mapInArrow`` function that hands Arrow's spare memory back after each batch.
 
     Python workers wait for further tasks beside the executor, and what they hold adds up."""
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from run(batches)
+        for batch in run(batches):
+            yield batch
+            pa.default_memory_pool().release_unused()
         pa.default_memory_pool().release_unused()
 
     return task

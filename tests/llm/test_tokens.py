@@ -5,13 +5,14 @@ from __future__ import annotations
 import os
 import zlib
 from functools import partial
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from newslens.llm import byte_bpe, packing, token_files
+from newslens.llm import byte_bpe, packing, tables, token_files
 from newslens.llm.chunk_encoding import ranked_encoder, tokenizer_path
 
 # Made-up texts with piled white space, special tokens, control characters and rare letters.
@@ -54,6 +55,14 @@ def test_known_words_are_merged_once_whatever_their_case_and_punctuation(monkeyp
     assert sorted(merged) == [",", "."]
 
 
+def test_spare_memory_goes_back_after_each_batch(monkeypatch):
+    released, seen = [], []
+    monkeypatch.setattr(tables.pa, "default_memory_pool", lambda: SimpleNamespace(release_unused=lambda: released.append(1)))
+    for _ in tables.frugal(iter)([1, 2, 3]):
+        seen.append(len(released))
+    assert seen == [0, 1, 2]
+
+
 @pytest.mark.parametrize("values", [[], [0], [-5, -5, 7], [0, 0, 0], list(range(0, 10**6, 997)), [-2**62, 2**62]])
 def test_elias_fano_finds_every_number(values):
     coded, rest = token_files.EliasFano.from_bytes(memoryview(token_files.EliasFano.of(np.array(values)).to_bytes()))
