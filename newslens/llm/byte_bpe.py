@@ -17,14 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from newslens.llm.chunk_encoding import (BYTE_LEVEL_WORDS, BatchEncoder, ByteLevelVocabulary, MergeModel, byte_letters,
-                                         gathered, space_led_chunks)
+from newslens.llm.chunk_encoding import (BYTE_LEVEL_WORDS, ByteLevelVocabulary, MergeModel, WordMemoryEncoder,
+                                         byte_letters, gathered, space_led_chunks)
 from newslens.llm.tables import frugal, prepare_text_work
 
 WORDS = regex.compile(BYTE_LEVEL_WORDS)
 
 
-class ForcedBoundaryBpe(BatchEncoder):
+class ForcedBoundaryBpe(WordMemoryEncoder):
     """Encode and decode as the tokenizer file does, without special tokens added."""
 
     def __init__(self, path: str):

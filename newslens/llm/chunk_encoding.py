@@ -1,9 +1,9 @@
-"""Tokenise batches of whole texts through a bounded memory of their words.
+"""Tokenise batches of whole texts, at once or through a bounded memory of their words.
 
 Sub-word tokenisers never merge across the start of white space, so a text can
-be cut there. Each batch is cut into chunks and dictionary-encoded in native
-code; only chunks not seen before go through the tokeniser, and the batch's ids
-are gathered from the chunks' ids.
+be cut there. For the slower ones, each batch is cut into chunks and
+dictionary-encoded in native code; only chunks not seen before go through the
+tokeniser, and the batch's ids are gathered from the chunks' ids.
 """
 
 from __future__ import annotations
@@ -11,9 +11,8 @@ from __future__ import annotations
 import json
 import os
 import re
-from array import array
 from collections.abc import Callable, Iterator
-from functools import lru_cache, partial
+from functools import lru_cache
 from itertools import islice
 
 import numpy as np
@@ -60,7 +59,28 @@ def space_led_chunks(texts: pa.Array, special: list[str] = ()) -> pa.Array:
 
 
 class BatchEncoder:
-    """Encodes arrays of texts; ``cut`` gives their chunks, ``encode`` the ids of new chunks."""
+    """Encodes arrays of texts."""
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The end of each text's ids, and all ids in order. Null texts count as empty."""
+        raise NotImplementedError
+
+    def forget(self) -> None:
+        """Give back what the encoder remembers of texts, as a worker may go on to other work."""
+
+    def batches(self, texts: pa.Array, limit: int = 1 << 19) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """Encode slices of about ``limit`` bytes: (first text, text after the last, ends, ids)."""
+        sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
+        start = 0
+        while start < len(texts):
+            done = sizes[start - 1] if start else 0
+            end = max(start + 1, int(np.searchsorted(sizes, done + limit, side="right")))
+            yield start, end, *self.encode(texts.slice(start, end - start))
+            start = end
+
+
+class WordMemoryEncoder(BatchEncoder):
+    """Encodes through a memory of words; ``cut`` gives texts' chunks, ``encode`` the ids of new chunks."""
 
     def __init__(self, cut: Callable[[pa.Array], pa.Array], encode: Callable[[list[str]], list[bytes]],
                  memory: int = _MEMORY):
@@ -87,11 +107,9 @@ class BatchEncoder:
         return pa.array(found, pa.large_binary())
 
     def forget(self) -> None:
-        """Give the memory of words back, as a worker may go on to other work."""
         self._recent, self._older = {}, {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The end of each text's ids, and all ids in order. Null texts count as empty."""
         lists = self._cut(pc.fill_null(texts, ""))
         words = lists.flatten().dictionary_encode()
         ids = self._ids_of(words.dictionary).take(words.indices)
@@ -102,16 +120,6 @@ class BatchEncoder:
         ends = np.frombuffer(bounds, dtype=np.int64, count=len(ids) + 1) // 4
         return ends[last], np.frombuffer(data or b"", dtype="<u4", count=ends[-1])
 
-    def batches(self, texts: pa.Array, limit: int = 1 << 19) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-        """Encode slices of about ``limit`` bytes: (first text, text after the last, ends, ids)."""
-        sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
-        start = 0
-        while start < len(texts):
-            done = sizes[start - 1] if start else 0
-            end = max(start + 1, int(np.searchsorted(sizes, done + limit, side="right")))
-            yield start, end, *self.encode(texts.slice(start, end - start))
-            start = end
-
 
 def gathered(values: np.ndarray, sizes: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Variable-length entries put together in ``order``, and the end of each."""
@@ -183,25 +191,29 @@ def byte_letters() -> list[str]:
 
 
 class RankedEncoder(BatchEncoder):
-    """A byte-level BPE file whose ids follow its merge order, encoded through ranks."""
+    """A byte-level BPE file whose ids follow its merge order, encoded through ranks.
+
+    Merging this way is cheaper than looking words up, so whole texts are encoded at once."""
 
     def __init__(self, path: str):
         self._path = path
         vocabulary = ByteLevelVocabulary(path)
-        super().__init__(partial(space_led_chunks, special=list(vocabulary.special)), self._new_chunks)
         self._ranks = tiktoken.Encoding(os.path.basename(path), pat_str=BYTE_LEVEL_WORDS,
                                         mergeable_ranks=vocabulary.tokens, special_tokens=vocabulary.special)
 
-    def _new_chunks(self, chunks: list[str]) -> list[bytes]:
-        ordinary, special = self._ranks.encode_ordinary, self._ranks.special_tokens_set
-
-        def ids(chunk: str) -> list[int]:
-            if len(chunk) > _OVERLONG:
-                return library_tokenizer(self._path).encode(chunk, add_special_tokens=False).ids
-            return ordinary(chunk) if not any(s in chunk for s in special) else self._ranks.encode(
-                chunk, allowed_special="all")
+    def _ids_of(self, text: str) -> np.ndarray:
+        parts, start = [], 0
+        for run in _RUNS.finditer(text) if len(text) > _OVERLONG else ():
+            if run.end() - run.start() > _OVERLONG:
+                parts += [self._ranks.encode_to_numpy(text[start:run.start()], allowed_special="all"),
+                          library_tokenizer(self._path).encode(run.group(), add_special_tokens=False).ids]
+                start = run.end()
+        rest = self._ranks.encode_to_numpy(text[start:], allowed_special="all")
+        return np.concatenate([*parts, rest]).astype("<u4") if parts else rest
 
-        return [array("I", ids(chunk)).tobytes() for chunk in chunks]
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids = [self._ids_of(text or "") for text in texts.to_pylist()]
+        return np.cumsum([len(part) for part in ids], dtype=np.int64), np.concatenate([np.zeros(0, "<u4"), *ids])
 
 
 @lru_cache(maxsize=1)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from newslens.llm.chunk_encoding import BatchEncoder, MergeModel, byte_letters
+from newslens.llm.chunk_encoding import BatchEncoder, MergeModel, WordMemoryEncoder, byte_letters
 from newslens.llm.tables import frugal, prepare_text_work, stored
 from newslens.operators.joins import broadcast_if_small
 
@@ -209,7 +209,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     return files.select("base", "content").mapInArrow(run, "doc_id long, start long, n_tokens long, ids binary")
 
 
-class LowerCaseWordEncoder(BatchEncoder):
+class LowerCaseWordEncoder(WordMemoryEncoder):
     """A tokenizer that drops white space and letter case, through its library's own parts.
 
     Plain words and the punctuation behind them go apart, in lower case, straight to the

@@ -13,7 +13,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from newslens.llm import byte_bpe, packing, tables, token_files
-from newslens.llm.chunk_encoding import ranked_encoder, tokenizer_path
+from newslens.llm.chunk_encoding import RankedEncoder, ranked_encoder, tokenizer_path
 
 # Made-up texts with piled white space, special tokens, control characters and rare letters.
 TEXTS = ["", None, "a", "Plain words, twice. Plain words!", " a\n\n b \t\n c\x1c d  ", "x\0y  z\n\n\n",
@@ -99,6 +99,27 @@ def test_packing_places_every_token_once(spark):
     assert max(ends.values()) <= 256
 
 
+def test_a_text_of_new_words_is_encoded_at_once(monkeypatch):
+    encoder, calls = RankedEncoder(tokenizer_path("byte_bpe_50k.json")), []
+    for name in ("encode", "encode_ordinary", "encode_to_numpy"):
+        def counted(text, run=getattr(encoder._ranks, name), **options):
+            calls.append(text)
+            return run(text, **options)
+
+        monkeypatch.setattr(encoder._ranks, name, counted)
+    text = " ".join(f"new{number}word" for number in range(1000))
+    assert encoder.encode(pa.array([text]))[1].tolist() == _ids("byte_bpe_50k.json", text).tolist()
+    assert calls == [text]
+
+
+def test_long_runs_keep_their_place_among_a_text_s_words():
+    text = "a b " * 20_000 + "c" * 60_000 + "  d<|endoftext|>" + " " * 60_000 + "e\n"
+    ends, ids = RankedEncoder(tokenizer_path("byte_bpe_50k.json")).encode(pa.array(["", text, None, "a"]))
+    first, last = _ids("byte_bpe_50k.json", text), _ids("byte_bpe_50k.json", "a")
+    assert ids.tolist() == [*first, *last]
+    assert ends.tolist() == [0, len(first), len(first), len(first) + len(last)]
+
+
 def test_a_very_long_run_of_blanks_is_packed_as_the_library_encodes_it(spark):
     encoder = partial(ranked_encoder, tokenizer_path("byte_bpe_50k.json"))
     text = "a" + " " * 5_000_000 + "b"
