@@ -27,7 +27,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     """Drop documents that the classifier, learnt from all labelled ones, holds for bad."""
     labels = read_table(spark, data_dir, "labels")
     labelled = docs.join(broadcast_if_small(labels.select("doc_id").distinct()), "doc_id", "left_semi")
-    model = quality.fit(quality.with_statistics(labelled), labels)
+    # Written first: a task that fits on fresh statistics would hold two Python workers, and they stay for later stages.
+    model = quality.fit(stored(quality.with_statistics(labelled), "pipeline-statistics"), labels)
     return docs.where(quality.text_score(F.col("text"), model) >= LEAST_QUALITY)
 
 

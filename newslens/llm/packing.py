@@ -23,7 +23,7 @@ from newslens.llm.chunk_encoding import BatchEncoder
 from newslens.llm.tables import frugal, prepare_text_work, stored
 from newslens.operators.joins import broadcast_if_small
 
-SLOTS = ("length long, first_rank long, last_rank long, copies long, first_sequence long, first_offset long")
+SLOTS = ["length", "first_rank", "last_rank", "copies", "first_sequence", "first_offset"]
 
 
 def shortest_pack_first(histogram: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int, int]]:
@@ -113,7 +113,9 @@ def pack(docs: DataFrame, encoder: Callable[[], BatchEncoder], end_id: int, capa
                                  F.coalesce(F.sum("pieces").over(earlier), F.lit(0)).alias("base")), "packing-bases")
     # At most one row per possible length reaches the driver.
     histogram = {r.length: r.n for r in bases.groupBy("length").agg(F.sum("pieces").alias("n")).collect()}
-    slots = docs.sparkSession.createDataFrame(shortest_pack_first(histogram, capacity), SLOTS)
+    places = np.array(shortest_pack_first(histogram, capacity), dtype=np.int64).reshape(-1, len(SLOTS))
+    # As an Arrow table they need no Python workers, which a list of rows would start on every executor.
+    slots = docs.sparkSession.createDataFrame(pa.table(dict(zip(SLOTS, places.T))))
     ranked = pieces.join(broadcast_if_small(bases.drop("pieces")), ["task", "length"]).withColumn(
         "rank", F.col("base") + F.col("nth"))
     within = F.col("rank") - F.col("first_rank")

@@ -44,6 +44,25 @@ def test_bad_documents_go_and_clean_ones_stay(spark, data):
     assert set(range(60)) | {300, 301, 302} <= ids and not ids & set(range(100, 140))
 
 
+def test_no_task_fits_and_computes_statistics_at_once(spark, data, monkeypatch, capsys):
+    fit = pipeline.quality.fit
+
+    def explained(described, labels):
+        described.explain()
+        return fit(described, labels)
+
+    monkeypatch.setattr(pipeline.quality, "fit", explained)
+    pipeline.keep_good_quality(spark, _documents(spark, data), data[0])
+    plan = capsys.readouterr().out
+    assert "Physical Plan" in plan and "MapInArrow" not in plan
+
+
+def test_packing_ships_its_slots_without_python_workers(spark, data, capsys):
+    pipeline.pack_sequences(spark, _documents(spark, data), data[0]).explain()
+    plan = capsys.readouterr().out
+    assert "Physical Plan" in plan and "ExistingRDD" not in plan
+
+
 def test_a_passage_stays_where_it_comes_first(spark, data):
     kept = pipeline.drop_repeated_lines(spark, _documents(spark, data), data[0])
     assert kept.columns == [c.split()[0] for c in SCHEMA.split(", ")]
