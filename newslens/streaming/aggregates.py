stream_dedupe_payloads: hand each payload to Python in three columns

Symptom: Dropping repeated payloads from the topic took 4,972 CPU seconds per GB of input, nearly all of it in Python.
Evidence: The stage that keeps the seen payloads took 104 of about 112 task seconds. Spark converts every column of every payload's group by itself, and the function then sorted a one-row table.
Fix: The message position and the payload travel as one array each beside the digest, and the function takes a plain minimum. What the state keeps and what is put out when stay the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1583 -> 804 s, shuffle 1.01 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 6598 -> 2904 s, shuffle 5.94 -> 5.95 GB, spill 0.00 -> 0.00 GB, read 2.98 -> 2.98 GB, longest task 40 -> 18 s, peak JVM execution memory of a task 206 -> 206 MB; with hot keys, at 1 GB of input CPU 1519 -> 745 s, shuffle 1.01 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -26,7 +26,6 @@ from newslens.sources.records import PAYLOAD_COLUMNS
 from newslens.streaming.landing import MESSAGE_KEY, decoded_stream
 
 WINDOW = "1 hour"
-PAYLOAD_SCHEMA = "content string, summary string, dataset string, partition int, first_offset bigint"
 
 
 def messages_per_hour(messages: DataFrame) -> DataFrame:
@@ -63,21 +62,25 @@ def first_payloads(messages: DataFrame) -> DataFrame:
     when it first arrives, and again only if an earlier message that carries it arrives later."""
     records = decoded_stream(messages).where(
         ~F.col("corrupt") & F.col("content").isNotNull() & F.col("summary").isNotNull() & F.col("dataset").isNotNull())
-    rows = records.select(payload_digest().alias("digest"), F.unix_micros("timestamp").alias("micros"), "partition",
-                          F.col("offset").alias("first_offset"), *PAYLOAD_COLUMNS)
+    # Spark hands groups to Python one by one and converts each column by itself, so few columns carry everything.
+    rows = records.select(payload_digest().alias("digest"),
+                          F.array(F.unix_micros("timestamp"), "partition", "offset").alias("place"),
+                          F.array(*PAYLOAD_COLUMNS).alias("payload"))
     ship_package(messages.sparkSession)
-    return rows.groupBy("digest").applyInPandasWithState(
-        _first_of_payload, PAYLOAD_SCHEMA, "micros long, partition int, first_offset long", "update",
-        GroupStateTimeout.NoTimeout)
+    first = rows.groupBy("digest").applyInPandasWithState(
+        _first_of_payload, "place array<bigint>, payload array<string>",
+        "micros long, partition int, first_offset long", "update", GroupStateTimeout.NoTimeout)
+    return first.select(*[F.get("payload", F.lit(at)).alias(name) for at, name in enumerate(PAYLOAD_COLUMNS)],
+                        F.get("place", F.lit(1)).cast("int").alias("partition"),
+                        F.get("place", F.lit(2)).alias("first_offset"))
 
 
 def _first_of_payload(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    place, found = ["micros", "partition", "first_offset"], None
+    places, payload = [], None
     for batch in batches:
-        best = batch.sort_values(place).head(1)
-        if found is None or tuple(best[place].iloc[0]) < tuple(found[place].iloc[0]):
-            found = best
-    first = tuple(int(value) for value in found[place].iloc[0])
+        places.append(min(map(tuple, batch["place"])))
+        payload = batch["payload"].iloc[0]  # the same in all messages of a group
+    first = tuple(map(int, min(places)))
     if not state.exists or first < state.get:
         state.update(first)
-        yield found[[*PAYLOAD_COLUMNS, "partition", "first_offset"]]
+        yield pd.DataFrame({"place": [first], "payload": [payload]})

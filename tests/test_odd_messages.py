@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -57,6 +58,23 @@ def test_a_payload_is_put_out_once_unless_an_earlier_message_follows(spark, scra
     assert [(r.content, r.first_offset) for r in put_out if r.content == "b"] == [("b", 6)]
 
 
+def test_equal_places_of_two_topics_and_empty_payloads_are_put_out_once(spark, scratch):
+    topic, out = os.path.join(scratch, "topic"), os.path.join(scratch, "out")
+    rows = [message(1, "a"), ("other_topic", *message(1, "a")[1:]), message(2, ""), message(3, ""), message(3, "")]
+    spark.createDataFrame(rows, TABLE_SCHEMAS["feed_messages"]).write.parquet(topic)
+    stream = first_payloads(spark.readStream.schema(TABLE_SCHEMAS["feed_messages"]).parquet(topic))
+    drain(stream, os.path.join(scratch, "checkpoint"), output_mode="update",
+          foreach_batch=lambda batch, epoch: write_epoch(batch, out, epoch))
+    assert sorted(tuple(r)[:5] for r in spark.read.parquet(out).collect()) == [("", "s", "d", 0, 2), ("a", "s", "d", 0, 1)]
+
+
+def test_few_columns_travel_with_each_payload_to_python(spark, scratch):
+    spark.createDataFrame([message(1, "a")], TABLE_SCHEMAS["feed_messages"]).write.parquet(os.path.join(scratch, "topic"))
+    stream = first_payloads(spark.readStream.schema(TABLE_SCHEMAS["feed_messages"]).parquet(os.path.join(scratch, "topic")))
+    plan = stream._jdf.queryExecution().analyzed().toString()
+    assert len(re.search(r"_first_of_payload\((.*?)\)", plan).group(1).split(",")) == 3
+
+
 def test_words_rise_against_the_last_day_that_has_any(spark, scratch):
     rows = [message(0, "old old shared"), message(1, "shared fresh", day=3), message(2, "?!", day=2),
             message(3, "fresh fresh old", day=4), message(3, "fresh fresh old", day=4), (*message(4, "x", day=4)[:5], b"{oops")]
