op7_bpe: merge the fragments of many texts in one call

Symptom: Encoding and decoding documents took 960 CPU seconds per GB of text, over nine tenths of them in Python.
Evidence: A profile shows a third of the time in merging the fragments of new words, and most of the rest in cutting, encoding and looking up each new word by itself.
Fix: Texts are still cut into words and at every forced boundary, but the fragments of a whole batch are merged by one call that ranks merges natively, without a memory of words. A batch's ids are also decoded together. Ids and texts stay the same; the file's ids must follow its merge order, as for packing.
Effect: at 0.6 GB of input CPU 1019 -> 402 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 87 -> 31 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 6955 -> 2970 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 172 -> 74 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 312 -> 230 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 26 -> 17 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -2,36 +2,43 @@
 
 A pair of bytes that stands inside no vocabulary token can never end up in one
 token, so every such pair marks a certain cut. The fragments between cuts are
-merged independently, and put together again.
+merged independently, those of many texts in one call.
 """
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from newslens.llm.chunk_encoding import (BYTE_LEVEL_WORDS, ByteLevelVocabulary, MergeModel, WordMemoryEncoder,
-                                         byte_letters, gathered, space_led_chunks)
+from newslens.llm.chunk_encoding import (BYTE_LEVEL_WORDS, BatchEncoder, ByteLevelVocabulary, gathered,
+                                         library_tokenizer)
 from newslens.llm.tables import frugal, prepare_text_work
 
 WORDS = regex.compile(BYTE_LEVEL_WORDS)
+_LONG = 100_000
+# Parts of a long text, cut before white space, where no word goes on.
+PARTS = regex.compile(rf"(?s).{{0,{_LONG}}}\S(?=\s)|.+?\S(?=\s)|.+")
 
 
-class ForcedBoundaryBpe(WordMemoryEncoder):
-    """Encode and decode as the tokenizer file does, without special tokens added."""
+class ForcedBoundaryBpe(BatchEncoder):
+    """Encode and decode as the tokenizer file does, without special tokens added.
+
+    The file's ids must follow its merge order."""
 
     def __init__(self, path: str):
-        self._vocabulary = ByteLevelVocabulary(path)
-        super().__init__(partial(space_led_chunks, special=list(self._vocabulary.special)), self._new_chunks)
-        self._merge = MergeModel(Tokenizer.from_file(path).model)
-        self._letters = np.array(byte_letters())
+        self._path, self._vocabulary = path, ByteLevelVocabulary(path)
+        self._merge = tiktoken.Encoding(os.path.basename(path), pat_str=r"[^\x00]+",
+                                        mergeable_ranks=self._vocabulary.tokens,
+                                        special_tokens=self._vocabulary.special)
         self._joined = np.zeros((256, 256), dtype=bool)
         for token in self._vocabulary.tokens:
             self._joined[list(token[:-1]), list(token[1:])] = True
@@ -41,45 +48,45 @@ class ForcedBoundaryBpe(WordMemoryEncoder):
         self._sizes = np.array([len(piece) for piece in table])
         self._bytes = np.frombuffer(b"".join(table), dtype=np.uint8)
 
-    def fragments(self, words: list[bytes]) -> tuple[list[str], np.ndarray]:
-        """Cut words wherever two neighbouring bytes share no token.
-
-        Returns the fragments of all words in byte letters, and for each word
-        the number of fragments up to its end."""
-        data = np.frombuffer(b"".join(words), dtype=np.uint8)
-        ends = np.cumsum([len(word) for word in words])
-        cut = np.ones(len(data), dtype=bool)
-        cut[:-1] = ~self._joined[data[:-1], data[1:]]
-        cut[ends - 1] = True
-        letters = "".join(self._letters[data].tolist())
-        stops = (np.flatnonzero(cut) + 1).tolist()
-        return [letters[a:b] for a, b in zip([0, *stops], stops)], np.cumsum(cut)[ends - 1]
-
-    def _new_chunks(self, chunks: list[str]) -> list[bytes]:
-        words: list[bytes] = []
-        bounds, special = [0], {}
-        for chunk in chunks:
-            for place, segment in enumerate(self._vocabulary.segments(chunk)):
-                if place % 2:
-                    special[len(words)] = self._vocabulary.special[segment]
-                    words.append(b"?")
-                elif segment:
-                    words += [word.encode() for word in WORDS.findall(segment)]
-            bounds.append(len(words))
-        if not words:
-            return [b""] * len(chunks)
-        fragments, ends = self.fragments(words)
-        distinct = dict.fromkeys(fragments)
-        ids = dict(zip(distinct, self._merge.merge(list(distinct))))
-        found = [ids[fragment] for fragment in fragments]
-        stops = [0, *ends.tolist()]
-        for word, number in special.items():
-            found[stops[word]] = number.to_bytes(4, "little")
-        return [b"".join(found[stops[a]:stops[b]]) for a, b in zip(bounds, bounds[1:])]
-
-    def decode(self, ids: np.ndarray) -> str:
-        """The text of ids; bytes that form no character become U+FFFD."""
-        return gathered(self._bytes, self._sizes, ids)[0].tobytes().decode("utf-8", "replace")
+    def fragments(self, words: list[str]) -> str:
+        """Words, with a NUL between two and wherever neighbouring characters share no token."""
+        data = np.frombuffer("\0".join(words).encode(), dtype=np.uint8)
+        before, after = data[:-1], data[1:]
+        # Cuts inside of a character, before a byte 10xxxxxx, are left out, so that fragments stay text.
+        cut = ~self._joined[before, after] & (before != 0) & (after != 0) & (after >> 6 != 2)
+        return np.insert(data, np.flatnonzero(cut) + 1, 0).tobytes().decode()
+
+    def _merged(self, words: list[str]) -> np.ndarray:
+        return self._merge.encode_to_numpy(self.fragments(words), disallowed_special=())
+
+    def _ids_of(self, texts: list[str]) -> Iterator[np.ndarray]:
+        words: list[str] = []
+        for text in texts:
+            for place, segment in enumerate(self._vocabulary.segments(text)):
+                if place % 2 or "\0" in segment:  # a special token, or a text that holds the mark of cuts
+                    yield self._merged(words)
+                    words = []
+                    yield np.array(library_tokenizer(self._path).encode(segment, add_special_tokens=False).ids, "<u4")
+                    continue
+                for part in PARTS.findall(segment) if len(segment) > _LONG else [segment]:
+                    words += WORDS.findall(part)
+                    if len(words) > _LONG:
+                        yield self._merged(words)
+                        words = []
+        yield self._merged(words)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        texts = pc.fill_null(texts, "")
+        ids = np.concatenate([*self._ids_of(texts.to_pylist())])
+        # Tokens keep every byte, so a text's last token ends where the text does.
+        stops = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)
+        return np.searchsorted(np.cumsum(self._sizes[ids]), stops, side="right"), ids
+
+    def decode(self, ends: np.ndarray, ids: np.ndarray) -> list[str]:
+        """The texts of ids, given the end of each text's; bytes that form no character become U+FFFD."""
+        data, stops = gathered(self._bytes, self._sizes, ids)
+        data, bounds = data.tobytes(), [0, *np.append(0, stops)[ends].tolist()]
+        return [data[a:b].decode("utf-8", "replace") for a, b in zip(bounds, bounds[1:])]
 
 
 @lru_cache(maxsize=2)
@@ -103,8 +110,7 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
                 parts = np.split(ids, ends[:-1])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(start, end - start), pa.array([p.tobytes() for p in parts], pa.binary()),
-                     pa.array(map(codec.decode, parts), pa.string())], ["doc_id", "ids", "decoded"])
-        codec.forget()
+                     pa.array(codec.decode(ends, ids), pa.string())], ["doc_id", "ids", "decoded"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         run, "doc_id long, ids binary, decoded string")

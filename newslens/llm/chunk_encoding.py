@@ -27,8 +27,6 @@ os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 # Unicode's White_Space characters, the class that tokenisers' patterns call \s.
 WHITE_SPACE = "\t-\r \x85\xa0  -     　"
 _RUNS = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
-# Cutting before every blank is only right where blanks do not pile up.
-_PILED = f"[{WHITE_SPACE}][{WHITE_SPACE}]([{WHITE_SPACE}]|\\z)|\\x00"
 # How byte-level BPE splits text into words before merging; merges stay inside a word.
 BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Longer runs without a cut, such as a million blanks, overflow the stack of the ranked encoder's patterns.
@@ -44,20 +42,6 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def space_led_chunks(texts: pa.Array, special: list[str] = ()) -> pa.Array:
-    """Cut each text before its white space, for tokenisers whose tokens keep it.
-
-    ``special`` names strings that end the text before them."""
-    piled = pc.match_substring_regex(texts, "|".join([_PILED, *map(re.escape, special)]))
-    plain = pc.replace_substring(pc.replace_substring(texts, " ", "\0 "), "\n", "\0\n")
-    if not pc.any(piled).as_py():
-        return pc.split_pattern(plain, "\0")
-    where = piled.to_numpy(zero_copy_only=False)
-    order = np.argsort(np.argsort(where, kind="stable"), kind="stable")
-    slow = pa.array([_RUNS.findall(text) for text in texts.filter(piled).to_pylist()], pa.list_(pa.string()))
-    return pa.concat_arrays([pc.split_pattern(plain.filter(pc.invert(piled)), "\0"), slow]).take(pa.array(order))
-
-
 class BatchEncoder:
     """Encodes arrays of texts."""
 

@@ -84,6 +84,25 @@ def test_byte_bpe_encodes_and_decodes_as_the_library(spark):
         assert row.decoded == (texts[row.doc_id] or "")
 
 
+def test_fragments_of_many_texts_are_merged_in_one_call(monkeypatch):
+    codec, calls = byte_bpe.ForcedBoundaryBpe(tokenizer_path("byte_bpe_50k.json")), []
+    merge = codec._merge.encode_to_numpy
+    monkeypatch.setattr(codec._merge, "encode_to_numpy", lambda text, **options: calls.append(text) or merge(text, **options))
+    texts = [f"new{number}word isn't  İǅ\n" for number in range(500)] + ["", None]
+    ends, ids = codec.encode(pa.array(texts))
+    assert [part.tolist() for part in np.split(ids, ends)[:-1]] == [_ids("byte_bpe_50k.json", text).tolist() for text in texts]
+    assert codec.decode(ends, ids) == [text or "" for text in texts]
+    assert len(calls) == 1
+
+
+@pytest.mark.parametrize("text", ["", "a  \0 b\0\0", "  <|endoftext|> \0\n x", "ab c  " * 60_000, " " * 250_000 + "b", "x" * 250_000 + " y"])
+def test_long_texts_and_marks_inside_them_are_encoded_as_the_library_does(text):
+    codec = byte_bpe.ForcedBoundaryBpe(tokenizer_path("byte_bpe_50k.json"))
+    ends, ids = codec.encode(pa.array([text, "a"]))
+    assert ids.tolist() == [*_ids("byte_bpe_50k.json", text), *_ids("byte_bpe_50k.json", "a")]
+    assert codec.decode(ends, ids) == [text, "a"]
+
+
 def test_packing_places_every_token_once(spark):
     encoder = partial(ranked_encoder, tokenizer_path("byte_bpe_50k.json"))
     rows = packing.pack(_docs(spark).where("doc_id != 3"), encoder, end_id=1, capacity=256).collect()
